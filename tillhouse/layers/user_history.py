@@ -1,0 +1,39 @@
+"""The user dimension with history (a slowly changing dimension of type 2), and orders seen through it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse import schemas
+from tillhouse.layers.silver import USER_DETAILS, user_versions
+from tillhouse.operators.asof import asof_join
+from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.operators.survivors import keep_greatest
+from tillhouse.storage.scratch import materialize
+
+# A change in any of these starts a new version.
+TRACKED = ["email", "phone", "address", "job"]
+
+
+def dim_users_history(user_snapshots: DataFrame) -> DataFrame:
+    """One row for each period in which a user's contact details and job stayed the same.
+
+    A version is valid from the load that first showed it until the next version's start, which is excluded.
+    Being absent from an export ends nothing.
+    """
+    per_load = keep_greatest(user_versions(user_snapshots), ["user_id", "ingest_time"], ["source_file", *USER_DETAILS])
+    sightings = materialize(per_load.select("user_id", F.col("ingest_time").alias("valid_from"), *TRACKED))
+    by_user = OrderedGroups(sightings, ["user_id"], ["valid_from"])
+
+    details = F.struct(*TRACKED)
+    versions = by_user.previous(sightings, details, "before").where(~details.eqNullSafe(F.col("before"))).drop("before")
+    versions = by_user.total_before(versions, F.lit(1), "earlier_versions")
+    versions = by_user.following(versions, F.col("valid_from"), "valid_to")
+    derived = {"version_no": (F.col("earlier_versions") + 1).cast(schemas.INT), "is_current": F.col("valid_to").isNull()}
+    return versions.withColumns(derived).select(schemas.DIM_USERS_HISTORY.names)
+
+
+def fact_user_versions(fact_orders: DataFrame, dim_users_history: DataFrame) -> DataFrame:
+    """Every order with the buyer's address and job as they were known when it was placed; nulls if nothing was."""
+    orders = fact_orders.select("order_id", "user_id", "order_time", "total_amount")
+    versions = dim_users_history.select("user_id", "valid_from", "version_no", "address", "job")
+    return asof_join(orders, versions, ["user_id"], "order_time", "valid_from").drop("valid_from")
