@@ -5,6 +5,7 @@ Bronze has to keep what was sent and notice broken input, so the text is prepare
 """
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -21,7 +22,6 @@ END_MARK = "end_5f0c9b7e41d2"
 VERBATIM_DEPTH = 16
 
 STRING = r'"(?:[^"\\]++|\\.)*+"'
-NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 UNBRACKETED = rf'[^"\[\]{{}}]++|{STRING}'
 
 
@@ -32,26 +32,35 @@ def _bracketed(depth: int) -> str:
 
 BRACKETED = _bracketed(VERBATIM_DEPTH)
 
+# The end of a field name, then a number other than a plain integer. A quote after a letter always closes a string.
+RESPELLED_NUMBER = r'"(?<=\w")\s*+:\s*+(?=-0|-?\d++[.eE])(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+
+# The next string that is a field's value, after everything before it (group 1).
+STRING_VALUE = rf'\G((?:[^":]++|{STRING}|:(?!\s*+"))*+:\s*+){STRING}'
+
 
 def object_fields(text: Column, names: Sequence[str]) -> Column:
     """A struct with the text of each named top-level field, or null unless ``text`` is exactly one JSON object.
 
     A field's text is a string's content or any other value as written. Absent fields and JSON nulls are null, and
-    the last value wins where a name repeats.
+    the last value wins where a name repeats. The names are identifiers.
     """
-    flat = F.coalesce(F.when(text.rlike(r":\s*+[\[{]"), _quote_nested_values(text)), text)
-    return _whole_object(F.regexp_replace(flat, _field_value(NUMBER), '$1"$2"'), names)
+    may_nest = text.contains("[") | (F.locate("{", text, 2) > 0)
+    flat = F.coalesce(F.when(may_nest, _quote_nested_values(text)), text)
+    return _whole_object(F.regexp_replace(flat, RESPELLED_NUMBER, '":"$1"'), names)
 
 
 def array_items(text: Column) -> Column:
     """The items of ``text``, each as written, or null unless it is exactly one JSON array."""
-    item = rf"\G(?:\A\s*+\[|\s*+,)\s*+({BRACKETED}|{STRING}|[\w.+-]++)"
-    written = F.regexp_extract_all(text, F.lit(item))
-    parsed = _whole_value(text, "array<string>", [END_MARK])
-    return using(
-        F.struct(written.alias("written"), parsed.alias("parsed")),
-        lambda items: F.when(F.size(items.written) == F.size(items.parsed), items.written).otherwise(items.parsed),
-    )
+    return _items_as_written(text, "", _whole_value(text, "array<string>", [END_MARK]))
+
+
+def field_items(text: Column, name: str) -> Column:
+    """The items of a top-level array field, each as written, or null unless ``text`` is one object that has it."""
+    key = rf'"{re.escape(name)}"\s*+:\s*+'
+    up_to_last_key = rf"\{{(?:(?:(?!{key})(?:{UNBRACKETED}|{BRACKETED}))*+{key})++"
+    parsed = _whole_value(text, f"struct<`{name}`:array<string>>", {name: [END_MARK]})
+    return _items_as_written(text, up_to_last_key, parsed[name])
 
 
 def is_object(text: Column) -> Column:
@@ -61,7 +70,7 @@ def is_object(text: Column) -> Column:
 
 def field_types(object_text: Column) -> Column:
     """An array with the ``field_name`` and ``json_type`` of each top-level field of a valid JSON object."""
-    without_strings = F.regexp_replace(object_text, _field_value(STRING), '$1""')
+    without_strings = F.regexp_replace(object_text, STRING_VALUE, '$1""')
     fields = using(F.map_entries(F.from_json(without_strings, "map<string,string>")), _last_of_each_name)
     return F.transform(
         fields, lambda field: F.struct(field.key.alias("field_name"), _type_name(field.value).alias("json_type"))
@@ -73,11 +82,6 @@ def to_json_object(*names: str) -> Column:
     return F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
 
 
-def _field_value(value: str) -> str:
-    """A pattern for the next field value of one kind (group 2) and all before it (group 1), skipping strings."""
-    return rf'\G((?:[^":]++|{STRING}|:(?!\s*+{value}))*+:\s*+)({value})'
-
-
 def _whole_object(text: Column, names: Sequence[str]) -> Column:
     fields = ",".join(f"`{name}`:string" for name in names)
     return _whole_value(text, f"struct<{fields}>", {names[0]: END_MARK})
@@ -96,6 +100,15 @@ def _whole_value(text: Column, data_type: str, end_mark: object) -> Column:
     return using(F.from_json(wrapped, f"{END_MARK} array<{data_type}>, damage string", STRICT), first_item)
 
 
+def _items_as_written(text: Column, before_array: str, parsed: Column) -> Column:
+    """The items that Spark has ``parsed``, cut from the text itself, where the array follows ``before_array``."""
+    item = rf"\G(?:\A\s*+{before_array}\[|\s*+,)\s*+({BRACKETED}|{STRING}|[\w.+-]++)"
+    return using(
+        F.struct(F.regexp_extract_all(text, F.lit(item)).alias("written"), parsed.alias("parsed")),
+        lambda items: F.when(F.size(items.written) == F.size(items.parsed), items.written).otherwise(items.parsed),
+    )
+
+
 def _quote_nested_values(text: Column) -> Column:
     """A valid object with its arrays and objects turned into strings that hold their text; otherwise null."""
     pieces = F.regexp_extract_all(text, F.lit(rf"\G(\A\s*+\{{|{BRACKETED}|(?:{UNBRACKETED}|\}})++)"))

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import once
-from tillhouse.functions.json_text import array_items, object_fields
+from tillhouse.functions.json_text import field_items, object_fields
 from tillhouse.functions.times import run_stamp
+from tillhouse.operators.sizing import spread_for_parsing
 from tillhouse.storage.raw_files import path_segment
 
 FIRST_ERROR_STATUS = 400
@@ -23,14 +24,15 @@ def run_folder() -> Column:
 
 def with_product_items(search_responses: DataFrame) -> DataFrame:
     """Replace the body by ``items``, the JSON objects in its ``data`` array, and ``records``, their number."""
-    data = _with_body_field(search_responses, "data")
-    items = data.withColumn("items", once(F.filter(array_items(F.col("data")), lambda item: item.startswith("{"))))
-    return items.withColumn("records", F.coalesce(F.array_size("items"), F.lit(0))).drop("data")
+    objects = F.filter(field_items(F.col("response_body"), "data"), lambda item: item.startswith("{"))
+    responses = _with_parsed_body(search_responses, "items", objects)
+    return responses.withColumn("records", F.zeroifnull(F.array_size("items")))
 
 
 def with_price(price_responses: DataFrame) -> DataFrame:
     """Replace the body by ``price``, the text of its top-level price, and ``records``, which is 1 if it has one."""
-    return _with_body_field(price_responses, "price").withColumn("records", F.col("price").isNotNull().cast("int"))
+    responses = _with_parsed_body(price_responses, "price", object_fields(F.col("response_body"), ["price"]).price)
+    return responses.withColumn("records", F.col("price").isNotNull().cast("int"))
 
 
 def run_health(responses: DataFrame) -> DataFrame:
@@ -45,6 +47,5 @@ def run_health(responses: DataFrame) -> DataFrame:
     return runs.withColumn("status", F.when(F.col("records") == 0, "failed").when(incomplete, "partial").otherwise("ok"))
 
 
-def _with_body_field(responses: DataFrame, name: str) -> DataFrame:
-    field = F.when(request_succeeded(), object_fields(F.col("response_body"), [name])[name])
-    return responses.withColumn(name, once(field)).drop("response_body")
+def _with_parsed_body(responses: DataFrame, name: str, parsed: Column) -> DataFrame:
+    return spread_for_parsing(responses).withColumn(name, once(F.when(request_succeeded(), parsed))).drop("response_body")

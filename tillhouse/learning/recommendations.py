@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.layers.gold import CALENDAR_END, CALENDAR_START
-from tillhouse.operators.frames import filled, top_per_group
+from tillhouse.operators.frames import filled, top_per_group, union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.reports.products import purchase_steps
@@ -55,10 +55,12 @@ def most_popular_unbought(bought: DataFrame, places: int) -> DataFrame:
     return lookup(first_free, ranks, "rank", "inner").select(*PURCHASE, "rank")
 
 
-def hit_rate(suggestions: DataFrame, new_purchases: DataFrame) -> DataFrame:
-    """One value: the share of the users with a new purchase to whom one of their new products was suggested."""
-    judged = new_purchases.join(suggestions.select(*PURCHASE, F.lit(1).alias("hit")), PURCHASE, "left")
-    return judged.groupBy("user_id").agg(F.zeroifnull(F.max("hit")).alias("hit")).agg(F.avg("hit"))
+def hit_rates(new_purchases: DataFrame, **suggestions: DataFrame) -> dict[str, float | None]:
+    """For each named set of suggestions, the share of users with a new purchase for whom it held a new product."""
+    suggested = union_all(rows.select(*PURCHASE, F.lit(name).alias("by")) for name, rows in suggestions.items())
+    hits = [F.max(F.col("by").eqNullSafe(name).cast("int")).alias(name) for name in suggestions]
+    users = new_purchases.join(suggested, PURCHASE, "left").groupBy("user_id").agg(*hits)
+    return users.agg(*[F.avg(name).alias(name) for name in suggestions]).first().asDict()
 
 
 def recommend_products(
@@ -92,6 +94,5 @@ def recommend_products(
 
     later = purchases.where((F.col("date_key") > trained_through) & (F.col("date_key") <= tested_through))
     new_purchases = later.select(PURCHASE).distinct().join(bought, PURCHASE, "left_anti")
-    rates = [hit_rate(suggestions, new_purchases).first()[0] for suggestions in (lists, popular)]
-    log.info("recommendations hit %s of the test users, the most popular products %s", *rates)
+    log.info("hit rates after the training period: %s", hit_rates(new_purchases, recommended=lists, popular=popular))
     return lists.select("user_id", "place", "product_id", "score")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillhouse.functions.evaluation import once
 from tillhouse.session import shuffle_partitions
 
 BLOCKS_PER_PARTITION = 2
@@ -69,7 +70,7 @@ class OrderedGroups:
             return rows.withColumn(name, combine(before(value, self.keys, self.order)))
 
         block = [*self.keys, "_block"]
-        blocked = rows.withColumn("_block", self._cuts_up_to_row())
+        blocked = self._with_block(rows)
         # At most two rows per cut, so no more than twice MAX_BLOCKS: small enough to broadcast.
         carried = (
             blocked.where(self._in_a_cut_group())
@@ -85,14 +86,15 @@ class OrderedGroups:
             .select(*rows.columns, combine(F.col("_in_block"), F.col("_carried")).alias(name))
         )
 
-    def _cuts_up_to_row(self) -> Column:
-        """The number of cuts at or before the row's position, by binary search."""
-        strides = F.lit([1 << bit for bit in reversed(range(max(self._cut_count.bit_length(), 1)))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self._cuts, passed + stride - 1) <= self._position, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        """Add ``_block``, the number of cuts at or before the row, by a binary search with one projection per step."""
+        passed = F.col("_passed")
+        searching = rows.withColumns({"_position": self._position, "_passed": F.lit(0)})
+        for bit in reversed(range(self._cut_count.bit_length())):
+            further = passed + (1 << bit)
+            reaches = F.get(self._cuts, further - 1) <= F.col("_position")
+            searching = searching.withColumn("_passed", F.when(reaches, further).otherwise(passed))
+        return searching.select(*rows.columns, once(passed).alias("_block"))
 
     def _in_a_cut_group(self) -> Column:
         cut_before, cut_after = F.get(self._cuts, F.col("_block") - 1), F.get(self._cuts, F.col("_block"))

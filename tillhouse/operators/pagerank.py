@@ -1,8 +1,8 @@
 """Weighted PageRank, one join and one aggregate per iteration.
 
-Nodes without outgoing links hand their score to all nodes evenly. Summing those scores separately would fork the
-plan in every iteration. Instead one extra node, the pool, always holds their sum: it receives whatever any of them
-receives, and it has a link to every node.
+Dead ends, the nodes without outgoing links, hand their score to all nodes evenly. Summing those scores separately
+would fork the plan in every iteration. Instead one extra node, the pool, always holds their sum: it receives whatever
+any dead end receives, and it has a link to every node.
 """
 
 from pyspark.sql import DataFrame
@@ -11,39 +11,47 @@ from pyspark.sql import functions as F
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import materialize, materialize_measured
 
-# Real nodes are prefixed, so that none of them can have the pool's name.
-NODE_PREFIX = "n"
-POOL = "pool"
+# Real nodes are numbered from zero up.
+POOL = -1
 
 ITERATIONS_PER_CHECKPOINT = 5
 
+# Up to this many scores, two numbers each, are broadcast, which spares the links every shuffle.
+MAX_BROADCAST_SCORES = 1_000_000
+
 
 def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The ``score`` of every ``node`` (distinct text) along links with a ``source``, a ``target`` and a ``weight``."""
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    nodes = nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left")
-    nodes, (count, dead_ends) = materialize_measured(nodes, F.array(F.count("*"), F.count_if(F.isnull("outgoing"))))
+    """Add a ``score`` to each distinct ``node``, from links with a ``source``, a ``target`` and a ``weight``."""
+    outgoing = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
+    numbered = nodes.join(outgoing, "node", "left").withColumn("id", F.monotonically_increasing_id())
+    sizes = F.array(F.count("*"), F.count_if(F.isnull("outgoing")))
+    numbered, (count, dead_ends) = materialize_measured(numbered, sizes)
     if not count:
-        return nodes.select("node", F.lit(0.0).alias("score"))
+        return nodes.withColumn("score", F.lit(0.0))
+
+    flows = materialize(_flows(numbered, links, count))
+    even_share = F.when(F.col("id") == POOL, dead_ends).otherwise(1) / count
+    received = F.zeroifnull(F.sum(F.col("share") * F.col("score"))).alias("received")
+    next_score = ((1 - damping) * even_share + damping * F.col("received")).alias("score")
 
-    flows = materialize(_flows(nodes, lookup(links, outgoing, "source"), count))
-    stands_for = F.when(F.col("source") == POOL, dead_ends).otherwise(1)
-    scores = flows.select(F.col("target").alias("source")).distinct().withColumn("score", stands_for / count)
+    scores = numbered.select("id").union(nodes.sparkSession.range(POOL, 0, 1, 1)).withColumn("score", even_share)
     for done in range(iterations):
         if done and done % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-        handed_on = lookup(flows, scores, "source").groupBy("target").agg(F.sum(F.col("share") * F.col("score")))
-        score = stands_for * ((1 - damping) / count) + damping * F.zeroifnull("received")
-        scores = handed_on.toDF("source", "received").select("source", score.alias("score"))
-    return scores.where(F.col("source") != POOL).select(F.substr("source", F.lit(2)).alias("node"), "score")
+        if count <= MAX_BROADCAST_SCORES:
+            handed_on = flows.join(F.broadcast(scores), "id", "left")
+        else:
+            handed_on = lookup(flows, scores, "id")
+        scores = handed_on.groupBy("receiver").agg(received).toDF("id", "received").select("id", next_score)
+    return numbered.join(scores, "id").select(*nodes.columns, "score")
 
 
 def _flows(nodes: DataFrame, links: DataFrame, count: int) -> DataFrame:
-    """The ``share`` of each ``source``'s score that goes to each ``target``, the pool included."""
-    prefix = F.lit(NODE_PREFIX)
-    along_links = links.select(F.concat(prefix, "source"), "target", F.col("weight") / F.col("outgoing"))
-    from_pool = nodes.select(F.lit(POOL), "node", F.lit(1 / count))
-    dead_ends = nodes.where(F.isnull("outgoing")).select(F.col("node").alias("target"), F.lit(POOL).alias("pool"))
-    flows = lookup(along_links.union(from_pool).toDF("source", "target", "share"), dead_ends, "target")
-    receivers = F.array_compact(F.array(F.concat(prefix, "target"), "pool"))
-    return flows.select("source", F.explode(receivers).alias("target"), "share")
+    """The ``share`` of the score of each node ``id`` that goes to each ``receiver``, the pool included."""
+    receivers = F.when(F.isnull("outgoing"), F.array("id", F.lit(POOL))).otherwise(F.array("id"))
+    targets = nodes.select(F.col("node").alias("target"), receivers.alias("receivers"))
+    sources = nodes.select(F.col("node").alias("source"), "id", "outgoing")
+    linked = lookup(lookup(links, sources, "source"), targets, "target")
+    along_links = linked.select("id", (F.col("weight") / F.col("outgoing")).alias("share"), "receivers")
+    from_pool = targets.select(F.lit(POOL), F.lit(1 / count), "receivers")
+    return along_links.union(from_pool).select("id", "share", F.explode("receivers").alias("receiver"))

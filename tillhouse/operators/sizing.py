@@ -1,0 +1,26 @@
+"""Choices that depend on how large a DataFrame is expected to be."""
+
+from pyspark.sql import DataFrame
+
+# Spark gives a scan task at least this much of a file, however costly its rows are.
+MIN_SCAN_BYTES = 4 * 1024 * 1024
+
+# This much compressed JSON keeps a task busy for longer than it takes to start one.
+PARSING_TASK_BYTES = 96 * 1024
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which starts from the sizes of the files read. It runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread_for_parsing(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Deal rows out to the idle cores if their scan is too small to use them; larger inputs are not shuffled.
+
+    A stream has no estimate, and stays as it is unless its ``size`` in bytes is given.
+    """
+    if size is None and rows.isStreaming:
+        return rows
+    size = estimated_bytes(rows) if size is None else size
+    tasks = min(size // PARSING_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks >= 2 * max(size // MIN_SCAN_BYTES, 1) else rows

@@ -90,8 +90,8 @@ def product_purchase_rank(fact_orders: DataFrame) -> DataFrame:
     products = steps.groupBy(F.col("target").alias("node")).agg(
         F.sum(F.when(is_link, F.col("weight")).otherwise(0)).alias("incoming_weight")
     )
-    ranked = pagerank(products.select("node"), steps.where(is_link)).join(products, "node")
-    return ranked.withColumnRenamed("node", "product_id")
+    ranked = pagerank(products, steps.where(is_link))
+    return ranked.select(F.col("node").alias("product_id"), "score", "incoming_weight")
 
 
 def cross_vendor_matches(silver_products: DataFrame, min_similarity: Fraction = Fraction(4, 5)) -> DataFrame:

@@ -30,6 +30,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Make any session fit for the jobs: times are UTC, and joins may split their hot keys."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     set_default(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    # Where one side of a join measures as small in every partition, hash it instead of sorting both sides.
+    set_default(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
     # Spark would otherwise start one task per date folder just to list a table's files.
     listing_tasks = spark.sparkContext.defaultParallelism
     set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(max(listing_tasks, 8)))

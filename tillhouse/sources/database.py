@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SETTING_PREFIX = "spark.tillhouse.shop"
-ROWS_PER_ROUND_TRIP = 10_000
+ROWS_PER_REQUEST = 10_000
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class ShopDatabase:
             lowerBound=lowest or 0,
             upperBound=highest or 0,
             numPartitions=self.connections,
-            fetchsize=ROWS_PER_ROUND_TRIP,
+            fetchsize=ROWS_PER_REQUEST,
             preferTimestampNTZ="true",
         )
         return rows.select([F.col(column.name).cast(column.dataType) for column in schema])
@@ -70,7 +70,7 @@ class ShopDatabase:
     def _append(self, rows: DataFrame, table: str) -> None:
         # The shop's times carry no zone. Sending them that way keeps the executors' own zones out of it.
         zoneless = {name: F.col(name).cast("timestamp_ntz") for name, kind in rows.dtypes if kind == "timestamp"}
-        options = {"dbtable": table, "numPartitions": self.connections, "batchsize": ROWS_PER_ROUND_TRIP}
+        options = {"dbtable": table, "numPartitions": self.connections, "batchsize": ROWS_PER_REQUEST}
         rows.withColumns(zoneless).write.save(format="jdbc", mode="append", url=self.url, **self.login, **options)
 
     def _execute(self, statement: str) -> None:

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
+from tillhouse.operators.sizing import estimated_bytes, spread_for_parsing
 from tillhouse.session import configure
 
 INPUT_TABLES = {
@@ -40,4 +41,5 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     else:
         reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # No file is too old to be read. The braces make the path a glob, which may match a single file as well.
-    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}.parquet}}")
+    return spread_for_parsing(rows, estimated_bytes(read_input(spark, data_dir, name)))

@@ -132,10 +132,14 @@ def read_published(lake: Lake, source: RawSource) -> DataFrame:
     folder = lake.path(source.folder)
     if not lake.files.exists(folder):
         return no_rows(lake.spark, schemas.columns(schemas.columns(run_stamp=schemas.TEXT), source.schema))
-    reader = lake.spark.read.schema(source.schema).options(recursiveFileLookup=True, multiLine=True, mode="FAILFAST")
-    rows = reader.options(header=True, **DIALECT).csv(folder) if source.layout is Layout.CSV else reader.json(folder)
+    reader = lake.spark.read.options(recursiveFileLookup=True, multiLine=True, mode="FAILFAST")
+    if source.layout is Layout.CSV:
+        as_headed = schemas.columns(**dict.fromkeys(source.header.split(","), schemas.TEXT))
+        rows = reader.schema(as_headed).options(header=True, **DIALECT).csv(folder)
+    else:
+        rows = reader.schema(source.schema).json(folder)
     stamp = F.regexp_extract("_metadata.file_path", r".*(\d{4}-\d\d-\d\dT\d{6}Z)", 1)
-    return rows.select(stamp.alias("run_stamp"), "*")
+    return rows.select(stamp, "*").toDF("run_stamp", *source.schema.names)
 
 
 def parse_records(pieces: DataFrame, source: RawSource) -> DataFrame:

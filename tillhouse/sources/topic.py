@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import once
 from tillhouse.functions.json_text import object_fields, to_json_object
+from tillhouse.operators.sizing import spread_for_parsing
 from tillhouse.schemas import RAW_ORDER
 from tillhouse.sources.raw_zone import typed_fields
 
@@ -68,6 +69,6 @@ def decode_orders(messages: DataFrame) -> DataFrame:
 
     A payload is valid if it is exactly one JSON object; the fields of any other are null.
     """
-    parsed = messages.withColumn("record", once(object_fields(F.col("payload"), RAW_ORDER.names)))
+    parsed = spread_for_parsing(messages).withColumn("record", once(object_fields(F.col("payload"), RAW_ORDER.names)))
     record = F.col("record")
     return parsed.select(*messages.columns, record.isNotNull().alias("is_valid"), *typed_fields(record, RAW_ORDER))

@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.sizing import estimated_bytes
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage.files import Files
 
 # The folder name that Spark gives to the partition of null values.
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 ROWS_PER_FILE = 5_000_000
+ONE_TASK_BYTES = 16 * 1024 * 1024
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -173,7 +176,9 @@ class DatedTable(Table):
     def append_once(self, rows: DataFrame, load: str) -> int:
         """Add ``rows`` to their dates as the named load, in place of any earlier attempt at that load."""
         rows = self._by_date(rows).withColumn("load", F.lit(load))
-        return _save(rows, self.path, self.date_column, "load", partitionOverwriteMode="dynamic")
+        # A new table has nothing to spare, and a static overwrite commits many folders much faster.
+        mode = "dynamic" if self.exists() else "static"
+        return _save(rows, self.path, self.date_column, "load", partitionOverwriteMode=mode)
 
     def recover(self) -> None:
         """Settle what a stopped writer left behind. Call it before reading rows in order to change them."""
@@ -195,8 +200,13 @@ class DatedTable(Table):
         return f"{self.path}/{self.date_column}={date}"
 
     def _by_date(self, rows: DataFrame) -> DataFrame:
-        """Gather each date for few files. Unlike ``repartition``, a rebalance splits a very busy date over tasks."""
-        return rows.select(self.schema.names).hint("rebalance", self.date_column)
+        """Gather the rows of each date, so that it gets few files."""
+        rows = rows.select(self.schema.names)
+        if estimated_bytes(rows) > ONE_TASK_BYTES:
+            # Unlike a repartition, a rebalance splits a very busy date over several tasks.
+            return rows.hint("rebalance", self.date_column)
+        # A rebalance would merge so few bytes into one task, which then creates every date's file in turn.
+        return rows.repartition(shuffle_partitions(self.spark), self.date_column)
 
     def _scan(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self._current_path())

@@ -9,7 +9,7 @@ from tillhouse.operators.frames import filled, top_per_group
 from tillhouse.reports.revenue import orders_and_revenue, sums, with_vendor
 from tillhouse.schemas import DATE, INT, LONG, MONEY_TOTAL, TEXT, TIME, columns
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.tables import DatedTable
+from tillhouse.storage.tables import DatedTable, Table
 from tillhouse.streaming.orders import live_orders
 from tillhouse.streaming.streams import Streams
 
@@ -29,10 +29,11 @@ def trending_table(lake: Lake) -> DatedTable:
     return lake.dated_table("live/trending_products", TRENDING, "day")
 
 
-def track_hourly_revenue(streams: Streams, order_messages: DataFrame, silver_products: DataFrame) -> list[StreamingQuery]:
+def track_hourly_revenue(streams: Streams, order_messages: DataFrame, silver_products: Table) -> list[StreamingQuery]:
     """Add each batch's sales to the stored figures of their hour and vendor.
 
     A batch is reduced to one row per hour and product before vendors are looked up, so a best seller skews nothing.
+    The product table is read anew for every batch, so the job outlives its nightly rebuild.
     Each stored row names the last batch that it includes, so a batch that comes again is not added twice.
     """
     table, cell = hourly_revenue_table(streams.lake), ["day", "hour_start", "vendor"]
@@ -42,7 +43,7 @@ def track_hourly_revenue(streams: Streams, order_messages: DataFrame, silver_pro
         days = table.dates_of(batch)
         stored = table.read_dates(days)
         sales = batch.groupBy("day", "hour_start", "product_id").agg(*orders_and_revenue(), F.sum("quantity").alias("units"))
-        sales = with_vendor(sales, silver_products, UNKNOWN).groupBy(cell).agg(*sums("orders", "units", "revenue"))
+        sales = with_vendor(sales, silver_products.read(), UNKNOWN).groupBy(cell).agg(*sums("orders", "units", "revenue"))
         missing = sales.join(stored.where(F.col("last_batch") == name), cell, "left_anti")
         parts = stored.unionByName(missing.withColumn("last_batch", F.lit(name)))
         updated = parts.groupBy(cell).agg(*sums("orders", "units", "revenue"), F.max("last_batch").alias("last_batch"))

@@ -10,7 +10,6 @@ from tillhouse.layers.views import Views
 from tillhouse.sources.inputs import stream_input
 from tillhouse.sources.raw_zone import ORDERS, RawFolder, parse_records, typed_fields
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize
 from tillhouse.streaming import cart_matches, dashboards, landing, orders, price_alerts, sessions
 from tillhouse.streaming.streams import Streams, wait_for
 
@@ -43,8 +42,9 @@ def stream_live_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_vendor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live orders, units and revenue per hour and vendor."""
-    vendors = materialize(Views(spark, data_dir).silver_products.select("product_id", "vendor"))
-    lake = _drain(dashboards.track_hourly_revenue, stream_input(spark, data_dir, "order_messages"), vendors)
+    lake, messages = Lake.temporary(spark), stream_input(spark, data_dir, "order_messages")
+    lake.silver_products.overwrite(Views(spark, data_dir).silver_products)
+    wait_for(dashboards.track_hourly_revenue(Streams(lake), messages, lake.silver_products))
     return dashboards.hourly_revenue_table(lake).read_or_empty().drop("last_batch", "day")
 
 
