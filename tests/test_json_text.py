@@ -6,7 +6,14 @@ from random import Random
 from pyspark.sql import functions as F
 
 from tests.support import frame
-from tillhouse.functions.json_text import VERBATIM_DEPTH, array_items, field_items, field_types, is_object, object_fields
+from tillhouse.functions.json_text import (
+    VERBATIM_DEPTH,
+    array_items,
+    field_items,
+    field_types,
+    is_object,
+    object_fields,
+)
 
 NAMES = ["id", "price"]
 KEYS = ['"id"', '"price"', '"Price"', '"x y"', '""', r'"a\"price"']

@@ -15,6 +15,7 @@ def backfill_facts(lake: Lake, first: date, last: date) -> None:
     facts.recover()
     if not isinstance(facts, DatedTable) or len(facts.dates()) != len(lake.files.names(facts.path)):
         raise ValueError("a backfill needs a fact table that is partitioned by date; build gold with facts_by_date")
+    lake.silver_orders.require()
     bounds = first.isoformat(), last.isoformat()
     with_orders = lake.silver_orders.dates_from(*bounds)
     rebuilt = gold.fact_orders(lake.silver_orders.read_dates(with_orders))

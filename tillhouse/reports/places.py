@@ -1,6 +1,6 @@
 """Free-text addresses turned into places, and revenue by place."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import once
@@ -32,11 +32,11 @@ def standardize_user_addresses(dim_users: DataFrame) -> DataFrame:
     ward_at = F.array_position(F.transform("parts", lambda part: part.rlike(WARD)), True).cast("int")
     addresses = materialize(split.withColumn("ward_at", ward_at).select("user_id", "address", *_named_parts()))
 
-    addresses = addresses.withColumn("city_key", F.collate("city", "UNICODE_CI_AI"))
-    spellings = filled(addresses, "city").groupBy("city_key", "city").count()
-    commonest = spellings.groupBy("city_key").agg(F.min(F.struct(-F.col("count"), "city")).city.alias("city"))
+    spellings = filled(addresses, "city").groupBy(F.col("city").alias("spelling")).count()
+    same_city = Window.partitionBy(F.collate("spelling", "UNICODE_CI_AI")).orderBy(F.desc("count"), "spelling")
+    cities = spellings.select("spelling", F.first("spelling").over(same_city).alias("city"))
     is_complete = F.col("street").isNotNull() & F.col("ward").isNotNull() & F.col("city").isNotNull()
-    return lookup(addresses.drop("city"), commonest, "city_key").select(
+    return lookup(addresses.withColumnRenamed("city", "spelling"), cities, "spelling").select(
         "user_id", "address", "house_number", "street", "ward", "city", is_complete.alias("is_complete")
     )
 

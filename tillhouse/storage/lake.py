@@ -15,7 +15,8 @@ GLOB_CHARACTERS = set("*?[]{}\\")
 class Lake:
     """The shared tables of the lake at ``base``. Jobs open tables of their own with ``table`` and ``dated_table``.
 
-    With ``facts_by_date`` the gold fact table is partitioned by date, which backfills of a date range need.
+    With ``facts_by_date`` the gold fact table is partitioned by date, which backfills of a date range need. Once it
+    is stored that way, it stays so.
     """
 
     def __init__(self, spark: SparkSession, base: str, facts_by_date: bool = False):
@@ -44,11 +45,9 @@ class Lake:
         self.dim_users_history = self.table("gold/dim_users_history", schemas.DIM_USERS_HISTORY)
         self.daily_revenue = self.table("gold/daily_revenue", schemas.DAILY_REVENUE)
         self.buyer_sketches = self.table("gold/buyer_sketches", schemas.BUYER_SKETCHES)
-        self.fact_orders = (
-            self.dated_table("gold/fact_orders", schemas.FACT_ORDERS, "date_key")
-            if facts_by_date
-            else self.table("gold/fact_orders", schemas.FACT_ORDERS)
-        )
+        self.fact_orders: Table = self.dated_table("gold/fact_orders", schemas.FACT_ORDERS, "date_key")
+        if not facts_by_date and not self.fact_orders.dates():
+            self.fact_orders = self.table("gold/fact_orders", schemas.FACT_ORDERS)
 
     @classmethod
     def temporary(cls, spark: SparkSession, facts_by_date: bool = False) -> "Lake":

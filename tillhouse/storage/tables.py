@@ -38,6 +38,7 @@ class Table:
         self.workspace = workspace
         self.schema = schema
         self._outgoing = f"{workspace}/outgoing"
+        self._rebuilding = f"{workspace}/_REBUILDING"
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
@@ -45,8 +46,16 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows. Fails if it does not exist."""
+        self.require()
         return self._scan(self._current_path())
 
+    def require(self) -> None:
+        """Fail unless the table exists and its last rebuild finished, so that a ruin never passes for an empty table."""
+        if not self.exists():
+            raise FileNotFoundError(f"the table {self.path} does not exist")
+        if self.files.exists(self._rebuilding):
+            raise FileNotFoundError(f"the table {self.path} is incomplete: its last rebuild has not finished")
+
     def read_or_empty(self) -> DataFrame:
         """The table's rows, or none if it does not exist."""
         return self.read() if self.exists() else no_rows(self.spark, self.schema)
@@ -54,7 +63,13 @@ class Table:
     def overwrite(self, rows: DataFrame) -> int:
         """Rebuild the table in place from rows that do not depend on it. Returns their number."""
         self.recover()
-        return self._write(rows, self.path)
+        idle = f"{self.workspace}/_REBUILT"
+        if self.files.exists(idle):
+            self.files.move(idle, self._rebuilding)
+        self.files.touch(self._rebuilding)
+        count = self._write(rows, self.path)
+        self.files.move(self._rebuilding, idle)
+        return count
 
     def swap_in(self, rows: DataFrame, load: str | None = None) -> int:
         """Write ``rows`` beside the table and put them in use once they are complete. Returns their number.
