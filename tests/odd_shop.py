@@ -14,7 +14,9 @@ BIG_ID = 2**40
 IDS = [None, 1, 1, 1, 1, 2, 3, 9, 10, 11, -4, BIG_ID]
 TEXT_IDS = [None, "", "None", "007", "1", "1", "2", "3", "3 ", "9", "10", "11", "12", "13", "14", str(BIG_ID)]
 VENDORS = ["north", "south", "North", "a/b, ü"]
-PRICES = [None, "", "x", "12,50", "NaN", "1e30", "0", "-3", "0.004", " 45 ", "1.2345E2", "10.005", "9999999999999999.99"]
+PRICES = [
+    None, "", "x", "12,50", "NaN", "1e30", "0", "-3", "0.004", " 45 ", "1.2345E2", "10.005", "9999999999999999.99"
+]
 USUAL_PRICES = ["10", "12.5", "12.50", "45", "50", "62.5", "500"]
 QUANTITIES = [None, 0, -1, 1, 1, 2, 2, 3, 5, 5, 2**31 - 1, 2**31]
 BAD_TIMES = [None, "", "bad", "2025", "2025-02-30T08:15:00", "31/12/2024 10:00", "0000-00-00T00:00:00"]
@@ -23,7 +25,9 @@ CLOCKS = ["", "T00:00:00", " 00:30:00", "T01:00:00.000001", "T07:00:00+07:00", "
 NUMBERS = [None, 0.0, -0.0, 1.005, 4.5, 5.0, 45.0, 50.0, 62.5, 1e20, float("nan"), float("inf")]
 EMAILS = [None, "", "n/a", "A@x.example", " a@x.example", "B@x.example", "É@x.example", "c@@x.example", "d@x.example"]
 PHONES = [None, "", "0", "123456", "555-0100", "(555) 0100", "555 0101", "555 0102", "555 0103", "555 0104"]
-TITLES = [None, "", "!?", "Red pot big lid", "LID, big; red pot", "red pot big lid new", "red pot big", "bền pot", "ben pot"]
+TITLES = [
+    None, "", "!?", "Red pot big lid", "LID, big; red pot", "red pot big lid new", "red pot big", "bền pot", "ben pot"
+]
 BAD_JSON = [None, "", " ", "null", "[1, 2]", "{oops", '{"order_id": "a"', '{"order_id": "a"} {}', "<html></html>"]
 LOADS = [datetime(2024, 12, 1, 1), datetime(2024, 12, 31, 1), datetime(2025, 1, 1, 1), datetime(2025, 12, 31, 1)]
 
@@ -49,7 +53,8 @@ class OddShop:
                 (n, pick(LOADS), pick(VENDORS), "pot", 1, self._status(), self._search_body()) for n in range(40)
             ],
             "price_responses": [
-                (n, pick(LOADS), pick(VENDORS), pick(TEXT_IDS[1:]), self._status(), self._price_body()) for n in range(80)
+                (n, pick(LOADS), pick(VENDORS), pick(TEXT_IDS[1:]), self._status(), self._price_body())
+                for n in range(80)
             ],
             "shop_users": [(key, pick(TITLES), pick(EMAILS), pick([None, *LOADS])) for key in keys],
             "shop_products": [self._shop_product(key) for key in keys],
@@ -114,14 +119,15 @@ class OddShop:
             files[f"raw/order_raw/d/{n}.jsonl"] = pick(["\n", "\r\n"]).join(self.payload() or "" for _ in range(12))
             files[f"raw/users/d/{n}.json"] = json.dumps([self.user() for _ in range(n)], indent=pick([None, 2]))
             files[f"raw/products/v/s/{n}.json"] = json.dumps([self.product(drifting) for _ in range(n)])
-        for n, text in enumerate(["", " \n", "[{}]\n[{}]", '[{"user_id": 1}, 2]', '{"user_id": 5}', '[{"user_id": "1"']):
+        odd_texts = ["", " \n", "[{}]\n[{}]", '[{"user_id": 1}, 2]', '{"user_id": 5}', '[{"user_id": "1"']
+        for n, text in enumerate(odd_texts):
             files[f"raw/users/odd/{n}.json"] = files[f"raw/products/v/odd/{n}.json"] = text
         files["raw/price_history/v/s/run.csv"] = (
             'timestamp,vendor,vendor_product_id,price\r\nt,v,1,"1,5"\r\n\r\nt, v ,,""\nt,v,1\nt,v,1,2,3\n'
             'timestamp,vendor,vendor_product_id,price\n#t,"say ""hi""",a\\b,5"\n,,,\n"open,v,1,2\nt,v,1,2'
         )
-        for stray in ("raw/order_raw/d/0.jsonl.tmp", "raw/order_raw/d/e/0.jsonl", "raw/users/0.json", "x/raw/users/d/0.json"):
-            files[stray] = "{}"
+        strays = ["raw/order_raw/d/0.jsonl.tmp", "raw/order_raw/d/e/0.jsonl", "raw/users/0.json", "x/raw/users/d/.json"]
+        files |= dict.fromkeys(strays, "{}")
         return [(path, datetime(2026, 1, pick([1, 7, 8, 9])), text) for path, text in files.items()]
 
     def _status(self) -> int | None:
@@ -130,7 +136,9 @@ class OddShop:
     def _search_body(self) -> str | None:
         pick = self.pick
         if self.random.random() < 0.25:
-            return pick([*BAD_JSON, '{"data": null}', '{"data": {"id": 1}}', '{"data": "[{}]"}', '{"x": {"data": [{}]}}'])
+            return pick(
+                [*BAD_JSON, '{"data": null}', '{"data": {"id": 1}}', '{"data": "[{}]"}', '{"x": {"data": [{}]}}']
+            )
         values = [None, 3, 4.5, "7", "ask", [1]]
         items = [
             {"id": pick([*IDS, "x", 77]), "name": pick(TITLES), "price": pick(values), "review_count": pick(values)}

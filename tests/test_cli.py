@@ -21,7 +21,9 @@ def test_a_day_in_the_life_of_the_lake(spark, lake, tmp_path, capsys):
         price_responses=[(1, RUN, "north", "1", 200, '{"price": 10}')],
         shop_users=[{"user_id": 1}],
     )
-    amendments = write_tables(tmp_path / "amendments", order_messages=[message(1, order("a", "2025-01-02", quantity=1))])
+    amendments = write_tables(
+        tmp_path / "amendments", order_messages=[message(1, order("a", "2025-01-02", quantity=1))]
+    )
 
     def run(*command, data_dir=exports):
         assert main([*command, "--lake", lake.base, "--data-dir", data_dir]) == 0
@@ -39,10 +41,11 @@ def test_a_day_in_the_life_of_the_lake(spark, lake, tmp_path, capsys):
     assert rows(coverage) == [(date(2025, 1, 2), 1, Decimal("12.50"), 1, 1, True)]
     assert rows(compared, "price_gap") == [(Decimal("2.50"),)]
 
-    for command in ("copy-shop", "user-history", "sketch-buyers", "replay-orders", "upsert-products"):
+    for command in ("copy-shop", "build-history", "sketch-buyers", "replay-orders", "upsert-products"):
         run(command)
     run("compact", "users")
-    assert [table.read().count() for table in (lake.shop_users, lake.dim_users_history, lake.buyer_sketches)] == [1, 1, 1]
+    for table in (lake.shop_users, lake.dim_users_history, lake.dim_products_history, lake.buyer_sketches):
+        assert table.read().count() == 1
 
 
 @pytest.mark.parametrize("command", ["bronze-to-silver", "store-crawls", "insert-products", "check-gold"])
@@ -50,6 +53,11 @@ def test_a_command_that_lacks_its_input_ends_with_a_failure(lake, command):
     assert main([command, "--lake", lake.base]) == 1
 
 
+def test_a_crawl_that_found_nothing_ends_with_a_failure(lake, tmp_path):
+    exports = write_tables(tmp_path / "exports", search_responses=[(1, RUN, "north", "pot", 1, 200, '{"data": []}')])
+    assert main(["store-crawls", "--lake", lake.base, "--data-dir", exports]) == 1
+
+
 def test_every_named_report_and_stream_asks_for_known_inputs(lake):
     known = {*INPUT_TABLES, *vars(lake), "lake", "raw", "streams"}
     for function in (*catalogue.REPORTS.values(), *catalogue.STREAMS.values()):

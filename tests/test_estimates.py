@@ -28,7 +28,9 @@ def test_active_buyers_are_close_to_the_exact_counts(spark, sample_dir):
 
 
 def test_daily_sketches_stay_small_and_combine_over_any_range(spark, lake):
-    facts = spark.range(600_000).selectExpr("string(id div 2) AS user_id", "DATE '2024-01-01' + int(id % 3) AS date_key")
+    facts = spark.range(600_000).selectExpr(
+        "string(id div 2) AS user_id", "DATE '2024-01-01' + int(id % 3) AS date_key"
+    )
     sketches = estimates.store_buyer_sketches(lake, facts, gold.dim_date(spark))
     assert max(len(day.buyers) for day in sketches.collect()) < 17_000
     for first, last, exact in [(1, 1, 200_000), (1, 3, 300_000), (4, 9, 0)]:
@@ -40,10 +42,13 @@ def test_daily_sketches_stay_small_and_combine_over_any_range(spark, lake):
 
 def test_quantiles_are_real_amounts_near_their_rank(spark, sample_dir):
     statement = """-- uses: fact_orders, silver_products
-        SELECT coalesce(vendor, 'Unknown'), date_trunc('month', date_key)::DATE, list(total_amount ORDER BY total_amount)
+        SELECT coalesce(vendor, 'Unknown'), date_trunc('month', date_key)::DATE,
+               list(total_amount ORDER BY total_amount)
         FROM fact_orders LEFT JOIN silver_products USING (product_id)
         WHERE date_key IS NOT NULL AND total_amount IS NOT NULL GROUP BY 1, 2"""
-    groups = {(vendor, month): amounts for vendor, month, amounts in run_sql(sample_dir, with_dependencies(statement))[1]}
+    groups = {
+        (vendor, month): amounts for vendor, month, amounts in run_sql(sample_dir, with_dependencies(statement))[1]
+    }
     result = queries.approx_order_value_quantiles(spark, sample_dir).collect()
     assert len(result) == len(groups)
     for vendor, month, orders, *found in result:
@@ -59,7 +64,9 @@ def test_quantiles_of_a_large_group_of_huge_amounts_keep_their_cents(spark):
     facts = spark.range(count).selectExpr(
         "'1' AS product_id", "DATE '2025-01-01' AS date_key", f"CAST({base} + id AS DECIMAL(18, 2)) AS total_amount"
     )
-    ((*_, p50, p90, p99),) = rows(estimates.approx_order_value_quantiles(facts, frame(spark, schemas.SILVER_PRODUCTS, [])))
+    ((*_, p50, p90, p99),) = rows(
+        estimates.approx_order_value_quantiles(facts, frame(spark, schemas.SILVER_PRODUCTS, []))
+    )
     assert [float(amount - base) / count for amount in (p50, p90, p99)] == pytest.approx([0.5, 0.9, 0.99], abs=0.005)
     assert {amount % 1 for amount in (p50, p90, p99)} == {Decimal("0.01")}
 

@@ -60,7 +60,9 @@ def test_crawl_runs_become_snapshots_that_bronze_loads(spark, lake, caplog):
     for _ in range(2):
         health = collectors.store_product_snapshots(lake, frame(spark, schemas.SEARCH_RESPONSES, responses))
 
-    assert rows(health, "vendor", "records", "status") == [("../../escape", 2, "ok"), ("north", 2, "ok"), ("south", 0, "failed")]
+    assert rows(health, "vendor", "records", "status") == [
+        ("../../escape", 2, "ok"), ("north", 2, "ok"), ("south", 0, "failed")
+    ]
     assert "product crawl of south" in caplog.text
     plain, digested = folders(lake, raw_zone.PRODUCTS)
     assert plain == "north/2026-01-15T000743Z"
@@ -79,7 +81,9 @@ def test_a_large_snapshot_is_cut_into_files_of_one_array_each(spark, lake):
 
 def test_price_runs_add_csv_files_and_leave_earlier_ones(spark, lake):
     def track(run_at, body):
-        collectors.store_price_history(lake, frame(spark, schemas.PRICE_RESPONSES, [(1, run_at, "north", "7", 200, body)]))
+        collectors.store_price_history(
+            lake, frame(spark, schemas.PRICE_RESPONSES, [(1, run_at, "north", "7", 200, body)])
+        )
 
     track(RUN, '{"price": 12.50}')
     (first,) = data_files(lake.path("raw"))
@@ -166,7 +170,9 @@ def test_missing_products_are_inserted_all_or_nothing_and_once(spark, lake):
 
 def test_a_database_insert_goes_through_a_staging_table(spark):
     # The address and login are made up; the three methods that would open a connection are replaced.
-    settings = {"spark.tillhouse.shop.url": "jdbc:postgresql://db.example/shop", "spark.tillhouse.shop.password": "fake"}
+    settings = {
+        "spark.tillhouse.shop.url": "jdbc:postgresql://db.example/shop", "spark.tillhouse.shop.password": "fake"
+    }
     with session_settings(spark, settings):
         database = ShopDatabase.configured(spark)
     assert "fake" not in repr(database)
@@ -179,7 +185,8 @@ def test_a_database_insert_goes_through_a_staging_table(spark):
     ):
         shop.insert_products(database, frame(spark, schemas.SILVER_PRODUCTS, CRAWLED), RUN)
 
-    assert load.call_args.kwargs.items() >= {"partitionColumn": "product_id", "lowerBound": 40, "upperBound": 41}.items()
+    key_ranges = {"partitionColumn": "product_id", "lowerBound": 40, "upperBound": 41}
+    assert load.call_args.kwargs.items() >= key_ranges.items()
     staged, staging = append.call_args.args
     assert rows(staged, "product_id") == [(42,), (43,)]
     create, copy, drop, advance = (call.args[0] for call in execute.call_args_list)

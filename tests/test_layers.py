@@ -75,7 +75,9 @@ def test_bronze_takes_each_file_once_and_quarantines_what_it_cannot_read(lake):
     assert loader.load(RawFolder(lake), NEXT_NIGHT) == LoadCounts(1, 1, 0)
     assert loader.load(RawFolder(lake), NEXT_NIGHT) == LoadCounts(0, 0, 0)
 
-    assert rows(lake.order_events.read(), "order_id", "ingest_time") == [(None, LOADED), ("a", LOADED), ("b", NEXT_NIGHT)]
+    assert rows(lake.order_events.read(), "order_id", "ingest_time") == [
+        (None, LOADED), ("a", LOADED), ("b", NEXT_NIGHT)
+    ]
     assert rows(loader.quarantine.read()) == [(LOADED, path, "order_events", "malformed_line", "{oops")]
 
 

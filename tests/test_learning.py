@@ -36,7 +36,8 @@ def test_categories_depend_on_the_title_alone_and_never_on_held_out_rows(spark):
     products = frame(spark, schemas.SILVER_PRODUCTS, [(str(n), title) for n, title in enumerate(titles)])
 
     def predict(shop_products):
-        return [row[1:] for row in rows(categories.predict_product_category(frame(spark, schemas.SHOP_PRODUCTS, shop_products), products))]
+        examples = frame(spark, schemas.SHOP_PRODUCTS, shop_products)
+        return [row[1:] for row in rows(categories.predict_product_category(examples, products))]
 
     lower, upper, kite, *blank = predict(shop)
     assert lower == upper
@@ -107,7 +108,8 @@ def test_segments_are_tight_and_ordered_by_spending(spark, sample_dir):
 
 def test_the_forecast_beats_repeating_the_last_week_without_seeing_the_future(facts):
     valid = facts.where("product_id IS NOT NULL AND quantity BETWEEN 1 AND 5")
-    weekly = valid.selectExpr("product_id", "trunc(date_key, 'week') AS week", "quantity").groupBy("product_id", "week").sum()
+    weekly = valid.selectExpr("product_id", "trunc(date_key, 'week') AS week", "quantity")
+    weekly = weekly.groupBy("product_id", "week").sum()
     units = Counter({(product, week): total for product, week, total in weekly.collect()})
 
     result = demand.product_demand_forecast(facts)

@@ -40,7 +40,9 @@ def increment(spark, lake):
 
 def test_a_merge_equals_a_rebuild_and_rewrites_only_affected_dates(spark, lake, increment):
     unaffected = data_files(f"{lake.silver_orders.path}/order_date=2025-01-02")
-    assert rows(merge_orders(lake, increment)) == [("dated later", "updated"), ("moves", "updated"), ("new", "inserted")]
+    assert rows(merge_orders(lake, increment)) == [
+        ("dated later", "updated"), ("moves", "updated"), ("new", "inserted")
+    ]
     assert rows(lake.silver_orders.read()) == rows(silver_of(spark, STORED + INCREMENT))
     assert data_files(f"{lake.silver_orders.path}/order_date=2025-01-02") == unaffected
 

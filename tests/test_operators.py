@@ -30,12 +30,16 @@ AS_IF_LARGE = {
 
 def test_survivor_is_one_whole_row_with_nulls_lowest_and_nan_highest(spark):
     records = [("a", None, 9.0), ("a", 1, None), ("a", 1, None), ("b", 1, float("inf")), ("b", 1, float("nan"))]
-    survivors = keep_greatest(frame(spark, "key string, first int, second double", records), ["key"], ["first", "second"])
+    survivors = keep_greatest(
+        frame(spark, "key string, first int, second double", records), ["key"], ["first", "second"]
+    )
     assert_same_rows(survivors.collect(), [("a", 1, None), ("b", 1, float("nan"))])
 
 
 def test_lookup_splits_a_hot_key_even_against_a_freshly_grouped_table(spark):
-    facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "md5(string(id)) AS text")
+    facts = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 999) AS key", "md5(string(id)) AS text"
+    )
     with session_settings(spark, AS_IF_LARGE):
         joined = lookup(facts, facts.groupBy("key").count(), "key")
         assert "skew=true" in final_plan(joined)
@@ -81,7 +85,9 @@ def test_asof_join_finds_the_nearest_event(spark, forward):
     random = Random(4)
     keys, times = [None, 1, 1, 1, 1, 2, 3, 4], [None, *range(60), *[30] * 30]
     left = [(n, random.choice(keys), random.choice(times)) for n in range(1500)]
-    events = [(*place, n) for n, place in enumerate({(random.choice(keys[:-1]), random.choice(times)) for _ in range(40)})]
+    events = [
+        (*place, n) for n, place in enumerate({(random.choice(keys[:-1]), random.choice(times)) for _ in range(40)})
+    ]
     joined = asof_join(
         frame(spark, "n int, key int, at int", left),
         frame(spark, "key int, seen int, value int", events),
@@ -106,7 +112,9 @@ def test_components_follow_long_chains_and_large_stars(spark):
     chain, star, ring = nodes[:300], nodes[300:900], nodes[900:910]
     links = [*zip(chain, chain[1:]), *((max(star), node) for node in star), *zip(ring, ring[1:] + ring[:1])]
     found = connected_components(frame(spark, "one int, other int", links + links[:50] + [(nodes[-1], nodes[-1])]))
-    assert rows(found) == sorted((node, min(part)) for part in (chain, star, ring) for node in part if node != min(part))
+    assert rows(found) == sorted(
+        (node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)
+    )
 
 
 @pytest.mark.parametrize(("sources", "broadcast_limit"), [(20, 1000), (30, 0)])
@@ -138,7 +146,9 @@ def test_similarity_join_misses_no_pair(spark, threshold):
         if one[0] != other[0] and shared and len(shared) >= threshold * len(either)
     ]
     pairs = similar_across_groups(frame(spark, "group int, words array<string>, item int", items), threshold)
-    assert_same_rows(pairs.select(F.least("one", "other"), F.greatest("one", "other"), "similarity").collect(), expected)
+    assert_same_rows(
+        pairs.select(F.least("one", "other"), F.greatest("one", "other"), "similarity").collect(), expected
+    )
 
 
 @pytest.mark.parametrize("min_baskets", [1, 3])

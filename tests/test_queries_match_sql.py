@@ -9,7 +9,9 @@ from tests.odd_shop import OddShop
 from tests.support import assert_same_rows, run_sql, write_tables
 from tillhouse.specs import PACKAGE_FOLDER, spec_sql
 
-MODULES = [import_module(f"tillhouse.{path.parent.name}.queries") for path in sorted(PACKAGE_FOLDER.glob("*/queries.py"))]
+MODULES = [
+    import_module(f"tillhouse.{path.parent.name}.queries") for path in sorted(PACKAGE_FOLDER.glob("*/queries.py"))
+]
 QUERIES = {
     name: query
     for module in MODULES

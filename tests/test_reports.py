@@ -41,7 +41,8 @@ def test_addresses_are_split_and_their_spellings_unified(users):
 
 
 def test_every_sample_address_is_understood(spark, sample_dir):
-    assert queries.standardize_user_addresses(spark, sample_dir).where("address IS NOT NULL AND NOT is_complete").isEmpty()
+    addresses = queries.standardize_user_addresses(spark, sample_dir)
+    assert addresses.where("address IS NOT NULL AND NOT is_complete").isEmpty()
 
 
 def test_revenue_by_place_loses_no_order(spark, users):
@@ -67,7 +68,8 @@ def test_uplift_recovers_a_planted_effect_under_a_season_and_a_sale_day(spark):
         # The other product's price is once misread as a hundred times too high, which is no cut.
         prices += [("v", "cut", moment, price), ("v", "other", moment, Decimal(5000 if day == 4 else 50))]
 
-    (cut,) = price_cut_uplift(frame(spark, schemas.FACT_ORDERS, facts), frame(spark, schemas.SILVER_PRICES, prices)).collect()
+    cuts = price_cut_uplift(frame(spark, schemas.FACT_ORDERS, facts), frame(spark, schemas.SILVER_PRICES, prices))
+    (cut,) = cuts.collect()
     assert (cut.vendor_product_id, cut.cut_date, cut.days_before, cut.days_after) == ("cut", date(2025, 1, 11), 10, 10)
     assert cut.market_factor == pytest.approx(2.4)
     assert cut.extra_orders == pytest.approx(30)

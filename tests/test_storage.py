@@ -59,7 +59,9 @@ def test_a_load_is_appended_once_and_an_empty_one_not_at_all(spark, lake):
 
 def test_a_swap_that_fails_while_writing_leaves_the_table(plain):
     with pytest.raises(Exception, match="bad row"):
-        plain.swap_in(plain.read().withColumn("n", F.when(F.col("n") < 3, F.col("n")).otherwise(F.raise_error("bad row"))))
+        plain.swap_in(
+            plain.read().withColumn("n", F.when(F.col("n") < 3, F.col("n")).otherwise(F.raise_error("bad row")))
+        )
     assert rows(plain.read()) == STORED
 
 
@@ -91,7 +93,9 @@ def test_a_replacement_stopped_halfway_is_finished_by_the_next_writer(dated):
 def test_a_very_busy_date_is_written_by_several_tasks(spark, lake, monkeypatch):
     monkeypatch.setattr(tables, "ONE_TASK_BYTES", 0)
     table = lake.dated_table("busy", SCHEMA, "day")
-    orders = spark.range(50_000, numPartitions=8).selectExpr("xxhash64(id) AS n", "date_from_unix_date(int(id > 9)) AS day")
+    orders = spark.range(50_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS n", "date_from_unix_date(int(id > 9)) AS day"
+    )
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         table.overwrite(orders)
     assert len(data_files(f"{table.path}/day=1970-01-01")) == 1 < len(data_files(f"{table.path}/day=1970-01-02"))

@@ -70,7 +70,7 @@ class Deliveries:
 
     def _input(self, name):
         others = {"streams": self.streams, "silver_products": self.lake.silver_products}
-        return others[name] if name in others else stream_input(self.lake.spark, str(self.inbox), name, files_per_batch=1)
+        return others.get(name) or stream_input(self.lake.spark, str(self.inbox), name, files_per_batch=1)
 
 
 @pytest.fixture(scope="module")
@@ -130,9 +130,12 @@ def test_landed_and_set_aside_rows_add_up_and_bronze_loads_them(after_rough_deli
 
 def test_messages_that_are_not_live_are_kept_with_their_reason(lake):
     taken = datetime(2025, 1, 2, 10)
-    payloads = ["{oops", order(None), order("a", "bad"), order("b", "2025-01-02T10:00:01"), order("c", "2025-01-01T09:59:59")]
+    payloads = [
+        "{oops", order(None), order("a", "bad"), order("b", "2025-01-02T10:00:01"), order("c", "2025-01-01T09:59:59")
+    ]
     payloads += [order("a day old", "2025-01-01T10:00:00"), order("just now", "2025-01-02T10:00:00")]
-    Deliveries(lake, orders.feed_live_orders).deliver(order_messages=[message(*each, taken) for each in enumerate(payloads)])
+    messages = [message(offset, payload, taken) for offset, payload in enumerate(payloads)]
+    Deliveries(lake, orders.feed_live_orders).deliver(order_messages=messages)
     reasons = ["undecodable", "null_order_id", "bad_time", "future_dated", "late"]
     assert rows(orders.set_aside_table(lake, "live_orders").read(), "msg_offset", "reason") == list(enumerate(reasons))
     assert rows(orders.live_feed_table(lake).read(), "order_id") == [("a day old",), ("just now",)]

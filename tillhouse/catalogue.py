@@ -4,7 +4,7 @@ from collections.abc import Callable
 from inspect import Parameter, signature
 from typing import Any
 
-from tillhouse.layers import user_history
+from tillhouse.layers import gold, history
 from tillhouse.learning import categories, demand, recommendations, repeat_purchases, segments
 from tillhouse.quality import bronze, raw, star, topic
 from tillhouse.reports import carts, customers, estimates, order_prices, places, price_cuts, prices, products, revenue
@@ -30,7 +30,8 @@ REPORTS = _by_name(
     customers.customer_rfm,
     customers.cohort_retention,
     customers.user_identity_clusters,
-    user_history.fact_user_versions,
+    history.fact_user_versions,
+    gold.order_calendar,
     places.standardize_user_addresses,
     places.revenue_by_place,
     carts.cart_value_per_user,

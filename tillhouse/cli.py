@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tillhouse import catalogue
 from tillhouse.ingest import collectors, shop
 from tillhouse.ingest.order_replay import publish_orders
-from tillhouse.layers import user_history, warehouse
+from tillhouse.layers import history, warehouse
 from tillhouse.layers.bronze import BronzeLoader
 from tillhouse.layers.silver import order_versions
 from tillhouse.maintenance import backfill, compaction, order_merge, product_upsert
@@ -59,9 +59,11 @@ class Commands:
         runs.nightly(self.lake, self.args.run_time, feeds=runs.ALL_FEEDS, calendar=self.args.calendar)
         self.check_gold()
 
-    def user_history(self) -> None:
-        """Rebuild the user dimension with history from bronze."""
-        self.lake.dim_users_history.overwrite(user_history.dim_users_history(self.lake.user_snapshots.read()))
+    def build_history(self) -> None:
+        """Rebuild the user and product dimensions with history from bronze."""
+        lake = self.lake
+        lake.dim_users_history.overwrite(history.dim_users_history(lake.user_snapshots.read()))
+        lake.dim_products_history.overwrite(history.dim_products_history(lake.product_crawls.read()))
 
     def sketch_buyers(self) -> None:
         """Rebuild the daily sketches from which active buyers are estimated."""
@@ -72,8 +74,8 @@ class Commands:
         warehouse.publish(self.lake, self.args.database)
 
     def store_crawls(self) -> None:
-        """Turn the exported search responses into product snapshots in the raw zone."""
-        collectors.store_product_snapshots(self.lake, self._exported("search_responses"))
+        """Turn the exported search responses into raw product snapshots; fail at the end if a run found nothing."""
+        collectors.require_records(collectors.store_product_snapshots(self.lake, self._exported("search_responses")))
 
     def store_prices(self) -> None:
         """Turn the exported price responses into price history files in the raw zone."""
@@ -137,7 +139,9 @@ class Commands:
 
     def _shop_tables(self) -> dict[str, DataFrame]:
         database = ShopDatabase.configured(self.lake.spark)
-        return shop.read_shop_tables(database) if database else {name: self._exported(name) for name in shop.SHOP_TABLES}
+        if database:
+            return shop.read_shop_tables(database)
+        return {name: self._exported(name) for name in shop.SHOP_TABLES}
 
     def _batch_input(self, name: str) -> Any:
         if name == "lake":

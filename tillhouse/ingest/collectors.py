@@ -34,7 +34,7 @@ SEARCH_API_FIELDS = {
 
 def crawled_products(search_responses: DataFrame) -> DataFrame:
     """One raw product record per item of every successful response, with its ``run_at``; repeats stay."""
-    return _product_records(with_product_items(search_responses)).drop("record_id")
+    return _product_records(_with_item_fields(search_responses)).drop("record_id")
 
 
 def store_product_snapshots(lake: Lake, search_responses: DataFrame) -> DataFrame:
@@ -42,11 +42,11 @@ def store_product_snapshots(lake: Lake, search_responses: DataFrame) -> DataFram
 
     A run without products writes nothing and is reported as failed. A run that is already stored stays as it is.
     """
-    responses = materialize(with_product_items(search_responses))
+    responses = materialize(_with_item_fields(search_responses))
     records = _product_records(responses).select(
         run_folder().alias("folder"), "record_id", to_json_object(*schemas.RAW_PRODUCT.names).alias("json")
     )
-    add_folders(lake, json_array_writer(materialize(records)), PRODUCTS.folder, "products", "json")
+    add_folders(lake, json_array_writer(records), PRODUCTS.folder, "products", "json")
     return _report_runs("product crawl", responses)
 
 
@@ -64,22 +64,29 @@ def store_price_history(lake: Lake, price_responses: DataFrame) -> DataFrame:
     return _report_runs("price tracking", responses)
 
 
+def require_records(health: DataFrame) -> None:
+    """Fail if there was no run, or a run brought nothing, so that a scheduler notices and retries."""
+    runs, failed = health.agg(F.count("*"), F.count_if(F.col("status") == "failed")).first()
+    if failed or not runs:
+        raise ValueError(f"only {runs - failed} of {runs} runs brought any records")
+
+
+def _with_item_fields(search_responses: DataFrame) -> DataFrame:
+    fields = F.transform("items", lambda item: object_fields(item, list(SEARCH_API_FIELDS.values())))
+    return with_product_items(search_responses).withColumn("items", once(fields))
+
+
 def _product_records(responses: DataFrame) -> DataFrame:
     items = responses.select("response_id", "run_at", "vendor", F.posexplode("items").alias("position", "item"))
     fields = [
-        parse_as(F.col("fields")[api_name], schemas.RAW_PRODUCT[name].dataType).alias(name)
+        parse_as(F.col("item")[api_name], schemas.RAW_PRODUCT[name].dataType).alias(name)
         for name, api_name in SEARCH_API_FIELDS.items()
     ]
-    parsed = items.withColumn("fields", once(object_fields(F.col("item"), list(SEARCH_API_FIELDS.values()))))
-    return parsed.select(F.struct("response_id", "position").alias("record_id"), "run_at", "vendor", *fields)
+    return items.select(F.struct("response_id", "position").alias("record_id"), "run_at", "vendor", *fields)
 
 
 def _report_runs(job: str, responses: DataFrame) -> DataFrame:
     health = run_health(responses)
     for run in health.toLocalIterator():
-        log.log(
-            logging.WARNING if run.status == "failed" else logging.INFO,
-            "%s of %s at %s: %s, %d records, %d of %d requests failed",
-            *(job, run.vendor, run.run_at, run.status, run.records, run.failed_requests, run.requests),
-        )
+        log.log(logging.WARNING if run.status == "failed" else logging.INFO, "%s of %s: %s", job, run.vendor, run)
     return health

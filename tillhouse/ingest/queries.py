@@ -45,7 +45,8 @@ def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the order topic once, with its payload decoded into typed fields."""
     messages = read_input(spark, data_dir, "order_messages")
-    return decode_orders(messages.select("partition_id", "msg_offset", "broker_time", "payload").distinct()).drop("payload")
+    distinct = messages.select("partition_id", "msg_offset", "broker_time", "payload").distinct()
+    return decode_orders(distinct).drop("payload")
 
 
 def shop_tables_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def with_price(price_responses: DataFrame) -> DataFrame:
 
 
 def run_health(responses: DataFrame) -> DataFrame:
-    """One row per run with its requests and ``records``. It is failed without records, partial if a request gave none."""
+    """Each run's requests and ``records``. A run is failed without records, and partial if a request gave none."""
     runs = responses.groupBy("vendor", "run_at").agg(
         F.count("*").alias("requests"),
         F.count_if(~request_succeeded()).alias("failed_requests"),
@@ -44,8 +44,10 @@ def run_health(responses: DataFrame) -> DataFrame:
         F.sum("records").alias("records"),
     )
     incomplete = F.col("failed_requests") + F.col("empty_responses") > 0
-    return runs.withColumn("status", F.when(F.col("records") == 0, "failed").when(incomplete, "partial").otherwise("ok"))
+    status = F.when(F.col("records") == 0, "failed").when(incomplete, "partial").otherwise("ok")
+    return runs.withColumn("status", status)
 
 
 def _with_parsed_body(responses: DataFrame, name: str, parsed: Column) -> DataFrame:
-    return spread_for_parsing(responses).withColumn(name, once(F.when(request_succeeded(), parsed))).drop("response_body")
+    if_succeeded = once(F.when(request_succeeded(), parsed))
+    return spread_for_parsing(responses).withColumn(name, if_succeeded).drop("response_body")

@@ -43,12 +43,12 @@ def copy_to_bronze(lake: Lake, tables: Mapping[str, DataFrame], ingest_time: dat
 
     def copy(name: str) -> int:
         target = getattr(lake, name)
-        count = target.overwrite(tables[name].withColumns({"ingest_time": instant(ingest_time), "data_source": F.lit(name)}))
+        target.overwrite(tables[name].withColumns({"ingest_time": instant(ingest_time), "data_source": F.lit(name)}))
         key = target.schema.names[0]
         rows, keys = target.read().agg(F.count("*"), F.count_distinct(key)).first()
         if keys != rows:
             raise ValueError(f"{rows - keys} rows of {name} have a null or repeated {key}")
-        return count
+        return rows
 
     return run_steps(lake.spark, [Step(f"bronze/{name}", partial(copy, name)) for name in tables])
 
@@ -96,8 +96,8 @@ def export_users(lake: Lake, shop_users: DataFrame, run_time: datetime) -> None:
         to_json_object(*fields).alias("json"),
     )
     stamp = run_stamp_of(run_time)
-    write = json_array_writer(records).mode("overwrite").save
-    add_files_once(lake, write, lake.workspace(f"{USERS.folder}/{stamp}"), USERS.folder, f"users_master_{stamp}", "json")
+    write, stage = json_array_writer(records).mode("overwrite").save, lake.workspace(f"{USERS.folder}/{stamp}")
+    add_files_once(lake, write, stage, USERS.folder, f"users_master_{stamp}", "json")
 
 
 def missing_products(silver_products: DataFrame, shop_products: DataFrame, run_time: datetime) -> DataFrame:

@@ -8,6 +8,7 @@ steps is all or nothing, so the next run can finish a claim that a stopped run l
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,8 +56,9 @@ class BronzeLoader:
         return counts
 
     def open_claims(self) -> list[str]:
-        """The loads whose files are claimed but perhaps not yet in bronze."""
-        return [claim for claim in self.ledger.loads() if not self._files.exists(self._finished_marker(claim))]
+        """The loads whose files are claimed but perhaps not yet in bronze. Claims finish in order."""
+        newest_first = reversed(self.ledger.loads())
+        return sorted(takewhile(lambda claim: not self._files.exists(self._finished_marker(claim)), newest_first))
 
     def _finish(self, claim: str, raw: RawZone, counts: LoadCounts) -> None:
         records = self._claimed_records(claim, raw).persist()
@@ -69,7 +71,8 @@ class BronzeLoader:
 
     def _claimed_records(self, claim: str, raw: RawZone) -> DataFrame:
         claimed = self.ledger.read_load(claim)
-        oldest, ingest_time = claimed.agg(F.min(F.unix_micros("modified_at")), F.min(F.unix_micros("ingest_time"))).first()
+        earliest = [F.min(F.unix_micros(name)) for name in ("modified_at", "ingest_time")]
+        oldest, ingest_time = claimed.agg(*earliest).first()
         # The bound reaches the file listing, so the files of earlier loads are not opened again.
         recent = raw.pieces(self.source).where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
         pieces = lookup(recent, claimed.select("file_path"), "file_path", "left_semi")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.money import order_amount
+from tillhouse.operators.frames import filled
 
 # The reporting calendar. Orders dated outside it, mostly by wrong clocks, stay in the fact table.
 CALENDAR_START = date(2024, 1, 1)
@@ -25,6 +26,14 @@ def dim_date(spark: SparkSession, first: date = CALENDAR_START, last: date = CAL
     return describe_days(days.select(F.date_add(F.lit(first), F.col("id").cast(schemas.INT)).alias("date_key")))
 
 
+def order_calendar(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The date dimension plus every other date that an order has, so that no dated fact drops out of a join to it."""
+    ordered = filled(fact_orders, "date_key").select("date_key", F.lit(False).alias("in_calendar"))
+    days = ordered.union(dim_date.select("date_key", F.lit(True))).groupBy("date_key")
+    days = days.agg(F.bool_or("in_calendar").alias("in_calendar"), F.count_if(~F.col("in_calendar")).alias("orders"))
+    return describe_days(days).select(*schemas.DIM_DATE.names, "in_calendar", "orders")
+
+
 def describe_days(days: DataFrame) -> DataFrame:
     """Add the calendar attributes of ``date_key``. Weekdays count from 1 on Sunday, and names are short English."""
     return days.withColumns(

@@ -1,11 +1,12 @@
 """Each table of the lake, built from a folder of exported tables into a temporary lake and read back from there."""
 
+import re
 from datetime import UTC, datetime
-from uuid import uuid4
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.layers import silver, user_history, warehouse
+from tillhouse.layers import gold, history, silver, warehouse
 from tillhouse.layers.bronze import BronzeLoader
 from tillhouse.layers.views import Views
 from tillhouse.sources import raw_zone
@@ -79,23 +80,36 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(Lake.temporary(spark).fact_orders, Views(spark, data_dir).fact_orders)
 
 
+def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension, widened to every date that an order has, with each day's number of orders."""
+    views = Views(spark, data_dir)
+    return gold.order_calendar(views.fact_orders, views.dim_date)
+
+
 def dim_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold user history: one row for each period of unchanged contact details and job."""
-    history = user_history.dim_users_history(read_input(spark, data_dir, "user_snapshots"))
-    return _stored(Lake.temporary(spark).dim_users_history, history)
+    periods = history.dim_users_history(read_input(spark, data_dir, "user_snapshots"))
+    return _stored(Lake.temporary(spark).dim_users_history, periods)
+
+
+def dim_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold product history: one row for each period of unchanged vendor, title and advertised prices."""
+    periods = history.dim_products_history(read_input(spark, data_dir, "product_crawls"))
+    return _stored(Lake.temporary(spark).dim_products_history, periods)
 
 
 def fact_user_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the buyer's address and job as known at the time."""
     facts = materialize(Views(spark, data_dir).fact_orders.select("order_id", "user_id", "order_time", "total_amount"))
-    return user_history.fact_user_versions(facts, dim_users_history(spark, data_dir))
+    return history.fact_user_versions(facts, dim_users_history(spark, data_dir))
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the star in a catalog database of its own, and report monthly sales from the published tables."""
+    """Publish the star in the catalog database ``star_<folder name>``, and report monthly sales from its tables."""
     lake, views = Lake.temporary(spark), Views(spark, data_dir)
     overwrite_all({getattr(lake, table): getattr(views, table) for table in warehouse.STAR_TABLES})
-    return warehouse.monthly_sales(spark, warehouse.publish(lake, f"star_{uuid4().hex}"))
+    database = re.sub("[^a-z0-9]", "_", f"star_{PurePosixPath(data_dir).name}".lower())
+    return warehouse.monthly_sales(spark, warehouse.publish(lake, database))
 
 
 def _first_load(spark: SparkSession, data_dir: str, source: raw_zone.RawSource) -> DataFrame:

@@ -76,17 +76,22 @@ def silver_users(user_snapshots: DataFrame) -> DataFrame:
     return latest.select(schemas.SILVER_USERS.names)
 
 
+def product_versions(product_crawls: DataFrame) -> DataFrame:
+    """The crawled rows that have an id, which becomes the ``product_id`` whatever the vendor."""
+    return filled(product_crawls.withColumnRenamed("vendor_product_id", "product_id"), "product_id")
+
+
 def silver_products(product_crawls: DataFrame) -> DataFrame:
-    """One row per product id, whatever its vendor, from the latest crawl. Crawls tell no category."""
-    identified = filled(product_crawls.withColumnRenamed("vendor_product_id", "product_id"), "product_id")
-    latest = keep_greatest(identified, ["product_id"], [*LATEST_LOAD, *PRODUCT_DETAILS])
+    """One row per product id, from the latest crawl that saw it. Crawls tell no category."""
+    latest = keep_greatest(product_versions(product_crawls), ["product_id"], [*LATEST_LOAD, *PRODUCT_DETAILS])
     typed = {"review_count": F.col("review_count").cast(schemas.DOUBLE), "category": F.lit(UNKNOWN)}
     return latest.withColumns(typed).select(schemas.SILVER_PRODUCTS.names)
 
 
 def checked_prices(price_history: DataFrame) -> DataFrame:
     """Add the ``typed`` time and price of each row, and the ``reason`` to reject it, which is null for usable rows."""
-    typed = F.struct(parse_timestamp(F.col("observed_at")).alias("observed_at"), parse_money(F.col("price")).alias("price"))
+    time, price = parse_timestamp(F.col("observed_at")), parse_money(F.col("price"))
+    typed = F.struct(time.alias("observed_at"), price.alias("price"))
     reason = (
         F.when(F.col("vendor").isNull(), "null_vendor")
         .when(F.col("vendor_product_id").isNull(), "null_vendor_product_id")

@@ -2,7 +2,8 @@
 -- uses: raw_files
 SELECT file_path, modified_at, data_source,
        CASE WHEN json_type(try_cast(line AS JSON)) = 'OBJECT' THEN try_cast(line AS JSON) END AS record
-FROM (SELECT *, unnest(regexp_split_to_array(file_text, '\r?\n')) AS line FROM raw_files WHERE data_source = 'order_events')
+FROM (SELECT *, unnest(regexp_split_to_array(file_text, '\r?\n')) AS line
+     FROM raw_files WHERE data_source = 'order_events')
 WHERE NOT regexp_full_match(line, '\s*')
 UNION ALL
 SELECT file_path, modified_at, data_source,

@@ -1,7 +1,8 @@
 SELECT vendor, vendor_product_id, observed_at, max(price) AS price
 FROM (
     SELECT vendor, vendor_product_id,
-           CASE WHEN regexp_full_match(observed_at, '\d{4}-\d\d-\d\d([T ][\d:.]+)?') THEN try_cast(observed_at AS TIMESTAMP)
+           CASE WHEN regexp_full_match(observed_at, '\d{4}-\d\d-\d\d([T ][\d:.]+)?')
+                THEN try_cast(observed_at AS TIMESTAMP)
                 WHEN regexp_full_match(observed_at, '\d{4}-\d\d-\d\d[T ][\d:.]+(Z|[+-][\d:]+)')
                 THEN make_timestamp(epoch_us(try_cast(observed_at AS TIMESTAMPTZ))) END AS observed_at,
            try_cast(regexp_extract(price, '^ *([+-]?[\d.]+([eE][+-]?\d+)?) *$', 1) AS DECIMAL(18, 2)) AS price

@@ -43,10 +43,8 @@ def publish(lake: Lake, database: str) -> dict[str, str]:
     location = lake.path(f"warehouse/{database}")
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{location}}", location=location)
     names = {table: f"`{database}`.{table}" for table in STAR_TABLES}
-    run_steps(
-        lake.spark,
-        [Step(name, partial(_publish_table, lake, table, name, f"{location}/{table}")) for table, name in names.items()],
-    )
+    steps = [Step(names[table], partial(_publish_table, lake, table, names[table], location)) for table in names]
+    run_steps(lake.spark, steps)
     return names
 
 
@@ -55,14 +53,14 @@ def monthly_sales(spark: SparkSession, table_names: Mapping[str, str]) -> DataFr
     return spark.sql(MONTHLY_SALES, args=dict(table_names))
 
 
-def _publish_table(lake: Lake, table: str, name: str, path: str) -> int:
+def _publish_table(lake: Lake, table: str, name: str, location: str) -> int:
     rows = getattr(lake, table).read()
     writer = rows.write
     if table == "fact_orders":
         # Ranges that end in the order id cut even the best seller of the busiest day into even files.
         clustered = rows.repartitionByRange("date_key", "product_id", "order_id")
         writer = clustered.sortWithinPartitions("date_key", "product_id").write.partitionBy("date_key")
-    writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+    writer.saveAsTable(name, format="parquet", mode="overwrite", path=f"{location}/{table}")
     expected, published = rows.count(), lake.spark.table(name).count()
     if published != expected:
         raise RuntimeError(f"{name} holds {published} rows, but gold has {expected}")

@@ -40,7 +40,8 @@ def classify_titles(examples: DataFrame, products: DataFrame) -> DataFrame:
         HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES),
         NaiveBayes(smoothing=0.1),
     ]
-    model = Pipeline(stages=stages).fit(examples.select(F.col("category").alias("known_category"), words.alias("words")))
+    training = examples.select(F.col("category").alias("known_category"), words.alias("words"))
+    model = Pipeline(stages=stages).fit(training)
     names = IndexToString(inputCol="prediction", outputCol="likeliest", labels=model.stages[0].labels)
     has_title = ~is_blank(F.col("title"))
     return names.transform(model.transform(products.withColumn("words", words))).select(

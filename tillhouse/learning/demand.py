@@ -58,9 +58,9 @@ def product_demand_forecast(
 
     errors = products.agg(F.avg(_error("forecast_units")), F.avg(_error("last_week_units"))).first()
     log.info("the forecast's mean error is %s units, that of repeating the last week %s", *errors)
-    return products.select("product_id", F.posexplode("actual").alias("ahead", "actual_units"), "forecast_units").select(
-        "product_id", F.date_add(F.lit(first_week), F.col("ahead") * 7).alias("week_start"), "actual_units", "forecast_units"
-    )
+    weekly = products.select("*", F.posexplode("actual").alias("ahead", "actual_units"))
+    week_start = F.date_add(F.lit(first_week), F.col("ahead") * 7).alias("week_start")
+    return weekly.select("product_id", week_start, "actual_units", "forecast_units")
 
 
 def _error(forecast: str) -> Column:

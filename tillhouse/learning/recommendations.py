@@ -33,7 +33,8 @@ def related_products(facts: DataFrame) -> DataFrame:
     links = both_ways.groupBy("product_id", "related").count()
     totals = links.groupBy("product_id").agg(F.sum("count").alias("neighbours"))
     share = F.col("count") / (F.col("neighbours") + SHRINKAGE)
-    return lookup(links, totals, "product_id").where(share >= MIN_RELATED_SHARE).select("product_id", "related", share.alias("share"))
+    strong = lookup(links, totals, "product_id").where(share >= MIN_RELATED_SHARE)
+    return strong.select("product_id", "related", share.alias("share"))
 
 
 def most_popular_unbought(bought: DataFrame, places: int) -> DataFrame:

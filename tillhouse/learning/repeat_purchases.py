@@ -25,8 +25,9 @@ HALF_LIVES = (30, 90, 270)
 
 
 def customer_snapshots(order_days: DataFrame, cutoffs: list[date], horizon: timedelta) -> DataFrame:
-    """Each buyer's ``features`` as they were on each ``cutoff``, and whether they ``bought_again`` within ``horizon``."""
-    days = order_days.withColumn("cutoff", F.explode(F.lit(cutoffs))).withColumn("ago", F.datediff("cutoff", "date_key"))
+    """Each buyer's ``features`` as of each ``cutoff``, and whether they ``bought_again`` within ``horizon``."""
+    days = order_days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
+    days = days.withColumn("ago", F.datediff("cutoff", "date_key"))
     ago = F.when(F.col("ago") >= 0, F.col("ago"))
     recency, tenure, visits = F.min(ago), F.max(ago), F.count(ago)
     usual_gap = (tenure - recency + horizon.days) / F.greatest(visits, F.lit(1))
@@ -57,7 +58,8 @@ def repeat_purchase_scores(
     cutoffs = [history_through - periods * horizon for periods in range(TRAINING_PERIODS + 1)]
 
     is_training = F.col("cutoff") < history_through
-    snapshots, examples = materialize_measured(customer_snapshots(order_days, cutoffs, horizon), F.count_if(is_training))
+    snapshots = customer_snapshots(order_days, cutoffs, horizon)
+    snapshots, examples = materialize_measured(snapshots, F.count_if(is_training))
     snapshots = snapshots.withColumn("label", F.col("bought_again").cast("double"))
     log_odds = _fitted_log_odds(snapshots.where(is_training)) if examples else F.lit(0.0)
     scored = snapshots.where(~is_training).withColumn("probability", 1 / (1 + F.exp(-log_odds)))
@@ -69,6 +71,7 @@ def repeat_purchase_scores(
 
 def _fitted_log_odds(examples: DataFrame) -> Column:
     """The fitted model as a plain expression of ``features``, so that scoring runs in generated code."""
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples.withColumn("features", array_to_vector("features")))
+    vectors = examples.withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(vectors)
     terms = (F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients.toArray()))
     return sum(terms, F.lit(model.intercept))

@@ -23,10 +23,10 @@ def customer_segments(
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     moments = F.array(*[F.array(F.avg(value), F.stddev_pop(value)) for value in logs])
     buyers, moments = materialize_measured(rfm_measures(fact_orders, dim_date, as_of), moments)
-    if not any(deviation for _, deviation in moments):
+    if not any(spread for _, spread in moments):
         return buyers.withColumn("segment", F.lit(0))
 
-    scaled = [(value - mean) / deviation if deviation else F.lit(0.0) for value, (mean, deviation) in zip(logs, moments)]
+    scaled = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)]
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, maxIter=100, tol=0.01, seed=1).fit(points)
     centres = [tuple(reversed(centre)) for centre in model.clusterCenters()]

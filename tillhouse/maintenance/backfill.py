@@ -8,7 +8,7 @@ from tillhouse.storage.tables import DatedTable
 
 
 def backfill_facts(lake: Lake, first: date, last: date) -> None:
-    """Replace the facts from ``first`` to ``last`` by silver's orders of those dates; no other date is read or changed."""
+    """Replace the facts from ``first`` to ``last`` by silver's. No other date is read or changed."""
     facts = lake.fact_orders
     if last < first:
         raise ValueError(f"the range ends on {last}, before its start on {first}")

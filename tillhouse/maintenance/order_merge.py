@@ -11,7 +11,7 @@ from tillhouse.layers.silver import ORDER_RANKING, as_silver_orders, stored_orde
 from tillhouse.operators.survivors import keep_greatest
 from tillhouse.reports.revenue import daily_totals
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize, materialize_counted
+from tillhouse.storage.scratch import materialize, materialize_counted, materialize_measured
 from tillhouse.storage.tables import DatedTable, partition_name
 
 
@@ -33,17 +33,16 @@ class OrderMerge:
         table.recover()
         self._table = table
         self._shape = shape
-        version = F.struct(*ORDER_RANKING)
-        searched = table.read_or_empty() if stored_in is None else table.read_dates(stored_in)
-        stored = stored_order_versions(searched).select("order_id", version.alias("stored"))
         newest = materialize(keep_greatest(versions, ["order_id"], ORDER_RANKING))
-        contested = stored.join(newest.select("order_id"), "order_id", "left_semi")
-        self._winners = materialize(
-            newest.join(contested, "order_id", "left").where(F.col("stored").isNull() | (version > F.col("stored")))
-        )
-        times = F.array("order_time", F.coalesce("stored", version).order_time)
-        days = self._winners.select(F.explode(times).alias("time")).select(F.to_date("time").alias(table.date_column))
-        self.dates = table.dates_of(days)
+        searched = table.read_dates(_dates_holding(table, newest) if stored_in is None else stored_in)
+        version = F.struct(*ORDER_RANKING)
+        stored = stored_order_versions(searched.join(newest, "order_id", "left_semi"))
+        compared = newest.join(stored.select("order_id", version.alias("stored")), "order_id", "left")
+
+        gaining = F.collect_set(partition_name(F.to_date("order_time")))
+        losing = F.collect_set(F.when(F.isnotnull("stored"), partition_name(F.to_date("stored.order_time"))))
+        winners = compared.where(F.isnull("stored") | (version > F.col("stored")))
+        self._winners, self.dates = materialize_measured(winners, F.array_union(gaining, losing))
 
     def actions(self) -> DataFrame:
         """The ``merge_action`` of each order that changes: inserted or updated."""
@@ -88,6 +87,13 @@ def restate_revenue(lake: Lake, versions: DataFrame) -> DataFrame:
     return changes
 
 
+def _dates_holding(table: DatedTable, orders: DataFrame) -> list[str]:
+    """The partitions that may hold one of the orders. Of the whole table only a hash of each id is ever shuffled."""
+    id_hash = F.xxhash64("order_id").alias("id_hash")
+    stored = table.read_or_empty().select(id_hash, table.date_column)
+    return table.dates_of(stored.join(orders.select(id_hash), "id_hash", "left_semi"))
+
+
 def _changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
     old, new = before.toDF("old_date", "old_orders", "old_revenue"), after.toDF("new_date", "new_orders", "new_revenue")
     days = old.join(new, F.col("old_date").eqNullSafe(F.col("new_date")), "full").select(

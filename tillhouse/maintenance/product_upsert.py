@@ -34,5 +34,6 @@ def upsert_products(lake: Lake, crawled_products: DataFrame) -> DataFrame:
     differing = compared.where(~details.eqNullSafe(F.col("stored"))).withColumns(derived)
     changes, count = materialize_counted(differing.select(*schemas.DIM_PRODUCTS.names, "merge_action"))
     if count:
-        lake.dim_products.swap_in(target.join(changes, "product_id", "left_anti").unionByName(changes.drop("merge_action")))
+        unchanged = target.join(changes, "product_id", "left_anti")
+        lake.dim_products.swap_in(unchanged.unionByName(changes.drop("merge_action")))
     return changes.select("product_id", "merge_action")

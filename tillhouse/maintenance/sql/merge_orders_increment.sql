@@ -5,7 +5,8 @@ WITH merged AS (
            order_time::DATE AS order_date
     FROM (SELECT * FROM order_versions WHERE order_id IS NOT NULL UNION ALL BY NAME SELECT * FROM message_versions) v
     QUALIFY row_number() OVER (
-        PARTITION BY order_id ORDER BY order_time DESC, price DESC, quantity DESC, v.user_id DESC, v.product_id DESC) = 1
+        PARTITION BY order_id
+        ORDER BY order_time DESC, price DESC, quantity DESC, v.user_id DESC, v.product_id DESC) = 1
 )
 SELECT merged.*,
        CASE WHEN stored.order_id IS NULL THEN 'inserted' WHEN merged IS DISTINCT FROM stored THEN 'updated'

@@ -5,6 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.ingest.collectors import store_price_history, store_product_snapshots
+from tillhouse.ingest.shop import export_users
 from tillhouse.layers.bronze import BronzeLoader
 from tillhouse.layers.silver import rejection_reasons
 from tillhouse.layers.views import Views
@@ -12,10 +14,12 @@ from tillhouse.layers.warehouse import STAR_TABLES
 from tillhouse.operators.frames import row_counts, union_all
 from tillhouse.plans import runs
 from tillhouse.quality.star import daily_coverage
-from tillhouse.sources.inputs import DEFAULT_RUN_TIME, read_input
+from tillhouse.sources.inputs import DEFAULT_RUN_TIME, read_input, stream_input
 from tillhouse.sources.raw_zone import JSON_SOURCES, RawTable
 from tillhouse.steps import Step, overwrite_all, run_steps
 from tillhouse.storage.lake import Lake
+from tillhouse.streaming.landing import land_orders
+from tillhouse.streaming.streams import Streams, wait_for
 
 
 def raw_to_bronze_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,23 +43,7 @@ def bronze_to_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver, and account for every bronze row as rejected, duplicate or kept."""
     lake = _lake_with_bronze(spark, data_dir)
     runs.bronze_to_silver(lake)
-
-    def account(feed: runs.Feed) -> DataFrame:
-        counts = row_counts(
-            bronze_rows=BronzeLoader(lake, feed.source).table.read_or_empty(),
-            rejected_rows=rejection_reasons(lake, feed.name),
-            silver_rows=getattr(lake, f"silver_{feed.name}").read(),
-        )
-        duplicates = F.col("bronze_rows") - F.col("rejected_rows") - F.col("silver_rows")
-        return counts.select(
-            F.lit(feed.name).alias("table_name"),
-            "bronze_rows",
-            "rejected_rows",
-            duplicates.alias("duplicate_rows"),
-            "silver_rows",
-        )
-
-    return union_all(map(account, runs.STAR_FEEDS))
+    return union_all(_silver_account(lake, feed) for feed in runs.STAR_FEEDS)
 
 
 def silver_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +82,37 @@ def raw_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the night's load on top of existing bronze, and report per day how well the new star covers its facts."""
     lake = _lake_with_bronze(spark, data_dir)
     runs.nightly(lake, DEFAULT_RUN_TIME, RawTable(read_input(spark, data_dir, "landing_files")))
-    return daily_coverage(lake.fact_orders.read(), lake.dim_users.read(), lake.dim_products.read(), lake.dim_date.read())
+    star = (lake.fact_orders, lake.dim_users, lake.dim_products, lake.dim_date)
+    return daily_coverage(*(table.read() for table in star))
+
+
+def collectors_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a lake from nothing: land the topic, the responses and the shop's users as raw files, then run the night.
+
+    Returns the account of every bronze row, to be set against what the collectors delivered.
+    """
+    lake, table = Lake.temporary(spark), Views(spark, data_dir).input
+    messages = stream_input(spark, data_dir, "order_messages")
+    collecting = [
+        Step("raw/order_raw", lambda: wait_for(land_orders(Streams(lake), messages))),
+        Step("raw/users", partial(export_users, lake, table("shop_users"), DEFAULT_RUN_TIME)),
+        Step("raw/products", partial(store_product_snapshots, lake, table("search_responses"))),
+        Step("raw/price_history", partial(store_price_history, lake, table("price_responses"))),
+    ]
+    run_steps(spark, collecting)
+    runs.nightly(lake, DEFAULT_RUN_TIME, feeds=runs.ALL_FEEDS)
+    return union_all(_silver_account(lake, feed) for feed in runs.ALL_FEEDS)
+
+
+def _silver_account(lake: Lake, feed: runs.Feed) -> DataFrame:
+    counts = row_counts(
+        bronze_rows=BronzeLoader(lake, feed.source).table.read_or_empty(),
+        rejected_rows=rejection_reasons(lake, feed.name),
+        silver_rows=getattr(lake, f"silver_{feed.name}").read(),
+    )
+    duplicates = (F.col("bronze_rows") - F.col("rejected_rows") - F.col("silver_rows")).alias("duplicate_rows")
+    name = F.lit(feed.name).alias("table_name")
+    return counts.select(name, "bronze_rows", "rejected_rows", duplicates, "silver_rows")
 
 
 def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:

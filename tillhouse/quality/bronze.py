@@ -119,5 +119,6 @@ def _cells(rows: DataFrame) -> DataFrame:
 
     texts = rows.select(*[as_text(name, kind) for name, kind in rows.dtypes], F.lit(1).alias("rows"))
     weightless = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
-    cells = texts.unionByName(weightless, allowMissingColumns=True).unpivot("rows", rows.columns, "column_name", "value")
-    return cells.withColumn("is_text", F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"]))
+    padded = texts.unionByName(weightless, allowMissingColumns=True)
+    is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
+    return padded.unpivot("rows", rows.columns, "column_name", "value").withColumn("is_text", is_text)

@@ -37,7 +37,8 @@ def raw_file_audit(raw: RawZone) -> DataFrame:
         parse_records(raw.pieces(source), source).select("file_path", F.col("record").isNotNull().alias("is_good"))
         for source in ALL_SOURCES
     )
-    counts = records.groupBy("file_path").agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
+    is_good = F.col("is_good")
+    counts = records.groupBy("file_path").agg(F.count_if(is_good).alias("good"), F.count_if(~is_good).alias("bad"))
     data_source = F.coalesce(*[F.when(source.matches(F.col("file_path")), source.name) for source in ALL_SOURCES])
     files = raw.files().join(counts, "file_path", "left").select(
         "file_path",

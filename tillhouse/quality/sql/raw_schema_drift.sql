@@ -6,8 +6,10 @@ SELECT data_source, field_name,
             WHEN 'OBJECT' THEN 'object' ELSE 'null' END AS json_type,
        count(*) AS records, count(DISTINCT file_path) AS files, min(modified_at) AS first_seen,
        CASE data_source
-            WHEN 'order_events' THEN field_name IN ('order_id', 'user_id', 'product_id', 'price', 'quantity', 'created_at')
-            WHEN 'users' THEN field_name IN ('user_id', 'name', 'username', 'email', 'phone', 'gender', 'address', 'job',
+            WHEN 'order_events'
+                 THEN field_name IN ('order_id', 'user_id', 'product_id', 'price', 'quantity', 'created_at')
+            WHEN 'users'
+                 THEN field_name IN ('user_id', 'name', 'username', 'email', 'phone', 'gender', 'address', 'job',
                                              'created_at')
             ELSE field_name IN ('vendor', 'vendor_product_id', 'title', 'price', 'original_price', 'rating_average',
                                 'review_count', 'image_url') END AS is_declared

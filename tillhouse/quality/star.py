@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.layers.gold import VALID_PRICES, VALID_QUANTITIES
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import filled, union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.reports.revenue import daily_totals
 
@@ -25,7 +25,9 @@ def first_days(fact_orders: DataFrame, days: int = 5) -> DataFrame:
     )
 
 
-def daily_coverage(fact_orders: DataFrame, dim_users: DataFrame, dim_products: DataFrame, dim_date: DataFrame) -> DataFrame:
+def daily_coverage(
+    fact_orders: DataFrame, dim_users: DataFrame, dim_products: DataFrame, dim_date: DataFrame
+) -> DataFrame:
     """Per day, the orders and revenue, how many orders have a known user and product, and if the calendar has it."""
     facts = lookup(fact_orders, dim_users.select("user_id", F.lit(True).alias("known_user")), "user_id")
     facts = lookup(facts, dim_products.select("product_id", F.lit(True).alias("known_product")), "product_id")
@@ -78,7 +80,9 @@ def gold_quality_checks(fact_orders: DataFrame, dim_users: DataFrame, dim_produc
     )
 
 
-def fact_orphans(fact_orders: DataFrame, dim_users: DataFrame, dim_products: DataFrame, dim_date: DataFrame) -> DataFrame:
+def fact_orphans(
+    fact_orders: DataFrame, dim_users: DataFrame, dim_products: DataFrame, dim_date: DataFrame
+) -> DataFrame:
     """Each user, product and date that facts name but its dimension lacks, null included, with the revenue at stake."""
     dimensions = {
         "dim_users": (dim_users, "user_id"),
@@ -104,10 +108,11 @@ def user_source_reconciliation(dim_users: DataFrame, shop_users: DataFrame) -> D
     shop = shop_users.select(F.col("user_id").cast("string").alias("shop_id"), F.col("email").alias("shop_email"))
     same_email = F.trim(F.lower("lake_email")).eqNullSafe(F.trim(F.lower("shop_email")))
     difference = (
-        F.when(F.isnull("shop_id"), "only_in_lake").when(F.isnull("lake_id"), "only_in_shop").when(~same_email, "email_differs")
+        F.when(F.isnull("shop_id"), "only_in_lake")
+        .when(F.isnull("lake_id"), "only_in_shop")
+        .when(~same_email, "email_differs")
     )
-    return (
-        lake.join(shop, F.col("lake_id") == F.col("shop_id"), "full")
-        .select(F.coalesce("lake_id", "shop_id").alias("user_id"), difference.alias("difference"), "lake_email", "shop_email")
-        .where(F.col("difference").isNotNull())
+    users = lake.join(shop, F.col("lake_id") == F.col("shop_id"), "full").select(
+        F.coalesce("lake_id", "shop_id").alias("user_id"), difference.alias("difference"), "lake_email", "shop_email"
     )
+    return filled(users, "difference")

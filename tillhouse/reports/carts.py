@@ -48,7 +48,8 @@ def cart_conversion(
     shop_carts: DataFrame, shop_products: DataFrame, fact_orders: DataFrame, within: timedelta = timedelta(weeks=1)
 ) -> DataFrame:
     """Per month and category, how many cart lines became an order in time, how fast, and how many were abandoned."""
-    carts = filled(shop_carts, "user_id", "product_id", "added_at").select("cart_id", "user_id", "product_id", "added_at")
+    carts = filled(shop_carts, "user_id", "product_id", "added_at")
+    carts = carts.select("cart_id", "user_id", "product_id", "added_at")
     hours = (F.unix_micros("order_time") - F.unix_micros("added_at")) / MICROSECONDS_PER_HOUR
     per_product = (
         with_first_order(carts, fact_orders, within)

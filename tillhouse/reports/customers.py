@@ -92,7 +92,9 @@ def cohort_retention(fact_orders: DataFrame, dim_users: DataFrame) -> DataFrame:
     """For each sign-up month and each month since, how many of its users ordered and what they spent."""
     members = filled(dim_users, "created_at").select("user_id", month_of("created_at").alias("cohort_month"))
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    activity = fact_orders.groupBy("user_id", month_of("date_key").alias("month")).agg(total("total_amount").alias("revenue"))
+    activity = fact_orders.groupBy("user_id", month_of("date_key").alias("month")).agg(
+        total("total_amount").alias("revenue")
+    )
     return (
         activity.join(members, "user_id")
         .withColumn("month_offset", F.months_between("month", "cohort_month").cast("int"))

@@ -51,8 +51,9 @@ def price_cut_uplift(fact_orders: DataFrame, silver_prices: DataFrame) -> DataFr
     Amounts outside the valid ranges are typing errors and count as no revenue.
     """
     plausible = F.col("price").between(*VALID_PRICES) & F.col("quantity").between(*VALID_QUANTITIES)
-    facts = filled(fact_orders, "product_id", "date_key").withColumn("total_amount", F.when(plausible, F.col("total_amount")))
-    sales = materialize(facts.groupBy(F.col("product_id").alias("vendor_product_id"), "date_key").agg(*orders_and_revenue()))
+    facts = fact_orders.withColumn("total_amount", F.when(plausible, F.col("total_amount")))
+    sales = filled(facts, "product_id", "date_key").groupBy("product_id", "date_key").agg(*orders_and_revenue())
+    sales = materialize(sales.withColumnRenamed("product_id", "vendor_product_id"))
     shop = sales.groupBy("date_key").agg(F.sum("orders").alias("shop_orders"))
 
     cuts = price_cuts(silver_prices)

@@ -59,7 +59,7 @@ def product_abc_classes(fact_orders: DataFrame, dim_products: DataFrame) -> Data
 
 
 def products_bought_together(fact_orders: DataFrame, min_baskets: int = 3) -> DataFrame:
-    """The product pairs found in ``min_baskets`` or more baskets (a user's orders of one day), with confidence and lift."""
+    """The product pairs in at least ``min_baskets`` baskets (a user's orders of a day), with confidence and lift."""
     facts = filled(fact_orders, "user_id", "date_key", "product_id")
     entries = materialize(facts.select("user_id", "date_key", "product_id").distinct()).select(
         F.struct("user_id", "date_key").alias("basket"), F.col("product_id").alias("item")
@@ -70,7 +70,7 @@ def products_bought_together(fact_orders: DataFrame, min_baskets: int = 3) -> Da
         {
             "confidence_ab": ratio("baskets", "baskets_a"),
             "confidence_ba": ratio("baskets", "baskets_b"),
-            "lift": F.col("baskets").cast("double") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b")),
+            "lift": ratio("baskets", "baskets_a") * all_baskets / F.col("baskets_b"),
         }
     )
 

@@ -11,4 +11,5 @@ WITH observed AS (
 )
 SELECT days.*, if(day = date_key, seen, 0) AS observations, if(day = date_key, low, NULL) AS low_price,
        if(day = date_key, high, NULL) AS high_price, close_price, (date_key - day)::INTEGER AS days_stale
-FROM days ASOF JOIN observed o ON days.vendor = o.vendor AND days.vendor_product_id = o.vendor_product_id AND date_key >= day
+FROM days ASOF JOIN observed o
+     ON days.vendor = o.vendor AND days.vendor_product_id = o.vendor_product_id AND date_key >= day

@@ -6,5 +6,6 @@ WITH tracked AS (
     FROM (SELECT * FROM fact_orders WHERE order_time IS NOT NULL)
     ASOF JOIN tracked ON product_id = vendor_product_id AND order_time >= tracked_at
 )
-SELECT order_id, product_id, order_time, price, tracked_at, tracked_price, price::DECIMAL(38, 2) - tracked_price AS price_gap
+SELECT order_id, product_id, order_time, price, tracked_at, tracked_price,
+       price::DECIMAL(38, 2) - tracked_price AS price_gap
 FROM fact_orders LEFT JOIN matches USING (order_id)

@@ -95,16 +95,12 @@ DIM_PRODUCTS = columns(product_id=TEXT, title=TEXT, price=DOUBLE, image_url=TEXT
 DIM_USERS = columns(
     user_id=TEXT, name=TEXT, username=TEXT, email=TEXT, phone=TEXT, gender=TEXT, address=TEXT, job=TEXT, created_at=TIME
 )
+VALIDITY = columns(valid_from=TIME, valid_to=TIME, is_current=BOOLEAN)
 DIM_USERS_HISTORY = columns(
-    user_id=TEXT,
-    version_no=INT,
-    email=TEXT,
-    phone=TEXT,
-    address=TEXT,
-    job=TEXT,
-    valid_from=TIME,
-    valid_to=TIME,
-    is_current=BOOLEAN,
+    columns(user_id=TEXT, version_no=INT, email=TEXT, phone=TEXT, address=TEXT, job=TEXT), VALIDITY
+)
+DIM_PRODUCTS_HISTORY = columns(
+    columns(product_id=TEXT, version_no=INT, vendor=TEXT, title=TEXT, price=DOUBLE, original_price=DOUBLE), VALIDITY
 )
 FACT_ORDERS = columns(
     order_id=TEXT,

@@ -17,6 +17,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A cluster may still be starting its executors, so their cores are only a lower bound for its parallelism.
+MIN_CLUSTER_TASKS = 200
+
 
 def get_spark(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Storage credentials and the master come from ``settings`` or spark-submit."""
@@ -32,9 +35,11 @@ def configure(spark: SparkSession) -> SparkSession:
     set_default(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     # Where one side of a join measures as small in every partition, hash it instead of sorting both sides.
     set_default(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
+    cores = spark.sparkContext.defaultParallelism
+    tasks = str(cores if is_local(spark) else max(2 * cores, MIN_CLUSTER_TASKS))
+    set_default(spark, "spark.sql.shuffle.partitions", tasks)
     # Spark would otherwise start one task per date folder just to list a table's files.
-    listing_tasks = spark.sparkContext.defaultParallelism
-    set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(max(listing_tasks, 8)))
+    set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
     return spark
 
 
@@ -44,6 +49,11 @@ def set_default(spark: SparkSession, key: str, value: str) -> None:
         spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -43,6 +43,7 @@ class Lake:
         self.dim_products = self.table("gold/dim_products", schemas.DIM_PRODUCTS)
         self.dim_users = self.table("gold/dim_users", schemas.DIM_USERS)
         self.dim_users_history = self.table("gold/dim_users_history", schemas.DIM_USERS_HISTORY)
+        self.dim_products_history = self.table("gold/dim_products_history", schemas.DIM_PRODUCTS_HISTORY)
         self.daily_revenue = self.table("gold/daily_revenue", schemas.DAILY_REVENUE)
         self.buyer_sketches = self.table("gold/buyer_sketches", schemas.BUYER_SKETCHES)
         self.fact_orders: Table = self.dated_table("gold/fact_orders", schemas.FACT_ORDERS, "date_key")

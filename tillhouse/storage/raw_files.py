@@ -5,6 +5,7 @@ files to a stage, partitioned by a ``folder`` column, and they are then renamed
 """
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -17,6 +18,9 @@ from tillhouse.storage.lake import Lake
 RECORDS_PER_ARRAY = 20_000
 LINES_PER_FILE = 1_000_000
 
+# On an object store a rename is a copy, so many are kept in flight.
+CONCURRENT_RENAMES = 16
+
 
 def path_segment(name: Column) -> Column:
     """A name from the data as one folder name: itself if it is plain, otherwise a digest that cannot escape."""
@@ -44,12 +48,16 @@ def json_array_writer(records: DataFrame, per_file: int = RECORDS_PER_ARRAY) ->
 
 def add_folders(lake: Lake, writer: DataFrameWriter, target: str, stem: str, extension: str) -> None:
     """Publish each written folder whole under ``target``. One that exists, as after a retry, stays as it is."""
+
+    def publish(staged: str, final: str) -> None:
+        if not lake.files.exists(final):
+            for source, renamed in _renames(lake, staged, staged, stem, extension):
+                lake.files.move(source, renamed)
+            lake.files.move(staged, final)
+
     with lake.files.staging(lake.workspace(target)) as stage:
         writer.save(f"{stage}/files")
-        for staged, final in _folders(lake, f"{stage}/files", target):
-            if not lake.files.exists(final):
-                _move_files(lake, staged, staged, stem, extension)
-                lake.files.move(staged, final)
+        _side_by_side(publish, _folders(lake, f"{stage}/files", target))
 
 
 def add_files_once(
@@ -64,7 +72,7 @@ def add_files_once(
         write(stage)
         lake.files.touch(f"{stage}/_WRITTEN")
     for staged, final in _folders(lake, stage, target):
-        _move_files(lake, staged, final, stem, extension)
+        _side_by_side(lake.files.move, _renames(lake, staged, final, stem, extension))
 
 
 def _folders(lake: Lake, stage: str, target: str) -> Iterator[tuple[str, str]]:
@@ -72,6 +80,12 @@ def _folders(lake: Lake, stage: str, target: str) -> Iterator[tuple[str, str]]:
         yield f"{stage}/{name}", lake.path(f"{target}/{unquote(name.removeprefix('folder='))}")
 
 
-def _move_files(lake: Lake, source: str, destination: str, stem: str, extension: str) -> None:
+def _renames(lake: Lake, source: str, destination: str, stem: str, extension: str) -> Iterator[tuple[str, str]]:
     for name in lake.files.names(source):
-        lake.files.move(f"{source}/{name}", f"{destination}/{stem}-{name.rpartition('.')[0]}.{extension}")
+        yield f"{source}/{name}", f"{destination}/{stem}-{name.rpartition('.')[0]}.{extension}"
+
+
+def _side_by_side(move: Callable[[str, str], None], paths: Iterator[tuple[str, str]]) -> None:
+    with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+        for moving in [pool.submit(move, *pair) for pair in paths]:
+            moving.result()

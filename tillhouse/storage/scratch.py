@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import is_local
 from tillhouse.storage.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -63,7 +64,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def _shared_folder(spark: SparkSession) -> tuple[Files, str]:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = f"file:{tempfile.gettempdir()}"
     files = Files(spark, folder)

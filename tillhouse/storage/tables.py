@@ -50,7 +50,7 @@ class Table:
         return self._scan(self._current_path())
 
     def require(self) -> None:
-        """Fail unless the table exists and its last rebuild finished, so that a ruin never passes for an empty table."""
+        """Fail unless the table exists and its last rebuild finished; a broken one must not pass for empty."""
         if not self.exists():
             raise FileNotFoundError(f"the table {self.path} does not exist")
         if self.files.exists(self._rebuilding):

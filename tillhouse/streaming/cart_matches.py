@@ -46,7 +46,8 @@ def match_carts(streams: Streams, shop_carts: DataFrame, order_messages: DataFra
         if spans:
             days = [day for day, _ in spans]
             orders = order_log.read_dates({day for span in spans for day in span})
-            table.replace_dates(filled(with_first_order(cart_log.read_dates(days), orders, MATCH_WINDOW), "order_id"), days)
+            lines = with_first_order(cart_log.read_dates(days), orders, MATCH_WINDOW)
+            table.replace_dates(filled(lines, "order_id"), days)
 
     carts = filled(shop_carts, "user_id", "product_id", "added_at").withColumn("day", F.to_date("added_at"))
     orders = filled(live_versions(order_messages), "user_id", "product_id").withColumn("day", F.to_date("order_time"))

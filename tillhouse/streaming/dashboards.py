@@ -37,16 +37,19 @@ def track_hourly_revenue(streams: Streams, order_messages: DataFrame, silver_pro
     Each stored row names the last batch that it includes, so a batch that comes again is not added twice.
     """
     table, cell = hourly_revenue_table(streams.lake), ["day", "hour_start", "vendor"]
+    figures = sums("orders", "units", "revenue")
 
     def add(batch: DataFrame, name: str) -> None:
         table.recover()
         days = table.dates_of(batch)
         stored = table.read_dates(days)
-        sales = batch.groupBy("day", "hour_start", "product_id").agg(*orders_and_revenue(), F.sum("quantity").alias("units"))
-        sales = with_vendor(sales, silver_products.read(), UNKNOWN).groupBy(cell).agg(*sums("orders", "units", "revenue"))
+        per_product = batch.groupBy("day", "hour_start", "product_id").agg(
+            *orders_and_revenue(), F.sum("quantity").alias("units")
+        )
+        sales = with_vendor(per_product, silver_products.read(), UNKNOWN).groupBy(cell).agg(*figures)
         missing = sales.join(stored.where(F.col("last_batch") == name), cell, "left_anti")
         parts = stored.unionByName(missing.withColumn("last_batch", F.lit(name)))
-        updated = parts.groupBy(cell).agg(*sums("orders", "units", "revenue"), F.max("last_batch").alias("last_batch"))
+        updated = parts.groupBy(cell).agg(*figures, F.max("last_batch").alias("last_batch"))
         table.replace_dates(updated, days)
 
     orders = live_orders(streams, order_messages).select(
@@ -71,10 +74,11 @@ def track_trending_products(streams: Streams, order_messages: DataFrame, places:
         days = table.dates_of(changed)
         contenders = table.read_dates(days).drop("place").unionByName(changed)
         current = contenders.groupBy("day", "period_start", "product_id").agg(F.max("orders").alias("orders"))
-        table.replace_dates(top_per_group(current, ["period_start"], [F.desc("orders"), F.asc("product_id")], places), days)
+        leaders = top_per_group(current, ["period_start"], [F.desc("orders"), F.asc("product_id")], places)
+        table.replace_dates(leaders, days)
 
-    orders = filled(live_orders(streams, order_messages), "product_id")
-    counts = orders.groupBy(F.window("order_time", "24 hours", "6 hours"), "product_id").agg(F.count("*").alias("orders"))
+    orders, period = live_orders(streams, order_messages), F.window("order_time", "24 hours", "6 hours")
+    counts = filled(orders, "product_id").groupBy(period, "product_id").agg(F.count("*").alias("orders"))
     start = F.col("window.start")
     counts = counts.select(F.to_date(start).alias("day"), start.alias("period_start"), "product_id", "orders")
     return [streams.each_batch("trending_products", counts, rerank, mode="update")]

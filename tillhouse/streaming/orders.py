@@ -49,7 +49,8 @@ def live_facts_table(lake: Lake) -> DatedTable:
 
 def live_versions(order_messages: DataFrame) -> DataFrame:
     """The cleaned orders of the live messages, repeats included. Being live depends on the message alone."""
-    return as_silver_orders(order_versions(decode_orders(order_messages)).where(_not_live().isNull())).drop("order_date")
+    live = order_versions(decode_orders(order_messages)).where(_not_live().isNull())
+    return as_silver_orders(live).drop("order_date")
 
 
 def live_orders(streams: Streams, order_messages: DataFrame) -> DataFrame:
@@ -104,7 +105,8 @@ def _unidentified() -> Column:
 
 def _not_live() -> Column:
     placed, taken = F.col("order_time"), F.col("broker_time")
-    return F.when(placed.isNull(), "bad_time").when(placed > taken, "future_dated").when(placed < taken - LIVE_AGE, "late")
+    is_late = placed < taken - LIVE_AGE
+    return F.when(placed.isNull(), "bad_time").when(placed > taken, "future_dated").when(is_late, "late")
 
 
 def _set_aside(streams: Streams, job: str, order_messages: DataFrame, reason: Column) -> StreamingQuery:

@@ -1,16 +1,18 @@
 """Alerts on falling prices that are corrected when late observations arrive.
 
 An observation of any age may land between two known ones, so a listing's whole history would have to be stream state.
-It is logged by month instead. A batch redoes the alerts from the month of its oldest row on, starting each listing
-from its last price before that month, which a small table of monthly closing prices provides.
+It is logged by month instead. A batch redoes the alerts of the months that it touches and of those that follow them in
+a listing's history. A small table of monthly closing prices tells the price with which a listing enters a month.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import month_of
 from tillhouse.layers.silver import LISTING, one_price_per_instant, price_observations
+from tillhouse.operators.frames import filled
+from tillhouse.operators.survivors import keep_greatest
 from tillhouse.reports.prices import price_change
 from tillhouse.schemas import DATE, DOUBLE, MONEY, SILVER_PRICES, columns
 from tillhouse.storage.lake import Lake
@@ -43,19 +45,17 @@ def alert_on_price_drops(streams: Streams, price_history: DataFrame) -> list[Str
 
     def update(batch: DataFrame, name: str) -> None:
         logged.append_once(batch, name)
-        closing.recover()
-        oldest = logged.dates_of(batch)[0]
-        months = logged.dates_from(oldest)
-        opening = _last_prices(closing.read_dates(set(closing.dates()) - set(months)))
-        recent = one_price_per_instant(logged.read_dates(months))
-        timeline = materialize(recent.unionByName(opening).withColumn("month", month_of("observed_at")))
-        table.replace_dates(price_drops(timeline), months)
-        closing.replace_dates(_last_prices(timeline.where(F.col("month") >= oldest), "month"), months)
+        touched = logged.dates_of(batch)
+        closes = keep_greatest(logged.read_dates(touched), [*LISTING, "month"], ["observed_at", "price"])
+        closing.replace_dates(closes, touched)
+
+        next_month = F.lead("month").over(Window.partitionBy(*LISTING).orderBy("month"))
+        openings = filled(closing.read().withColumns({"closed": F.col("month"), "month": next_month}), "month")
+        months = sorted({*touched, *table.dates_of(openings.where(F.col("closed").isin(touched)))})
+        redone = F.col("month").isin(months)
+        timeline = one_price_per_instant(logged.read_dates(months).unionByName(openings.where(redone).drop("closed")))
+        alerts = price_drops(materialize(timeline)).withColumn("month", month_of("observed_at"))
+        table.replace_dates(alerts.where(redone), months)
 
     observations = price_observations(price_history).withColumn("month", month_of("observed_at"))
     return [streams.each_batch("price_drop_alerts", observations, update)]
-
-
-def _last_prices(prices: DataFrame, *period: str) -> DataFrame:
-    last = F.max("observed_at").alias("observed_at"), F.max_by("price", "observed_at").alias("price")
-    return prices.groupBy(*LISTING, *period).agg(*last)

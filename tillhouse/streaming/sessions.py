@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.frames import filled
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import OrderedGroups
-from tillhouse.reports.revenue import orders_and_revenue, sums
+from tillhouse.reports.revenue import orders_and_revenue
 from tillhouse.schemas import DATE, LONG, MONEY, MONEY_TOTAL, TEXT, TIME, columns
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import materialize, materialize_measured
@@ -43,7 +43,10 @@ def sessionize(orders: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     marked = by_user.previous(moments, time, "before").withColumn("opens", opens)
     marked = by_user.previous(marked, F.col("opens"), "opened")
     return marked.groupBy("user_id", F.coalesce("opens", "opened").alias("session_start")).agg(
-        F.max(time).alias("session_end"), *sums("orders"), F.count_distinct("product_id").alias("products"), *sums("revenue")
+        F.max(time).alias("session_end"),
+        F.sum("orders").alias("orders"),
+        F.count_distinct("product_id").alias("products"),
+        F.sum("revenue").alias("revenue"),
     )
 
 
@@ -64,12 +67,13 @@ def track_sessions(streams: Streams, order_messages: DataFrame) -> list[Streamin
 
         # Each user is redone from the start of their first session that the batch can touch.
         starts = reach.union(stored.where(is_stale).select("user_id", "session_start"))
-        starts, start_day = materialize_measured(starts.groupBy("user_id").agg(F.min("since").alias("since")), first_day)
+        starts = starts.groupBy("user_id").agg(F.min("since").alias("since"))
+        starts, start_day = materialize_measured(starts, first_day)
         orders = lookup(logged.read_dates(logged.dates_from(start_day)), starts, "user_id", "inner")
         fresh = sessionize(orders.where(F.col("order_time") >= F.col("since")))
 
-        sessions = fresh.withColumn("end_day", F.to_date("session_end")).unionByName(stored.where(~is_stale).drop("since"))
-        table.replace_dates(sessions, days)
+        kept = stored.where(~is_stale).drop("since")
+        table.replace_dates(fresh.withColumn("end_day", F.to_date("session_end")).unionByName(kept), days)
 
     orders = filled(live_orders(streams, order_messages), "user_id").withColumn("day", F.to_date("order_time"))
     return [streams.each_batch("user_sessions", orders.select(LOGGED_ORDERS.names), update)]
