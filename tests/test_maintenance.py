@@ -13,6 +13,7 @@ from tillhouse.maintenance.backfill import backfill_facts
 from tillhouse.maintenance.compaction import Compaction, compact_bronze
 from tillhouse.maintenance.order_merge import OrderMerge, merge_orders, restate_revenue
 from tillhouse.maintenance.product_upsert import upsert_products
+from tillhouse.plans.runs import nightly
 from tillhouse.reports.revenue import daily_totals
 from tillhouse.sources.raw_zone import ORDERS
 from tillhouse.storage import tables
@@ -68,6 +69,13 @@ def test_daily_revenue_counts_nothing_twice_after_a_stop_or_a_repeat(spark, lake
     assert rows(lake.daily_revenue.read()) == rows(daily_totals(gold.fact_orders(rebuilt)))
 
 
+def test_a_nightly_rebuild_also_refreshes_daily_revenue(spark, lake, increment):
+    restate_revenue(lake, increment)
+    lake.order_events.append_once(frame(spark, schemas.BRONZE_ORDERS, [loaded(order("only"))]), "first")
+    nightly(lake)
+    assert rows(lake.daily_revenue.read()) == [(date(2025, 1, 1), 1, Decimal("37.50"))]
+
+
 def test_a_product_upsert_replaces_whole_rows_and_then_has_nothing_to_do(spark, lake):
     stored = [("1", "old", 5.0, "a.jpg", "Unknown", 4.0), ("2", "kept", 5.0, None, "Unknown", None)]
     lake.dim_products.overwrite(frame(spark, schemas.DIM_PRODUCTS, stored))

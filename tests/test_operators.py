@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, frame, in_order, rows, session_settings
-from tillhouse.operators import pagerank as ranking
+from tillhouse.operators import cooccurrence, pagerank as ranking
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import frequent_pairs
@@ -80,6 +80,13 @@ def test_ordered_groups_spread_one_huge_group_over_tasks(spark):
         assert max(task.rows for task in per_task.collect()) < 25_000
 
 
+def test_ordered_groups_can_be_planned_with_as_many_cuts_as_a_cluster_needs(spark):
+    data = spark.range(30_000).withColumn("key", F.col("id") % 2)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        groups = OrderedGroups(data, ["key"], ["id"])
+    assert groups.total_before(data, F.lit(1), "before").where("before = id div 2").count() == 30_000
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_asof_join_finds_the_nearest_event(spark, forward):
     random = Random(4)
@@ -151,8 +158,10 @@ def test_similarity_join_misses_no_pair(spark, threshold):
     )
 
 
-@pytest.mark.parametrize("min_baskets", [1, 3])
-def test_frequent_pairs_count_baskets_of_every_size(spark, min_baskets):
+@pytest.mark.parametrize(("min_baskets", "masked_baskets"), [(1, 5), (3, 70), (3, 1024)])
+def test_frequent_pairs_count_baskets_of_every_size(spark, monkeypatch, min_baskets, masked_baskets):
+    for limit, value in {"SMALL_BASKET": 2, "TILE_ITEMS": 4, "MASKED_BASKETS": masked_baskets}.items():
+        monkeypatch.setattr(cooccurrence, limit, value)
     random = Random(9)
     baskets = [random.sample(range(150), random.choice([1, 2, 2, 3, 9, 12, 40])) for _ in range(200)] + [range(150)]
     support, together = Counter(item for basket in baskets for item in basket), defaultdict(int)
@@ -161,7 +170,7 @@ def test_frequent_pairs_count_baskets_of_every_size(spark, min_baskets):
             together[pair] += 1
     entries = frame(spark, "basket int, item int", [(n, item) for n, basket in enumerate(baskets) for item in basket])
     expected = [(a, b, count, support[a], support[b]) for (a, b), count in together.items() if count >= min_baskets]
-    assert_same_rows(frequent_pairs(entries, min_baskets, tile_items=4).collect(), expected)
+    assert_same_rows(frequent_pairs(entries, min_baskets).collect(), expected)
 
 
 def test_giant_baskets_are_counted_without_listing_their_pairs(spark):

@@ -1,67 +1,114 @@
 """Exact counts of the item pairs that share at least a given number of baskets.
 
-Three things keep this from listing all pairs of every basket:
+Items in too few baskets are left out first. Small baskets then hand their few pairs to an aggregate. A large basket
+has far too many for that, so it is treated differently:
 
-* Items in too few baskets cannot be in a frequent pair and are left out first.
-* Each item carries a bit mask of the very largest baskets it is in, and a pair's count in those comes from the masks.
-  A frequent pair then only has to be found once, in its smallest basket, so an item sits out its largest
-  ``min_baskets - 1`` masked baskets. A giant basket thus pairs up only items that are in several other giants too.
-* What remains of a large basket is cut into tiles, and each pair of tiles is a separate, bounded unit of work.
+* Each item carries a bit mask of the large baskets it is in, and a pair's count in those comes from two masks.
+* A pair that is also in a small basket is found there. So a large basket yields only the pairs whose masks alone make
+  them frequent, and only if it is the smallest large basket they share.
+* That cannot be one of an item's ``min_baskets - 1`` largest baskets, so the item sits those out. One or two giant
+  baskets thus cost no more than their size.
+* What remains is cut into tiles, and each pair of tiles is a separate, bounded unit of work.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.session import shuffle_partitions
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialize_measured
+
+SMALL_BASKET = 32
+TILE_ITEMS = 512
 
-MASKED_BASKETS = 62
-TILE_ITEMS = 256
+# The masks cover this many of the largest baskets; wider ones would generate code too long for the JVM to compile.
+# Any further large baskets are tiled and counted like small ones.
+MASKED_BASKETS = 1024
 
 
-def frequent_pairs(entries: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+def frequent_pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
     """``item_a`` < ``item_b`` with the ``baskets`` that hold both, and ``baskets_a`` and ``baskets_b`` that hold each.
 
     ``entries`` holds distinct rows of ``basket`` and ``item``, and should be stored or materialized.
     """
-    sizes = entries.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    largest = sizes.orderBy(F.desc("size"), F.desc("basket")).limit(MASKED_BASKETS)
-    bits = largest.agg(F.sort_array(F.collect_list(F.struct("size", "basket")), asc=False).alias("largest")).select(
-        F.posexplode("largest.basket").alias("place", "basket")
+    large, masked_baskets = materialize_measured(_large_baskets(entries), F.count("place"))
+    masks = _Masks(masked_baskets)
+    entries = lookup(entries, large, "basket")
+    items = entries.groupBy("item").agg(
+        F.count("*").alias("baskets"),
+        F.get(F.sort_array(F.collect_list("place")), min_baskets - 1).alias("first_place"),
+        *masks.of_places(),
     )
-    marked = entries.join(F.broadcast(bits.selectExpr("basket", "shiftleft(1L, place) AS bit")), "basket", "left")
-    items = marked.groupBy("item").agg(F.count("*").alias("baskets"), F.zeroifnull(F.bit_or("bit")).alias("mask"))
-    items = materialize(items.where(F.col("baskets") >= min_baskets))
-
-    larger_baskets = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    pairing = lookup(marked, items, "item", "inner").where(F.isnull("bit") | (larger_baskets >= min_baskets - 1))
-    pairs = _pairs_by_tile(lookup(pairing, sizes, "basket", "inner"), tile_items)
-
-    counted = pairs.groupBy(
-        F.col("a.item").alias("item_a"),
-        F.col("b.item").alias("item_b"),
-        F.col("a.baskets").alias("baskets_a"),
-        F.col("b.baskets").alias("baskets_b"),
-        F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask"))).alias("masked"),
-    ).agg(F.count_if(F.isnull("bit")).alias("unmasked"))
-    baskets = (F.col("masked") + F.col("unmasked")).alias("baskets")
-    return counted.select("item_a", "item_b", baskets, "baskets_a", "baskets_b").where(F.col("baskets") >= min_baskets)
-
-
-def _pairs_by_tile(entries: DataFrame, tile_items: int) -> DataFrame:
-    tiles = F.ceil(F.col("size") / tile_items)
-    copies = entries.withColumn("tile", F.pmod(F.xxhash64("item"), tiles)).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), tiles - 1))
-    )
-    unit = ["basket", "low", "high"]
-    units = (
-        copies.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        # A fixed number of tasks: these rows are few, but each unit fans out into many pairs.
-        .repartition(shuffle_partitions(entries.sparkSession), *unit)
-        .groupBy(*unit, "bit")
-        .agg(F.collect_list(F.struct("item", "baskets", "mask", "tile")).alias("members"))
+    members = lookup(entries, materialize(items.where(F.col("baskets") >= min_baskets)), "item", "inner")
+
+    is_unmasked = F.isnull("place")
+    pairs = _pairs_by_tile(members.where(is_unmasked | (F.col("place") >= F.col("first_place"))), masks)
+    found = pairs.where(is_unmasked | (masks.meet_no_later() & (masks.shared() >= min_baskets)))
+    ends = [F.struct(F.col(f"{side}_item").alias("item"), F.col(f"{side}_baskets").alias("baskets")) for side in "ab"]
+    first, second = F.least(*ends), F.greatest(*ends)
+    counted = found.groupBy(
+        first["item"].alias("item_a"),
+        second["item"].alias("item_b"),
+        first["baskets"].alias("baskets_a"),
+        second["baskets"].alias("baskets_b"),
+    ).agg((F.max(masks.shared()) + F.count_if(is_unmasked)).alias("baskets"))
+    frequent = counted.where(F.col("baskets") >= min_baskets)
+    return frequent.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b")
+
+
+class _Masks:
+    """Masks with one bit for the ``place`` of each masked basket, kept in the 64-bit columns named in ``words``."""
+
+    def __init__(self, baskets: int):
+        self.words = [f"word{n}" for n in range(max(math.ceil(baskets / 64), 1))]
+
+    def of_places(self) -> list[Column]:
+        """The aggregate mask of a group's places."""
+        bits = (f"if(place div 64 = {n}, shiftleft(1L, place % 64), 0)" for n in range(len(self.words)))
+        return [F.bit_or(F.expr(bit)).alias(word) for word, bit in zip(self.words, bits)]
+
+    def of_later_places(self) -> dict[str, Column]:
+        """The mask of all places after the row's own."""
+        return {
+            f"later_{word}": F.expr(f"if(place div 64 = {n}, shiftleft(-2L, place % 64), if(place < {64 * n}, -1, 0))")
+            for n, word in enumerate(self.words)
+        }
+
+    def shared(self) -> Column:
+        """The number of masked baskets that hold both items of a pair."""
+        return F.expr(" + ".join(f"bit_count(a_{word} & b_{word})" for word in self.words))
+
+    def meet_no_later(self) -> Column:
+        """Whether no masked basket after the row's own holds both items of a pair."""
+        return F.expr(" | ".join(f"(a_{word} & b_{word} & later_{word})" for word in self.words)) == 0
+
+
+def _large_baskets(entries: DataFrame) -> DataFrame:
+    """The ``size`` of each large basket, and for those that masks cover their ``place``, from 0 for the largest."""
+    large = entries.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > SMALL_BASKET)
+    largest = large.orderBy(F.desc("size"), F.desc("basket")).limit(MASKED_BASKETS)
+    in_order = largest.agg(F.sort_array(F.collect_list(F.struct("size", "basket")), asc=False).alias("largest"))
+    return large.join(in_order.select(F.posexplode("largest.basket").alias("place", "basket")), "basket", "left")
+
+
+def _pairs_by_tile(members: DataFrame, masks: _Masks) -> DataFrame:
+    """Each two members of a basket side by side, in columns that start with ``a_`` and ``b_``."""
+    tiles = F.coalesce(F.ceil(F.col("size") / TILE_ITEMS), F.lit(1))
+    member = F.struct("item", "baskets", *[F.zeroifnull(word).alias(word) for word in masks.words])
+    unit = ["basket", "a_tile", "b_tile"]
+    pairs = (
+        members.withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .withColumns({"a_tile": F.least("tile", "partner"), "b_tile": F.greatest("tile", "partner")})
+        # A fixed number of tasks: these rows may be few, but each unit fans out into many comparisons.
+        .repartition(shuffle_partitions(members.sparkSession), *unit)
+        .groupBy(*unit, "place")
+        .agg(*[F.collect_list(F.when(F.col("tile") == F.col(f"{side}_tile"), member)).alias(side) for side in "ab"])
+        .withColumns(masks.of_later_places())
     )
-    pairs = units.withColumn("a", F.explode("members")).withColumn("b", F.explode("members"))
-    belongs_here = (F.col("low") == F.col("high")) | (F.col("a.tile") != F.col("b.tile"))
-    return pairs.where(belongs_here & (F.col("a.item") < F.col("b.item")))
+    for side in "ab":
+        names = [f"{side}_{name}" for name in ("item", "baskets", *masks.words)]
+        pairs = pairs.select("*", F.inline(side).alias(*names))
+    return pairs.where((F.col("a_tile") != F.col("b_tile")) | (F.col("a_item") < F.col("b_item")))

@@ -5,8 +5,8 @@ them into blocks of consecutive rows. Windows run inside the blocks, and one sum
 across the cuts. The sample only decides how evenly the work is spread; results are exact wherever the cuts lie.
 """
 
-import json
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +15,31 @@ from pyspark.sql.types import ArrayType
 from tillhouse.functions.evaluation import once
 from tillhouse.session import shuffle_partitions
 
-BLOCKS_PER_PARTITION = 2
-MAX_BLOCKS = 20_000
-SAMPLED_ROWS_PER_BLOCK = 20
+SAMPLE_PER_TASK = 40
+MAX_SAMPLE = 50_000
+
+# A group is hot if it fills this many places in the sample, half a task's share. It is then cut at every fifth one.
+HOT_RUN = 20
+CUT_EVERY = 5
+
 MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+@dataclass(frozen=True)
+class _Scan:
+    """One way to fold ``value`` over the rows that come before a row when its group is sorted in ``direction``."""
+
+    value: Column
+    direction: Callable[[str], Column]
+    fold: Callable[[Column], Column]
+    whole_block: Column
+    combine: Callable[..., Column]
+
+    def before(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*map(self.direction, order))
+        return self.fold(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
 class OrderedGroups:
     """Rows grouped by ``keys`` (none for a single sequence) and sorted by ``order``, which is unique in a group.
 
@@ -31,87 +50,71 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
-        self._group = F.struct(*self.keys) if self.keys else F.lit(0)
-        self._position = F.struct(self._group.alias("group"), F.struct(*self.order).alias("place"))
-        positions = rows.select(self._position.alias("position"))
-        cuts = _sampled_cuts(positions)
-        self._cut_count = len(json.loads(cuts))
-        self._cuts = F.sort_array(F.from_json(F.lit(cuts), ArrayType(positions.schema[0].dataType), MICROSECONDS))
+        # Groups that happen to share a hash share their cuts, which does no harm.
+        self._group = F.xxhash64(*self.keys) if self.keys else F.lit(0)
+        position = F.struct(self._group.alias("_group"), *self.order)
+
+        cuts = _sampled_cuts(rows, position)
+        as_json, self._cut_count, self._hot_groups = cuts.select(
+            F.to_json("cuts", MICROSECONDS), F.size("cuts"), F.array_distinct("cuts._group")
+        ).first()
+        position_type = cuts.schema["cuts"].dataType.elementType.toNullable()
+        self._position = position.cast(position_type)
+        self._cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(position_type), MICROSECONDS))
 
     def previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the column ``name``: the last non-null ``value`` among the group's earlier rows."""
         last_in_block = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        return self._scan(rows, name, value, _last_filled, last_in_block, F.coalesce, F.asc)
+        return self._add(rows, name, _Scan(value, F.asc, _last_filled, last_in_block, F.coalesce))
 
     def following(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the column ``name``: the first non-null ``value`` among the group's later rows."""
         first_in_block = F.min_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        return self._scan(rows, name, value, _last_filled, first_in_block, F.coalesce, F.desc)
+        return self._add(rows, name, _Scan(value, F.desc, _last_filled, first_in_block, F.coalesce))
 
     def total_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the column ``name``: the sum of ``value`` over the group's earlier rows, zero for the first."""
-        return self._scan(rows, name, value, F.sum, F.sum(value), _sum_of_parts, F.asc)
-
-    def _scan(
-        self,
-        rows: DataFrame,
-        name: str,
-        value: Column,
-        fold: Callable[[Column], Column],
-        block_summary: Column,
-        combine: Callable[..., Column],
-        direction: Callable[[str], Column],
-    ) -> DataFrame:
-        def before(column: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
-            window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-            return fold(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-        if self.keys and not self._cut_count:
-            return rows.withColumn(name, combine(before(value, self.keys, self.order)))
-
-        block = [*self.keys, "_block"]
-        blocked = self._with_block(rows)
-        # At most two rows per cut, so no more than twice MAX_BLOCKS: small enough to broadcast.
-        carried = (
-            blocked.where(self._in_a_cut_group())
-            .groupBy(*block)
-            .agg(block_summary.alias("_summary"))
-            .select(
-                F.struct(*block).alias("_block_id"), before(F.col("_summary"), self.keys, ["_block"]).alias("_carried")
-            )
-        )
+        return self._add(rows, name, _Scan(value, F.asc, F.sum, F.sum(value), _sum_of_parts))
+
+    def _add(self, rows: DataFrame, name: str, scan: _Scan) -> DataFrame:
+        if self.keys and not self._hot_groups:
+            return rows.withColumn(name, scan.combine(scan.before(scan.value, self.keys, self.order)))
+
+        block, is_hot = [*self.keys, "_block"], self._group.isin(self._hot_groups)
+        block_id = F.struct(*block).alias("_block_id")
+        summaries = self._with_block(rows.where(is_hot), is_hot).groupBy(block).agg(scan.whole_block.alias("_summary"))
+        # At most two rows per cut, which MAX_SAMPLE bounds: small enough to broadcast.
+        carried = summaries.select(block_id, scan.before(F.col("_summary"), self.keys, ["_block"]).alias("_carried"))
         return (
-            blocked.withColumns({"_in_block": before(value, block, self.order), "_block_id": F.struct(*block)})
+            self._with_block(rows, is_hot)
+            .withColumn("_in_block", scan.before(scan.value, block, self.order))
+            .select("*", block_id)
             .join(F.broadcast(carried), "_block_id", "left")
-            .select(*rows.columns, combine(F.col("_in_block"), F.col("_carried")).alias(name))
+            .select(*rows.columns, scan.combine(F.col("_in_block"), F.col("_carried")).alias(name))
         )
 
-    def _with_block(self, rows: DataFrame) -> DataFrame:
-        """Add ``_block``, the number of cuts at or before the row, by a binary search with one projection per step."""
-        passed = F.col("_passed")
-        searching = rows.withColumns({"_position": self._position, "_passed": F.lit(0)})
+    def _with_block(self, rows: DataFrame, is_hot: Column) -> DataFrame:
+        """Add ``_block``: in a hot group the number of cuts up to the row, by binary search, and otherwise zero."""
+        passed = F.col("_block")
+        searching = rows.withColumns({"_position": F.when(is_hot, self._position), "_block": F.lit(0)})
         for bit in reversed(range(self._cut_count.bit_length())):
             further = passed + (1 << bit)
-            reaches = F.get(self._cuts, further - 1) <= F.col("_position")
-            searching = searching.withColumn("_passed", F.when(reaches, further).otherwise(passed))
+            reaches = F.col("_position") >= F.get(self._cuts, further - 1)
+            searching = searching.withColumn("_block", F.when(reaches, further).otherwise(passed))
+        # Each step uses the one before it several times, so the optimizer must not substitute them into each other.
         return searching.select(*rows.columns, once(passed).alias("_block"))
 
-    def _in_a_cut_group(self) -> Column:
-        cut_before, cut_after = F.get(self._cuts, F.col("_block") - 1), F.get(self._cuts, F.col("_block"))
-        return (cut_before.group == self._group) | (cut_after.group == self._group)
-
 
-def _sampled_cuts(positions: DataFrame) -> str:
-    """A JSON array of evenly spaced positions inside the groups that fill more than one block."""
-    blocks = min(BLOCKS_PER_PARTITION * shuffle_partitions(positions.sparkSession), MAX_BLOCKS)
-    fraction = min(1.0, blocks * SAMPLED_ROWS_PER_BLOCK / max(positions.count(), 1))
-    sample = positions.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("position")).alias("sample"))
+def _sampled_cuts(rows: DataFrame, position: Column) -> DataFrame:
+    """One row with ``cuts``, an array of evenly spaced positions inside the hot groups."""
+    size = min(SAMPLE_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SAMPLE)
+    sampled = rows.sample(min(1.0, size / max(rows.count(), 1)), seed=0)
 
-    def ends_a_block(position: Column, index: Column) -> Column:
-        block_start = F.get("sample", index - SAMPLED_ROWS_PER_BLOCK)
-        return (index % SAMPLED_ROWS_PER_BLOCK == 0) & (block_start.group == position.group)
+    def is_cut(place: Column, index: Column) -> Column:
+        return (index % CUT_EVERY == 0) & (F.get("sample", index - HOT_RUN)["_group"] == place["_group"])
 
-    return sample.select(F.to_json(F.filter("sample", ends_a_block), MICROSECONDS)).first()[0]
+    sample = sampled.agg(F.sort_array(F.collect_list(position)).alias("sample"))
+    return sample.select(F.filter("sample", is_cut).alias("cuts"))
 
 
 def _last_filled(value: Column) -> Column:
@@ -119,4 +122,4 @@ def _last_filled(value: Column) -> Column:
 
 
 def _sum_of_parts(first: Column, *others: Column) -> Column:
-    return sum((F.coalesce(part, F.lit(0)) for part in others), F.coalesce(first, F.lit(0)))
+    return sum(map(F.zeroifnull, others), F.zeroifnull(first))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tillhouse.layers import gold, silver
 from tillhouse.layers.bronze import BronzeLoader
 from tillhouse.quality.star import first_days
+from tillhouse.reports.revenue import daily_totals
 from tillhouse.sources import raw_zone
 from tillhouse.sources.raw_zone import RawFolder, RawSource, RawZone
 from tillhouse.steps import Outcome, Step, attempt_steps, ensure_success, run_steps
@@ -113,13 +114,24 @@ def _silver_steps(lake: Lake, feeds: Sequence[Feed]) -> list[Step]:
 
 
 def _gold_steps(lake: Lake, feeds: Sequence[Feed], dim_date: DataFrame) -> list[Step]:
-    def rebuild(target: Table, shape: Callable[[DataFrame], DataFrame], source: Table) -> Callable[[], int]:
-        return lambda: target.overwrite(shape(source.read()))
-
-    by_feed = {
-        "orders": Step("gold/fact_orders", rebuild(lake.fact_orders, gold.fact_orders, lake.silver_orders)),
-        "users": Step("gold/dim_users", rebuild(lake.dim_users, gold.dim_users, lake.silver_users)),
-        "products": Step("gold/dim_products", rebuild(lake.dim_products, gold.dim_products, lake.silver_products)),
+    from_silver = {
+        ORDERS: Step("gold/fact_orders", partial(_rebuild_facts, lake)),
+        USERS: Step("gold/dim_users", partial(_reshape, lake.silver_users, gold.dim_users, lake.dim_users)),
+        PRODUCTS: Step(
+            "gold/dim_products", partial(_reshape, lake.silver_products, gold.dim_products, lake.dim_products)
+        ),
     }
-    calendar_step = Step("gold/dim_date", partial(lake.dim_date.overwrite, dim_date))
-    return [calendar_step, *(by_feed[feed.name] for feed in feeds if feed.name in by_feed)]
+    calendar = Step("gold/dim_date", partial(lake.dim_date.overwrite, dim_date))
+    return [calendar, *(step for feed, step in from_silver.items() if feed in feeds)]
+
+
+def _reshape(source: Table, shape: Callable[[DataFrame], DataFrame], target: Table) -> int:
+    return target.overwrite(shape(source.read()))
+
+
+def _rebuild_facts(lake: Lake) -> int:
+    count = _reshape(lake.silver_orders, gold.fact_orders, lake.fact_orders)
+    # Merges keep this table current day by day, starting from the figures of the last rebuild.
+    if lake.daily_revenue.exists():
+        lake.daily_revenue.overwrite(daily_totals(lake.fact_orders.read()))
+    return count

@@ -4,6 +4,7 @@ Bronze takes each path once, so a raw file must be complete when it appears and
 files to a stage, partitioned by a ``folder`` column, and they are then renamed into the layout that bronze reads.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.lake import Lake
 
+log = logging.getLogger(__name__)
+
 # An array file is read in one piece, so it is kept small. Files of lines can be split by their readers.
 RECORDS_PER_ARRAY = 20_000
 LINES_PER_FILE = 1_000_000
@@ -50,10 +53,12 @@ def add_folders(lake: Lake, writer: DataFrameWriter, target: str, stem: str, ext
     """Publish each written folder whole under ``target``. One that exists, as after a retry, stays as it is."""
 
     def publish(staged: str, final: str) -> None:
-        if not lake.files.exists(final):
-            for source, renamed in _renames(lake, staged, staged, stem, extension):
-                lake.files.move(source, renamed)
-            lake.files.move(staged, final)
+        if lake.files.exists(final):
+            log.info("%s is already stored and stays as it is", final)
+            return
+        for source, renamed in _renames(lake, staged, staged, stem, extension):
+            lake.files.move(source, renamed)
+        lake.files.move(staged, final)
 
     with lake.files.staging(lake.workspace(target)) as stage:
         writer.save(f"{stage}/files")

@@ -33,7 +33,7 @@ def track_hourly_revenue(streams: Streams, order_messages: DataFrame, silver_pro
     """Add each batch's sales to the stored figures of their hour and vendor.
 
     A batch is reduced to one row per hour and product before vendors are looked up, so a best seller skews nothing.
-    The product table is read anew for every batch, so the job outlives its nightly rebuild.
+    The product table is read anew for every batch, so the job picks up its nightly rebuild.
     Each stored row names the last batch that it includes, so a batch that comes again is not added twice.
     """
     table, cell = hourly_revenue_table(streams.lake), ["day", "hour_start", "vendor"]
