@@ -86,10 +86,14 @@ def data_files(path: str) -> list[Path]:
     return sorted(file for file in local_path(path).rglob("[!._]*") if file.is_file())
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan, with the decisions of adaptive execution if the query has run."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(result: DataFrame) -> str:
-    """The physical plan after running the query, with adaptive execution's decisions."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return executed_plan(result)
 
 
 @contextmanager

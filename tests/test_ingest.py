@@ -73,6 +73,7 @@ def test_crawl_runs_become_snapshots_that_bronze_loads(spark, lake, caplog):
 
 def test_a_large_snapshot_is_cut_into_files_of_one_array_each(spark, lake):
     records = spark.range(1000).selectExpr("'v/s' AS folder", "id AS record_id", "to_json(struct(id)) AS json")
+    records = records.selectExpr("*", "1000 AS folder_size")
     add_folders(lake, json_array_writer(records, per_file=100), "raw/products", "products", "json")
     arrays = [json.loads(file.read_text()) for file in data_files(lake.path("raw/products"))]
     assert len(arrays) == 10

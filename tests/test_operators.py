@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, frame, in_order, rows, session_settings
-from tillhouse.operators import cooccurrence, pagerank as ranking
+from tillhouse.operators import cooccurrence, pagerank, tiles
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import frequent_pairs
@@ -126,7 +126,7 @@ def test_components_follow_long_chains_and_large_stars(spark):
 
 @pytest.mark.parametrize(("sources", "broadcast_limit"), [(20, 1000), (30, 0)])
 def test_pagerank_equals_plain_iteration(spark, monkeypatch, sources, broadcast_limit):
-    monkeypatch.setattr(ranking, "MAX_BROADCAST_SCORES", broadcast_limit)
+    monkeypatch.setattr(pagerank, "MAX_BROADCAST_SCORES", broadcast_limit)
     random, nodes = Random(7), range(30)
     weights = {(source, random.choice([0, *nodes[:25]])): random.randint(1, 9) for source in [*range(sources)] * 3}
     outgoing = {node: sum(weight for (source, _), weight in weights.items() if source == node) for node in nodes}
@@ -138,12 +138,29 @@ def test_pagerank_equals_plain_iteration(spark, monkeypatch, sources, broadcast_
         scores = {node: 0.15 / 30 + 0.85 * received[node] for node in nodes}
 
     links = frame(spark, "source int, target int, weight long", [(*link, weight) for link, weight in weights.items()])
-    ranked = ranking.pagerank(frame(spark, "node int", [(node,) for node in nodes]), links, iterations=7)
+    ranked = pagerank.pagerank(frame(spark, "node int", [(node,) for node in nodes]), links, iterations=7)
     assert_same_rows(ranked.collect(), scores.items())
 
 
-@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
-def test_similarity_join_misses_no_pair(spark, threshold):
+def test_a_tiled_join_spreads_a_crowded_key_and_loses_no_match(spark):
+    left = spark.range(6000).selectExpr("if(id < 4000, 0, id) AS key", "id AS one")
+    right = spark.range(5000).selectExpr("if(id < 4000, 0, id) AS key", "id AS other")
+    joined = tiles.tiled_join(left, right, ["key"])
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 * 4000 + 1000
+    assert max(per_task) < sum(per_task) / 2
+
+
+def test_near_copies_within_a_group_are_not_compared(spark):
+    # Comparing them with each other would take five billion steps.
+    words = "sort_array(split(concat('a b c d e f g h i ', id), ' ')) AS words"
+    items = spark.range(100_001).selectExpr("int(id = 0) AS group", words, "id AS item")
+    assert similar_across_groups(items, Fraction(4, 5)).count() == 100_000
+
+
+@pytest.mark.parametrize(("threshold", "tile_rows"), [(Fraction(4, 5), 3), (Fraction(1, 2), 1000)])
+def test_similarity_join_misses_no_pair(spark, monkeypatch, threshold, tile_rows):
+    monkeypatch.setattr(tiles, "TILE_ROWS", tile_rows)
     random = Random(8)
     items = [(n % 3, sorted(random.sample("abcdefghijkl", random.randrange(12))), n) for n in range(250)]
     expected = [

@@ -1,12 +1,13 @@
 """Every query that has an SQL specification returns its rows: on sample data, on awkward data and on none."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tests.odd_shop import OddShop
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, executed_plan, run_sql, write_tables
 from tillhouse.specs import PACKAGE_FOLDER, spec_sql
 
 MODULES = [
@@ -36,7 +37,9 @@ def results(request, spark, folders):
 
     def run(name, data):
         result = QUERIES[name](spark, folders[data])
-        return result.columns, result.collect()
+        records = result.collect()
+        assert not re.search("CartesianProduct|NestedLoopJoin|Python", executed_plan(result))
+        return result.columns, records
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:

@@ -13,6 +13,7 @@ from tillhouse.functions.parsing import parse_as
 from tillhouse.functions.times import iso_text
 from tillhouse.ingest.responses import run_folder, run_health, with_price, with_product_items
 from tillhouse.operators.frames import filled
+from tillhouse.operators.lookup import lookup
 from tillhouse.sources.raw_zone import PRICE_HEADER, PRICES, PRODUCTS
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.raw_files import add_folders, json_array_writer, line_writer
@@ -34,7 +35,7 @@ SEARCH_API_FIELDS = {
 
 def crawled_products(search_responses: DataFrame) -> DataFrame:
     """One raw product record per item of every successful response, with its ``run_at``; repeats stay."""
-    return _product_records(_with_item_fields(search_responses)).drop("record_id")
+    return _product_records(_with_item_fields(search_responses), "run_at").drop("record_id")
 
 
 def store_product_snapshots(lake: Lake, search_responses: DataFrame) -> DataFrame:
@@ -42,10 +43,10 @@ def store_product_snapshots(lake: Lake, search_responses: DataFrame) -> DataFram
 
     A run without products writes nothing and is reported as failed. A run that is already stored stays as it is.
     """
-    responses = materialize(_with_item_fields(search_responses))
-    records = _product_records(responses).select(
-        run_folder().alias("folder"), "record_id", to_json_object(*schemas.RAW_PRODUCT.names).alias("json")
-    )
+    responses = materialize(_with_item_fields(search_responses).withColumn("folder", run_folder()))
+    sizes = responses.groupBy("folder").agg(F.sum("records").alias("folder_size"))
+    records = _product_records(lookup(responses, sizes, "folder"), "folder", "folder_size")
+    records = records.withColumn("json", to_json_object(*schemas.RAW_PRODUCT.names))
     add_folders(lake, json_array_writer(records), PRODUCTS.folder, "products", "json")
     return _report_runs("product crawl", responses)
 
@@ -76,17 +77,19 @@ def _with_item_fields(search_responses: DataFrame) -> DataFrame:
     return with_product_items(search_responses).withColumn("items", once(fields))
 
 
-def _product_records(responses: DataFrame) -> DataFrame:
-    items = responses.select("response_id", "run_at", "vendor", F.posexplode("items").alias("position", "item"))
+def _product_records(responses: DataFrame, *kept: str) -> DataFrame:
+    items = responses.select("response_id", *kept, "vendor", F.posexplode("items").alias("position", "item"))
     fields = [
         parse_as(F.col("item")[api_name], schemas.RAW_PRODUCT[name].dataType).alias(name)
         for name, api_name in SEARCH_API_FIELDS.items()
     ]
-    return items.select(F.struct("response_id", "position").alias("record_id"), "run_at", "vendor", *fields)
+    return items.select(F.struct("response_id", "position").alias("record_id"), *kept, "vendor", *fields)
 
 
 def _report_runs(job: str, responses: DataFrame) -> DataFrame:
     health = run_health(responses)
     for run in health.toLocalIterator():
-        log.log(logging.WARNING if run.status == "failed" else logging.INFO, "%s of %s: %s", job, run.vendor, run)
+        level = logging.WARNING if run.status == "failed" else logging.INFO
+        outcome = f"{run.status}, {run.records} records, {run.failed_requests} of {run.requests} requests failed"
+        log.log(level, "%s of %s at %s: %s", job, run.vendor, run.run_at, outcome)
     return health

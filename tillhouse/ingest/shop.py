@@ -92,6 +92,7 @@ def export_users(lake: Lake, shop_users: DataFrame, run_time: datetime) -> None:
     }
     records = shop_users.withColumns(fields).select(
         F.lit(f"{in_utc(run_time):%Y-%m-%d}").alias("folder"),
+        F.lit(shop_users.count()).alias("folder_size"),
         F.col("user_id").alias("record_id"),
         to_json_object(*fields).alias("json"),
     )

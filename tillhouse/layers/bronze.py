@@ -5,10 +5,10 @@ records to bronze and their unreadable text to the quarantine, and finally marks
 steps is all or nothing, so the next run can finish a claim that a stopped run left open.
 """
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import takewhile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,6 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.sources.raw_zone import Layout, RawSource, RawZone, parse_records, typed_fields
 from tillhouse.storage.lake import Lake
 
-log = logging.getLogger(__name__)
-
 LEDGER = schemas.columns(file_path=schemas.TEXT, modified_at=schemas.TIME, ingest_time=schemas.TIME)
 QUARANTINE = schemas.columns(schemas.FILE_AUDIT, reason=schemas.TEXT, raw_text=schemas.TEXT)
 
@@ -46,13 +44,12 @@ class BronzeLoader:
 
     def load(self, raw: RawZone, ingest_time: datetime) -> LoadCounts:
         """Finish any open claim, then load the files not yet taken. Empty and broken files count as taken."""
-        claim = f"{len(self.ledger.loads()) + 1:08d}"
+        claim = f"{len(self.ledger.loads()) + 1:08d}-{uuid4().hex[:8]}"
         new_files = raw.files(self.source).select("file_path", "modified_at", instant(ingest_time).alias("ingest_time"))
         new_files = new_files.join(self.ledger.read_or_empty(), "file_path", "left_anti")
         counts = LoadCounts(new_files=self.ledger.append_once(new_files, claim))
         for open_claim in self.open_claims():
             self._finish(open_claim, raw, counts)
-        log.info("bronze %s: %s", self.source.name, counts)
         return counts
 
     def open_claims(self) -> list[str]:

@@ -1,4 +1,4 @@
-"""Joins of many rows to a table with one row per key."""
+"""Joins of many rows to a table with one row, or a few, per key."""
 
 from collections.abc import Sequence
 
@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``table`` so that a hot or null key is spread over tasks. Keys need equal types on both sides.
+    """Join ``rows`` to ``table`` so that a hot or null key is spread over tasks.
 
     Spark broadcasts the table if it measures as small. Beyond that, adaptive execution splits oversized partitions,
     but only in a join that shuffles both sides itself, and a table fresh from a ``groupBy`` on the keys would skip
-    its shuffle. Joining on the keys' hash as well gives both sides a shuffle that can be split.
+    its shuffle. Joining on the keys' hash as well gives both sides a shuffle that can be split. For the hashes to
+    agree, the keys need the same types on both sides, and no collation.
     """
     names = [keys] if isinstance(keys, str) else list(keys)
     key_hash = F.xxhash64(*names).alias("_key_hash")

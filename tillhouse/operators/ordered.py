@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.functions.evaluation import once
 from tillhouse.session import shuffle_partitions
 
 SAMPLE_PER_TASK = 40
@@ -80,11 +79,12 @@ class OrderedGroups:
         if self.keys and not self._hot_groups:
             return rows.withColumn(name, scan.combine(scan.before(scan.value, self.keys, self.order)))
 
-        block, is_hot = [*self.keys, "_block"], self._group.isin(self._hot_groups)
+        group, is_hot = ["_group", *self.keys], self._group.isin(self._hot_groups)
+        block = [*group, "_block"]
         block_id = F.struct(*block).alias("_block_id")
         summaries = self._with_block(rows.where(is_hot), is_hot).groupBy(block).agg(scan.whole_block.alias("_summary"))
-        # At most two rows per cut, which MAX_SAMPLE bounds: small enough to broadcast.
-        carried = summaries.select(block_id, scan.before(F.col("_summary"), self.keys, ["_block"]).alias("_carried"))
+        # At most two rows per cut, which MAX_SAMPLE bounds: few enough for one window and for a broadcast.
+        carried = summaries.select(block_id, scan.before(F.col("_summary"), group, ["_block"]).alias("_carried"))
         return (
             self._with_block(rows, is_hot)
             .withColumn("_in_block", scan.before(scan.value, block, self.order))
@@ -94,15 +94,15 @@ class OrderedGroups:
         )
 
     def _with_block(self, rows: DataFrame, is_hot: Column) -> DataFrame:
-        """Add ``_block``: in a hot group the number of cuts up to the row, by binary search, and otherwise zero."""
+        """Add ``_group`` and ``_block``: the number of cuts up to a hot row, by binary search, and zero for others."""
         passed = F.col("_block")
         searching = rows.withColumns({"_position": F.when(is_hot, self._position), "_block": F.lit(0)})
         for bit in reversed(range(self._cut_count.bit_length())):
             further = passed + (1 << bit)
             reaches = F.col("_position") >= F.get(self._cuts, further - 1)
             searching = searching.withColumn("_block", F.when(reaches, further).otherwise(passed))
-        # Each step uses the one before it several times, so the optimizer must not substitute them into each other.
-        return searching.select(*rows.columns, once(passed).alias("_block"))
+        # Each step uses the one before it several times. The generator keeps Spark from substituting them all.
+        return searching.select(*rows.columns, F.inline(F.array(F.struct(self._group.alias("_group"), passed))))
 
 
 def _sampled_cuts(rows: DataFrame, position: Column) -> DataFrame:

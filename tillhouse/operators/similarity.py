@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.tiles import tiled_join
 from tillhouse.storage.scratch import materialize
 
 
@@ -30,12 +31,11 @@ def similar_across_groups(items: DataFrame, threshold: Fraction) -> DataFrame:
         pairs = lookup(pairs, sets.select("set_id", "words").toDF(f"{side}_id", f"{side}_words"), f"{side}_id")
     shared = F.size(F.array_intersect("one_words", "other_words"))
     either = F.size("one_words") + F.size("other_words") - shared
-    pairs = pairs.where(_at_least(shared, threshold, either)).select(
-        "one_id", "other_id", (shared / either).alias("similarity")
-    )
-    for side in ("one", "other"):
-        pairs = lookup(pairs, items.select("set_id", "item").toDF(f"{side}_id", side), f"{side}_id", "inner")
-    return pairs.select("one", "other", "similarity")
+    similar = pairs.where(_at_least(shared, threshold, either)).withColumn("similarity", shared / either)
+
+    ones, others = (items.select("set_id", "item").toDF(f"{side}_id", side) for side in ("one", "other"))
+    matched = materialize(lookup(ones, similar, "one_id", "inner").select("one", "other_id", "similarity"))
+    return tiled_join(matched, others, ["other_id"]).select("one", "other", "similarity")
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -43,7 +43,7 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     rarest_first = Window.partitionBy("set_id").orderBy("count", "word")
     # If this is the first word that two sets share, they can share at most `reach` words.
     reach = F.col("size") - F.row_number().over(rarest_first) + 1
-    prefixes = (
+    prefixes = materialize(
         lookup(words, words.groupBy("word").count(), "word")
         .withColumn("reach", reach)
         .where((F.col("count") > 1) & _at_least(F.col("reach"), threshold, F.col("size")))
@@ -51,11 +51,15 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # The smaller set of a pair needs a larger part of its words shared, so its prefix is shorter still.
     short_prefixes = prefixes.where(_at_least(F.col("reach"), 2 * threshold / (1 + threshold), F.col("size")))
 
-    entry = F.struct("size", "set_id", "group", "reach")
+    # A set visits only the other groups that use its word, so near copies within one group are never compared.
+    entry = F.struct("size", "set_id", "reach")
+    hosts = prefixes.select("word", F.col("group").alias("host"), entry.alias("other"))
+    visits = lookup(short_prefixes, hosts.select("word", "host").distinct(), "word", "inner")
+    visitors = visits.where(F.col("group") != F.col("host")).select("word", "host", entry.alias("one"))
+
     one, other = F.col("one"), F.col("other")
-    met = short_prefixes.select("word", entry.alias("one")).join(prefixes.select("word", entry.alias("other")), "word")
     can_overlap = _at_least(F.least(one.reach, other.reach), threshold / (1 + threshold), one.size + other.size)
-    possible = met.where((one < other) & (one.group != other.group) & can_overlap)
+    possible = tiled_join(visitors, hosts, ["word", "host"]).where((one < other) & can_overlap)
     return possible.select(one.set_id.alias("one_id"), other.set_id.alias("other_id")).distinct()
 
 

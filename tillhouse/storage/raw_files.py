@@ -12,7 +12,6 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
 from tillhouse.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -38,14 +37,12 @@ def line_writer(lines: DataFrame) -> DataFrameWriter:
 def json_array_writer(records: DataFrame, per_file: int = RECORDS_PER_ARRAY) -> DataFrameWriter:
     """A writer of files that each hold one JSON array of about ``per_file`` records at most.
 
-    ``records`` has a ``folder``, a unique ``record_id`` and the record's ``json``. It is read twice.
+    ``records`` has a ``folder``, that folder's number of records as ``folder_size``, a unique ``record_id`` and the
+    record's ``json``.
     """
-    file_counts = records.groupBy("folder").agg(F.ceil(F.count("*") / per_file).alias("files"))
-    arrays = (
-        lookup(records, file_counts, "folder")
-        .groupBy("folder", F.pmod(F.xxhash64("record_id"), "files"))
-        .agg(F.concat(F.lit("[\n"), F.array_join(F.collect_list("json"), ",\n"), F.lit("\n]")).alias("value"))
-    )
+    file_no = F.pmod(F.xxhash64("record_id"), F.greatest(F.ceil(F.col("folder_size") / per_file), F.lit(1)))
+    array = F.concat(F.lit("[\n"), F.array_join(F.collect_list("json"), ",\n"), F.lit("\n]"))
+    arrays = records.groupBy("folder", file_no).agg(array.alias("value"))
     return arrays.select("folder", "value").write.format("text").partitionBy("folder").option("maxRecordsPerFile", 1)
 
 
