@@ -64,6 +64,12 @@ def test_a_raw_folder_reads_like_a_table_of_the_same_files(spark, lake, source):
     assert from_folder == from_table != []
 
 
+def test_raw_folders_of_earlier_dates_can_be_skipped(lake):
+    land(lake, RAW_FILES)
+    for since, expected in [(date(2025, 1, 1), [1, 1, 1, 0]), (date(2025, 1, 2), [0, 0, 0, 0])]:
+        assert [RawFolder(lake, since).files(source).count() for source in ALL_SOURCES] == expected
+
+
 def test_bronze_takes_each_file_once_and_quarantines_what_it_cannot_read(lake):
     loader, path = BronzeLoader(lake, ORDERS), next(iter(RAW_FILES))
     assert loader.load(RawFolder(lake), LOADED) == LoadCounts(0, 0, 0)

@@ -2,14 +2,17 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, frame, rows, run_sql
 from tillhouse import schemas
+from tillhouse.layers.gold import dim_date
 from tillhouse.layers.views import Views
 from tillhouse.learning import categories, demand, queries, recommendations, repeat_purchases
+from tillhouse.learning.segments import customer_segments
 from tillhouse.specs import with_dependencies
 from tillhouse.storage.scratch import materialize
 
@@ -106,6 +109,21 @@ def test_segments_are_tight_and_ordered_by_spending(spark, sample_dir):
     assert list(centres[:, 2]) == sorted(centres[:, 2])
 
 
+def test_fewer_kinds_of_buyer_than_segments_get_one_segment_each(spark):
+    spending = {"a": Decimal(1), "b": Decimal(1), "cc": Decimal(2)}
+    buyers = [{"user_id": user, "date_key": date(2025, 1, 1), "total_amount": spending[user]} for user in spending]
+    result = customer_segments(frame(spark, schemas.FACT_ORDERS, buyers), dim_date(spark))
+    assert rows(result, "user_id", "segment") == [("a", 0), ("b", 0), ("cc", 1)]
+
+
+@pytest.mark.parametrize("months", [[1], [9], [1, 5, 8]])
+def test_repeat_purchase_scores_are_probabilities_even_with_one_outcome_or_none_to_learn(spark, months):
+    history = [{"user_id": "a", "date_key": date(2025, month, 1)} for month in months]
+    (score,) = repeat_purchases.repeat_purchase_scores(frame(spark, schemas.FACT_ORDERS, history)).collect()
+    assert (score.past_orders, score.bought_again) == (len(months), False)
+    assert 0 <= score.probability <= 1
+
+
 def test_the_forecast_beats_repeating_the_last_week_without_seeing_the_future(facts):
     valid = facts.where("product_id IS NOT NULL AND quantity BETWEEN 1 AND 5")
     weekly = valid.selectExpr("product_id", "trunc(date_key, 'week') AS week", "quantity")

@@ -176,6 +176,15 @@ def test_a_late_observation_withdraws_an_alert_across_months(lake):
     assert price_alerts.alerts_table(lake).read().isEmpty()
 
 
+def test_rankings_are_the_same_under_a_promised_lag(lake, odd_tables, odd_dir):
+    # The broker times of the odd shop span exactly three days.
+    deliveries = Deliveries(lake, dashboards.track_trending_products, max_lag=timedelta(days=3))
+    for half in (0, 1):
+        deliveries.deliver(order_messages=odd_tables["order_messages"][half::2])
+    columns, expected = run_sql(odd_dir, spec_sql("stream_trending_products"))
+    assert_same_rows(dashboards.trending_table(lake).read().select(columns).collect(), expected)
+
+
 def test_a_promised_lag_bounds_the_state_without_losing_rows(lake):
     deliveries = Deliveries(lake, orders.feed_live_orders, max_lag=timedelta(days=1))
 

@@ -40,7 +40,7 @@ class Commands:
 
     def raw_to_bronze(self) -> None:
         """Append the raw files that are new to bronze."""
-        runs.raw_to_bronze(self.lake, self.args.run_time, feeds=runs.ALL_FEEDS)
+        runs.raw_to_bronze(self.lake, self.args.run_time, RawFolder(self.lake, self.args.since), runs.ALL_FEEDS)
 
     def bronze_to_silver(self) -> None:
         """Rebuild the silver tables from bronze."""
@@ -56,7 +56,8 @@ class Commands:
 
     def nightly(self) -> None:
         """Take new raw files through bronze and silver to gold, and check the result."""
-        runs.nightly(self.lake, self.args.run_time, feeds=runs.ALL_FEEDS, calendar=self.args.calendar)
+        raw = RawFolder(self.lake, self.args.since)
+        runs.nightly(self.lake, self.args.run_time, raw, runs.ALL_FEEDS, self.args.calendar)
         self.check_gold()
 
     def build_history(self) -> None:
@@ -182,6 +183,8 @@ def build_parser() -> ArgumentParser:
         parsers[method].add_argument(
             "--calendar", nargs=2, type=date.fromisoformat, default=runs.CALENDAR, metavar=("FIRST", "LAST")
         )
+    for method in (Commands.raw_to_bronze, Commands.nightly):
+        parsers[method].add_argument("--since", type=date.fromisoformat, help="skip raw folders of earlier dates")
     parsers[Commands.publish_warehouse].add_argument("database")
     parsers[Commands.backfill].add_argument("first", type=date.fromisoformat)
     parsers[Commands.backfill].add_argument("last", type=date.fromisoformat)

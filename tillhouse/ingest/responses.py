@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.evaluation import once
 from tillhouse.functions.json_text import field_items, object_fields
 from tillhouse.functions.times import run_stamp
-from tillhouse.operators.sizing import spread_for_parsing
+from tillhouse.sizing import spread_for_parsing
 from tillhouse.storage.raw_files import path_segment
 
 FIRST_ERROR_STATUS = 400

@@ -28,7 +28,8 @@ def customer_segments(
 
     scaled = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)]
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, maxIter=100, tol=0.01, seed=1).fit(points)
+    # The default block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, maxIter=100, tol=0.01, seed=1, solver="row").fit(points)
     centres = [tuple(reversed(centre)) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*buyers.columns, numbers[F.col("prediction")].alias("segment"))

@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.evaluation import once
 from tillhouse.functions.money import order_amount
 from tillhouse.layers.silver import ORDER_RANKING, cleaned_order_values, order_versions
 from tillhouse.operators.frames import filled, union_all
@@ -38,7 +39,8 @@ def flagged_orders(order_events: DataFrame) -> DataFrame:
         )
 
     findings = [F.when(value.isNull(), finding(reason, raw)) for reason, (value, raw) in checks.items()]
-    return order_events.withColumn("findings", once(F.array_compact(F.array(*findings)))).where(F.size("findings") > 0)
+    is_flagged = reduce(or_, (value.isNull() for value, _ in checks.values()))
+    return order_events.where(is_flagged).withColumn("findings", F.array_compact(F.array(*findings)))
 
 
 def quarantine_orders(lake: Lake, order_events: DataFrame) -> DataFrame:

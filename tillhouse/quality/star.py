@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total
+from tillhouse.functions.aggregates import orders_and_revenue
 from tillhouse.layers.gold import VALID_PRICES, VALID_QUANTITIES
 from tillhouse.operators.frames import filled, union_all
 from tillhouse.operators.lookup import lookup
@@ -32,8 +32,7 @@ def daily_coverage(
     facts = lookup(fact_orders, dim_users.select("user_id", F.lit(True).alias("known_user")), "user_id")
     facts = lookup(facts, dim_products.select("product_id", F.lit(True).alias("known_product")), "product_id")
     days = facts.groupBy("date_key").agg(
-        F.count("*").alias("orders"),
-        total("total_amount").alias("revenue"),
+        *orders_and_revenue(),
         F.count("known_user").alias("known_user_orders"),
         F.count("known_product").alias("known_product_orders"),
     )
@@ -97,7 +96,7 @@ def fact_orphans(
     per_key = (
         fact_orders.select(F.inline(F.array(*map(keyed, dimensions))), "total_amount")
         .groupBy("dimension", "missing_key")
-        .agg(F.count("*").alias("orders"), total("total_amount").alias("revenue"))
+        .agg(*orders_and_revenue())
     )
     return per_key.join(known, ["dimension", "missing_key"], "left_anti")
 

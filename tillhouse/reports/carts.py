@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import sums
 from tillhouse.functions.money import ratio, total
 from tillhouse.functions.times import month_of
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.frames import filled
 from tillhouse.operators.lookup import lookup
-from tillhouse.reports.revenue import sums
 from tillhouse.storage.scratch import materialize
 
 MICROSECONDS_PER_HOUR = 3_600_000_000

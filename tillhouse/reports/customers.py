@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions.aggregates import orders_and_revenue, sums
 from tillhouse.functions.money import or_zero, ratio, total
 from tillhouse.functions.times import month_of
 from tillhouse.layers.gold import CALENDAR_END, with_calendar
@@ -13,7 +14,6 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import filled
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import OrderedGroups
-from tillhouse.reports.revenue import orders_and_revenue, sums
 from tillhouse.storage.scratch import materialize, materialize_counted
 
 DAY_AFTER_CALENDAR = CALENDAR_END + timedelta(days=1)

@@ -46,9 +46,9 @@ def price_elasticity(fact_orders: DataFrame, min_orders: int = 10) -> DataFrame:
     valid = filled(fact_orders, "product_id").where(
         F.col("price").between(*VALID_PRICES) & F.col("quantity").between(*VALID_QUANTITIES)
     )
-    points = F.log("quantity"), F.log("price")
+    points = {"log_quantity": F.log("quantity"), "log_price": F.log("price")}
     quantity_varies = F.min("quantity") < F.max("quantity")
-    fits = valid.groupBy("product_id").agg(
+    fits = valid.withColumns(points).groupBy("product_id").agg(
         F.count("*").alias("orders"),
         F.when(quantity_varies, F.regr_slope(*points)).otherwise(0.0).alias("elasticity"),
         F.when(quantity_varies, F.regr_intercept(*points)).otherwise(F.log(F.min("quantity"))).alias("intercept"),

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import orders_and_revenue, sums
 from tillhouse.functions.evaluation import once
 from tillhouse.layers.silver import UNKNOWN
 from tillhouse.operators.frames import filled
 from tillhouse.operators.lookup import lookup
-from tillhouse.reports.revenue import orders_and_revenue, sums
 from tillhouse.storage.scratch import materialize
 
 # How the parts of an address begin, in English and Vietnamese.

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import orders_and_revenue
 from tillhouse.functions.money import or_zero, ratio
 from tillhouse.layers.gold import VALID_PRICES, VALID_QUANTITIES
 from tillhouse.layers.silver import LISTING
 from tillhouse.operators.frames import filled
 from tillhouse.reports.prices import observed_days
-from tillhouse.reports.revenue import orders_and_revenue
 from tillhouse.storage.scratch import materialize
 
 # A day's close this many times above or below the listing's median is a misread price, not an offer.

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import orders_and_revenue
 from tillhouse.functions.money import or_zero, ratio, total
 from tillhouse.functions.times import month_of
 from tillhouse.functions.words import word_set
@@ -13,7 +14,6 @@ from tillhouse.operators.frames import filled, top_per_group
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.operators.similarity import similar_across_groups
-from tillhouse.reports.revenue import orders_and_revenue
 from tillhouse.storage.scratch import materialize, materialize_measured
 
 # A product is in the first class whose percentage of all revenue the better products have not yet reached.

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import orders_and_revenue, sums
 from tillhouse.functions.money import or_zero, ratio, total
 from tillhouse.layers.gold import with_calendar
 from tillhouse.layers.silver import UNKNOWN
@@ -12,16 +13,6 @@ from tillhouse.operators.lookup import lookup
 COMPARABLE_DAYS_AGO = 364
 
 
-def orders_and_revenue() -> list[Column]:
-    """The aggregates ``orders`` and ``revenue`` of a group of facts."""
-    return [F.count("*").alias("orders"), total("total_amount").alias("revenue")]
-
-
-def sums(*names: str) -> list[Column]:
-    """The sum of each named subtotal, under the same name."""
-    return [F.sum(name).alias(name) for name in names]
-
-
 def with_vendor(rows: DataFrame, silver_products: DataFrame, otherwise: str | None = None) -> DataFrame:
     """Add the ``vendor`` of each row's product, or ``otherwise`` where the product or its vendor is not known."""
     vendors = lookup(rows, silver_products.select("product_id", "vendor"), "product_id")

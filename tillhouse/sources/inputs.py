@@ -5,8 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
-from tillhouse.operators.sizing import estimated_bytes, spread_for_parsing
 from tillhouse.session import configure
+from tillhouse.sizing import estimated_bytes, spread_for_parsing
 
 INPUT_TABLES = {
     "order_events": schemas.BRONZE_ORDERS,

@@ -3,6 +3,7 @@
 import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from datetime import date
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -97,10 +98,15 @@ class RawTable(RawZone):
 
 
 class RawFolder(RawZone):
-    """The files in a lake's ``raw`` folder. Spark does not list files of zero bytes, so they wait for content."""
+    """The files in a lake's ``raw`` folder. Spark does not list files of zero bytes, so they wait for content.
 
-    def __init__(self, lake: Lake):
+    The folders that hold a source's files are named by date or run stamp. With ``since``, earlier ones are not even
+    listed, which keeps a load fast when years of files have piled up.
+    """
+
+    def __init__(self, lake: Lake, since: date | None = None):
         self._lake = lake
+        self._since = since
 
     def files(self, source: RawSource | None = None) -> DataFrame:
         # This format opens a file only if its content is asked for.
@@ -109,13 +115,22 @@ class RawFolder(RawZone):
     def lines(self, source: RawSource) -> DataFrame:
         return self._read(source, F.regexp_replace("value", r"\r\z", ""), format="text", lineSep="\n")
 
+    def _folders(self, source: RawSource | None) -> list[str]:
+        files, root = self._lake.files, self._lake.path(source.folder if source else "raw")
+        folders = [root] if files.exists(root) else []
+        if source and self._since:
+            for _ in range(source.pattern.count("*/")):
+                folders = [f"{folder}/{name}" for folder in folders for name in files.names(folder)]
+            folders = [folder for folder in folders if folder.rpartition("/")[2] >= self._since.isoformat()]
+        return folders
+
     def _read(self, source: RawSource | None, text: Column, **options: str) -> DataFrame:
-        folder = self._lake.path(source.folder if source else "raw")
-        if not self._lake.files.exists(folder):
+        folders = self._folders(source)
+        if not folders:
             return no_rows(self._lake.spark, FILE_TEXTS)
         # Spark reports paths as URIs, in which a plus sign stands for itself.
         full_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        rows = self._lake.spark.read.load(folder, recursiveFileLookup="true", **options).select(
+        rows = self._lake.spark.read.load(folders, recursiveFileLookup="true", **options).select(
             F.substr(full_path, F.lit(len(self._lake.base) + 2)).alias("file_path"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_size").alias("size_bytes"),

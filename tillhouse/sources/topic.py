@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import once
 from tillhouse.functions.json_text import object_fields, to_json_object
-from tillhouse.operators.sizing import spread_for_parsing
 from tillhouse.schemas import RAW_ORDER
+from tillhouse.sizing import spread_for_parsing
 from tillhouse.sources.raw_zone import typed_fields
 
 ORDER_TOPIC = "order_raw"

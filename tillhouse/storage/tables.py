@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.sizing import estimated_bytes
 from tillhouse.session import shuffle_partitions
+from tillhouse.sizing import estimated_bytes
 from tillhouse.storage.files import Files
 
 # The folder name that Spark gives to the partition of null values.

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.aggregates import orders_and_revenue, sums
 from tillhouse.layers.silver import UNKNOWN
 from tillhouse.operators.frames import filled, top_per_group
-from tillhouse.reports.revenue import orders_and_revenue, sums, with_vendor
+from tillhouse.reports.revenue import with_vendor
 from tillhouse.schemas import DATE, INT, LONG, MONEY_TOTAL, TEXT, TIME, columns
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.tables import DatedTable, Table

@@ -81,6 +81,7 @@ def upsert_order_facts(streams: Streams, order_messages: DataFrame) -> list[Stre
     """Keep one fact per order, its surviving version, however late or out of order its messages come.
 
     The stream's state knows the dates that an order has had, so a batch reads and rewrites only those partitions.
+    As no amendment is too late, that state keeps one small row for every order.
     """
     table = live_facts_table(streams.lake)
 

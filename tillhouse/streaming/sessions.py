@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.aggregates import orders_and_revenue
 from tillhouse.operators.frames import filled
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import OrderedGroups
-from tillhouse.reports.revenue import orders_and_revenue
 from tillhouse.schemas import DATE, LONG, MONEY, MONEY_TOTAL, TEXT, TIME, columns
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import materialize, materialize_measured
