@@ -52,14 +52,14 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
 
 def array_items(text: Column) -> Column:
     """The items of ``text``, each as written, or null unless it is exactly one JSON array."""
-    return _items_as_written(text, "", _whole_value(text, "array<string>", [END_MARK]))
+    return _items_as_written(text, "", _whole_value(text, "array<string>", 0))
 
 
 def field_items(text: Column, name: str) -> Column:
     """The items of a top-level array field, each as written, or null unless ``text`` is one object that has it."""
     key = rf'"{re.escape(name)}"\s*+:\s*+'
     up_to_last_key = rf"\{{(?:(?:(?!{key})(?:{UNBRACKETED}|{BRACKETED}))*+{key})++"
-    parsed = _whole_value(text, f"struct<`{name}`:array<string>>", {name: [END_MARK]})
+    parsed = _whole_value(text, f"struct<`{name}`:array<string>>", name, 0)
     return _items_as_written(text, up_to_last_key, parsed[name])
 
 
@@ -84,18 +84,25 @@ def to_json_object(*names: str) -> Column:
 
 def _whole_object(text: Column, names: Sequence[str]) -> Column:
     fields = ",".join(f"`{name}`:string" for name in names)
-    return _whole_value(text, f"struct<{fields}>", {names[0]: END_MARK})
+    return _whole_value(text, f"struct<{fields}>", names[0])
 
 
-def _whole_value(text: Column, data_type: str, end_mark: object) -> Column:
-    """Parse ``text`` as the first of two array items and accept it only if the second is ``end_mark``."""
-    mark = json.dumps(end_mark)
+def _whole_value(text: Column, data_type: str, *path: str | int) -> Column:
+    """Parse ``text`` as the first of two array items, and accept it only if the second one holds the end mark.
+
+    ``path`` leads, by field names and indexes, to a string in ``data_type`` that can carry the mark.
+    """
+    mark = json.dumps(END_MARK)
+    for step in reversed(path):
+        mark = f'{{"{step}":{mark}}}' if isinstance(step, str) else f"[{mark}]"
     wrapped = F.concat(F.lit(f'{{"{END_MARK}":['), text, F.lit(f",{mark}]}}"))
 
     def first_item(parsed: Column) -> Column:
         items = parsed[END_MARK]
-        reached_mark = (F.size(items) == 2) & (F.get(items, 1) == F.from_json(F.lit(mark), data_type))
-        return F.when(parsed.damage.isNull() & reached_mark, F.get(items, 0))
+        found = F.get(items, 1)
+        for step in path:
+            found = found[step] if isinstance(step, str) else F.get(found, step)
+        return F.when(parsed.damage.isNull() & (F.size(items) == 2) & found.startswith(END_MARK), F.get(items, 0))
 
     return using(F.from_json(wrapped, f"{END_MARK} array<{data_type}>, damage string", STRICT), first_item)
 

@@ -56,4 +56,4 @@ def parse_as(text: Column, data_type: DataType) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space."""
-    return text.rlike(r"\A\s*+\z")
+    return F.ltrim(text, F.lit(" \t\n\r\f\v")) == ""

@@ -42,6 +42,8 @@ def _periods(bronze: DataFrame, key: str, ranking: Sequence[str], tracked: Seque
 
     details = F.struct(*tracked)
     versions = by_key.previous(sightings, details, "before").where(~details.eqNullSafe(F.col("before"))).drop("before")
+    if by_key.has_cuts:
+        versions = materialize(versions)
     versions = by_key.total_before(versions, F.lit(1), "earlier_versions")
     return by_key.following(versions, F.col("valid_from"), "valid_to").select(
         key,

@@ -61,6 +61,11 @@ class OrderedGroups:
         self._position = position.cast(position_type)
         self._cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(position_type), MICROSECONDS))
 
+    @property
+    def has_cuts(self) -> bool:
+        """Whether any group is cut. Each method then reads its input twice, so materialize within a long chain."""
+        return self._cut_count > 0
+
     def previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the column ``name``: the last non-null ``value`` among the group's earlier rows."""
         last_in_block = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
@@ -76,7 +81,7 @@ class OrderedGroups:
         return self._add(rows, name, _Scan(value, F.asc, F.sum, F.sum(value), _sum_of_parts))
 
     def _add(self, rows: DataFrame, name: str, scan: _Scan) -> DataFrame:
-        if self.keys and not self._hot_groups:
+        if self.keys and not self.has_cuts:
             return rows.withColumn(name, scan.combine(scan.before(scan.value, self.keys, self.order)))
 
         group, is_hot = ["_group", *self.keys], self._group.isin(self._hot_groups)

@@ -50,7 +50,8 @@ class RawSource:
 
     def matches(self, file_path: Column) -> Column:
         """Whether a path relative to the lake's base belongs to this source."""
-        return file_path.rlike(r"\A" + "[^/]*".join(map(re.escape, self.pattern.split("*"))) + r"\z")
+        as_regex = re.escape(self.pattern).replace(r"\*/", "[^/]*+/").replace(r"\*", "[^/]*")
+        return file_path.rlike(rf"\A{as_regex}\z")
 
 
 ORDERS = RawSource("order_events", "raw/order_raw/*/*.jsonl", Layout.JSON_LINES, schemas.RAW_ORDER)
@@ -113,7 +114,9 @@ class RawFolder(RawZone):
         return self._read(source, F.col("content").cast("string"), format="binaryFile")
 
     def lines(self, source: RawSource) -> DataFrame:
-        return self._read(source, F.regexp_replace("value", r"\r\z", ""), format="text", lineSep="\n")
+        line = F.col("value")
+        text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        return self._read(source, text, format="text", lineSep="\n")
 
     def _folders(self, source: RawSource | None) -> list[str]:
         files, root = self._lake.files, self._lake.path(source.folder if source else "raw")
