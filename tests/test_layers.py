@@ -98,6 +98,16 @@ def test_a_stopped_bronze_load_is_finished_without_loss_or_repeats(lake, method,
     assert loader.quarantine.read().count() == 1
 
 
+def test_a_stopped_load_is_not_closed_by_a_run_that_cannot_see_its_files(lake):
+    land(lake, RAW_FILES)
+    loader = BronzeLoader(lake, ORDERS)
+    with stopping(Files, "move", when=lambda _, source, target: "bronze/" in target):
+        loader.load(RawFolder(lake), LOADED)
+    with pytest.raises(FileNotFoundError, match="cannot see"):
+        loader.load(RawFolder(lake, since=date(2025, 1, 2)), NEXT_NIGHT)
+    assert loader.load(RawFolder(lake), NEXT_NIGHT) == LoadCounts(0, 2, 1)
+
+
 def test_silver_keeps_the_latest_version_and_rows_with_unreadable_values(spark, lake):
     events = [
         order("amended", price="99"),

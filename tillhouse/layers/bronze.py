@@ -7,7 +7,6 @@ steps is all or nothing, so the next run can finish a claim that a stopped run l
 
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -22,6 +21,9 @@ from tillhouse.storage.lake import Lake
 LEDGER = schemas.columns(file_path=schemas.TEXT, modified_at=schemas.TIME, ingest_time=schemas.TIME)
 QUARANTINE = schemas.columns(schemas.FILE_AUDIT, reason=schemas.TEXT, raw_text=schemas.TEXT)
 
+# A claim's paths are broadcast up to this measured size, about two million files. Beyond it their text is shuffled.
+MAX_BROADCAST_PATH_BYTES = 128 * 1024 * 1024
+
 
 @dataclass
 class LoadCounts:
@@ -43,19 +45,24 @@ class BronzeLoader:
         self._files = lake.files
 
     def load(self, raw: RawZone, ingest_time: datetime) -> LoadCounts:
-        """Finish any open claim, then load the files not yet taken. Empty and broken files count as taken."""
+        """Finish an open claim, then load the files not yet taken. Empty and broken files count as taken."""
+        files, counts = raw.files(self.source), LoadCounts()
+        if stopped := self.open_claim():
+            if not self.ledger.read_load(stopped).join(files, "file_path", "left_anti").isEmpty():
+                raise FileNotFoundError(f"this run cannot see all files claimed in {self.ledger.load_path(stopped)}")
+            self._finish(stopped, raw, counts)
+
         claim = f"{len(self.ledger.loads()) + 1:08d}-{uuid4().hex[:8]}"
-        new_files = raw.files(self.source).select("file_path", "modified_at", instant(ingest_time).alias("ingest_time"))
-        new_files = new_files.join(self.ledger.read_or_empty(), "file_path", "left_anti")
-        counts = LoadCounts(new_files=self.ledger.append_once(new_files, claim))
-        for open_claim in self.open_claims():
-            self._finish(open_claim, raw, counts)
+        new_files = files.join(self.ledger.read_or_empty(), "file_path", "left_anti")
+        counts.new_files = self.ledger.append_once(new_files.withColumn("ingest_time", instant(ingest_time)), claim)
+        if counts.new_files:
+            self._finish(claim, raw, counts)
         return counts
 
-    def open_claims(self) -> list[str]:
-        """The loads whose files are claimed but perhaps not yet in bronze. Claims finish in order."""
-        newest_first = reversed(self.ledger.loads())
-        return sorted(takewhile(lambda claim: not self._files.exists(self._finished_marker(claim)), newest_first))
+    def open_claim(self) -> str | None:
+        """The last load, if its files are claimed but perhaps not yet in bronze."""
+        claims = self.ledger.loads()
+        return claims[-1] if claims and not self._files.exists(self._finished_marker(claims[-1])) else None
 
     def _finish(self, claim: str, raw: RawZone, counts: LoadCounts) -> None:
         records = self._claimed_records(claim, raw).persist()
@@ -69,10 +76,14 @@ class BronzeLoader:
     def _claimed_records(self, claim: str, raw: RawZone) -> DataFrame:
         claimed = self.ledger.read_load(claim)
         earliest = [F.min(F.unix_micros(name)) for name in ("modified_at", "ingest_time")]
-        oldest, ingest_time = claimed.agg(*earliest).first()
+        oldest, ingest_time, path_bytes = claimed.agg(*earliest, F.sum(F.octet_length("file_path"))).first()
+        paths = claimed.select("file_path")
+        if path_bytes <= MAX_BROADCAST_PATH_BYTES:
+            paths = F.broadcast(paths)
         # The bound reaches the file listing, so the files of earlier loads are not opened again.
         recent = raw.pieces(self.source).where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
-        pieces = lookup(recent, claimed.select("file_path"), "file_path", "left_semi")
+        pieces = lookup(recent, paths, "file_path", "left_semi")
+
         unreadable = F.col("record").isNull()
         reason = "broken_file" if self.source.layout is Layout.JSON_ARRAY else "malformed_line"
         return parse_records(pieces, self.source).select(

@@ -31,7 +31,7 @@ def compact_bronze(loader: BronzeLoader, bronze: DataFrame | None = None) -> Com
 
     The rows are the table's own, unless ``bronze`` brings those of a table that is stored elsewhere.
     """
-    if loader.open_claims():
+    if loader.open_claim():
         raise RuntimeError(f"a load of {loader.source.name} is unfinished; run it again before compacting")
     loader.table.recover()
     rows = loader.table.read() if bronze is None else bronze
