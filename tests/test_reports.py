@@ -1,4 +1,4 @@
-"""Reports that SQL does not specify, and the shape of the reports' plans."""
+"""Reports against planted cases and brute force, and the shape of their plans."""
 
 import unicodedata
 from collections import Counter
@@ -8,8 +8,9 @@ from itertools import pairwise
 
 import pytest
 
-from tests.support import assert_same_rows, final_plan, frame, rows, run_sql
+from tests.support import assert_same_rows, final_plan, frame, loaded, rows, run_sql
 from tillhouse import schemas
+from tillhouse.quality.monitors import load_volume_alerts
 from tillhouse.reports import places, queries
 from tillhouse.reports.price_cuts import price_cut_uplift
 from tillhouse.specs import with_dependencies
@@ -76,6 +77,14 @@ def test_uplift_recovers_a_planted_effect_under_a_season_and_a_sale_day(spark):
     assert cut.extra_revenue == pytest.approx(78 * 80 - 48 * 100)
 
 
+def test_load_volumes_are_judged_by_their_weekday(spark):
+    volumes = [10, 10, 10, 10, 10, 30, 30] * 4 + [0, 5, 20, 11, 10, 30, 10]
+    loads = [loaded({}, datetime(2025, 1, 6) + timedelta(day)) for day, size in enumerate(volumes) for _ in range(size)]
+    nights = rows(load_volume_alerts(frame(spark, schemas.BRONZE_ORDERS, loads)), "load_date", "status")
+    last_week = ["missing", "low", "high", "normal", "normal", "normal", "low"]
+    assert [status for _, status in nights] == ["unknown"] * 21 + ["normal"] * 7 + last_week
+
+
 def test_purchase_rank_equals_plain_iteration(spark, sample_dir):
     statement = """-- uses: fact_orders
         SELECT list(product_id ORDER BY order_time, order_id) FROM fact_orders

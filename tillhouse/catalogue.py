@@ -6,7 +6,7 @@ from typing import Any
 
 from tillhouse.layers import gold, history
 from tillhouse.learning import categories, demand, recommendations, repeat_purchases, segments
-from tillhouse.quality import bronze, raw, star, topic
+from tillhouse.quality import bronze, monitors, raw, star, topic
 from tillhouse.reports import carts, customers, estimates, order_prices, places, price_cuts, prices, products, revenue
 from tillhouse.streaming import cart_matches, dashboards, landing, orders, price_alerts, sessions
 
@@ -57,6 +57,8 @@ REPORTS = _by_name(
     bronze.order_version_conflicts,
     bronze.order_arrival_delay,
     bronze.bronze_column_profile,
+    monitors.load_volume_alerts,
+    monitors.price_tracking_gaps,
     star.daily_coverage,
     star.gold_quality_checks,
     star.fact_orphans,

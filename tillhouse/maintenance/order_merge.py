@@ -16,24 +16,24 @@ from tillhouse.storage.tables import DatedTable, partition_name
 
 
 class OrderMerge:
-    """What a batch of order versions would change in ``table``; ``apply`` then makes those changes.
+    """What the ``newest`` versions would change in ``table``; ``apply`` then makes those changes.
 
-    A version wins by the rule of the silver rebuild, so an older one never replaces a newer one and the merged table
-    equals a rebuild from all input. ``shape`` turns versions into rows of the table. An amendment may move an order
-    from any date, so its stored version is looked for in the whole table unless ``stored_in`` names the partitions.
+    ``newest`` is a stored table with one version per order. A version wins by the rule of the silver rebuild, so an
+    older one never replaces a newer one and the merged table equals a rebuild from all input. ``shape`` turns versions
+    into rows of the table. An amendment may move an order from any date, so its stored version is looked for in the
+    whole table unless ``stored_in`` names the partitions.
     """
 
     def __init__(
         self,
         table: DatedTable,
-        versions: DataFrame,
+        newest: DataFrame,
         shape: Callable[[DataFrame], DataFrame] = as_silver_orders,
         stored_in: Collection[str] | None = None,
     ):
         table.recover()
         self._table = table
         self._shape = shape
-        newest = materialize(keep_greatest(versions, ["order_id"], ORDER_RANKING))
         searched = table.read_dates(_dates_holding(table, newest) if stored_in is None else stored_in)
         version = F.struct(*ORDER_RANKING)
         stored = stored_order_versions(searched.join(newest, "order_id", "left_semi"))
@@ -62,7 +62,7 @@ class OrderMerge:
 
 def merge_orders(lake: Lake, versions: DataFrame) -> DataFrame:
     """Upsert order versions into silver, and return the ``merge_action`` of the orders that changed."""
-    merge = OrderMerge(lake.silver_orders, versions)
+    merge = _merge_into_silver(lake, versions)
     merge.apply()
     return merge.actions()
 
@@ -73,7 +73,7 @@ def restate_revenue(lake: Lake, versions: DataFrame) -> DataFrame:
     The affected days are added up afresh and stored before silver changes. So whenever a run stops, the next one
     arrives at the same figures and counts nothing twice.
     """
-    merge, revenue = OrderMerge(lake.silver_orders, versions), lake.daily_revenue
+    merge, revenue = _merge_into_silver(lake, versions), lake.daily_revenue
     revenue.recover()
     if not revenue.exists():
         revenue.swap_in(daily_totals(gold.fact_orders(lake.silver_orders.read_or_empty())))
@@ -87,6 +87,10 @@ def restate_revenue(lake: Lake, versions: DataFrame) -> DataFrame:
     return changes
 
 
+def _merge_into_silver(lake: Lake, versions: DataFrame) -> OrderMerge:
+    return OrderMerge(lake.silver_orders, materialize(keep_greatest(versions, ["order_id"], ORDER_RANKING)))
+
+
 def _dates_holding(table: DatedTable, orders: DataFrame) -> list[str]:
     """The partitions that may hold one of the orders. Of the whole table only a hash of each id is ever shuffled."""
     id_hash = F.xxhash64("order_id").alias("id_hash")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers.views import Views
-from tillhouse.quality import bronze, raw, star, topic
+from tillhouse.quality import bronze, monitors, raw, star, topic
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.raw_zone import RawTable
 from tillhouse.storage.lake import Lake
@@ -56,6 +56,17 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.bronze_column_profile(*tables)
 
 
+def load_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's bronze order volume against the usual one of its weekday, with missing and unusual nights marked."""
+    return monitors.load_volume_alerts(read_input(spark, data_dir, "order_events"))
+
+
+def price_tracking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that sell while nobody tracks their price, with the revenue concerned."""
+    views = Views(spark, data_dir)
+    return monitors.price_tracking_gaps(views.fact_orders, views.silver_prices, views.dim_date)
+
+
 def gold_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many gold rows break each quality rule."""
     views = Views(spark, data_dir)

@@ -73,12 +73,14 @@ def price_cut_uplift(fact_orders: DataFrame, silver_prices: DataFrame) -> DataFr
         return F.sum(F.when(F.col("day") >= 0, value))
 
     market = F.coalesce(ratio(after(others), before(others)), ratio("days_after", "days_before"))
+    # A count of zero is uncertain too, so each count has a variance of at least one.
+    variance = F.greatest(after(orders), F.lit(1)) + market * market * F.greatest(before(orders), F.lit(1))
     return days.groupBy(cuts.columns).agg(
         market.alias("market_factor"),
         before(orders).alias("orders_before"),
         after(orders).alias("orders_after"),
         (after(orders) - market * before(orders)).alias("extra_orders"),
-        F.sqrt(after(orders) + market * market * before(orders)).alias("extra_orders_error"),
+        F.sqrt(variance).alias("extra_orders_error"),
         before(revenue).alias("revenue_before"),
         after(revenue).alias("revenue_after"),
         (after(revenue) - market * before(revenue)).alias("extra_revenue"),

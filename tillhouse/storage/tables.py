@@ -15,6 +15,8 @@ from tillhouse.storage.files import Files
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 ROWS_PER_FILE = 5_000_000
+
+# Up to this size a write needs no splitting, even if all its rows share one date.
 ONE_TASK_BYTES = 16 * 1024 * 1024
 
 
@@ -63,6 +65,7 @@ class Table:
     def overwrite(self, rows: DataFrame) -> int:
         """Rebuild the table in place from rows that do not depend on it. Returns their number."""
         self.recover()
+        # One marker file, renamed back and forth, tells readers whether the table is whole.
         idle = f"{self.workspace}/_REBUILT"
         if self.files.exists(idle):
             self.files.move(idle, self._rebuilding)
