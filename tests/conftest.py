@@ -6,6 +6,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_shop import OddShop
+from tests.support import write_tables
 from tillhouse.session import get_spark
 from tillhouse.storage.lake import Lake
 
@@ -34,6 +36,24 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables() -> dict[str, list]:
+    """The records of a tiny shop full of awkward values."""
+    return OddShop(seed=3).tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(odd_tables, tmp_path_factory) -> str:
+    """Those records as a folder of exported tables."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """Each of the two folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     """An empty lake, under a name that needs escaping in URIs."""

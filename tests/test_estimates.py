@@ -14,12 +14,12 @@ from tillhouse.reports import estimates, queries
 from tillhouse.specs import with_dependencies
 
 
-def test_active_buyers_are_close_to_the_exact_counts(spark, sample_dir):
+def test_active_buyers_are_close_to_the_exact_counts(spark, data_dir):
     statement = """-- uses: fact_orders, dim_date
         SELECT date_key, list(user_id) FROM fact_orders JOIN dim_date USING (date_key)
         WHERE user_id IS NOT NULL GROUP BY 1"""
-    buyers = defaultdict(list, run_sql(sample_dir, with_dependencies(statement))[1])
-    result = queries.approx_active_buyers(spark, sample_dir).collect()
+    buyers = defaultdict(list, run_sql(data_dir, with_dependencies(statement))[1])
+    result = queries.approx_active_buyers(spark, data_dir).collect()
     assert len(result) == 731
     for day, orders, *estimated in result:
         assert orders == len(buyers[day])
@@ -40,16 +40,16 @@ def test_daily_sketches_stay_small_and_combine_over_any_range(spark, lake):
     assert quiet[1:] == (0, 0, 0, pytest.approx(300_000, rel=0.03))
 
 
-def test_quantiles_are_real_amounts_near_their_rank(spark, sample_dir):
+def test_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
     statement = """-- uses: fact_orders, silver_products
         SELECT coalesce(vendor, 'Unknown'), date_trunc('month', date_key)::DATE,
                list(total_amount ORDER BY total_amount)
         FROM fact_orders LEFT JOIN silver_products USING (product_id)
         WHERE date_key IS NOT NULL AND total_amount IS NOT NULL GROUP BY 1, 2"""
     groups = {
-        (vendor, month): amounts for vendor, month, amounts in run_sql(sample_dir, with_dependencies(statement))[1]
+        (vendor, month): amounts for vendor, month, amounts in run_sql(data_dir, with_dependencies(statement))[1]
     }
-    result = queries.approx_order_value_quantiles(spark, sample_dir).collect()
+    result = queries.approx_order_value_quantiles(spark, data_dir).collect()
     assert len(result) == len(groups)
     for vendor, month, orders, *found in result:
         amounts = groups[vendor, month]
@@ -71,6 +71,17 @@ def test_quantiles_of_a_large_group_of_huge_amounts_keep_their_cents(spark):
     assert {amount % 1 for amount in (p50, p90, p99)} == {Decimal("0.01")}
 
 
+@pytest.mark.parametrize("column", ["product_id", "user_id"])
+def test_heavy_hitters_agree_with_exact_counts(spark, data_dir, column):
+    counts = dict(run_sql(data_dir, f"SELECT {column}, count({column}) FROM order_events GROUP BY 1")[1])
+    total = sum(counts.values())
+    found = rows(queries.approx_heavy_hitters(spark, data_dir).where(f"column_name = '{column}'"))
+    assert {key for key, count in counts.items() if count >= 0.005 * total} <= {key for _, key, _, _ in found}
+    for _, key, estimated_rows, total_rows in found:
+        assert counts[key] >= 0.004 * total
+        assert (estimated_rows, total_rows) == (pytest.approx(counts[key], abs=0.001 * total), total)
+
+
 def test_heavy_hitters_are_found_among_many_more_ids_than_counters(spark):
     events = spark.range(600_000).selectExpr(
         "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 260 = 1 THEN -2 ELSE id END AS product_id",

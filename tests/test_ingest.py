@@ -129,13 +129,14 @@ def test_published_orders_decode_to_the_same_values(spark, lake):
     assert all(row.topic == "order_raw" and json.loads(row.payload) in orders for row in decoded)
 
 
-def test_all_sample_orders_survive_publishing(spark, sample_dir):
-    sent = queries.publish_order_messages(spark, sample_dir).select(schemas.RAW_ORDER.names)
-    assert_same_rows(sent.collect(), run_sql(sample_dir, f"SELECT {', '.join(sent.columns)} FROM order_events")[1])
+def test_all_orders_survive_publishing(spark, data_dir):
+    sent = queries.publish_order_messages(spark, data_dir).select(schemas.RAW_ORDER.names)
+    assert_same_rows(sent.collect(), run_sql(data_dir, f"SELECT {', '.join(sent.columns)} FROM order_events")[1])
 
 
 def test_a_configured_topic_gets_utf8_values_that_its_consumer_can_read(spark, lake):
     assert Topic.configured(spark) is None
+    # The address is made up; the write that would connect to it is replaced.
     with session_settings(spark, {SERVERS_SETTING: "broker.example:9092"}):
         topic = Topic.configured(spark)
     assert topic.subscription().items() >= {"subscribe": "order_raw", "startingOffsets": "earliest"}.items()

@@ -1,7 +1,7 @@
 """The models on held-out data, against simple baselines."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -124,6 +124,20 @@ def test_repeat_purchase_scores_are_probabilities_even_with_one_outcome_or_none_
     assert 0 <= score.probability <= 1
 
 
+def test_the_forecast_follows_steady_demand_and_ignores_invalid_orders(spark):
+    mondays = [date(2025, 12, 22) - timedelta(weeks=weeks) for weeks in range(100)]
+    sales = [(product, day, units) for day in mondays for product, units in [("pot", 4), ("lid", 1)]]
+    sales += [("pot", mondays[5], 999), ("pot", mondays[5], -1), ("pot", None, 5), (None, mondays[5], 5)]
+    sales += [("too new", mondays[0], 1), ("wrong clock", date(1970, 1, 1), 1), ("long gone", mondays[-1], 1)]
+    history = frame(spark, "product_id string, date_key date, quantity int", sales)
+    weeks = demand.product_demand_forecast(history).groupBy("product_id", "actual_units", "forecast_units").count()
+    assert rows(weeks) == [
+        ("lid", 1, pytest.approx(1, abs=0.01), 4),
+        ("long gone", 0, pytest.approx(0, abs=0.01), 4),
+        ("pot", 4, pytest.approx(4, abs=0.01), 4),
+    ]
+
+
 def test_the_forecast_beats_repeating_the_last_week_without_seeing_the_future(facts):
     valid = facts.where("product_id IS NOT NULL AND quantity BETWEEN 1 AND 5")
     weekly = valid.selectExpr("product_id", "trunc(date_key, 'week') AS week", "quantity")

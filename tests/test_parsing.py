@@ -1,4 +1,4 @@
-"""Reading times, amounts, numbers and CSV lines from text."""
+"""Reading times, amounts, numbers and CSV lines from text. The unreadable texts are made up for the tests."""
 
 import csv
 import io

@@ -85,11 +85,11 @@ def test_load_volumes_are_judged_by_their_weekday(spark):
     assert [status for _, status in nights] == ["unknown"] * 21 + ["normal"] * 7 + last_week
 
 
-def test_purchase_rank_equals_plain_iteration(spark, sample_dir):
+def test_purchase_rank_equals_plain_iteration(spark, data_dir):
     statement = """-- uses: fact_orders
         SELECT list(product_id ORDER BY order_time, order_id) FROM fact_orders
         WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND order_time IS NOT NULL GROUP BY user_id"""
-    histories = [history for (history,) in run_sql(sample_dir, with_dependencies(statement))[1]]
+    histories = [history for (history,) in run_sql(data_dir, with_dependencies(statement))[1]]
     steps = [(a, b) for history in histories for a, b in pairwise(history) if a != b]
     products = {product for history in histories for product in history}
     outgoing, incoming = Counter(a for a, _ in steps), Counter(b for _, b in steps)
@@ -100,7 +100,7 @@ def test_purchase_rank_equals_plain_iteration(spark, sample_dir):
             received[b] += scores[a] / outgoing[a]
         scores = {product: 0.15 / len(products) + 0.85 * received[product] for product in products}
     expected = [(product, scores[product], incoming[product]) for product in products]
-    assert_same_rows(queries.product_purchase_rank(spark, sample_dir).collect(), expected)
+    assert_same_rows(queries.product_purchase_rank(spark, data_dir).collect(), expected)
 
 
 def test_daily_revenue_prunes_its_scan_and_reduces_before_shuffling(spark, sample_dir):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_files, final_plan, frame, local_path, rows, session_settings, stopping
+from tillhouse import sizing
 from tillhouse.schemas import DATE, LONG, columns
 from tillhouse.storage import tables
 from tillhouse.storage.files import Files
@@ -91,7 +92,7 @@ def test_a_replacement_stopped_halfway_is_finished_by_the_next_writer(dated):
 
 
 def test_a_very_busy_date_is_written_by_several_tasks(spark, lake, monkeypatch):
-    monkeypatch.setattr(tables, "ONE_TASK_BYTES", 0)
+    monkeypatch.setattr(sizing, "ONE_TASK_BYTES", 0)
     table = lake.dated_table("busy", SCHEMA, "day")
     orders = spark.range(50_000, numPartitions=8).selectExpr(
         "xxhash64(id) AS n", "date_from_unix_date(int(id > 9)) AS day"

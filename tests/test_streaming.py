@@ -1,4 +1,7 @@
-"""Streams end with the batch result, whatever the arrival order and batch sizes, across restarts and repeats."""
+"""Streams end with the batch result, whatever the arrival order and batch sizes, across restarts and repeats.
+
+All messages, the broken ones included, are made up for the tests.
+"""
 
 import json
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +11,6 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from tests.odd_shop import OddShop
 from tests.support import (
     LOADED,
     arrow_table,
@@ -20,7 +22,6 @@ from tests.support import (
     rows,
     run_sql,
     stopping,
-    write_tables,
 )
 from tillhouse import catalogue
 from tillhouse.layers.bronze import BronzeLoader
@@ -73,16 +74,6 @@ class Deliveries:
         return others.get(name) or stream_input(self.lake.spark, str(self.inbox), name, files_per_batch=1)
 
 
-@pytest.fixture(scope="module")
-def odd_tables():
-    return OddShop(seed=3).tables()
-
-
-@pytest.fixture(scope="module")
-def odd_dir(odd_tables, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables)
-
-
 @pytest.fixture(scope="module")
 def after_rough_delivery(spark, odd_tables, odd_dir):
     """Each job's lake after its shuffled input came in three uneven batches, the first two of them twice."""

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.steps import Step, run_steps
 from tillhouse.storage.lake import Lake
 
@@ -58,7 +59,7 @@ def _publish_table(lake: Lake, table: str, name: str, location: str) -> int:
     writer = rows.write
     if table == "fact_orders":
         # Ranges that end in the order id cut even the best seller of the busiest day into even files.
-        clustered = rows.repartitionByRange("date_key", "product_id", "order_id")
+        clustered = rows.repartitionByRange(shuffle_partitions(lake.spark), "date_key", "product_id", "order_id")
         writer = clustered.sortWithinPartitions("date_key", "product_id").write.partitionBy("date_key")
     writer.saveAsTable(name, format="parquet", mode="overwrite", path=f"{location}/{table}")
     expected, published = rows.count(), lake.spark.table(name).count()

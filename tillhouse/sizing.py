@@ -2,18 +2,32 @@
 
 from pyspark.sql import DataFrame
 
+from tillhouse.session import shuffle_partitions
+
 # Spark gives a scan task at least this much of a file, however costly its rows are.
 MIN_SCAN_BYTES = 4 * 1024 * 1024
 
 # This much compressed JSON keeps a task busy for longer than it takes to start one.
 PARSING_TASK_BYTES = 96 * 1024
 
+# Up to this size a write needs no splitting, even if all its rows go to one folder.
+ONE_TASK_BYTES = 16 * 1024 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which starts from the sizes of the files read. It runs no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def gather_for_writing(rows: DataFrame, folder_column: str) -> DataFrame:
+    """Bring the rows of each output folder together, so that it gets few files."""
+    if estimated_bytes(rows) > ONE_TASK_BYTES:
+        # Unlike a repartition, a rebalance splits a very large folder over several tasks.
+        return rows.hint("rebalance", folder_column)
+    # A rebalance would merge so few bytes into one task, which then creates every folder's file in turn.
+    return rows.repartition(shuffle_partitions(rows.sparkSession), folder_column)
+
+
 def spread_for_parsing(rows: DataFrame, size: int | None = None) -> DataFrame:
     """Deal rows out to the idle cores if their scan is too small to use them; larger inputs are not shuffled.
 

@@ -18,6 +18,7 @@ from tillhouse.functions.parsing import is_blank, parse_as
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.tables import no_rows
 
+# The header line of the price tracker's files.
 PRICE_HEADER = "timestamp,vendor,vendor_product_id,price"
 
 FILE_TEXTS = schemas.columns(
@@ -54,6 +55,7 @@ class RawSource:
         return file_path.rlike(rf"\A{as_regex}\z")
 
 
+# Each source's name in bronze, and where its producers put their files under the lake's base.
 ORDERS = RawSource("order_events", "raw/order_raw/*/*.jsonl", Layout.JSON_LINES, schemas.RAW_ORDER)
 USERS = RawSource("users", "raw/users/*/*.json", Layout.JSON_ARRAY, schemas.RAW_USER)
 PRODUCTS = RawSource("products", "raw/products/*/*/*.json", Layout.JSON_ARRAY, schemas.RAW_PRODUCT)

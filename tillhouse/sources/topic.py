@@ -11,7 +11,9 @@ from tillhouse.schemas import RAW_ORDER
 from tillhouse.sizing import spread_for_parsing
 from tillhouse.sources.raw_zone import typed_fields
 
+# The topic on which the shop announces its orders.
 ORDER_TOPIC = "order_raw"
+
 SERVERS_SETTING = "spark.tillhouse.kafka.servers"
 
 

@@ -12,6 +12,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+from tillhouse.sizing import gather_for_writing
 from tillhouse.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -31,7 +33,7 @@ def path_segment(name: Column) -> Column:
 
 def line_writer(lines: DataFrame) -> DataFrameWriter:
     """A writer of few files of bounded size per ``folder``; a very large folder is written by several tasks."""
-    return lines.hint("rebalance", "folder").write.partitionBy("folder").option("maxRecordsPerFile", LINES_PER_FILE)
+    return gather_for_writing(lines, "folder").write.partitionBy("folder").option("maxRecordsPerFile", LINES_PER_FILE)
 
 
 def json_array_writer(records: DataFrame, per_file: int = RECORDS_PER_ARRAY) -> DataFrameWriter:
@@ -42,7 +44,10 @@ def json_array_writer(records: DataFrame, per_file: int = RECORDS_PER_ARRAY) ->
     """
     file_no = F.pmod(F.xxhash64("record_id"), F.greatest(F.ceil(F.col("folder_size") / per_file), F.lit(1)))
     array = F.concat(F.lit("[\n"), F.array_join(F.collect_list("json"), ",\n"), F.lit("\n]"))
-    arrays = records.groupBy("folder", file_no).agg(array.alias("value"))
+    numbered = records.select("folder", file_no.alias("file_no"), "json")
+    # Collecting shrinks nothing, so the records are shuffled as they are.
+    by_file = numbered.repartition(shuffle_partitions(records.sparkSession), "folder", "file_no")
+    arrays = by_file.groupBy("folder", "file_no").agg(array.alias("value"))
     return arrays.select("folder", "value").write.format("text").partitionBy("folder").option("maxRecordsPerFile", 1)
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.session import shuffle_partitions
-from tillhouse.sizing import estimated_bytes
+from tillhouse.sizing import gather_for_writing
 from tillhouse.storage.files import Files
 
 # The folder name that Spark gives to the partition of null values.
@@ -16,9 +15,6 @@ NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 ROWS_PER_FILE = 5_000_000
 
-# Up to this size a write needs no splitting, even if all its rows share one date.
-ONE_TASK_BYTES = 16 * 1024 * 1024
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -218,13 +214,7 @@ class DatedTable(Table):
         return f"{self.path}/{self.date_column}={date}"
 
     def _by_date(self, rows: DataFrame) -> DataFrame:
-        """Gather the rows of each date, so that it gets few files."""
-        rows = rows.select(self.schema.names)
-        if estimated_bytes(rows) > ONE_TASK_BYTES:
-            # Unlike a repartition, a rebalance splits a very busy date over several tasks.
-            return rows.hint("rebalance", self.date_column)
-        # A rebalance would merge so few bytes into one task, which then creates every date's file in turn.
-        return rows.repartition(shuffle_partitions(self.spark), self.date_column)
+        return gather_for_writing(rows.select(self.schema.names), self.date_column)
 
     def _scan(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self._current_path())
