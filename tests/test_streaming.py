@@ -4,6 +4,7 @@ All messages, the broken ones included, are made up for the tests.
 """
 
 import json
+import signal
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -32,7 +33,7 @@ from tillhouse.specs import spec_sql, with_dependencies
 from tillhouse.storage.files import Files
 from tillhouse.storage.lake import Lake
 from tillhouse.streaming import cart_matches, dashboards, landing, orders, price_alerts, sessions
-from tillhouse.streaming.streams import Streams, wait_for
+from tillhouse.streaming.streams import Streams, run_until_signalled, wait_for
 
 # Each specification, with the job that must arrive at it and the table that the job keeps.
 JOBS = {
@@ -53,11 +54,14 @@ class Deliveries:
         self.lake, self.job, self.streams = lake, job, Streams(lake, **options)
         self.inbox = local_path(lake.path("inbox"))
 
-    def deliver(self, **tables):
+    def arrive(self, **tables):
         for name, records in tables.items():
             folder = self.inbox / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
             pq.write_table(arrow_table(INPUT_TABLES[name], records), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+    def deliver(self, **tables):
+        self.arrive(**tables)
         queries = catalogue.call_with(self.job, self._input)
         wait_for(queries)
         return queries
@@ -147,6 +151,23 @@ def test_landing_keeps_unknown_fields_and_resumes_in_the_middle_of_a_batch(lake)
     assert [json.loads(line) for file in files for line in file.read_text().splitlines()] == [payload] * 2
 
 
+def test_a_running_job_lands_its_last_partial_batch_when_told_to_stop(spark, lake):
+    deliveries = Deliveries(lake, landing.land_orders)
+    deliveries.arrive(order_messages=[message(0, order("first"))])
+
+    def start(streams):
+        queries = landing.land_orders(streams, stream_input(spark, str(deliveries.inbox), "order_messages"))
+        if streams.every:
+            while not queries[0].lastProgress:
+                queries[0].awaitTermination(0.2)
+            deliveries.arrive(order_messages=[message(1, order("last"))])
+            signal.raise_signal(signal.SIGTERM)
+        return queries
+
+    run_until_signalled(Streams(lake, every="1 day"), start)
+    assert [json.loads(file.read_text())["order_id"] for file in data_files(lake.path("raw"))] == ["first", "last"]
+
+
 def test_a_late_order_bridges_two_stored_sessions(lake):
     deliveries, taken = Deliveries(lake, sessions.track_sessions), datetime(2025, 1, 2, 1)
     times = ["2025-01-01T23:10:00", "2025-01-01T23:30:00", "2025-01-02T00:30:00", "2025-01-02T00:00:00"]

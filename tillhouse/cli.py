@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from tillhouse.sources.raw_zone import ALL_SOURCES, RawFolder
 from tillhouse.sources.topic import Topic, decode_orders
 from tillhouse.steps import JobFailed
 from tillhouse.storage.lake import Lake
-from tillhouse.streaming.streams import Streams, wait_for
+from tillhouse.streaming.streams import Streams, run_until_signalled
 
 log = logging.getLogger(__name__)
 
@@ -127,8 +128,12 @@ class Commands:
             rows.show(truncate=False)
 
     def stream(self) -> None:
-        """Run a streaming job from where it last stopped."""
-        wait_for(catalogue.call_with(catalogue.STREAMS[self.args.name], self._stream_input))
+        """Run a streaming job from where it last stopped. Told to stop, it first works off what has arrived."""
+        job = catalogue.STREAMS[self.args.name]
+        run_until_signalled(
+            Streams(self.lake, self.args.every, self.args.max_lag),
+            lambda streams: catalogue.call_with(job, partial(self._stream_input, streams)),
+        )
 
     def _data_dir(self, table: str) -> str:
         if not self.args.data_dir:
@@ -151,14 +156,14 @@ class Commands:
             return RawFolder(self.lake)
         return getattr(self.lake, name).read() if hasattr(self.lake, name) else self._exported(name)
 
-    def _stream_input(self, name: str) -> Any:
+    def _stream_input(self, streams: Streams, name: str) -> Any:
         if name == "streams":
-            return Streams(self.lake, self.args.every, self.args.max_lag)
+            return streams
         if name == "silver_products":
             return self.lake.silver_products
         topic = Topic.configured(self.lake.spark)
         if name == "order_messages" and topic:
-            return topic.stream(self.lake.spark)
+            return topic.stream(self.lake.spark, drain=not streams.every)
         return stream_input(self.lake.spark, self._data_dir(name), name)
 
 

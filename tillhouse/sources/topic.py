@@ -41,9 +41,10 @@ class Topic:
             "maxTriggerDelay": max_wait,
         }
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The topic as a stream of order messages. Each job's checkpoint remembers its own offsets."""
-        return as_messages(spark.readStream.format("kafka").options(**self.subscription()).load())
+    def stream(self, spark: SparkSession, drain: bool = False) -> DataFrame:
+        """The topic as a stream of order messages. With ``drain``, a last partial batch is not held back."""
+        options = self.subscription(min_batch=1) if drain else self.subscription()
+        return as_messages(spark.readStream.format("kafka").options(**options).load())
 
     def send(self, messages: DataFrame) -> None:
         """Produce each ``payload`` as UTF-8. Messages have no key, so they spread evenly over the partitions."""

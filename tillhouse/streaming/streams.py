@@ -1,8 +1,11 @@
 """Starting streaming queries that keep their progress in the lake."""
 
+import logging
+import signal
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +15,8 @@ from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import materialize_counted, scratch_scope
 from tillhouse.storage.tables import Table
 
+log = logging.getLogger(__name__)
+
 # State on local disk, checkpointed as a log of changes, so that it is bounded by neither heap nor batch time.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -69,12 +74,27 @@ class Streams:
         return writer.option("checkpointLocation", self.checkpoint(name)).trigger(**trigger).start()
 
 
-def wait_for(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails or the wait is interrupted, stop the others and raise."""
+def wait_for(queries: Iterable[StreamingQuery], stop: Event | None = None) -> None:
+    """Wait until all queries have ended or ``stop`` is set. If one fails, stop the others and raise its error."""
     running = list(queries)
     try:
-        while running:
+        while running and not (stop and stop.is_set()):
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in running:
             query.stop()
+
+
+def run_until_signalled(streams: Streams, start: Callable[[Streams], list[StreamingQuery]]) -> None:
+    """Run a job from the main thread. On SIGINT or SIGTERM, work off what has arrived since the last batch and end."""
+    stop = Event()
+    # Only a flag is set: PySpark's own handler calls the JVM, which fails while this thread is waiting on it.
+    handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        wait_for(start(streams), stop)
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+    if stop.is_set():
+        log.info("working off what has arrived; a second signal leaves it for the next start")
+        wait_for(start(replace(streams, every=None)))
