@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Defaults for sessions that the library starts itself. spark-submit and the caller override them.
@@ -23,7 +23,10 @@ MIN_CLUSTER_TASKS = 200
 
 def get_spark(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Storage credentials and the master come from ``settings`` or spark-submit."""
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
+    chosen = list((settings or {}).items())
+    # A SparkConf shows the settings of spark-submit only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAppName(app_name).setAll(chosen)
     for key, value in SESSION_DEFAULTS.items():
         conf.setIfMissing(key, value)
     return configure(SparkSession.builder.config(conf=conf).getOrCreate())
