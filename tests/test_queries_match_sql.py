@@ -10,9 +10,8 @@ from tests.odd_shop import OddShop
 from tests.support import assert_same_rows, executed_plan, run_sql, write_tables
 from tillhouse.specs import PACKAGE_FOLDER, spec_sql
 
-MODULES = [
-    import_module(f"tillhouse.{path.parent.name}.queries") for path in sorted(PACKAGE_FOLDER.glob("*/queries.py"))
-]
+PACKAGES = ("ingest", "layers", "learning", "maintenance", "plans", "quality", "reports", "streaming")
+MODULES = [import_module(f"tillhouse.{package}.queries") for package in PACKAGES]
 QUERIES = {
     name: query
     for module in MODULES
