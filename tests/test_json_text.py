@@ -1,19 +1,14 @@
 """Strict JSON reading against Python's parser, on made-up documents and deliberately damaged copies of them."""
 
+import hashlib
 import json
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame
-from tillhouse.functions.json_text import (
-    VERBATIM_DEPTH,
-    array_items,
-    field_items,
-    field_types,
-    is_object,
-    object_fields,
-)
+from tillhouse.functions.json_text import array_items, field_items, field_types, is_object, object_fields
 
 NAMES = ["id", "price"]
 KEYS = ['"id"', '"price"', '"Price"', '"x y"', '""', r'"a\"price"']
@@ -120,11 +115,28 @@ def test_only_exactly_one_strict_object_is_an_object(spark):
     assert [text for text, accepted in evaluate(spark, is_object, [*refused, " {} "]) if accepted] == [" {} "]
 
 
-def test_long_and_deep_documents_are_read_whole(spark):
+def test_a_payload_cannot_pass_by_imitating_the_wrapper(spark):
+    # Made-up forgeries, each with the mark of the honest text that it starts or ends with.
+    honest = '{"id":"a"}'
+    mark = json.dumps(dict.fromkeys(["id", "_mark"], hashlib.sha256(honest.encode()).hexdigest()[:32]))
+    forged = [f"{honest},{mark}]}} junk", f'{{}}],"three":[{mark},{honest}', honest + ',{"id":"end_5f0c9b7e41d2"}]} junk']
+    assert [fields for _, fields in evaluate(spark, lambda text: object_fields(text, NAMES), forged)] == [None] * 3
+    assert [accepted for _, accepted in evaluate(spark, is_object, forged)] == [False] * 3
+
+
+def test_long_documents_are_read_whole(spark):
     note = 'word \\"' * 100_000
-    deep = "[" * (VERBATIM_DEPTH + 5) + "]" * (VERBATIM_DEPTH + 5)
-    texts = [f'{{"id": "{note}", "tags": [], "price": 1.50}}', f'{{"x": {deep}, "id": 1, "price": 1.50}}']
-    found = [fields for _, fields in evaluate(spark, lambda text: object_fields(text, NAMES), texts)]
-    assert found == [('word "' * 100_000, "1.50"), ("1", "1.50")]
-    ((_, items),) = evaluate(spark, array_items, [f"[{texts[1]}, {{}}]"])
-    assert [json.loads(item) for item in items] == [json.loads(texts[1]), {}]
+    text = f'{{"id": "{note}", "tags": [], "price": 1.50}}'
+    assert evaluate(spark, lambda text: object_fields(text, NAMES), [text])[0][1] == ('word "' * 100_000, "1.50")
+    items = [f'{{"id": [{n}.0]}}' for n in range(20_000)]
+    assert evaluate(spark, array_items, [f"[{','.join(items)}]"])[0][1] == items
+
+
+@pytest.mark.parametrize("depth", [16, 17, 200, 900])
+def test_values_stay_as_written_in_and_beside_deep_nesting(spark, depth):
+    deep = '[ {"a":' * (depth // 2) + "[" * (depth % 2) + "1.0E1" + "]" * (depth % 2) + "} ]" * (depth // 2)
+    items = ['{"id":1E2,"price":12.50}', f'{{"id": {deep}, "price": 1.50}}', "-0.0"]
+    array = f"[{', '.join(items)}]"
+    assert evaluate(spark, array_items, [array])[0][1] == items
+    assert evaluate(spark, lambda text: field_items(text, "data"), [f'{{"x": {deep}, "data": {array}}}'])[0][1] == items
+    assert evaluate(spark, lambda text: object_fields(text, NAMES), [items[1]])[0][1] == (deep, "1.50")

@@ -4,8 +4,6 @@ On its own, ``from_json`` ignores whatever follows the first value and respells
 Bronze has to keep what was sent and notice broken input, so the text is prepared before Spark parses it.
 """
 
-import json
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,22 +13,11 @@ from tillhouse.functions.evaluation import using
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-# Appended after the text. The parser reaches it only if the text is exactly one complete value.
-END_MARK = "end_5f0c9b7e41d2"
-
-# Values nested deeper than this are still read, but in Spark's spelling instead of the sender's.
-VERBATIM_DEPTH = 16
-
 STRING = r'"(?:[^"\\]++|\\.)*+"'
-UNBRACKETED = rf'[^"\[\]{{}}]++|{STRING}'
-
+SEPARATORS = " \t\r\n,:"
 
-def _bracketed(depth: int) -> str:
-    inner = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
-    return rf"[\[{{](?:{UNBRACKETED}{inner})*+[\]}}]"
-
-
-BRACKETED = _bracketed(VERBATIM_DEPTH)
+# After any separators: an array or object with no other inside, a string, another scalar, or a single bracket.
+TOKEN = rf'[\s,:]*+(?:[\[{{](?:[^"\[\]{{}}]++|{STRING})*+[\]}}]|{STRING}|[\w.+-]++|[\[\]{{}}])'
 
 # The end of a field name, then a number other than a plain integer. A quote after a letter always closes a string.
 RESPELLED_NUMBER = r'"(?<=\w")\s*+:\s*+(?=-0|-?\d++[.eE])(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
@@ -52,20 +39,25 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
 
 def array_items(text: Column) -> Column:
     """The items of ``text``, each as written, or null unless it is exactly one JSON array."""
-    return _items_as_written(text, "", _whole_value(text, "array<string>", 0))
+    return F.when(_whole_value(text, "array<string>").isNotNull(), _members(text))
 
 
 def field_items(text: Column, name: str) -> Column:
     """The items of a top-level array field, each as written, or null unless ``text`` is one object that has it."""
-    key = rf'"{re.escape(name)}"\s*+:\s*+'
-    up_to_last_key = rf"\{{(?:(?:(?!{key})(?:{UNBRACKETED}|{BRACKETED}))*+{key})++"
-    parsed = _whole_value(text, f"struct<`{name}`:array<string>>", name, 0)
-    return _items_as_written(text, up_to_last_key, parsed[name])
+
+    def last_value(members: Column) -> Column:
+        def is_named(_: Column, index: Column) -> Column:
+            return (index % 2 == 1) & (F.get_json_object(F.get(members, index - 1), "$") == name)
+
+        return F.try_element_at(F.filter(members, is_named), F.lit(-1))
+
+    value = F.when(is_object(text), using(_members(text), last_value))
+    return using(value, lambda value: F.when(value.startswith("["), _members(value)))
 
 
 def is_object(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON object. Never null."""
-    return _whole_object(text, [END_MARK]).isNotNull()
+    return _whole_object(text, ["_mark"]).isNotNull()
 
 
 def field_types(object_text: Column) -> Column:
@@ -87,48 +79,60 @@ def _whole_object(text: Column, names: Sequence[str]) -> Column:
     return _whole_value(text, f"struct<{fields}>", names[0])
 
 
-def _whole_value(text: Column, data_type: str, *path: str | int) -> Column:
-    """Parse ``text`` as the first of two array items, and accept it only if the second one holds the end mark.
+def _whole_value(text: Column, data_type: str, carrier: str | None = None) -> Column:
+    """Parse ``text`` as the middle one of three array items, and accept it only if the other two hold a mark.
 
-    ``path`` leads, by field names and indexes, to a string in ``data_type`` that can carry the mark.
+    That is so only if the text is exactly one complete value. The mark is a hash of the text, so the text cannot forge
+    it. ``data_type`` is a struct with the string field ``carrier``, or else an array of strings.
     """
-    mark = json.dumps(END_MARK)
-    for step in reversed(path):
-        mark = f'{{"{step}":{mark}}}' if isinstance(step, str) else f"[{mark}]"
-    wrapped = F.concat(F.lit(f'{{"{END_MARK}":['), text, F.lit(f",{mark}]}}"))
-
-    def first_item(parsed: Column) -> Column:
-        items = parsed[END_MARK]
-        found = F.get(items, 1)
-        for step in path:
-            found = found[step] if isinstance(step, str) else F.get(found, step)
-        return F.when(parsed.damage.isNull() & (F.size(items) == 2) & found.startswith(END_MARK), F.get(items, 0))
-
-    return using(F.from_json(wrapped, f"{END_MARK} array<{data_type}>, damage string", STRICT), first_item)
-
-
-def _items_as_written(text: Column, before_array: str, parsed: Column) -> Column:
-    """The items that Spark has ``parsed``, cut from the text itself, where the array follows ``before_array``."""
-    item = rf"\G(?:\A\s*+{before_array}\[|\s*+,)\s*+({BRACKETED}|{STRING}|[\w.+-]++)"
-    return using(
-        F.struct(F.regexp_extract_all(text, F.lit(item)).alias("written"), parsed.alias("parsed")),
-        lambda items: F.when(F.size(items.written) == F.size(items.parsed), items.written).otherwise(items.parsed),
-    )
+    opening, closing = (f'{{"{carrier}":"', '"}') if carrier else ('["', '"]')
+
+    def parsed(text: Column, mark: Column) -> Column:
+        def middle(whole: Column) -> Column:
+            first, value, last = (F.get(whole.three, index) for index in range(3))
+            marked = [(item[carrier] if carrier else F.get(item, 0)) == mark for item in (first, last)]
+            return F.when(whole.damage.isNull() & (F.size(whole.three) == 3) & marked[0] & marked[1], value)
+
+        before, after = (F.lit(f'{{"three":[{opening}'), mark, F.lit(f"{closing},")), (F.lit(f",{opening}"), mark)
+        wrapped = F.concat(*before, text, *after, F.lit(f"{closing}]}}"))
+        return using(F.from_json(wrapped, f"three array<{data_type}>, damage string", STRICT), middle)
+
+    return using(text, lambda text: using(F.substring(F.sha2(text, 256), 1, 32), lambda mark: parsed(text, mark)))
+
+
+def _members(container: Column) -> Column:
+    """The items of a valid array, or the alternating keys and values of a valid object, each as written.
+
+    Spark's parser matches the brackets, at any depth: it reads an outline of the text that has the numbers of the
+    tokens in their place, and so yields each member's first and last token.
+    """
+
+    def outline(token: Column, index: Column) -> Column:
+        bare, number = F.ltrim(token, F.lit(SEPARATORS)), (index + 1).cast("string")
+        opening = F.when(bare.isin("]", "}"), "").otherwise("[")
+        return F.concat(opening, number, F.when(bare.isin("[", "{"), "").otherwise("]"))
+
+    def members(tokens: Column) -> Column:
+        def written(span: Column) -> Column:
+            first, last = span[0].cast("int"), F.element_at(span, -1).cast("int")
+            return F.ltrim(F.array_join(F.slice(tokens, first, last - first + 1), ""), F.lit(SEPARATORS))
+
+        inner = F.array_join(F.transform(F.slice(tokens, 1, F.size(tokens) - 1), outline), ",")
+        return F.transform(F.from_json(F.concat(F.lit("["), inner, F.lit("]")), "array<array<string>>"), written)
+
+    after_opening = F.substr(F.btrim(container, F.lit(SEPARATORS)), F.lit(2))
+    return using(F.regexp_extract_all(after_opening, F.lit(TOKEN), 0), members)
 
 
 def _quote_nested_values(text: Column) -> Column:
     """A valid object with its arrays and objects turned into strings that hold their text; otherwise null."""
-    pieces = F.regexp_extract_all(text, F.lit(rf"\G(\A\s*+\{{|{BRACKETED}|(?:{UNBRACKETED}|\}})++)"))
-
-    def quoted(piece: Column) -> Column:
-        as_string = F.btrim(F.to_json(F.array(piece)), F.lit("[]"))
-        return F.when(piece.startswith("{") | piece.startswith("["), as_string).otherwise(piece)
 
-    def rejoined(found: Column) -> Column:
-        after_opening_brace = F.transform(F.slice(found, 2, F.size(found)), quoted)
-        return F.when(F.array_join(found, "") == text, F.concat(F.lit("{"), F.array_join(after_opening_brace, "")))
+    def flat(member: Column, index: Column) -> Column:
+        as_string = F.btrim(F.to_json(F.array(member)), F.lit("[]"))
+        value = F.when(member.startswith("{") | member.startswith("["), as_string).otherwise(member)
+        return F.concat(F.when(index % 2 == 1, ":").when(index > 0, ",").otherwise(""), value)
 
-    return F.when(is_object(text), using(pieces, rejoined))
+    return F.when(is_object(text), F.concat(F.lit("{"), F.array_join(F.transform(_members(text), flat), ""), F.lit("}")))
 
 
 def _last_of_each_name(fields: Column) -> Column:
