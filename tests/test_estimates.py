@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import frame, rows, run_sql
+from tests.support import final_plan, frame, rows, run_sql
 from tillhouse import schemas
 from tillhouse.layers import gold
 from tillhouse.reports import estimates, queries
@@ -91,3 +91,8 @@ def test_heavy_hitters_are_found_among_many_more_ids_than_counters(spark):
         ("product_id", -1, pytest.approx(3000, abs=600), 600_000),
         ("user_id", 7, pytest.approx(2000, abs=400), 400_000),
     ]
+
+
+def test_heavy_hitters_scan_once_and_merge_in_two_levels(spark, sample_dir):
+    plan = final_plan(queries.approx_heavy_hitters(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning"), plan.count("SinglePartition")) == (1, 2, 0)

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, groupby
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,12 @@ def test_lookup_splits_a_hot_key_even_against_a_freshly_grouped_table(spark):
         assert joined.where("key = 0 AND count = 20000").count() == 20_000
 
 
+@pytest.mark.parametrize("other_type", ["bigint", "double", "decimal(20, 2)"])
+def test_lookup_matches_keys_of_different_types(spark, other_type):
+    table = spark.range(3).select(F.col("id").cast(other_type).alias("key"), (10 * F.col("id")).alias("value"))
+    assert rows(lookup(frame(spark, "key int", [(1,), (7,)]), table, "key")) == [(1, 10), (7, None)]
+
+
 def test_top_per_group_limits_before_the_shuffle(spark):
     top = top_per_group(spark.range(100, numPartitions=4).selectExpr("id", "id % 2 AS key"), ["key"], [F.desc("id")], 2)
     assert "Partial" in final_plan(top)
@@ -87,6 +94,14 @@ def test_ordered_groups_can_be_planned_with_as_many_cuts_as_a_cluster_needs(spar
     assert groups.total_before(data, F.lit(1), "before").where("before = id div 2").count() == 30_000
 
 
+def test_ordered_groups_cut_finer_as_the_cluster_grows(spark):
+    data = spark.range(1_000_000).withColumn("key", F.lit("hot"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        groups = OrderedGroups(data, ["key"], ["id"])
+    blocks = groups._with_block(data, F.lit(True)).groupBy("_block").count()
+    assert blocks.agg(F.max("count")).first()[0] < 1.5 * 1_000_000 / 5000
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_asof_join_finds_the_nearest_event(spark, forward):
     random = Random(4)
@@ -175,9 +190,9 @@ def test_similarity_join_misses_no_pair(spark, monkeypatch, threshold, tile_rows
     )
 
 
-@pytest.mark.parametrize(("min_baskets", "masked_baskets"), [(1, 5), (3, 70), (3, 1024)])
-def test_frequent_pairs_count_baskets_of_every_size(spark, monkeypatch, min_baskets, masked_baskets):
-    for limit, value in {"SMALL_BASKET": 2, "TILE_ITEMS": 4, "MASKED_BASKETS": masked_baskets}.items():
+@pytest.mark.parametrize(("min_baskets", "masked", "listed"), [(1, 5, 256), (3, 5, 11), (3, 70, 2), (3, 1024, 256)])
+def test_frequent_pairs_count_baskets_of_every_size(spark, monkeypatch, min_baskets, masked, listed):
+    for limit, value in {"SMALL_BASKET": 2, "TILE_ITEMS": 4, "MASKED_BASKETS": masked, "LISTED_BASKETS": listed}.items():
         monkeypatch.setattr(cooccurrence, limit, value)
     random = Random(9)
     baskets = [random.sample(range(150), random.choice([1, 2, 2, 3, 9, 12, 40])) for _ in range(200)] + [range(150)]
@@ -190,6 +205,18 @@ def test_frequent_pairs_count_baskets_of_every_size(spark, monkeypatch, min_bask
     assert_same_rows(frequent_pairs(entries, min_baskets).collect(), expected)
 
 
+def test_rare_pairs_of_very_many_large_baskets_never_reach_the_shuffle(spark):
+    random = Random(10)
+    baskets = [random.sample(range(4000), 40) for _ in range(1500)]
+    together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    expected = sorted((*pair, count) for pair, count in together.items() if count >= 3)
+    entries = frame(spark, "basket int, item int", [(n, item) for n, basket in enumerate(baskets) for item in basket])
+    with patch.object(type(entries), "groupBy", autospec=True, side_effect=type(entries).groupBy) as group:
+        pairs = frequent_pairs(entries, 3)
+    assert rows(pairs, "item_a", "item_b", "baskets") == expected
+    assert group.call_args.args[0].count() == len(expected) < len(together) / 100
+
+
 def test_giant_baskets_are_counted_without_listing_their_pairs(spark):
     # Each of the two giants has five billion pairs.
     entries = spark.range(100_000).selectExpr("explode(array(-1L, -2L, id div 2)) AS basket", "id AS item")

@@ -3,9 +3,10 @@
 Items in too few baskets are left out first. Small baskets then hand their few pairs to an aggregate. A large basket
 has far too many for that, so it is treated differently:
 
-* Each item carries a bit mask of the large baskets it is in, and a pair's count in those comes from two masks.
-* A pair that is also in a small basket is found there. So a large basket yields only the pairs whose masks alone make
-  them frequent, and only if it is the smallest large basket they share.
+* Each item carries a bit mask of the largest baskets it is in and a list of the other large ones, so a pair's count in
+  large baskets is known wherever its items meet.
+* A pair that is also in a small basket is found there. So a large basket yields only the pairs that large baskets
+  alone make frequent, and only if it is the last large basket they share. No rare pair leaves its task.
 * That cannot be one of an item's ``min_baskets - 1`` largest baskets, so the item sits those out. One or two giant
   baskets thus cost no more than their size.
 * What remains is cut into tiles, and each pair of tiles is a separate, bounded unit of work.
@@ -24,28 +25,32 @@ SMALL_BASKET = 32
 TILE_ITEMS = 512
 
 # The masks cover this many of the largest baskets; wider ones would generate code too long for the JVM to compile.
-# Any further large baskets are tiled and counted like small ones.
 MASKED_BASKETS = 1024
 
+# An item in more of the further large baskets is a best seller, whose list would be copied to most rows. It carries
+# none, and its pairs in those baskets are counted one by one, as in small baskets.
+LISTED_BASKETS = 256
+
 
 def frequent_pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
     """``item_a`` < ``item_b`` with the ``baskets`` that hold both, and ``baskets_a`` and ``baskets_b`` that hold each.
 
     ``entries`` holds distinct rows of ``basket`` and ``item``, and should be stored or materialized.
     """
-    large, masked_baskets = materialize_measured(_large_baskets(entries), F.count("place"))
-    masks = _Masks(masked_baskets)
+    counts = F.struct(F.count("place"), F.count("*"))
+    large, (masked_baskets, large_baskets) = materialize_measured(_large_baskets(entries), counts)
+    masks = _Masks(masked_baskets) if masked_baskets == large_baskets else _MasksAndLists(masked_baskets)
     entries = lookup(entries, large, "basket")
     items = entries.groupBy("item").agg(
         F.count("*").alias("baskets"),
         F.get(F.sort_array(F.collect_list("place")), min_baskets - 1).alias("first_place"),
         *masks.of_places(),
     )
-    members = lookup(entries, materialize(items.where(F.col("baskets") >= min_baskets)), "item", "inner")
+    items = materialize(masks.completed(items.where(F.col("baskets") >= min_baskets), entries))
+    members = lookup(entries, items, "item", "inner")
 
-    is_unmasked = F.isnull("place")
-    pairs = _pairs_by_tile(members.where(is_unmasked | (F.col("place") >= F.col("first_place"))), masks)
-    found = pairs.where(is_unmasked | (masks.meet_no_later() & (masks.shared() >= min_baskets)))
+    pairs = _pairs_by_tile(members.where(F.isnull("place") | (F.col("place") >= F.col("first_place"))), masks)
+    found = pairs.where(masks.miss_basket() | (masks.meet_no_later() & (masks.shared() >= min_baskets)))
     ends = [F.struct(F.col(f"{side}_item").alias("item"), F.col(f"{side}_baskets").alias("baskets")) for side in "ab"]
     first, second = F.least(*ends), F.greatest(*ends)
     counted = found.groupBy(
@@ -53,7 +58,7 @@ def frequent_pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
         second["item"].alias("item_b"),
         first["baskets"].alias("baskets_a"),
         second["baskets"].alias("baskets_b"),
-    ).agg((F.max(masks.shared()) + F.count_if(is_unmasked)).alias("baskets"))
+    ).agg((F.max(masks.shared()) + F.count_if(masks.miss_basket())).alias("baskets"))
     frequent = counted.where(F.col("baskets") >= min_baskets)
     return frequent.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b")
 
@@ -64,6 +69,18 @@ class _Masks:
     def __init__(self, baskets: int):
         self.words = [f"word{n}" for n in range(max(math.ceil(baskets / 64), 1))]
 
+    def completed(self, items: DataFrame, entries: DataFrame) -> DataFrame:
+        """The items with whatever they need beside their masks."""
+        return items
+
+    def carried(self) -> dict[str, Column]:
+        """What an item takes into a tile."""
+        return {word: F.zeroifnull(word) for word in self.words}
+
+    def miss_basket(self) -> Column:
+        """Whether ``shared`` leaves out the basket in which a pair has met."""
+        return F.isnull("place")
+
     def of_places(self) -> list[Column]:
         """The aggregate mask of a group's places."""
         bits = (f"if(place div 64 = {n}, shiftleft(1L, place % 64), 0)" for n in range(len(self.words)))
@@ -85,6 +102,33 @@ class _Masks:
         return F.expr(" | ".join(f"(a_{word} & b_{word} & later_{word})" for word in self.words)) == 0
 
 
+class _MasksAndLists(_Masks):
+    """Adds each item's ``list`` of further large baskets, and a 64-bit ``hint`` that rules out most overlaps at once."""
+
+    def completed(self, items: DataFrame, entries: DataFrame) -> DataFrame:
+        further = entries.where(F.isnotnull("size") & F.isnull("place"))
+        listed = further.groupBy("item").count().where(F.col("count") <= LISTED_BASKETS)
+        lists = lookup(further, listed, "item", "left_semi").groupBy("item").agg(
+            F.collect_list("basket").alias("list"),
+            F.bit_or(F.expr("shiftleft(1L, int(xxhash64(basket) & 63))")).alias("hint"),
+        )
+        return items.join(lists, "item", "left")
+
+    def carried(self) -> dict[str, Column]:
+        return super().carried() | {"list": F.col("list"), "hint": F.zeroifnull("hint")}
+
+    def miss_basket(self) -> Column:
+        return super().miss_basket() & (F.isnull("size") | F.isnull("a_list") | F.isnull("b_list"))
+
+    def shared(self) -> Column:
+        return super().shared() + F.expr("if(a_hint & b_hint = 0, 0, size(array_intersect(a_list, b_list)))")
+
+    def meet_no_later(self) -> Column:
+        # Listed baskets come after all masked ones, in their own order.
+        last_listed = F.expr("if(a_hint & b_hint = 0, NULL, array_max(array_intersect(a_list, b_list)))")
+        return super().meet_no_later() & F.coalesce(last_listed == F.col("basket"), F.lit(True))
+
+
 def _large_baskets(entries: DataFrame) -> DataFrame:
     """The ``size`` of each large basket, and for those that masks cover their ``place``, from 0 for the largest."""
     large = entries.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > SMALL_BASKET)
@@ -96,7 +140,7 @@ def _large_baskets(entries: DataFrame) -> DataFrame:
 def _pairs_by_tile(members: DataFrame, masks: _Masks) -> DataFrame:
     """Each two members of a basket side by side, in columns that start with ``a_`` and ``b_``."""
     tiles = F.coalesce(F.ceil(F.col("size") / TILE_ITEMS), F.lit(1))
-    member = F.struct("item", "baskets", *[F.zeroifnull(word).alias(word) for word in masks.words])
+    member = F.struct("item", "baskets", *[value.alias(name) for name, value in masks.carried().items()])
     unit = ["basket", "a_tile", "b_tile"]
     pairs = (
         members.withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
@@ -104,11 +148,11 @@ def _pairs_by_tile(members: DataFrame, masks: _Masks) -> DataFrame:
         .withColumns({"a_tile": F.least("tile", "partner"), "b_tile": F.greatest("tile", "partner")})
         # A fixed number of tasks: these rows may be few, but each unit fans out into many comparisons.
         .repartition(shuffle_partitions(members.sparkSession), *unit)
-        .groupBy(*unit, "place")
+        .groupBy(*unit, "size", "place")
         .agg(*[F.collect_list(F.when(F.col("tile") == F.col(f"{side}_tile"), member)).alias(side) for side in "ab"])
         .withColumns(masks.of_later_places())
     )
     for side in "ab":
-        names = [f"{side}_{name}" for name in ("item", "baskets", *masks.words)]
+        names = [f"{side}_{name}" for name in ("item", "baskets", *masks.carried())]
         pairs = pairs.select("*", F.inline(side).alias(*names))
     return pairs.where((F.col("a_tile") != F.col("b_tile")) | (F.col("a_item") < F.col("b_item")))

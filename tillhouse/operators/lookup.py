@@ -11,9 +11,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
 
     Spark broadcasts the table if it measures as small. Beyond that, adaptive execution splits oversized partitions,
     but only in a join that shuffles both sides itself, and a table fresh from a ``groupBy`` on the keys would skip
-    its shuffle. Joining on the keys' hash as well gives both sides a shuffle that can be split. For the hashes to
-    agree, the keys need the same types on both sides, and no collation.
+    its shuffle. Joining on the keys' hash as well gives both sides a shuffle that can be split. Keys of different
+    types are hashed in the type that holds both.
     """
     names = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = F.xxhash64(*names).alias("_key_hash")
+    common = rows.select(names).union(table.select(names)).schema
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common]).alias("_key_hash")
     return rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *names], how).drop("_key_hash")

@@ -14,8 +14,8 @@ from pyspark.sql.types import ArrayType
 
 from tillhouse.session import shuffle_partitions
 
+# The sample grows with the number of tasks, never with the data, so the blocks always match a task's share.
 SAMPLE_PER_TASK = 40
-MAX_SAMPLE = 50_000
 
 # A group is hot if it fills this many places in the sample, half a task's share. It is then cut at every fifth one.
 HOT_RUN = 20
@@ -88,7 +88,7 @@ class OrderedGroups:
         block = [*group, "_block"]
         block_id = F.struct(*block).alias("_block_id")
         summaries = self._with_block(rows.where(is_hot), is_hot).groupBy(block).agg(scan.whole_block.alias("_summary"))
-        # At most two rows per cut, which MAX_SAMPLE bounds: few enough for one window and for a broadcast.
+        # At most two rows per cut, and a few cuts per task: few enough for one window and for a broadcast.
         carried = summaries.select(block_id, scan.before(F.col("_summary"), group, ["_block"]).alias("_carried"))
         return (
             self._with_block(rows, is_hot)
@@ -112,7 +112,7 @@ class OrderedGroups:
 
 def _sampled_cuts(rows: DataFrame, position: Column) -> DataFrame:
     """One row with ``cuts``, an array of evenly spaced positions inside the hot groups."""
-    size = min(SAMPLE_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SAMPLE)
+    size = SAMPLE_PER_TASK * shuffle_partitions(rows.sparkSession)
     sampled = rows.sample(min(1.0, size / max(rows.count(), 1)), seed=0)
 
     def is_cut(place: Column, index: Column) -> Column:

@@ -24,6 +24,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A frequent-items sketch with this many counters errs by less than 0.03% of the rows, in any order of arrival.
 TRACKED_IDS = 10_000
 
+# The scan tasks' sketches are first merged in this many groups: a thousand sketches per merge for a million tasks.
+MERGE_GROUPS = 1024
+
 
 def store_buyer_sketches(lake: Lake, fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Store and return each calendar day's number of orders by known buyers, and a sketch of those buyers."""
@@ -75,11 +78,13 @@ def approx_heavy_hitters(order_events: DataFrame, min_share: float = 0.005) -> D
     if min_share - cut_off < 3 / TRACKED_IDS:
         raise ValueError(f"a share of {min_share} is too small for a sketch of {TRACKED_IDS} ids")
 
-    def commonest(name: str) -> DataFrame:
-        top = F.expr(f"approx_top_k({name}, {int(1 / cut_off)}, {TRACKED_IDS})")
-        sketch = filled(order_events, name).agg(top.alias("top"), F.count("*").alias("total_rows"))
-        ids = F.inline("top").alias("id_value", "estimated_rows")
-        return sketch.select(F.lit(name).alias("column_name"), ids, "total_rows")
-
-    ids = commonest("product_id").unionByName(commonest("user_id"))
+    # Rows are stacked by column, so that one scan feeds both sketches.
+    stacked = F.expr("stack(2, 'product_id', product_id, 'user_id', user_id) AS (column_name, id_value)")
+    values = filled(order_events.select((F.spark_partition_id() % MERGE_GROUPS).alias("group"), stacked), "id_value")
+    groups = values.groupBy("column_name", "group").agg(
+        F.expr(f"approx_top_k_accumulate(id_value, {TRACKED_IDS})").alias("sketch"), F.count("*").alias("rows")
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_IDS}), {int(1 / cut_off)})")
+    merged = groups.groupBy("column_name").agg(top.alias("top"), F.sum("rows").alias("total_rows"))
+    ids = merged.select("column_name", F.inline("top").alias("id_value", "estimated_rows"), "total_rows")
     return ids.where(F.col("estimated_rows") >= cut_off * F.col("total_rows"))
