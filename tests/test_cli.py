@@ -35,7 +35,7 @@ def test_a_day_in_the_life_of_the_lake(spark, lake, tmp_path, capsys):
 
     run("merge-orders", data_dir=amendments)
     run("backfill", "2025-01-01", "2025-01-02")
-    for report in ("daily_coverage", "order_price_as_of"):
+    for report in ("daily_coverage", "order_price_as_of", "load_volume_alerts", "raw_file_audit"):
         run("report", report, "--output", str(tmp_path / report))
     coverage, compared = (spark.read.parquet(str(tmp_path / name)) for name in ("daily_coverage", "order_price_as_of"))
     assert rows(coverage) == [(date(2025, 1, 2), 1, Decimal("12.50"), 1, 1, True)]
@@ -46,6 +46,8 @@ def test_a_day_in_the_life_of_the_lake(spark, lake, tmp_path, capsys):
     run("compact", "users")
     for table in (lake.shop_users, lake.dim_users_history, lake.dim_products_history, lake.buyer_sketches):
         assert table.read().count() == 1
+    run("list-expired", "--run-time", "2100-01-01")
+    assert f"{lake.workspace('bronze/users')}/replaced/" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("command", ["bronze-to-silver", "store-crawls", "insert-products", "check-gold"])
@@ -59,6 +61,6 @@ def test_a_crawl_that_found_nothing_ends_with_a_failure(lake, tmp_path):
 
 
 def test_every_named_report_and_stream_asks_for_known_inputs(lake):
-    known = {*INPUT_TABLES, *vars(lake), "lake", "raw", "streams"}
+    known = {*INPUT_TABLES, *vars(lake), "as_of", "lake", "raw", "streams"}
     for function in (*catalogue.REPORTS.values(), *catalogue.STREAMS.values()):
         assert set(catalogue.required_inputs(function)) <= known, function.__name__

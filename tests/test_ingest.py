@@ -5,7 +5,8 @@ from datetime import datetime
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.support import (
     LOADED,
@@ -26,7 +27,7 @@ from tillhouse.ingest.order_replay import publish_orders
 from tillhouse.layers.bronze import BronzeLoader
 from tillhouse.sources import raw_zone
 from tillhouse.sources.database import ShopDatabase
-from tillhouse.sources.topic import SERVERS_SETTING, Topic, as_messages, decode_orders
+from tillhouse.sources.topic import SERVERS_SETTING, TOPIC_SETTING, Topic, as_messages, decode_orders, topic_name
 from tillhouse.steps import JobFailed
 from tillhouse.storage.files import Files
 from tillhouse.storage.raw_files import add_folders, json_array_writer
@@ -197,3 +198,36 @@ def test_a_database_insert_goes_through_a_staging_table(spark):
     assert copy.endswith(f"FROM {staging}")
     assert drop == f"DROP TABLE {staging}"
     assert "setval" in advance
+
+
+@pytest.mark.parametrize(("drain", "least_batch"), [(False, "20"), (True, "1")])
+def test_a_topic_is_read_with_the_sessions_name_and_options(spark, drain, least_batch):
+    # The broker, the group and the record are made up; the call that would connect is replaced.
+    settings = {
+        SERVERS_SETTING: "broker.example:9092",
+        TOPIC_SETTING: "returns",
+        "spark.tillhouse.kafka.option.kafka.group.id": "lake",
+        "spark.tillhouse.kafka.option.maxOffsetsPerTrigger": "1000",
+    }
+    records = spark.sql("SELECT binary('{}') AS value, 5L AS offset, 2 AS partition, now() AS timestamp")
+    with session_settings(spark, settings), patch.object(DataStreamReader, "load", return_value=records) as load:
+        messages = Topic.configured(spark).stream(spark, drain)
+    assert rows(messages, "msg_offset", "partition_id", "payload") == [(5, 2, "{}")]
+    expected = {"format": "kafka", "subscribe": "returns", "kafka.group.id": "lake", "minPartitions": "8"}
+    expected |= {"minOffsetsPerTrigger": least_batch, "maxOffsetsPerTrigger": "1000"}
+    assert load.call_args.kwargs.items() >= expected.items()
+
+
+def test_a_topic_name_cannot_leave_the_raw_zone(spark):
+    with session_settings(spark, {TOPIC_SETTING: "../gold"}), pytest.raises(ValueError, match="one topic"):
+        topic_name(spark)
+
+
+def test_a_database_is_read_with_the_sessions_connector_class_and_properties(spark):
+    # The address and the class are made up; the call that would connect is replaced.
+    properties = {"url": "jdbc:example://db.example/shop", "driver": "example.Connector", "ssl": "true"}
+    settings = {f"spark.tillhouse.shop.{name}": value for name, value in properties.items()}
+    answers = [frame(spark, "lowest long, highest long", [(1, 9)]), frame(spark, schemas.SHOP_USERS, [])]
+    with session_settings(spark, settings), patch.object(DataFrameReader, "load", side_effect=answers) as load:
+        ShopDatabase.configured(spark).read("users", schemas.SHOP_USERS)
+    assert [call.kwargs.items() >= properties.items() for call in load.call_args_list] == [True, True]

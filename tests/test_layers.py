@@ -64,10 +64,25 @@ def test_a_raw_folder_reads_like_a_table_of_the_same_files(spark, lake, source):
     assert from_folder == from_table != []
 
 
-def test_raw_folders_of_earlier_dates_can_be_skipped(lake):
-    land(lake, RAW_FILES)
-    for since, expected in [(date(2025, 1, 1), [1, 1, 1, 0]), (date(2025, 1, 2), [0, 0, 0, 0])]:
-        assert [RawFolder(lake, since).files(source).count() for source in ALL_SOURCES] == expected
+def test_a_load_opens_only_the_folders_with_new_files_however_old(lake):
+    land(lake, {f"raw/order_raw/2025-01-0{day}/a.jsonl": json.dumps(order(str(day))) for day in (1, 2, 3)})
+    loader = BronzeLoader(lake, ORDERS)
+    loader.load(RawFolder(lake), LOADED)
+    land(lake, {"raw/order_raw/2025-01-01/late.jsonl": json.dumps(order("late"))})
+    opened = RawFolder(lake).beyond(ORDERS, loader.ledger.read()).lines(ORDERS).inputFiles()
+    assert {file.split("/")[-2] for file in opened} == {"2025-01-01"}
+    assert loader.load(RawFolder(lake), NEXT_NIGHT) == LoadCounts(1, 1, 0)
+
+
+def test_empty_files_and_those_with_hidden_or_awkward_names_are_loaded_too(lake):
+    line = json.dumps(order("a"))
+    files = {"d/a.jsonl": line, "d/empty.jsonl": "", "d/_b.jsonl": line, "_e/.c.jsonl": line, "[f]/{g}.jsonl": line}
+    files = {f"raw/order_raw/{path}": text for path, text in files.items()}
+    land(lake, files | {"raw/stray.tmp": "x"})
+    loader = BronzeLoader(lake, ORDERS)
+    assert [loader.load(RawFolder(lake), LOADED) for _ in range(2)] == [LoadCounts(5, 4, 0), LoadCounts(0, 0, 0)]
+    assert rows(loader.table.read(), "source_file") == sorted((path,) for path, text in files.items() if text)
+    assert rows(RawFolder(lake).files(), "file_path", "text") == sorted((files | {"raw/stray.tmp": "x"}).items())
 
 
 def test_bronze_takes_each_file_once_and_quarantines_what_it_cannot_read(lake):
@@ -104,7 +119,7 @@ def test_a_stopped_load_is_not_closed_by_a_run_that_cannot_see_its_files(lake):
     with stopping(Files, "move", when=lambda _, source, target: "bronze/" in target):
         loader.load(RawFolder(lake), LOADED)
     with pytest.raises(FileNotFoundError, match="cannot see"):
-        loader.load(RawFolder(lake, since=date(2025, 1, 2)), NEXT_NIGHT)
+        loader.load(RawFolder(lake, listing={}), NEXT_NIGHT)
     assert loader.load(RawFolder(lake), NEXT_NIGHT) == LoadCounts(0, 2, 1)
 
 

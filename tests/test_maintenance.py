@@ -16,7 +16,7 @@ from tillhouse.maintenance.product_upsert import upsert_products
 from tillhouse.plans.runs import nightly
 from tillhouse.reports.revenue import daily_totals
 from tillhouse.sources.raw_zone import ORDERS
-from tillhouse.storage import tables
+from tillhouse.storage.files import Files
 from tillhouse.storage.lake import Lake
 
 STORED = [order("moves", "2025-01-01"), order("stays", "2025-01-02"), order("dated later", None)]
@@ -52,9 +52,10 @@ def test_a_merge_equals_a_rebuild_and_rewrites_only_affected_dates(spark, lake,
     assert data_files(lake.silver_orders.path) == merged
 
 
-def test_a_merge_stopped_while_an_order_is_on_two_dates_can_run_again(spark, lake, increment):
-    with stopping(tables, "_save", when=lambda _, path, *by, **options: "order_date=" in path):
+def test_a_merge_stopped_between_two_dates_shows_each_order_once_and_can_run_again(spark, lake, increment):
+    with stopping(Files, "move", when=lambda _, source, target: target.endswith("order_date=2025-01-04")):
         merge_orders(lake, increment)
+    assert rows(lake.silver_orders.read()) == rows(silver_of(spark, STORED + INCREMENT))
     merge_orders(lake, increment)
     assert rows(lake.silver_orders.read()) == rows(silver_of(spark, STORED + INCREMENT))
 

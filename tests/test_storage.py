@@ -1,7 +1,9 @@
 """Tables stay readable and recoverable when a writer stops, and scratch data stays in the shared folder."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
+from itertools import count
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,9 +12,9 @@ from pyspark.sql import functions as F
 from tests.support import data_files, final_plan, frame, local_path, rows, session_settings, stopping
 from tillhouse import sizing
 from tillhouse.schemas import DATE, LONG, columns
-from tillhouse.storage import tables
+from tillhouse.storage import bucketed, tables
 from tillhouse.storage.files import Files
-from tillhouse.storage.lake import Lake
+from tillhouse.storage.lake import RETENTION_SETTING, Lake
 from tillhouse.storage.scratch import materialize, scratch_folder, scratch_scope
 
 SCHEMA = columns(n=LONG, day=DATE)
@@ -58,20 +60,20 @@ def test_a_load_is_appended_once_and_an_empty_one_not_at_all(spark, lake):
     assert spark.read.parquet(table.path).count() == 6
 
 
-def test_a_swap_that_fails_while_writing_leaves_the_table(plain):
+@pytest.mark.parametrize("kind", ["plain", "dated"])
+def test_a_rebuild_that_fails_while_writing_leaves_the_table(spark, request, kind):
+    table = request.getfixturevalue(kind)
     with pytest.raises(Exception, match="bad row"):
-        plain.swap_in(
-            plain.read().withColumn("n", F.when(F.col("n") < 3, F.col("n")).otherwise(F.raise_error("bad row")))
-        )
-    assert rows(plain.read()) == STORED
+        table.overwrite(spark.range(9).selectExpr("if(id < 8, id, raise_error('bad row')) AS n", "current_date() AS day"))
+    assert rows(table.read()) == rows(spark.read.parquet(table.path)) == STORED
 
 
 def test_a_swap_stopped_between_its_renames_leaves_the_table_readable(plain):
     with stopping(Files, "move", when=lambda _, source, target: target == plain.path):
-        plain.swap_in(plain.read().where("n = 1"))
+        plain.overwrite(plain.read().where("n = 1"))
     assert rows(plain.read()) == STORED
     plain.recover()
-    plain.swap_in(plain.read().where("n = 2"))
+    plain.overwrite(plain.read().where("n = 2"))
     assert rows(plain.read()) == [(2, TUESDAY)]
 
 
@@ -81,14 +83,53 @@ def test_replacing_dates_empties_those_without_rows_and_spares_the_others(dated)
     dated.replace_dates(moved, ["2025-01-06", tables.NO_DATE])
     assert rows(dated.read()) == [(1, FRIDAY), (2, TUESDAY), (3, FRIDAY)]
     assert data_files(f"{dated.path}/day=2025-01-07") == untouched
-    assert data_files(dated.workspace) == []
+    assert {file.relative_to(local_path(dated.workspace)).parts[0] for file in data_files(dated.workspace)} == {"replaced"}
+
+
+def test_replaced_dates_are_written_once(dated):
+    with patch.object(tables, "_save", wraps=tables._save) as save:
+        dated.replace_dates(dated.read().withColumn("n", -F.col("n")), [])
+    assert save.call_count == 1
 
 
-def test_a_replacement_stopped_halfway_is_finished_by_the_next_writer(dated):
-    with stopping(tables, "_save", when=lambda _, path, *by, **options: path.endswith("day=2025-01-06")):
-        dated.replace_dates(dated.read().where("n = 1").withColumn("day", F.lit(FRIDAY)), ["2025-01-06"])
+@pytest.mark.parametrize("renames", range(6))
+def test_a_replacement_stopped_at_any_rename_is_seen_whole_and_finished_by_the_next_writer(spark, dated, renames):
+    expected, calls = [(1, FRIDAY), (3, None), (4, TUESDAY)], count()
+    with stopping(Files, "move", when=lambda *_: next(calls) == renames):
+        dated.replace_dates(frame(spark, SCHEMA, [(1, FRIDAY), (4, TUESDAY)]), ["2025-01-06"])
+    assert rows(dated.read()) == rows(dated.read_dates(dated.dates())) == expected
     dated.recover()
-    assert rows(dated.read()) == [(1, FRIDAY), *STORED[1:]]
+    assert rows(spark.read.parquet(dated.path)) == expected
+
+
+def test_replaced_versions_are_listed_once_they_are_past_their_retention(spark, lake, plain):
+    plain.overwrite(plain.read().where("n = 1"))
+    in_two_days = datetime.now(UTC) + timedelta(days=2)
+    assert lake.expired_versions(in_two_days) == []
+    with session_settings(spark, {RETENTION_SETTING: "1"}):
+        (expired,) = lake.expired_versions(in_two_days)
+    assert rows(spark.read.parquet(expired)) == STORED
+
+
+def test_a_bucketed_table_appends_new_rows_and_rewrites_only_where_rows_go(spark, lake):
+    table = lake.bucketed_table("bucketed", SCHEMA, "day", "n")
+    table.append(frame(spark, SCHEMA, [(n, MONDAY) for n in range(100)]))
+    stored = set(data_files(table.path))
+    table.revise(frame(spark, SCHEMA, [(1, MONDAY)]), frame(spark, SCHEMA, [(1, MONDAY), (100, MONDAY), (101, None)]))
+    assert stored < set(data_files(table.path))
+    for _ in range(2):
+        table.revise(table.rows_at(frame(spark, SCHEMA, [(1, MONDAY), (101, None)])), frame(spark, SCHEMA, []))
+    assert len(stored - set(data_files(table.path))) == 1
+    assert rows(table.read(), "n") == [(n,) for n in range(101) if n != 1]
+
+
+def test_a_bucketed_table_merges_its_small_files_and_keeps_its_buckets(spark, lake, monkeypatch):
+    monkeypatch.setattr(bucketed, "MAX_SMALL_FILES", 2)
+    for n in range(5):
+        table = Lake(spark, lake.base, buckets=n + 1).bucketed_table("bucketed", SCHEMA, "day", "n")
+        table.append(frame(spark, SCHEMA, [(0, MONDAY), (n, MONDAY)]))
+        assert len(data_files(table.path)) <= 2
+    assert rows(table.rows_of(spark.range(9).toDF("n")), "n") == [(n,) for n in range(5)]
 
 
 def test_a_very_busy_date_is_written_by_several_tasks(spark, lake, monkeypatch):

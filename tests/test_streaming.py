@@ -4,10 +4,12 @@ All messages, the broken ones included, are made up for the tests.
 """
 
 import json
+import re
 import signal
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
+from datetime import datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,6 +24,7 @@ from tests.support import (
     order,
     rows,
     run_sql,
+    session_settings,
     stopping,
 )
 from tillhouse import catalogue
@@ -29,9 +32,11 @@ from tillhouse.layers.bronze import BronzeLoader
 from tillhouse.layers.views import Views
 from tillhouse.sources.inputs import INPUT_TABLES, stream_input
 from tillhouse.sources.raw_zone import ORDERS, RawFolder
+from tillhouse.sources.topic import TOPIC_SETTING
 from tillhouse.specs import spec_sql, with_dependencies
 from tillhouse.storage.files import Files
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.tables import DatedTable
 from tillhouse.streaming import cart_matches, dashboards, landing, orders, price_alerts, sessions
 from tillhouse.streaming.streams import Streams, run_until_signalled, wait_for
 
@@ -50,8 +55,8 @@ JOBS = {
 class Deliveries:
     """Feeds a job one batch at a time, starting it anew from its checkpoint for each."""
 
-    def __init__(self, lake, job, **options):
-        self.lake, self.job, self.streams = lake, job, Streams(lake, **options)
+    def __init__(self, lake, job):
+        self.lake, self.job, self.streams = lake, job, Streams(lake)
         self.inbox = local_path(lake.path("inbox"))
 
     def arrive(self, **tables):
@@ -188,22 +193,66 @@ def test_a_late_observation_withdraws_an_alert_across_months(lake):
     assert price_alerts.alerts_table(lake).read().isEmpty()
 
 
-def test_rankings_are_the_same_under_a_promised_lag(lake, odd_tables, odd_dir):
-    # The broker times of the odd shop span exactly three days.
-    deliveries = Deliveries(lake, dashboards.track_trending_products, max_lag=timedelta(days=3))
-    for half in (0, 1):
-        deliveries.deliver(order_messages=odd_tables["order_messages"][half::2])
-    columns, expected = run_sql(odd_dir, spec_sql("stream_trending_products"))
-    assert_same_rows(dashboards.trending_table(lake).read().select(columns).collect(), expected)
+def test_a_live_message_counts_however_far_behind_it_is_read(lake):
+    deliveries = Deliveries(lake, orders.feed_live_orders)
+    for year in (2030, 2031, 2020, 2020):
+        deliveries.deliver(order_messages=[message(year, order(str(year), f"{year}-01-01"), datetime(year, 1, 1))])
+    assert rows(orders.live_feed_table(lake).read(), "order_id") == [("2020",), ("2030",), ("2031",)]
 
 
-def test_a_promised_lag_bounds_the_state_without_losing_rows(lake):
-    deliveries = Deliveries(lake, orders.feed_live_orders, max_lag=timedelta(days=1))
+def test_a_session_that_runs_over_many_days_is_redone_whole(lake):
+    times = [datetime(2025, 1, 1) + n * sessions.SESSION_GAP for n in range(48 * 9)]
+    messages = [message(n, order(str(n), time.isoformat()), time) for n, time in enumerate(times)]
+    deliveries = Deliveries(lake, sessions.track_sessions)
+    deliveries.deliver(order_messages=messages[:300] + messages[301:])
+    deliveries.deliver(order_messages=[messages[300]])
+    stored = rows(sessions.sessions_table(lake).read(), "session_start", "session_end", "orders")
+    assert stored == [(times[0], times[-1], len(times))]
 
-    def placed(day, taken_day):
-        return message(day, order(str(day), f"2025-01-{day:02d}"), datetime(2025, 1, taken_day))
 
-    deliveries.deliver(order_messages=[placed(day, day) for day in (1, 2, 3, 4, 20)])
-    feed, _ = deliveries.deliver(order_messages=[placed(20, 20), placed(18, 19)])
-    assert orders.live_feed_table(lake).read().count() == 6
-    assert feed.lastProgress.stateOperators[0].numRowsTotal == 2
+def test_landing_keeps_each_topic_in_its_own_folder(spark, lake):
+    with session_settings(spark, {TOPIC_SETTING: "returns"}):
+        Deliveries(lake, landing.land_orders).deliver(order_messages=[message(0, order("a"))])
+    assert [file.parts[-3:-1] for file in data_files(lake.path("raw"))] == [("returns", "2025-01-01")]
+
+
+def purchase(key: int, month: int, hour: int = 12) -> dict:
+    placed = datetime(2025, month, 15, hour)
+    return message(key, order(f"{key} {placed}", placed.isoformat(), user_id=key), placed)
+
+
+# Each job with the months that a row of March may read, and the number of stored files that it may replace.
+@pytest.mark.parametrize(
+    ("job", "months", "replaced"),
+    [
+        (orders.upsert_order_facts, {3}, 0),
+        (sessions.track_sessions, {3}, 0),
+        (cart_matches.match_carts, {3}, 1),
+        (price_alerts.alert_on_price_drops, {2, 3, 4}, 1),
+    ],
+)
+def test_one_new_row_leaves_other_buckets_and_dates_unread_and_unwritten(spark, lake, job, months, replaced):
+    history = [(key, month) for key in range(24) for month in range(1, 7)]
+    stored = {
+        "order_messages": [purchase(key, month) for key, month in history],
+        "shop_carts": [(n, key, 1, 1, datetime(2025, month, 15, 8)) for n, (key, month) in enumerate(history)],
+        "price_history": [(f"2025-0{month}-15", "v", str(key), str(2 ** (9 - month))) for key, month in history],
+    }
+    one_more = {"order_messages": [purchase(5, 3, hour=9)], "price_history": [("2025-03-10", "v", "5", "100")]}
+    deliveries, needed = Deliveries(Lake(spark, lake.base, buckets=4), job), catalogue.required_inputs(job)
+
+    def table_files() -> set:
+        return {file for folder in ("live", "gold") for file in data_files(lake.path(folder))}
+
+    deliveries.deliver(**{name: records for name, records in stored.items() if name in needed})
+    before = table_files()
+    with patch.object(DatedTable, "_scan", autospec=True, side_effect=DatedTable._scan) as scan:
+        deliveries.deliver(**{name: records for name, records in one_more.items() if name in needed})
+
+    read = [path for call in scan.call_args_list for path in call.args[1:]]
+    touched = " ".join([*read, *map(str, before ^ table_files())])
+    assert len({file.parent.name for file in before}) == 4
+    assert len(set(re.findall(r"bucket=\d", touched))) == 1
+    assert {int(month) for month in re.findall(r"(?<!year)=2025-(\d\d)", touched)} == months
+    assert len(before - table_files()) == replaced
+    assert len(table_files() - before) in (1, 2)

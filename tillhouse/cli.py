@@ -3,13 +3,14 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tillhouse import catalogue
+from tillhouse.functions.times import in_utc
 from tillhouse.ingest import collectors, shop
 from tillhouse.ingest.order_replay import publish_orders
 from tillhouse.layers import history, warehouse
@@ -41,7 +42,7 @@ class Commands:
 
     def raw_to_bronze(self) -> None:
         """Append the raw files that are new to bronze."""
-        runs.raw_to_bronze(self.lake, self.args.run_time, RawFolder(self.lake, self.args.since), runs.ALL_FEEDS)
+        runs.raw_to_bronze(self.lake, self.args.run_time, feeds=runs.ALL_FEEDS)
 
     def bronze_to_silver(self) -> None:
         """Rebuild the silver tables from bronze."""
@@ -57,8 +58,7 @@ class Commands:
 
     def nightly(self) -> None:
         """Take new raw files through bronze and silver to gold, and check the result."""
-        raw = RawFolder(self.lake, self.args.since)
-        runs.nightly(self.lake, self.args.run_time, raw, runs.ALL_FEEDS, self.args.calendar)
+        runs.nightly(self.lake, self.args.run_time, feeds=runs.ALL_FEEDS, calendar=self.args.calendar)
         self.check_gold()
 
     def build_history(self) -> None:
@@ -119,6 +119,11 @@ class Commands:
         """Rewrite a bronze table into few files, without repeated loads."""
         compaction.compact_bronze(BronzeLoader(self.lake, SOURCES[self.args.source]))
 
+    def list_expired(self) -> None:
+        """Print the folders of replaced data that are past their retention time and may be deleted."""
+        for folder in self.lake.expired_versions(self.args.run_time):
+            print(folder)
+
     def report(self) -> None:
         """Show or save a report, audit or model over the stored tables."""
         rows = catalogue.call_with(catalogue.REPORTS[self.args.name], self._batch_input)
@@ -131,7 +136,7 @@ class Commands:
         """Run a streaming job from where it last stopped. Told to stop, it first works off what has arrived."""
         job = catalogue.STREAMS[self.args.name]
         run_until_signalled(
-            Streams(self.lake, self.args.every, self.args.max_lag),
+            Streams(self.lake, self.args.every),
             lambda streams: catalogue.call_with(job, partial(self._stream_input, streams)),
         )
 
@@ -152,6 +157,8 @@ class Commands:
     def _batch_input(self, name: str) -> Any:
         if name == "lake":
             return self.lake
+        if name == "as_of":
+            return in_utc(self.args.run_time).date()
         if name == "raw":
             return RawFolder(self.lake)
         return getattr(self.lake, name).read() if hasattr(self.lake, name) else self._exported(name)
@@ -188,8 +195,6 @@ def build_parser() -> ArgumentParser:
         parsers[method].add_argument(
             "--calendar", nargs=2, type=date.fromisoformat, default=runs.CALENDAR, metavar=("FIRST", "LAST")
         )
-    for method in (Commands.raw_to_bronze, Commands.nightly):
-        parsers[method].add_argument("--since", type=date.fromisoformat, help="skip raw folders of earlier dates")
     parsers[Commands.publish_warehouse].add_argument("database")
     parsers[Commands.backfill].add_argument("first", type=date.fromisoformat)
     parsers[Commands.backfill].add_argument("last", type=date.fromisoformat)
@@ -198,12 +203,6 @@ def build_parser() -> ArgumentParser:
     parsers[Commands.report].add_argument("--output", help="a new folder for the whole result, as Parquet")
     parsers[Commands.stream].add_argument("name", choices=catalogue.STREAMS)
     parsers[Commands.stream].add_argument("--every", help='keep running, with a batch every, say, "1 minute"')
-    parsers[Commands.stream].add_argument(
-        "--max-lag-hours",
-        dest="max_lag",
-        type=lambda hours: timedelta(hours=float(hours)),
-        help="how far messages can be out of order, such as the topic's retention; older state is dropped",
-    )
     return parser
 
 

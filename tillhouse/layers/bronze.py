@@ -46,14 +46,17 @@ class BronzeLoader:
 
     def load(self, raw: RawZone, ingest_time: datetime) -> LoadCounts:
         """Finish an open claim, then load the files not yet taken. Empty and broken files count as taken."""
-        files, counts = raw.files(self.source), LoadCounts()
-        if stopped := self.open_claim():
+        stopped, taken, counts = self.open_claim(), self.ledger.read_or_empty(), LoadCounts()
+        finished = taken.join(self.ledger.read_load(stopped), "file_path", "left_anti") if stopped else taken
+        raw = raw.beyond(self.source, finished)
+        files = raw.files(self.source)
+        if stopped:
             if not self.ledger.read_load(stopped).join(files, "file_path", "left_anti").isEmpty():
                 raise FileNotFoundError(f"this run cannot see all files claimed in {self.ledger.load_path(stopped)}")
             self._finish(stopped, raw, counts)
 
         claim = f"{len(self.ledger.loads()) + 1:08d}-{uuid4().hex[:8]}"
-        new_files = files.join(self.ledger.read_or_empty(), "file_path", "left_anti")
+        new_files = files.join(taken, "file_path", "left_anti")
         counts.new_files = self.ledger.append_once(new_files.withColumn("ingest_time", instant(ingest_time)), claim)
         if counts.new_files:
             self._finish(claim, raw, counts)

@@ -36,7 +36,7 @@ def compact_bronze(loader: BronzeLoader, bronze: DataFrame | None = None) -> Com
     loader.table.recover()
     rows = loader.table.read() if bronze is None else bronze
     before = rows.count()
-    kept = loader.table.swap_in(first_loads(rows).hint("rebalance", "ingest_time"), load="compacted")
+    kept = loader.table.overwrite(first_loads(rows).hint("rebalance", "ingest_time"), load="compacted")
     result = Compaction(kept, before - kept)
     log.info("compacted %s: %s", loader.table.path, result)
     return result

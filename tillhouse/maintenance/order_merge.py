@@ -1,7 +1,5 @@
 """Upserts of new and amended orders into a table partitioned by order date."""
 
-from collections.abc import Callable, Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,22 +17,14 @@ class OrderMerge:
     """What the ``newest`` versions would change in ``table``; ``apply`` then makes those changes.
 
     ``newest`` is a stored table with one version per order. A version wins by the rule of the silver rebuild, so an
-    older one never replaces a newer one and the merged table equals a rebuild from all input. ``shape`` turns versions
-    into rows of the table. An amendment may move an order from any date, so its stored version is looked for in the
-    whole table unless ``stored_in`` names the partitions.
+    older one never replaces a newer one and the merged table equals a rebuild from all input. An amendment may move an
+    order from any date, so its stored version is looked for in the whole table.
     """
 
-    def __init__(
-        self,
-        table: DatedTable,
-        newest: DataFrame,
-        shape: Callable[[DataFrame], DataFrame] = as_silver_orders,
-        stored_in: Collection[str] | None = None,
-    ):
+    def __init__(self, table: DatedTable, newest: DataFrame):
         table.recover()
         self._table = table
-        self._shape = shape
-        searched = table.read_dates(_dates_holding(table, newest) if stored_in is None else stored_in)
+        searched = table.read_dates(_dates_holding(table, newest))
         version = F.struct(*ORDER_RANKING)
         stored = stored_order_versions(searched.join(newest, "order_id", "left_semi"))
         compared = newest.join(stored.select("order_id", version.alias("stored")), "order_id", "left")
@@ -52,7 +42,7 @@ class OrderMerge:
     def merged_dates(self) -> DataFrame:
         """The whole new content of the partitions that gain, lose or change a row."""
         untouched = self._table.read_dates(self.dates).join(self._winners, "order_id", "left_anti")
-        return untouched.unionByName(self._shape(self._winners))
+        return untouched.unionByName(as_silver_orders(self._winners))
 
     def apply(self) -> None:
         """Rewrite the affected partitions and no others."""
@@ -76,13 +66,13 @@ def restate_revenue(lake: Lake, versions: DataFrame) -> DataFrame:
     merge, revenue = _merge_into_silver(lake, versions), lake.daily_revenue
     revenue.recover()
     if not revenue.exists():
-        revenue.swap_in(daily_totals(gold.fact_orders(lake.silver_orders.read_or_empty())))
+        revenue.overwrite(daily_totals(gold.fact_orders(lake.silver_orders.read_or_empty())))
 
     stored, affected = revenue.read(), partition_name(F.col("date_key")).isin(merge.dates)
     recomputed = materialize(daily_totals(gold.fact_orders(merge.merged_dates())))
     changes, changed_days = materialize_counted(_changed_days(stored.where(affected), recomputed))
     if changed_days:
-        revenue.swap_in(stored.where(~affected).unionByName(recomputed))
+        revenue.overwrite(stored.where(~affected).unionByName(recomputed))
     merge.apply()
     return changes
 

@@ -35,5 +35,5 @@ def upsert_products(lake: Lake, crawled_products: DataFrame) -> DataFrame:
     changes, count = materialize_counted(differing.select(*schemas.DIM_PRODUCTS.names, "merge_action"))
     if count:
         unchanged = target.join(changes, "product_id", "left_anti")
-        lake.dim_products.swap_in(unchanged.unionByName(changes.drop("merge_action")))
+        lake.dim_products.overwrite(unchanged.unionByName(changes.drop("merge_action")))
     return changes.select("product_id", "merge_action")

@@ -14,7 +14,7 @@ from tillhouse.quality.star import first_days
 from tillhouse.reports.revenue import daily_totals
 from tillhouse.sources import raw_zone
 from tillhouse.sources.raw_zone import RawFolder, RawSource, RawZone
-from tillhouse.steps import Outcome, Step, attempt_steps, ensure_success, run_steps
+from tillhouse.steps import Outcome, Step, run_chains, run_steps
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.tables import Table
 
@@ -62,7 +62,7 @@ def bronze_to_silver(lake: Lake, feeds: Sequence[Feed] = STAR_FEEDS) -> list[Out
 def silver_to_gold(lake: Lake, calendar: tuple[date, date] = CALENDAR) -> list[Outcome]:
     """Rebuild the four tables of the star, with a date dimension from the first to the last day of ``calendar``."""
     lake.require("silver")
-    return run_steps(lake.spark, _gold_steps(lake, STAR_FEEDS, gold.dim_date(lake.spark, *calendar)))
+    return run_steps(lake.spark, [_calendar_step(lake, calendar), *_gold_steps(lake, STAR_FEEDS)])
 
 
 def nightly(
@@ -74,16 +74,15 @@ def nightly(
 ) -> list[Outcome]:
     """Take new raw files all the way to gold. After a stop, start it again: no file is appended twice.
 
-    A feed that fails in one layer keeps its later tables as they were. The other feeds go on, and the run fails at
-    its end.
+    Each feed goes through the layers at its own pace. One that fails in a layer keeps its later tables as they were.
+    The other feeds go on, and the run fails at its end.
     """
     lake.require()
-    dim_date = gold.dim_date(lake.spark, *calendar)
-    loaded = attempt_steps(lake.spark, _bronze_steps(lake, feeds, raw, run_time))
-    feeds = _succeeded(feeds, loaded)
-    cleaned = attempt_steps(lake.spark, _silver_steps(lake, feeds))
-    shaped = attempt_steps(lake.spark, _gold_steps(lake, _succeeded(feeds, cleaned), dim_date))
-    return ensure_success([*loaded, *cleaned, *shaped])
+    chains = [
+        [load, *_silver_steps(lake, [feed]), *_gold_steps(lake, [feed])]
+        for feed, load in zip(feeds, _bronze_steps(lake, feeds, raw, run_time))
+    ]
+    return run_chains(lake.spark, [[_calendar_step(lake, calendar)], *chains])
 
 
 def check_gold(lake: Lake) -> DataFrame:
@@ -94,10 +93,6 @@ def check_gold(lake: Lake) -> DataFrame:
     return first_days(facts)
 
 
-def _succeeded(feeds: Sequence[Feed], outcomes: Sequence[Outcome]) -> list[Feed]:
-    return [feed for feed, outcome in zip(feeds, outcomes) if not outcome.error]
-
-
 def _bronze_steps(lake: Lake, feeds: Sequence[Feed], raw: RawZone | None, ingest_time: datetime | None) -> list[Step]:
     raw, ingest_time = raw or RawFolder(lake), ingest_time or datetime.now(UTC)
     return [
@@ -113,7 +108,11 @@ def _silver_steps(lake: Lake, feeds: Sequence[Feed]) -> list[Step]:
     return [Step(f"silver/{feed.name}", partial(rebuild, feed)) for feed in feeds]
 
 
-def _gold_steps(lake: Lake, feeds: Sequence[Feed], dim_date: DataFrame) -> list[Step]:
+def _calendar_step(lake: Lake, calendar: tuple[date, date]) -> Step:
+    return Step("gold/dim_date", partial(lake.dim_date.overwrite, gold.dim_date(lake.spark, *calendar)))
+
+
+def _gold_steps(lake: Lake, feeds: Sequence[Feed]) -> list[Step]:
     from_silver = {
         ORDERS: Step("gold/fact_orders", partial(_rebuild_facts, lake)),
         USERS: Step("gold/dim_users", partial(_reshape, lake.silver_users, gold.dim_users, lake.dim_users)),
@@ -121,8 +120,7 @@ def _gold_steps(lake: Lake, feeds: Sequence[Feed], dim_date: DataFrame) -> list[
             "gold/dim_products", partial(_reshape, lake.silver_products, gold.dim_products, lake.dim_products)
         ),
     }
-    calendar = Step("gold/dim_date", partial(lake.dim_date.overwrite, dim_date))
-    return [calendar, *(step for feed, step in from_silver.items() if feed in feeds)]
+    return [step for feed, step in from_silver.items() if feed in feeds]
 
 
 def _reshape(source: Table, shape: Callable[[DataFrame], DataFrame], target: Table) -> int:

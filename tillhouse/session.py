@@ -52,6 +52,12 @@ def set_default(spark: SparkSession, key: str, value: str) -> None:
         spark.conf.set(key, value)
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names start with ``prefix`` and a dot, by the rest of their names."""
+    names = (name for name in spark.conf.getAll if name.startswith(f"{prefix}."))
+    return {name.removeprefix(f"{prefix}."): spark.conf.get(name) for name in names}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -19,13 +19,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def gather_for_writing(rows: DataFrame, folder_column: str) -> DataFrame:
+def gather_for_writing(rows: DataFrame, *folder_columns: str) -> DataFrame:
     """Bring the rows of each output folder together, so that it gets few files."""
     if estimated_bytes(rows) > ONE_TASK_BYTES:
         # Unlike a repartition, a rebalance splits a very large folder over several tasks.
-        return rows.hint("rebalance", folder_column)
+        return rows.hint("rebalance", *folder_columns)
     # A rebalance would merge so few bytes into one task, which then creates every folder's file in turn.
-    return rows.repartition(shuffle_partitions(rows.sparkSession), folder_column)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *folder_columns)
 
 
 def spread_for_parsing(rows: DataFrame, size: int | None = None) -> DataFrame:

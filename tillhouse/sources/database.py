@@ -9,25 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.session import settings_under
+
 SETTING_PREFIX = "spark.tillhouse.shop"
 ROWS_PER_REQUEST = 10_000
 
 
 @dataclass(frozen=True)
 class ShopDatabase:
-    """A JDBC database whose connector jar is on the class path. ``connections`` bounds the load put on it."""
+    """A JDBC database whose connector jar is on the class path. ``connections`` bounds the load put on it.
+
+    ``properties`` go to the connector as they are, such as ``user``, ``password`` and its class as ``driver``.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
-    login: Mapping[str, str] = field(default_factory=dict, repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "ShopDatabase | None":
-        """The database named by the session's ``url``, ``user`` and ``password`` settings, if there is one."""
-        url = spark.conf.get(f"{SETTING_PREFIX}.url", None)
-        login = {name: spark.conf.get(f"{SETTING_PREFIX}.{name}", None) for name in ("user", "password")}
-        return cls(spark, url, {name: value for name, value in login.items() if value}) if url else None
+        """The database named by the session's ``url`` setting, if there is one. Its other settings are properties."""
+        properties = settings_under(spark, SETTING_PREFIX)
+        url = properties.pop("url", None)
+        return cls(spark, url, properties) if url else None
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """A table with the declared types, read in parallel by ranges of its first column, an integer key."""
@@ -65,18 +70,22 @@ class ShopDatabase:
             self._execute(f"SELECT setval(pg_get_serial_sequence('{table}', '{key}'), MAX({key})) FROM {table}")
 
     def _load(self, **options: str | int) -> DataFrame:
-        return self.spark.read.load(format="jdbc", url=self.url, **self.login, **options)
+        return self.spark.read.load(format="jdbc", url=self.url, **self.properties, **options)
 
     def _append(self, rows: DataFrame, table: str) -> None:
         # The shop's times carry no zone. Sending them that way keeps the executors' own zones out of it.
         zoneless = {name: F.col(name).cast("timestamp_ntz") for name, kind in rows.dtypes if kind == "timestamp"}
         options = {"dbtable": table, "numPartitions": self.connections, "batchsize": ROWS_PER_REQUEST}
-        rows.withColumns(zoneless).write.save(format="jdbc", mode="append", url=self.url, **self.login, **options)
+        rows.withColumns(zoneless).write.save(format="jdbc", mode="append", url=self.url, **self.properties, **options)
 
     def _execute(self, statement: str) -> None:
         java = self.spark._jvm.java
         properties = java.util.Properties()
-        for name, value in self.login.items():
+        for name, value in self.properties.items():
             properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        connect = java.sql.DriverManager.getConnection
+        if class_name := self.properties.get("driver"):
+            # The manager does not see a jar that was given to spark-submit.
+            connect = java.lang.Thread.currentThread().getContextClassLoader().loadClass(class_name).newInstance().connect
+        with closing(connect(self.url, properties)) as connection:
             connection.createStatement().execute(statement)

@@ -1,10 +1,13 @@
 """The raw zone: which files belong to which source, and the records in them."""
 
+import hashlib
+import json
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import date
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +18,18 @@ from tillhouse.functions.csv_text import DIALECT, line_fields
 from tillhouse.functions.evaluation import once, using
 from tillhouse.functions.json_text import array_items, object_fields
 from tillhouse.functions.parsing import is_blank, parse_as
+from tillhouse.operators.frames import union_all
+from tillhouse.storage.files import is_hidden, literally
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.tables import no_rows
 
 # The header line of the price tracker's files.
 PRICE_HEADER = "timestamp,vendor,vendor_product_id,price"
 
+# A folder's checksum adds up this many hexadecimal digits of the hash of each path.
+CHECKSUM_DIGITS = 15
+
 FILE_TEXTS = schemas.columns(
     file_path=schemas.TEXT, modified_at=schemas.TIME, size_bytes=schemas.LONG, text=schemas.TEXT
 )
@@ -76,6 +85,10 @@ class RawZone(ABC):
     def lines(self, source: RawSource) -> DataFrame:
         """Like ``files``, with one row per line; ``text`` is the line without its LF or CRLF."""
 
+    def beyond(self, source: RawSource, taken: DataFrame) -> "RawZone":
+        """A part of the zone that has all files of the source whose ``file_path`` is not in ``taken``."""
+        return self
+
     def pieces(self, source: RawSource) -> DataFrame:
         """The units in which a source's text is accepted or refused: whole files or lines, without blank ones."""
         pieces = self.files(source) if source.layout is Layout.JSON_ARRAY else self.lines(source)
@@ -101,47 +114,78 @@ class RawTable(RawZone):
 
 
 class RawFolder(RawZone):
-    """The files in a lake's ``raw`` folder. Spark does not list files of zero bytes, so they wait for content.
+    """The files in a lake's ``raw`` folder.
 
-    The folders that hold a source's files are named by date or run stamp. With ``since``, earlier ones are not even
-    listed, which keeps a load fast when years of files have piled up.
+    A source's files lie in folders named by date or run stamp, which are listed one at a time. ``listing`` restricts
+    the zone to some of them, each with the names of its files.
     """
 
-    def __init__(self, lake: Lake, since: date | None = None):
+    def __init__(self, lake: Lake, listing: Mapping[str, list[str]] | None = None):
         self._lake = lake
-        self._since = since
+        self._listing = listing
+
+    def beyond(self, source: RawSource, taken: DataFrame) -> "RawFolder":
+        """Only the folders whose files differ from the taken ones, told by a checksum of their paths."""
+        checksum = F.sum(F.conv(F.substring(F.md5("file_path"), 1, CHECKSUM_DIGITS), 16, 10).cast("decimal(28, 0)"))
+        known = dict(taken.groupBy(F.regexp_replace("file_path", r"/[^/]*+\z", "")).agg(checksum).collect())
+        changed = {folder: names for folder, names in self._list(source) if known.get(folder) != _checksum(folder, names)}
+        return RawFolder(self._lake, changed)
 
     def files(self, source: RawSource | None = None) -> DataFrame:
         # This format opens a file only if its content is asked for.
-        return self._read(source, F.col("content").cast("string"), format="binaryFile")
+        scan = partial(self._scan, text=F.col("content").cast("string"), format="binaryFile")
+        if source is None:
+            strays = scan(self._lake.base, ["raw"] if self._lake.files.exists(self._lake.path("raw")) else [])
+            for each in ALL_SOURCES:
+                strays = strays.where(~each.matches(F.col("file_path")))
+            return union_all([strays, *map(self.files, ALL_SOURCES)])
+
+        listing = dict(self._list(source))
+        read = self._read(source, listing, scan)
+        # Spark's readers give no row for a file of zero bytes.
+        paths = [f"{folder}/{name}" for folder, names in listing.items() for name in names]
+        listed = self._lake.spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(paths)), "array<string>")))
+        empty = listed.toDF("file_path").join(read, "file_path", "left_anti")
+        return read.union(empty.select("file_path", F.lit(None), F.lit(0), F.lit("")))
 
     def lines(self, source: RawSource) -> DataFrame:
         line = F.col("value")
         text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        return self._read(source, text, format="text", lineSep="\n")
-
-    def _folders(self, source: RawSource | None) -> list[str]:
-        files, root = self._lake.files, self._lake.path(source.folder if source else "raw")
-        folders = [root] if files.exists(root) else []
-        if source and self._since:
-            for _ in range(source.pattern.count("*/")):
-                folders = [f"{folder}/{name}" for folder in folders for name in files.names(folder)]
-            folders = [folder for folder in folders if folder.rpartition("/")[2] >= self._since.isoformat()]
-        return folders
-
-    def _read(self, source: RawSource | None, text: Column, **options: str) -> DataFrame:
-        folders = self._folders(source)
+        return self._read(source, dict(self._list(source)), partial(self._scan, text=text, format="text", lineSep="\n"))
+
+    def _list(self, source: RawSource) -> Iterator[tuple[str, list[str]]]:
+        """Each folder that has files of the source, with their names."""
+        if self._listing is not None:
+            yield from self._listing.items()
+            return
+        folder_pattern, _, name_pattern = source.pattern.rpartition("/")
+        for folder in self._lake.files.matching(self._lake.base, folder_pattern):
+            if names := self._lake.files.matching(self._lake.path(folder), name_pattern):
+                yield folder, names
+
+    def _read(self, source: RawSource, listing: Mapping[str, list[str]], scan: Callable[..., DataFrame]) -> DataFrame:
+        rows = scan(self._lake.base, list(listing))
+        if hidden := [(folder, name) for folder, names in listing.items() for name in names if is_hidden(name)]:
+            # No reader of Spark's opens a file with such a name, so it reads a copy whose name has one more letter.
+            mirror = scratch_folder(self._lake.spark, "raw")
+            for folder, name in hidden:
+                self._lake.files.copy(self._lake.path(f"{folder}/{name}"), f"{mirror}/{folder}/v{name}")
+            copies = scan(mirror, sorted({folder for folder, _ in hidden}))
+            rows = rows.union(copies.withColumn("file_path", F.regexp_replace("file_path", r"/v(?=[^/]*+\z)", "/")))
+        return rows.where(source.matches(F.col("file_path")))
+
+    def _scan(self, base: str, folders: list[str], text: Column, **options: str) -> DataFrame:
         if not folders:
             return no_rows(self._lake.spark, FILE_TEXTS)
         # Spark reports paths as URIs, in which a plus sign stands for itself.
         full_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        rows = self._lake.spark.read.load(folders, recursiveFileLookup="true", **options).select(
-            F.substr(full_path, F.lit(len(self._lake.base) + 2)).alias("file_path"),
+        paths = [literally(f"{base}/{folder}") for folder in folders]
+        return self._lake.spark.read.load(paths, recursiveFileLookup="true", **options).select(
+            F.substr(full_path, F.lit(len(base) + 2)).alias("file_path"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_size").alias("size_bytes"),
             text.alias("text"),
         )
-        return rows.where(source.matches(F.col("file_path"))) if source else rows
 
 
 def read_published(lake: Lake, source: RawSource) -> DataFrame:
@@ -184,3 +228,7 @@ def _objects_or_whole(text: Column) -> Column:
         array_items(text),
         lambda items: F.when(F.forall(items, lambda item: item.startswith("{")), items).otherwise(F.array(text)),
     )
+
+
+def _checksum(folder: str, names: list[str]) -> int:
+    return sum(int(hashlib.md5(f"{folder}/{name}".encode()).hexdigest()[:CHECKSUM_DIGITS], 16) for name in names)

@@ -1,6 +1,8 @@
 """The Kafka topic of order messages, and the JSON that travels on it."""
 
-from dataclasses import dataclass
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.evaluation import once
 from tillhouse.functions.json_text import object_fields, to_json_object
 from tillhouse.schemas import RAW_ORDER
+from tillhouse.session import settings_under, shuffle_partitions
 from tillhouse.sizing import spread_for_parsing
 from tillhouse.sources.raw_zone import typed_fields
 
@@ -15,20 +18,34 @@ from tillhouse.sources.raw_zone import typed_fields
 ORDER_TOPIC = "order_raw"
 
 SERVERS_SETTING = "spark.tillhouse.kafka.servers"
+TOPIC_SETTING = "spark.tillhouse.kafka.topic"
+OPTIONS_PREFIX = "spark.tillhouse.kafka.option"
+
+
+def topic_name(spark: SparkSession) -> str:
+    """The topic that the session names, by default that of the orders. It is also the topic's folder in the raw zone."""
+    name = spark.conf.get(TOPIC_SETTING, ORDER_TOPIC)
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
+        raise ValueError(f"{name!r} is not the name of one topic")
+    return name
 
 
 @dataclass(frozen=True)
 class Topic:
-    """A Kafka topic. Using it needs the spark-sql-kafka connector on the class path."""
+    """A Kafka topic. Using it needs the spark-sql-kafka connector on the class path.
+
+    ``options`` go to the connector as they are, such as ``kafka.group.id`` or a login, and override the library's.
+    """
 
     servers: str
     name: str = ORDER_TOPIC
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "Topic | None":
-        """The order topic on the brokers that the session names, if it names any."""
+        """The topic on the brokers that the session names, if it names any."""
         servers = spark.conf.get(SERVERS_SETTING, None)
-        return cls(servers) if servers else None
+        return cls(servers, topic_name(spark), settings_under(spark, OPTIONS_PREFIX)) if servers else None
 
     def subscription(self, min_batch: int = 20, max_batch: int = 50_000_000, max_wait: str = "1m") -> dict[str, str]:
         """Reader options: start at the earliest message, and wait at most ``max_wait`` for ``min_batch`` of them."""
@@ -43,13 +60,17 @@ class Topic:
 
     def stream(self, spark: SparkSession, drain: bool = False) -> DataFrame:
         """The topic as a stream of order messages. With ``drain``, a last partial batch is not held back."""
-        options = self.subscription(min_batch=1) if drain else self.subscription()
-        return as_messages(spark.readStream.format("kafka").options(**options).load())
+        # A busy partition's messages are cut into several tasks.
+        options = self.subscription() | {"minPartitions": str(shuffle_partitions(spark))} | dict(self.options)
+        if drain:
+            options["minOffsetsPerTrigger"] = "1"
+        return as_messages(spark.readStream.load(format="kafka", **options))
 
     def send(self, messages: DataFrame) -> None:
         """Produce each ``payload`` as UTF-8. Messages have no key, so they spread evenly over the partitions."""
         records = messages.select(F.col("payload").cast("binary").alias("value"))
-        records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name} | dict(self.options)
+        records.write.save(format="kafka", **options)
 
 
 def as_messages(kafka_records: DataFrame) -> DataFrame:

@@ -40,24 +40,20 @@ class JobFailed(RuntimeError):
         self.outcomes = list(outcomes)
 
 
-def attempt_steps(spark: SparkSession, steps: Sequence[Step]) -> list[Outcome]:
-    """Run all steps at the same time, each to its own end, and log how they went."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(_attempt), step) for step in steps]
-        return [step.result() for step in running]
-
-
-def ensure_success(outcomes: Sequence[Outcome]) -> list[Outcome]:
-    """Raise ``JobFailed`` if any of the outcomes is a failure."""
+def run_chains(spark: SparkSession, chains: Sequence[Sequence[Step]]) -> list[Outcome]:
+    """Run all chains at the same time, each step by step up to a failure, and raise ``JobFailed`` at the end if any."""
+    with ThreadPoolExecutor(max(len(chains), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(_attempt_chain), chain) for chain in chains]
+        outcomes = [outcome for chain in running for outcome in chain.result()]
     for outcome in outcomes:
         if outcome.error:
             raise JobFailed(outcomes) from outcome.error
-    return list(outcomes)
+    return outcomes
 
 
 def run_steps(spark: SparkSession, steps: Sequence[Step]) -> list[Outcome]:
     """Run all steps at the same time, and raise ``JobFailed`` at the end if any failed."""
-    return ensure_success(attempt_steps(spark, steps))
+    return run_chains(spark, [[step] for step in steps])
 
 
 def overwrite_all(contents: Mapping[Table, DataFrame]) -> list[Outcome]:
@@ -66,6 +62,15 @@ def overwrite_all(contents: Mapping[Table, DataFrame]) -> list[Outcome]:
     return run_steps(next(iter(contents)).spark, steps)
 
 
+def _attempt_chain(chain: Sequence[Step]) -> list[Outcome]:
+    outcomes = []
+    for step in chain:
+        outcomes.append(_attempt(step))
+        if outcomes[-1].error:
+            break
+    return outcomes
+
+
 def _attempt(step: Step) -> Outcome:
     try:
         result = step.action()

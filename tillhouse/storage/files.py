@@ -1,5 +1,6 @@
 """Folder operations on any file system that Spark can write to."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -7,11 +8,23 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
+def literally(path: str) -> str:
+    """A glob that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Files:
-    """The Hadoop file system that holds ``location``. It handles names and markers; data moves only through Spark."""
+    """The Hadoop file system that holds ``location``. It handles names and markers; tables move through Spark."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._utilities = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -24,15 +37,31 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``, without those that Spark treats as hidden; none if it does not exist."""
-        if not self.exists(folder):
+        return [name for name in self.matching(folder, "*") if not is_hidden(name)]
+
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths that match a glob, relative to ``folder``, hidden ones included."""
+        found = self._system.globStatus(self._path(f"{literally(folder)}/{pattern}"))
+        if not found:
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # Fetching the paths as one text, "{path,path}", takes one call to the JVM instead of several for each.
+        paths = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(self._utilities.stat2Paths(found))
+        return sorted(f",{paths[1:-1]}".split(f",{self.qualified(folder).rstrip('/')}/")[1:])
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files under ``folder``."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
 
     def touch(self, path: str) -> None:
         """Create an empty marker file unless it exists."""
         self._system.createNewFile(self._path(path))
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a single file to a path on any file system."""
+        settings, destination = self._system.getConf(), self._path(target)
+        origin = self._system, self._path(source)
+        self._utilities.copy(*origin, destination.getFileSystem(settings), destination, False, settings)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is never replaced."""
         destination = self._path(target)

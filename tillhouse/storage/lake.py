@@ -1,30 +1,41 @@
 """The layout of a lake under its base path."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.functions.times import in_utc
 from tillhouse.session import configure
+from tillhouse.storage.bucketed import BucketedTable
 from tillhouse.storage.files import Files
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.tables import DatedTable, Table
+from tillhouse.storage.tables import REPLACED, VERSION_STAMP, DatedTable, Table
 
 GLOB_CHARACTERS = set("*?[]{}\\")
 
+RETENTION_SETTING = "spark.tillhouse.retention.days"
+DEFAULT_RETENTION_DAYS = 7
+
+BUCKETS_SETTING = "spark.tillhouse.live.buckets"
+DEFAULT_BUCKETS = 16
+
 
 class Lake:
     """The shared tables of the lake at ``base``. Jobs open tables of their own with ``table`` and ``dated_table``.
 
     With ``facts_by_date`` the gold fact table is partitioned by date, which backfills of a date range need. Once it
-    is stored that way, it stays so.
+    is stored that way, it stays so. ``buckets`` overrides the session's number of buckets for new live tables.
     """
 
-    def __init__(self, spark: SparkSession, base: str, facts_by_date: bool = False):
+    def __init__(self, spark: SparkSession, base: str, facts_by_date: bool = False, buckets: int | None = None):
         if not base.strip() or GLOB_CHARACTERS & set(base):
             raise ValueError(f"the lake's base path must name one folder, not {base!r}")
         self.spark = configure(spark)
         self.files = Files(spark, base)
         self.base = self.files.qualified(base).rstrip("/")
+        self._buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
         self.order_events = self.table("bronze/order_events", schemas.BRONZE_ORDERS)
         self.user_snapshots = self.table("bronze/users", schemas.BRONZE_USERS)
@@ -51,9 +62,9 @@ class Lake:
             self.fact_orders = self.table("gold/fact_orders", schemas.FACT_ORDERS)
 
     @classmethod
-    def temporary(cls, spark: SparkSession, facts_by_date: bool = False) -> "Lake":
+    def temporary(cls, spark: SparkSession, facts_by_date: bool = False, buckets: int | None = None) -> "Lake":
         """An empty lake in the shared checkpoint folder that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "lake"), facts_by_date)
+        return cls(spark, scratch_folder(spark, "lake"), facts_by_date, buckets)
 
     def path(self, folder: str) -> str:
         """The full path of a folder in the lake."""
@@ -71,6 +82,19 @@ class Lake:
         """The table in ``folder`` that is partitioned by ``date_column``."""
         return DatedTable(self.spark, self.files, self.path(folder), self.workspace(folder), schema, date_column)
 
+    def bucketed_table(self, folder: str, schema: StructType, date_column: str, *keys: str) -> BucketedTable:
+        """The table in ``folder`` that is partitioned by ``date_column`` and by a hash of ``keys``."""
+        place = self.files, self.path(folder), self.workspace(folder)
+        return BucketedTable(self.spark, *place, schema, date_column, keys, self._buckets)
+
+    def expired_versions(self, now: datetime) -> list[str]:
+        """The folders of data that was replaced longer ago than the retention time. Their owner may delete them."""
+        retention = timedelta(days=float(self.spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION_DAYS))))
+        oldest_kept = f"{in_utc(now) - retention:{VERSION_STAMP}}"
+        patterns = [f"_workspace/{'*/' * depth}{REPLACED}/*" for depth in (1, 2, 3)]
+        versions = [folder for pattern in patterns for folder in self.files.matching(self.base, pattern)]
+        return [self.path(folder) for folder in versions if folder.rpartition("/")[2] < oldest_kept]
+
     def require(self, folder: str = "") -> None:
         """Fail before any work if the lake, or a folder in it, cannot be reached, as with a mistyped base path."""
         if not self.files.exists(self.path(folder)):

@@ -1,12 +1,13 @@
 """Parquet tables with declared schemas. Each has one writing job at a time, and stays a plain Parquet folder."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.frames import union_all
 from tillhouse.sizing import gather_for_writing
 from tillhouse.storage.files import Files
 
@@ -15,6 +16,10 @@ NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 ROWS_PER_FILE = 5_000_000
 
+# Replaced data goes to this folder of its table's workspace, under the time at which it was replaced.
+REPLACED = "replaced"
+VERSION_STAMP = "%Y%m%dT%H%M%S%f"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -36,7 +41,6 @@ class Table:
         self.workspace = workspace
         self.schema = schema
         self._outgoing = f"{workspace}/outgoing"
-        self._rebuilding = f"{workspace}/_REBUILDING"
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
@@ -48,29 +52,15 @@ class Table:
         return self._scan(self._current_path())
 
     def require(self) -> None:
-        """Fail unless the table exists and its last rebuild finished; a broken one must not pass for empty."""
+        """Fail unless the table exists; one that was never finished must not pass for empty."""
         if not self.exists():
             raise FileNotFoundError(f"the table {self.path} does not exist")
-        if self.files.exists(self._rebuilding):
-            raise FileNotFoundError(f"the table {self.path} is incomplete: its last rebuild has not finished")
 
     def read_or_empty(self) -> DataFrame:
         """The table's rows, or none if it does not exist."""
         return self.read() if self.exists() else no_rows(self.spark, self.schema)
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Rebuild the table in place from rows that do not depend on it. Returns their number."""
-        self.recover()
-        # One marker file, renamed back and forth, tells readers whether the table is whole.
-        idle = f"{self.workspace}/_REBUILT"
-        if self.files.exists(idle):
-            self.files.move(idle, self._rebuilding)
-        self.files.touch(self._rebuilding)
-        count = self._write(rows, self.path)
-        self.files.move(self._rebuilding, idle)
-        return count
-
-    def swap_in(self, rows: DataFrame, load: str | None = None) -> int:
+    def overwrite(self, rows: DataFrame, load: str | None = None) -> int:
         """Write ``rows`` beside the table and put them in use once they are complete. Returns their number.
 
         The rows may be computed from the table itself. The replaced version is kept in the workspace. For a table
@@ -103,7 +93,7 @@ class Table:
 
     def loads(self) -> list[str]:
         """The names of the appended loads, sorted."""
-        return self._folder_values("load")
+        return [name.removeprefix("load=") for name in self.files.matching(self.path, "load=*")]
 
     def load_path(self, load: str) -> str:
         """The folder of one appended load."""
@@ -119,19 +109,18 @@ class Table:
         if not self.files.exists(self._outgoing):
             return
         if self.files.exists(self.path):
-            self.files.move(self._outgoing, f"{self.workspace}/replaced-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+            self.files.move(self._outgoing, self._new_replaced_path())
         else:
             self.files.move(self._outgoing, self.path)
 
+    def _new_replaced_path(self) -> str:
+        return f"{self.workspace}/{REPLACED}/{datetime.now(UTC):{VERSION_STAMP}}"
+
     def _current_path(self) -> str:
         """The table's folder, or its earlier version while a swap is between its two renames."""
         in_between = not self.files.exists(self.path) and self.files.exists(self._outgoing)
         return self._outgoing if in_between else self.path
 
-    def _folder_values(self, column: str) -> list[str]:
-        prefix = f"{column}="
-        return [name.removeprefix(prefix) for name in self.files.names(self.path) if name.startswith(prefix)]
-
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
@@ -142,7 +131,10 @@ class Table:
 class DatedTable(Table):
     """A table partitioned by the date column ``date_column``.
 
-    Partitions are named by ISO date text, or ``NO_DATE``. Lists of them grow with the calendar, not with the data.
+    Dates are named by ISO text, or ``NO_DATE``. Lists of them grow with the calendar, not with the data.
+
+    A change of some partitions is written once, to a stage, and takes effect when one marker names that stage as
+    pending. Renames then put it in place. Readers see the whole change from the marker on, even if the writer stops.
     """
 
     def __init__(
@@ -150,83 +142,115 @@ class DatedTable(Table):
     ):
         super().__init__(spark, files, path, workspace, schema)
         self.date_column = date_column
+        self._partition_columns = [date_column]
+
+    def read(self) -> DataFrame:
+        """The table's rows. Fails if it does not exist."""
+        return self.read_partitions(self.partitions()) if self._pending_stages() else super().read()
+
+    def partitions(self) -> list[str]:
+        """The folders of the stored partitions, relative to the table's."""
+        return sorted({name for root, dropped in self._roots() for name in self._partitions_in(root) - dropped})
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows in some of those folders. The files of the others are not even listed."""
+        scans = []
+        for root, dropped in self._roots():
+            paths = [f"{root}/{name}" for name in sorted(set(partitions) - dropped)]
+            if paths := list(filter(self.files.exists, paths)):
+                scans.append(self._scan(*paths, root=root))
+        return union_all(scans) if scans else no_rows(self.spark, self.schema)
 
     def dates(self) -> list[str]:
-        """The stored partitions."""
-        return self._folder_values(self.date_column)
+        """The stored dates."""
+        return sorted({name.split("/")[0].removeprefix(f"{self.date_column}=") for name in self.partitions()})
 
-    def dates_from(self, first: str, last: str = "9999-12-31") -> list[str]:
-        """The stored partitions from ``first`` to ``last``, both included."""
+    def dates_from(self, first: str, last: str) -> list[str]:
+        """The stored dates from ``first`` to ``last``, both included."""
         return [date for date in self.dates() if date != NO_DATE and first <= date <= last]
 
     def dates_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to."""
+        """The dates that ``rows`` belong to."""
         names = rows.select(self.date_column).distinct().select(partition_name(F.col(self.date_column)))
         return sorted(name for (name,) in names.collect())
 
     def read_dates(self, dates: Collection[str]) -> DataFrame:
-        """The rows of some partitions. The files of the others are not even listed."""
-        paths = [path for path in map(self._date_path, dates) if self.files.exists(path)]
-        return self._scan(*paths) if paths else no_rows(self.spark, self.schema)
+        """The rows of some dates."""
+        return self.read_partitions(self._partitions_on(dates))
 
     def replace_dates(self, rows: DataFrame, dates: Collection[str]) -> None:
-        """Make ``rows`` the whole content of their partitions, and empty those of ``dates`` that get none.
+        """Make ``rows`` the whole content of their dates, and empty those of ``dates`` that get none.
 
-        The rows may be computed from the table itself. They are staged in full before the first partition changes,
-        so ``recover`` can finish the replacement after a stop.
+        The rows may be computed from the table itself.
         """
+        self._change(rows, lambda written: {*written, *self._partitions_on(dates)})
+
+    def recover(self) -> None:
+        """Settle what a stopped writer left behind. Call it before reading rows in order to change them."""
+        super().recover()
+        for stage in self._pending_stages():
+            self._apply(stage)
+
+    def _change(self, rows: DataFrame, replacing: Callable[[set[str]], Collection[str]]) -> None:
+        """Add ``rows``, and drop what is stored in the partitions that ``replacing`` names, given those written."""
         if not self.exists():
-            self.swap_in(rows)
+            self.overwrite(rows)
             return
         self.recover()
         with self.files.staging(self.workspace) as stage:
-            _save(rows.select(self.schema.names), f"{stage}/rows")
-            for date in set(dates) - set(self.dates_of(self._staged_rows(stage))):
-                if self.files.exists(self._date_path(date)):
-                    self.files.touch(f"{stage}/emptied/date={date}")
-            self.files.touch(f"{stage}/_PENDING")
+            self._write(rows, f"{stage}/rows")
+            for name in replacing(self._partitions_in(f"{stage}/rows")):
+                if self.files.exists(f"{self.path}/{name}"):
+                    self.files.touch(f"{stage}/dropping/{name}")
+            self.files.touch(self._marker(stage))
             self._apply(stage)
 
-    def append_once(self, rows: DataFrame, load: str) -> int:
-        """Add ``rows`` to their dates as the named load, in place of any earlier attempt at that load."""
-        rows = self._by_date(rows).withColumn("load", F.lit(load))
-        # A new table has nothing to spare, and a static overwrite commits many folders much faster.
-        mode = "dynamic" if self.exists() else "static"
-        return _save(rows, self.path, self.date_column, "load", partitionOverwriteMode=mode)
-
-    def recover(self) -> None:
-        """Settle what a stopped writer left behind. Call it before reading rows in order to change them."""
-        super().recover()
-        for name in self.files.names(self.workspace):
-            if self.files.exists(f"{self.workspace}/{name}/_PENDING"):
-                self._apply(f"{self.workspace}/{name}")
-
     def _apply(self, stage: str) -> None:
-        _save(self._by_date(self._staged_rows(stage)), self.path, self.date_column, partitionOverwriteMode="dynamic")
-        for name in self.files.names(f"{stage}/emptied"):
-            _save(no_rows(self.spark, self.schema).drop(self.date_column), self._date_path(name.removeprefix("date=")))
-        self.files.move(f"{stage}/_PENDING", f"{stage}/_APPLIED")
-
-    def _staged_rows(self, stage: str) -> DataFrame:
-        return super()._scan(f"{stage}/rows")
-
-    def _date_path(self, date: str) -> str:
-        return f"{self.path}/{self.date_column}={date}"
-
-    def _by_date(self, rows: DataFrame) -> DataFrame:
-        return gather_for_writing(rows.select(self.schema.names), self.date_column)
-
-    def _scan(self, *paths: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self._current_path())
+        if dropping := self._partitions_in(f"{stage}/dropping"):
+            replaced = self._new_replaced_path()
+            for name in sorted(dropping):
+                if self.files.exists(f"{self.path}/{name}"):
+                    self.files.move(f"{self.path}/{name}", f"{replaced}/{name}")
+            self.files.move(f"{stage}/dropping", f"{stage}/dropped")
+        for name in sorted(self._partitions_in(f"{stage}/rows")):
+            staged, final = f"{stage}/rows/{name}", f"{self.path}/{name}"
+            for part in [f"/{file}" for file in self.files.names(staged)] if self.files.exists(final) else [""]:
+                self.files.move(staged + part, final + part)
+        self.files.move(self._marker(stage), f"{stage}/_APPLIED")
+
+    def _marker(self, stage: str) -> str:
+        return f"{self.workspace}/pending/{stage.rpartition('/')[2]}"
+
+    def _pending_stages(self) -> list[str]:
+        return [f"{self.workspace}/{name}" for name in self.files.names(f"{self.workspace}/pending")]
+
+    def _roots(self) -> list[tuple[str, set[str]]]:
+        """The folders whose partitions make up the table, each with those of them that no longer count."""
+        stages = self._pending_stages()
+        dropped = {name for stage in stages for name in self._partitions_in(f"{stage}/dropping")}
+        return [*((f"{stage}/rows", set()) for stage in stages), (self._current_path(), dropped)]
+
+    def _partitions_in(self, root: str) -> set[str]:
+        return set(self.files.matching(root, "/".join(f"{column}=*" for column in self._partition_columns)))
+
+    def _partitions_on(self, dates: Collection[str]) -> list[str]:
+        return [f"{self.date_column}={date}" for date in dates]
+
+    def _scan(self, *paths: str, root: str | None = None) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", root or self._current_path())
         return reader.parquet(*paths).select(self.schema.names)
 
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.schema.names)
+
     def _write(self, rows: DataFrame, path: str) -> int:
-        return _save(self._by_date(rows), path, self.date_column)
+        gathered = gather_for_writing(self._stored_form(rows), *self._partition_columns)
+        return _save(gathered, path, *self._partition_columns)
 
 
-def _save(rows: DataFrame, path: str, *partition_by: str, **options: str) -> int:
+def _save(rows: DataFrame, path: str, *partition_by: str) -> int:
     written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
-    writer.options(compression="snappy", maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
-    writer.options(**options).parquet(path, partitionBy=list(partition_by) or None)
+    writer = rows.observe(written, F.count("*").alias("rows")).write
+    writer.options(compression="snappy", maxRecordsPerFile=ROWS_PER_FILE)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return written.get["rows"]

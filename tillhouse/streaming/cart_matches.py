@@ -1,53 +1,57 @@
 """Matching the stream of cart additions with the stream of live orders.
 
 A stream-stream join would emit every cart and order pair of a user and product, and could not drop state while
-either side may be arbitrarily behind. Here both streams are logged by day, and each batch redoes, with an as-of join,
-the cart days that its rows can affect.
+either side may be arbitrarily behind. Here both streams are logged by day, user and product, and each batch redoes, with
+an as-of join, only the cart lines of its own users and products on the days that it can affect.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.frames import filled
 from tillhouse.reports.carts import with_first_order
 from tillhouse.schemas import DATE, LONG, TEXT, TIME, columns
+from tillhouse.storage.bucketed import BucketedTable
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.tables import DatedTable, partition_name
+from tillhouse.storage.scratch import materialize, materialize_counted
 from tillhouse.streaming.orders import live_versions
 from tillhouse.streaming.streams import Streams
 
 # An order within this time converts a cart line, so it is placed on the line's day or the next.
 MATCH_WINDOW = timedelta(hours=24)
 
+PAIR = ("user_id", "product_id")
+
 LOGGED_CARTS = columns(cart_id=LONG, user_id=LONG, product_id=LONG, added_at=TIME, day=DATE)
 LOGGED_ORDERS = columns(order_id=TEXT, user_id=LONG, product_id=LONG, order_time=TIME, day=DATE)
 MATCHES = columns(cart_id=LONG, user_id=LONG, product_id=LONG, added_at=TIME, order_id=TEXT, order_time=TIME, day=DATE)
 
 
-def matches_table(lake: Lake) -> DatedTable:
-    """Each converted cart line with its first order, partitioned by the day it was added."""
-    return lake.dated_table("live/cart_matches", MATCHES, "day")
+def matches_table(lake: Lake) -> BucketedTable:
+    """Each converted cart line with its first order, partitioned by the day it was added and by user and product."""
+    return lake.bucketed_table("live/cart_matches", MATCHES, "day", *PAIR)
 
 
 def match_carts(streams: Streams, shop_carts: DataFrame, order_messages: DataFrame) -> list[StreamingQuery]:
     """Keep each cart line's first order within a day, whichever of the two arrives first."""
     table = matches_table(streams.lake)
-    cart_log = streams.lake.dated_table("live/state/matching_carts", LOGGED_CARTS, "day")
-    order_log = streams.lake.dated_table("live/state/matching_orders", LOGGED_ORDERS, "day")
-
-    def match(batch: DataFrame, name: str) -> None:
-        cart_log.append_once(filled(batch, "cart_id"), name)
-        order_log.append_once(filled(batch, "order_id"), name)
-        with_orders = set(order_log.dates())
-        spans = [span for span in _affected_spans(batch) if with_orders.intersection(span)]
-        if spans:
-            days = [day for day, _ in spans]
-            orders = order_log.read_dates({day for span in spans for day in span})
-            lines = with_first_order(cart_log.read_dates(days), orders, MATCH_WINDOW)
-            table.replace_dates(filled(lines, "order_id"), days)
+    cart_log = streams.lake.bucketed_table("live/state/matching_carts", LOGGED_CARTS, "day", *PAIR)
+    order_log = streams.lake.bucketed_table("live/state/matching_orders", LOGGED_ORDERS, "day", *PAIR)
+
+    def match(batch: DataFrame, _: str) -> None:
+        cart_log.append(filled(batch, "cart_id"))
+        order_log.append(filled(batch, "order_id"))
+        table.recover()
+        affected = materialize(_on_days(batch, F.when(F.isnull("order_id"), 0).otherwise(-1)))
+        orders, count = materialize_counted(order_log.rows_at(_on_days(affected, F.lit(1))))
+        if count:
+            # A line without an order on its day or the next has no match, and never had one.
+            redone = materialize(affected.intersect(_on_days(orders, F.lit(-1))))
+            lines = with_first_order(materialize(cart_log.rows_at(redone)), orders, MATCH_WINDOW)
+            table.revise(table.rows_at(redone), filled(lines, "order_id"))
 
     carts = filled(shop_carts, "user_id", "product_id", "added_at").withColumn("day", F.to_date("added_at"))
     orders = filled(live_versions(order_messages), "user_id", "product_id").withColumn("day", F.to_date("order_time"))
@@ -56,8 +60,6 @@ def match_carts(streams: Streams, shop_carts: DataFrame, order_messages: DataFra
     return [streams.each_batch("cart_matches", events, match)]
 
 
-def _affected_spans(batch: DataFrame) -> list[tuple[str, str]]:
-    """Each day whose cart lines the batch can affect, with the day after it."""
-    day_before = F.when(F.col("order_id").isNotNull(), F.date_sub("day", 1))
-    days = batch.select(F.explode(F.array("day", F.coalesce(day_before, "day"))).alias("day")).distinct()
-    return days.select(partition_name(F.col("day")), partition_name(F.date_add("day", 1))).collect()
+def _on_days(rows: DataFrame, shift: Column) -> DataFrame:
+    """Each row's user and product, on its own day and on the day ``shift`` days from it."""
+    return rows.select(*PAIR, F.explode(F.array("day", F.date_add("day", shift))).alias("day")).distinct()

@@ -53,7 +53,7 @@ def track_hourly_revenue(streams: Streams, order_messages: DataFrame, silver_pro
         updated = parts.groupBy(cell).agg(*figures, F.max("last_batch").alias("last_batch"))
         table.replace_dates(updated, days)
 
-    orders = live_orders(streams, order_messages).select(
+    orders = live_orders(order_messages).select(
         F.to_date("order_time").alias("day"),
         F.date_trunc("hour", "order_time").alias("hour_start"),
         "product_id",
@@ -78,7 +78,7 @@ def track_trending_products(streams: Streams, order_messages: DataFrame, places:
         leaders = top_per_group(current, ["period_start"], [F.desc("orders"), F.asc("product_id")], places)
         table.replace_dates(leaders, days)
 
-    orders, period = live_orders(streams, order_messages), F.window("order_time", "24 hours", "6 hours")
+    orders, period = live_orders(order_messages), F.window("order_time", "24 hours", "6 hours")
     counts = filled(orders, "product_id").groupBy(period, "product_id").agg(F.count("*").alias("orders"))
     start = F.col("window.start")
     counts = counts.select(F.to_date(start).alias("day"), start.alias("period_start"), "product_id", "orders")

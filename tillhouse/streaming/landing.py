@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.json_text import is_object
-from tillhouse.sources.raw_zone import ORDERS
+from tillhouse.sources.topic import ORDER_TOPIC, topic_name
 from tillhouse.storage.raw_files import add_files_once, line_writer
 from tillhouse.streaming.orders import UNDECODABLE, set_aside_table
 from tillhouse.streaming.streams import Streams
@@ -18,8 +18,9 @@ JOB = "land_orders"
 
 
 def land_orders(streams: Streams, order_messages: DataFrame) -> list[StreamingQuery]:
-    """Land every JSON object, unchanged and exactly once, in the folder of its broker date; set the rest aside."""
-    lake = streams.lake
+    """Land every JSON object, unchanged and exactly once, under its topic and broker date; set the rest aside."""
+    lake, topic = streams.lake, topic_name(streams.lake.spark)
+    job = JOB if topic == ORDER_TOPIC else f"{JOB}_{topic}"
 
     def land(batch: DataFrame, name: str) -> None:
         # In valid JSON a line break can only stand between values, where a space means the same.
@@ -27,9 +28,10 @@ def land_orders(streams: Streams, order_messages: DataFrame) -> list[StreamingQu
             F.to_date("broker_time").alias("folder"), F.translate("payload", "\r\n", "  ").alias("value")
         )
         write = line_writer(lines).mode("overwrite").option("lineSep", "\n").text
-        add_files_once(lake, write, f"{streams.checkpoint(JOB)}/landed/{name}", ORDERS.folder, f"batch-{name}", "jsonl")
+        receipt = f"{streams.checkpoint(job)}/landed/{name}"
+        add_files_once(lake, write, receipt, f"raw/{topic}", f"batch-{name}", "jsonl")
         undecodable = batch.where(~F.col("is_valid")).withColumn("reason", F.lit(UNDECODABLE))
-        set_aside = set_aside_table(lake, JOB).append_once(undecodable, name)
+        set_aside = set_aside_table(lake, job).append_once(undecodable, name)
         log.info("batch %s: %d rows landed, %d set aside", name, lines.count(), set_aside)
 
-    return [streams.each_batch(JOB, order_messages.withColumn("is_valid", is_object(F.col("payload"))), land)]
+    return [streams.each_batch(job, order_messages.withColumn("is_valid", is_object(F.col("payload"))), land)]

@@ -9,12 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse import schemas
 from tillhouse.functions.money import order_amount
 from tillhouse.layers import gold
-from tillhouse.layers.silver import ORDER_RANKING, as_silver_orders, cleaned_order_values, order_versions
-from tillhouse.maintenance.order_merge import OrderMerge
+from tillhouse.layers.silver import (
+    ORDER_RANKING,
+    as_silver_orders,
+    cleaned_order_values,
+    order_versions,
+    stored_order_versions,
+)
 from tillhouse.operators.frames import filled
+from tillhouse.operators.survivors import keep_greatest
 from tillhouse.sources.topic import decode_orders
+from tillhouse.storage.bucketed import BucketedTable
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.tables import DatedTable, Table, partition_name
+from tillhouse.storage.tables import Table, partition_name
 from tillhouse.streaming.streams import Streams
 
 # A message is live if its order was placed at most this long before the broker took it.
@@ -42,9 +49,9 @@ def live_feed_table(lake: Lake) -> Table:
     return lake.table("live/orders", LIVE_ORDERS)
 
 
-def live_facts_table(lake: Lake) -> DatedTable:
+def live_facts_table(lake: Lake) -> BucketedTable:
     """The order facts kept from the topic. They stand beside the nightly fact table, which has its own writer."""
-    return lake.dated_table("gold/live_fact_orders", schemas.FACT_ORDERS, "date_key")
+    return lake.bucketed_table("gold/live_fact_orders", schemas.FACT_ORDERS, "date_key", "order_id")
 
 
 def live_versions(order_messages: DataFrame) -> DataFrame:
@@ -53,14 +60,9 @@ def live_versions(order_messages: DataFrame) -> DataFrame:
     return as_silver_orders(live).drop("order_date")
 
 
-def live_orders(streams: Streams, order_messages: DataFrame) -> DataFrame:
+def live_orders(order_messages: DataFrame) -> DataFrame:
     """A stream with each distinct live version once, and its amount."""
-    versions = live_versions(order_messages)
-    if streams.max_lag is not None:
-        # A second more, because Spark drops a row that lies exactly on the watermark.
-        horizon = LIVE_AGE + streams.max_lag + timedelta(seconds=1)
-        versions = versions.withWatermark("order_time", f"{horizon.total_seconds():.0f} seconds")
-    return versions.dropDuplicates().withColumn("total_amount", order_amount())
+    return live_versions(order_messages).dropDuplicates().withColumn("total_amount", order_amount())
 
 
 def deduplicate_orders(streams: Streams, order_messages: DataFrame) -> list[StreamingQuery]:
@@ -72,7 +74,7 @@ def deduplicate_orders(streams: Streams, order_messages: DataFrame) -> list[Stre
 def feed_live_orders(streams: Streams, order_messages: DataFrame) -> list[StreamingQuery]:
     """Append the live orders to the feed, and all other messages to a side output with their reason."""
     return [
-        streams.append("live_orders", live_orders(streams, order_messages), live_feed_table(streams.lake)),
+        streams.append("live_orders", live_orders(order_messages), live_feed_table(streams.lake)),
         _set_aside(streams, "live_orders", order_messages, F.coalesce(_unidentified(), _not_live())),
     ]
 
@@ -80,15 +82,18 @@ def feed_live_orders(streams: Streams, order_messages: DataFrame) -> list[Stream
 def upsert_order_facts(streams: Streams, order_messages: DataFrame) -> list[StreamingQuery]:
     """Keep one fact per order, its surviving version, however late or out of order its messages come.
 
-    The stream's state knows the dates that an order has had, so a batch reads and rewrites only those partitions.
-    As no amendment is too late, that state keeps one small row for every order.
+    The stream's state knows the dates that an order has had, so a batch looks only in its orders' buckets of those
+    dates. New orders are appended, and only an amendment rewrites a bucket. As no amendment is too late, the state
+    keeps one small row for every order.
     """
     table = live_facts_table(streams.lake)
 
     def upsert(batch: DataFrame, _: str) -> None:
-        dates = [date for (date,) in batch.select(F.explode("dates")).distinct().collect()]
-        versions = batch.select("order_id", "survivor.*")
-        OrderMerge(table, versions, lambda won: gold.fact_orders(as_silver_orders(won)), stored_in=dates).apply()
+        table.recover()
+        places = batch.select("order_id", F.explode("dates").alias("date"))
+        before = table.rows_at(places.withColumn("date_key", F.col("date").try_cast(schemas.DATE)))
+        versions = stored_order_versions(before).unionByName(batch.select("order_id", "survivor.*"))
+        table.revise(before, gold.fact_orders(as_silver_orders(keep_greatest(versions, ["order_id"], ORDER_RANKING))))
 
     orders = order_versions(decode_orders(order_messages)).groupBy("order_id").agg(
         F.max(F.struct(*ORDER_RANKING)).alias("survivor"),

@@ -1,8 +1,8 @@
 """Alerts on falling prices that are corrected when late observations arrive.
 
 An observation of any age may land between two known ones, so a listing's whole history would have to be stream state.
-It is logged by month instead. A batch redoes the alerts of the months that it touches and of those that follow them in
-a listing's history. A small table of monthly closing prices tells the price with which a listing enters a month.
+It is logged by month and listing instead. For each of its listings, a batch redoes the alerts from its first new
+observation to the one after its last. An index of each listing's months finds those neighbours across any gap.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,25 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import month_of
-from tillhouse.layers.silver import LISTING, one_price_per_instant, price_observations
-from tillhouse.operators.frames import filled
-from tillhouse.operators.survivors import keep_greatest
+from tillhouse.layers.silver import LISTING, price_observations
+from tillhouse.operators.lookup import lookup
 from tillhouse.reports.prices import price_change
-from tillhouse.schemas import DATE, DOUBLE, MONEY, SILVER_PRICES, columns
+from tillhouse.schemas import DATE, DOUBLE, MONEY, SILVER_PRICES, TEXT, columns
+from tillhouse.storage.bucketed import BucketedTable
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.tables import DatedTable
 from tillhouse.streaming.streams import Streams
 
 MIN_DROP_PERCENT = 10
 
 MONTHLY_PRICES = columns(SILVER_PRICES, month=DATE)
+OBSERVED_MONTHS = columns(vendor=TEXT, vendor_product_id=TEXT, month=DATE, year=DATE)
 ALERTS = columns(SILVER_PRICES, previous_price=MONEY, drop_ratio=DOUBLE, month=DATE)
 
 
-def alerts_table(lake: Lake) -> DatedTable:
+def alerts_table(lake: Lake) -> BucketedTable:
     """The alerts that time order gives for all observations so far."""
-    return lake.dated_table("live/price_drop_alerts", ALERTS, "month")
+    return lake.bucketed_table("live/price_drop_alerts", ALERTS, "month", *LISTING)
 
 
 def price_drops(silver_prices: DataFrame, min_percent: int = MIN_DROP_PERCENT) -> DataFrame:
@@ -40,22 +40,41 @@ def price_drops(silver_prices: DataFrame, min_percent: int = MIN_DROP_PERCENT) -
 def alert_on_price_drops(streams: Streams, price_history: DataFrame) -> list[StreamingQuery]:
     """Keep the stored alerts current: a late observation may add one, change one or withdraw one."""
     table = alerts_table(streams.lake)
-    logged = streams.lake.dated_table("live/state/price_observations", MONTHLY_PRICES, "month")
-    closing = streams.lake.dated_table("live/state/closing_prices", MONTHLY_PRICES, "month")
-
-    def update(batch: DataFrame, name: str) -> None:
-        logged.append_once(batch, name)
-        touched = logged.dates_of(batch)
-        closes = keep_greatest(logged.read_dates(touched), [*LISTING, "month"], ["observed_at", "price"])
-        closing.replace_dates(closes, touched)
-
-        next_month = F.lead("month").over(Window.partitionBy(*LISTING).orderBy("month"))
-        openings = filled(closing.read().withColumns({"closed": F.col("month"), "month": next_month}), "month")
-        months = sorted({*touched, *table.dates_of(openings.where(F.col("closed").isin(touched)))})
-        redone = F.col("month").isin(months)
-        timeline = one_price_per_instant(logged.read_dates(months).unionByName(openings.where(redone).drop("closed")))
-        alerts = price_drops(materialize(timeline)).withColumn("month", month_of("observed_at"))
-        table.replace_dates(alerts.where(redone), months)
+    logged = streams.lake.bucketed_table("live/state/price_observations", MONTHLY_PRICES, "month", *LISTING)
+    index = streams.lake.bucketed_table("live/state/observed_months", OBSERVED_MONTHS, "year", *LISTING)
+
+    def update(batch: DataFrame, _: str) -> None:
+        logged.append(batch)
+        index.recover()
+        table.recover()
+        months = batch.select(*LISTING, "month", F.trunc("month", "year").alias("year"))
+        known = index.rows_at(months)
+        index.revise(known, known.unionByName(months))
+
+        spans = batch.groupBy(*LISTING).agg(F.min("observed_at").alias("first"), F.max("observed_at").alias("last"))
+        spans = materialize(spans)
+        nearby = logged.rows_at(materialize(_months_around(spans, index.rows_of(spans))))
+        timeline = materialize(_with_neighbours(spans, nearby))
+        redone = timeline.where(F.col("observed_at") >= F.col("first")).withColumn("month", month_of("observed_at"))
+        before = table.rows_at(redone).join(redone, [*LISTING, "observed_at"], "left_semi")
+        table.revise(before, price_drops(timeline).withColumn("month", month_of("observed_at")))
 
     observations = price_observations(price_history).withColumn("month", month_of("observed_at"))
     return [streams.each_batch("price_drop_alerts", observations, update)]
+
+
+def _months_around(spans: DataFrame, observed_months: DataFrame) -> DataFrame:
+    """Each listing's observed months from its ``first`` to its ``last`` new observation, and one more either side."""
+    in_order = Window.partitionBy(*LISTING).orderBy("month")
+    following, previous = (F.coalesce(shift("month").over(in_order), "month") for shift in (F.lead, F.lag))
+    is_near = (following >= month_of("first")) & (previous <= month_of("last"))
+    return observed_months.join(spans, LISTING).withColumn("is_near", is_near).where("is_near")
+
+
+def _with_neighbours(spans: DataFrame, observations: DataFrame) -> DataFrame:
+    """One price for each instant within a listing's span, and for the nearest instant before it and after it."""
+    time = F.col("observed_at")
+    side = F.when(time < F.col("first"), -1).when(time > F.col("last"), 1).otherwise(0)
+    nearest = F.max(F.struct(-side * F.unix_micros(time), "price", "observed_at")).alias("nearest")
+    groups = lookup(observations, spans, LISTING, "inner").groupBy(*LISTING, "first", side, F.when(side == 0, time))
+    return groups.agg(nearest).select(*LISTING, "nearest.observed_at", "nearest.price", "first")

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.layers.views import Views
-from tillhouse.sources.inputs import stream_input
+from tillhouse.sizing import estimated_bytes
+from tillhouse.sources.inputs import read_input, stream_input
 from tillhouse.sources.raw_zone import ORDERS, RawFolder, parse_records, typed_fields
 from tillhouse.storage.lake import Lake
 from tillhouse.streaming import cart_matches, dashboards, landing, orders, price_alerts, sessions
 from tillhouse.streaming.streams import Streams, wait_for
 
+# Here all input is known beforehand, so the live tables get no more buckets than it fills.
+INPUT_BYTES_PER_BUCKET = 1 << 30
+
 
 def land_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line landed from the order topic, with the date of its folder."""
-    lake = _drain(landing.land_orders, stream_input(spark, data_dir, "order_messages"))
+    lake = _drain(spark, data_dir, landing.land_orders, "order_messages")
     landing_date = F.to_date(F.split("file_path", "/")[2]).alias("landing_date")
     lines = parse_records(RawFolder(lake).lines(ORDERS), ORDERS)
     return lines.select(landing_date, *typed_fields(F.col("record"), ORDERS.schema))
@@ -24,19 +28,19 @@ def land_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order of the topic once, as it was first seen."""
-    lake = _drain(orders.deduplicate_orders, stream_input(spark, data_dir, "order_messages"))
+    lake = _drain(spark, data_dir, orders.deduplicate_orders, "order_messages")
     return orders.first_seen_table(lake).read_or_empty()
 
 
 def stream_orders_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table kept from the topic, with amendments applied."""
-    lake = _drain(orders.upsert_order_facts, stream_input(spark, data_dir, "order_messages"))
+    lake = _drain(spark, data_dir, orders.upsert_order_facts, "order_messages")
     return orders.live_facts_table(lake).read_or_empty()
 
 
 def stream_live_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of orders that reached the topic within a day, each version once."""
-    lake = _drain(orders.feed_live_orders, stream_input(spark, data_dir, "order_messages"))
+    lake = _drain(spark, data_dir, orders.feed_live_orders, "order_messages")
     return orders.live_feed_table(lake).read_or_empty()
 
 
@@ -50,29 +54,30 @@ def stream_hourly_vendor_revenue(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most ordered products of each 24 hours, every six hours."""
-    lake = _drain(dashboards.track_trending_products, stream_input(spark, data_dir, "order_messages"))
+    lake = _drain(spark, data_dir, dashboards.track_trending_products, "order_messages")
     return dashboards.trending_table(lake).read_or_empty().drop("day")
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's shopping sessions, open ones included."""
-    lake = _drain(sessions.track_sessions, stream_input(spark, data_dir, "order_messages"))
+    lake = _drain(spark, data_dir, sessions.track_sessions, "order_messages")
     return sessions.sessions_table(lake).read_or_empty().drop("end_day")
 
 
 def stream_cart_order_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart line that was ordered within a day, with its first such order."""
-    carts, messages = (stream_input(spark, data_dir, name) for name in ("shop_carts", "order_messages"))
-    return cart_matches.matches_table(_drain(cart_matches.match_carts, carts, messages)).read_or_empty().drop("day")
+    lake = _drain(spark, data_dir, cart_matches.match_carts, "shop_carts", "order_messages")
+    return cart_matches.matches_table(lake).read_or_empty().drop("day")
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fall of a tracked price by a tenth or more."""
-    lake = _drain(price_alerts.alert_on_price_drops, stream_input(spark, data_dir, "price_history"))
+    lake = _drain(spark, data_dir, price_alerts.alert_on_price_drops, "price_history")
     return price_alerts.alerts_table(lake).read_or_empty().drop("month")
 
 
-def _drain(job: Callable[..., list[StreamingQuery]], *inputs: DataFrame) -> Lake:
-    lake = Lake.temporary(inputs[0].sparkSession)
-    wait_for(job(Streams(lake), *inputs))
+def _drain(spark: SparkSession, data_dir: str, job: Callable[..., list[StreamingQuery]], *inputs: str) -> Lake:
+    size = sum(estimated_bytes(read_input(spark, data_dir, name)) for name in inputs)
+    lake = Lake.temporary(spark, buckets=size // INPUT_BYTES_PER_BUCKET + 1)
+    wait_for(job(Streams(lake), *(stream_input(spark, data_dir, name) for name in inputs)))
     return lake

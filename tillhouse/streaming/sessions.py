@@ -1,8 +1,8 @@
 """Shopping sessions from the live orders.
 
 Spark's session windows emit a session only once a watermark has closed it, and keep each user in one task. Here the
-orders are logged by day instead, and each batch works out afresh the sessions that its rows can touch. So open
-sessions are visible at once, and a late row can bridge two stored ones.
+orders are logged by day and user instead, and each batch works out afresh its own users' sessions on the days that its
+rows can touch. So open sessions are visible at once, and a late row can bridge two stored ones.
 """
 
 from datetime import timedelta
@@ -12,27 +12,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.aggregates import orders_and_revenue
+from tillhouse.functions.money import order_amount
 from tillhouse.operators.frames import filled
-from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import OrderedGroups
-from tillhouse.schemas import DATE, LONG, MONEY, MONEY_TOTAL, TEXT, TIME, columns
+from tillhouse.schemas import DATE, LONG, MONEY_TOTAL, TEXT, TIME, columns
+from tillhouse.storage.bucketed import BucketedTable
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize, materialize_measured
-from tillhouse.storage.tables import DatedTable, partition_name
-from tillhouse.streaming.orders import live_orders
+from tillhouse.storage.scratch import materialize, materialize_counted
+from tillhouse.streaming.orders import FIRST_SEEN, live_versions
 from tillhouse.streaming.streams import Streams
 
 SESSION_GAP = timedelta(minutes=30)
 
-LOGGED_ORDERS = columns(user_id=TEXT, product_id=TEXT, order_time=TIME, total_amount=MONEY, day=DATE)
+LOGGED_ORDERS = columns(FIRST_SEEN, day=DATE)
 SESSIONS = columns(
     user_id=TEXT, session_start=TIME, session_end=TIME, orders=LONG, products=LONG, revenue=MONEY_TOTAL, end_day=DATE
 )
 
 
-def sessions_table(lake: Lake) -> DatedTable:
-    """All sessions so far, partitioned by the day of their last order."""
-    return lake.dated_table("live/user_sessions", SESSIONS, "end_day")
+def sessions_table(lake: Lake) -> BucketedTable:
+    """All sessions so far, partitioned by the day of their last order and by user."""
+    return lake.bucketed_table("live/user_sessions", SESSIONS, "end_day", "user_id")
 
 
 def sessionize(orders: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -53,27 +53,37 @@ def sessionize(orders: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 def track_sessions(streams: Streams, order_messages: DataFrame) -> list[StreamingQuery]:
     """Keep the stored sessions current after every batch."""
     table = sessions_table(streams.lake)
-    logged = streams.lake.dated_table("live/state/session_orders", LOGGED_ORDERS, "day")
-    first_day = partition_name(F.to_date(F.min("since")))
+    logged = streams.lake.bucketed_table("live/state/session_orders", LOGGED_ORDERS, "day", "user_id")
 
-    def update(batch: DataFrame, name: str) -> None:
-        logged.append_once(batch, name)
+    def update(batch: DataFrame, _: str) -> None:
+        logged.append(batch)
         table.recover()
-        reach = batch.groupBy("user_id").agg((F.min("order_time") - SESSION_GAP).alias("since"))
-        reach, reached_day = materialize_measured(reach, first_day)
-        days = table.dates_from(reached_day)
-        stored = lookup(table.read_dates(days), reach, "user_id")
-        is_stale = F.coalesce(F.col("session_end") >= F.col("since"), F.lit(False))
-
-        # Each user is redone from the start of their first session that the batch can touch.
-        starts = reach.union(stored.where(is_stale).select("user_id", "session_start"))
-        starts = starts.groupBy("user_id").agg(F.min("since").alias("since"))
-        starts, start_day = materialize_measured(starts, first_day)
-        orders = lookup(logged.read_dates(logged.dates_from(start_day)), starts, "user_id", "inner")
-        fresh = sessionize(orders.where(F.col("order_time") >= F.col("since")))
-
-        kept = stored.where(~is_stale).drop("since")
-        table.replace_dates(fresh.withColumn("end_day", F.to_date("session_end")).unionByName(kept), days)
-
-    orders = filled(live_orders(streams, order_messages), "user_id").withColumn("day", F.to_date("order_time"))
-    return [streams.each_batch("user_sessions", orders.select(LOGGED_ORDERS.names), update)]
+        days, orders = _whole_sessions_around(batch, logged)
+        after = sessionize(orders.withColumn("total_amount", order_amount()))
+        before = table.rows_at(days.withColumnRenamed("day", "end_day"))
+        table.revise(before, after.withColumn("end_day", F.to_date("session_end")))
+
+    orders = filled(live_versions(order_messages), "user_id").withColumn("day", F.to_date("order_time"))
+    return [streams.each_batch("user_sessions", orders, update)]
+
+
+def _whole_sessions_around(batch: DataFrame, logged: BucketedTable) -> tuple[DataFrame, DataFrame]:
+    """The users' days that the batch reaches, widened until no session crosses their edges, and their orders.
+
+    The step doubles, so a session that runs over many midnights takes only a few passes.
+    """
+    days, step = materialize(_days_in_reach(batch).drop("direction").distinct()), 1
+    while True:
+        orders = materialize(logged.rows_at(days))
+        beyond, count = materialize_counted(_days_in_reach(orders).join(days, days.columns, "left_anti"))
+        if not count:
+            return days, orders
+        onward = F.sequence("day", F.date_add("day", F.col("direction") * (step - 1)))
+        days, step = materialize(days.union(beyond.select("user_id", F.explode(onward))).distinct()), 2 * step
+
+
+def _days_in_reach(orders: DataFrame) -> DataFrame:
+    """Each user's days on which an order could share a session with one of these, and whether before or after it."""
+    time = F.col("order_time")
+    reached = F.stack(F.lit(2), F.to_date(time - SESSION_GAP), F.lit(-1), F.to_date(time + SESSION_GAP), F.lit(1))
+    return orders.select("user_id", reached.alias("day", "direction")).distinct()

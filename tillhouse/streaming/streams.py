@@ -4,7 +4,6 @@ import logging
 import signal
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
-from datetime import timedelta
 from threading import Event
 
 from pyspark.sql import DataFrame
@@ -31,15 +30,11 @@ class Streams:
     """How the streaming jobs run on ``lake``.
 
     By default a job works off what has arrived and stops; with ``every``, such as "1 minute", it keeps running.
-
-    By default, too, jobs on live orders remember every row, so messages may come in any order. ``max_lag`` promises
-    that no message is read after one whose broker time is that much later, which a topic's retention time does. It
-    lets those jobs forget older state without changing their results.
+    No job uses a watermark, so messages may come in any order and none is too late to count.
     """
 
     lake: Lake
     every: str | None = None
-    max_lag: timedelta | None = None
 
     def checkpoint(self, name: str) -> str:
         """The folder with the offsets and state of the named query. It belongs with the tables the query wrote."""
