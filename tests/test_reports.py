@@ -1,5 +1,6 @@
 """Reports against planted cases and brute force, and the shape of their plans."""
 
+import re
 import unicodedata
 from collections import Counter
 from datetime import date, datetime, timedelta
@@ -10,6 +11,8 @@ import pytest
 
 from tests.support import assert_same_rows, final_plan, frame, loaded, rows, run_sql
 from tillhouse import schemas
+from tillhouse.layers import gold, silver
+from tillhouse.layers.views import Views
 from tillhouse.quality.monitors import load_volume_alerts
 from tillhouse.reports import places, queries
 from tillhouse.reports.price_cuts import price_cut_uplift
@@ -23,6 +26,16 @@ ADDRESSES = {
     "9 Elm Rd, P.3, Hà Vân": ("9", "Elm Road", "Ward 3", "Hà Vân"),
     unicodedata.normalize("NFD", "9 Elm Road, Ward 3, Hà Vân"): ("9", "Elm Road", "Ward 3", "Hà Vân"),
     "7, Oak St, HA VAN": ("7", "Oak Street", None, "Hà Vân"),
+    "W. Main Street 5, Ward 3, Brufove": ("5", "W. Main Street", "Ward 3", "Brufove"),
+    "P.O. Box 12, Springfield": (None, None, None, "Springfield"),
+    "Apt 4, 12 Main St, Springfield": ("12", "Main Street", None, "Springfield"),
+    "5 Lê Lợi, Phường 3, Quận 1, Hà Vân": ("5", "Lê Lợi", "Ward 3", "Hà Vân"),
+    unicodedata.normalize("NFD", "5 Lê Lợi, Phường 3, Quận 1, Hà Vân"): ("5", "Lê Lợi", "Ward 3", "Hà Vân"),
+    "5 Le Loi, Phuong 3, Quan Ba Dinh, Ha Noi": ("5", "Le Loi", "Ward 3", "Ha Noi"),
+    "8/2 ĐƯỜNG SỐ 7 - XA BEN MAY - Q.2 - TP.HÀ VÂN, 123456": ("8/2", "Số 7", "Ward Bến Mây", "Hà Vân"),
+    "Wardrobe House, Q. Elm Road 9, P5, Q 3": ("9", "Q. Elm Road", "Ward 5", None),
+    "3 Ward Street, Old Mill, Brufove": ("3", "Ward Street", None, None),
+    "n/a": (None, None, None, None),
     "Ward 2, Brufove": (None, None, "Ward 2", "Brufove"),
     "Elm Road": (None, "Elm Road", None, None),
     " , ": (None, None, None, None),
@@ -38,7 +51,9 @@ def users(spark):
 def test_addresses_are_split_and_their_spellings_unified(users):
     result = places.standardize_user_addresses(users).collect()
     assert {row.address: (row.house_number, row.street, row.ward, row.city) for row in result} == ADDRESSES
-    assert sum(row.is_complete for row in result) == 5
+    assert sum(row.is_complete for row in result) == 10
+    assert {row.unit for row in result} == {None, "Apt 4", "P.O. Box 12"}
+    assert {row.district for row in result} == {None, "District 1", "District 2", "District 3", "District Ba Dinh"}
 
 
 def test_every_sample_address_is_understood(spark, sample_dir):
@@ -46,8 +61,17 @@ def test_every_sample_address_is_understood(spark, sample_dir):
     assert addresses.where("address IS NOT NULL AND NOT is_complete").isEmpty()
 
 
+def test_typed_delivery_addresses_give_no_ward_district_or_street_as_a_city(spark, sample_dir):
+    typed = spark.read.parquet(f"{sample_dir}/user_addresses.parquet")
+    found = places.standardize_user_addresses(typed).collect()
+    cities = {row.city for row in found} - {None}
+    assert not [city for city in cities if re.search(r"(?i)\d|\b(ward|ph..ng|qu.n|huy.n|x[aã]|tp|lane|house)\b", city)]
+    assert len(cities) < len(found) / 15
+    assert sum(row.city is not None for row in found) > 0.85 * len(found)
+
+
 def test_revenue_by_place_loses_no_order(spark, users):
-    facts = [{"user_id": user, "total_amount": Decimal(5)} for user in ("0", "0", "1", "5", "9", "stranger", None)]
+    facts = [{"user_id": user, "total_amount": Decimal(5)} for user in ("0", "0", "1", "5", "19", "stranger", None)]
     assert rows(places.revenue_by_place(frame(spark, schemas.FACT_ORDERS, facts), users)) == [
         ("Brufove", "Ward 16", 3, 15, 2),
         ("Hà Vân", "Unknown", 1, 5, 1),
@@ -77,10 +101,55 @@ def test_uplift_recovers_a_planted_effect_under_a_season_and_a_sale_day(spark):
     assert cut.extra_revenue == pytest.approx(78 * 80 - 48 * 100)
 
 
+def uplifts(spark, spells: list[tuple], vendors: str = "v") -> list:
+    """The cuts of a product that goes through spells of (days, price, orders a day), in a shop of steady sales."""
+    days = [(Decimal(price), orders) for length, price, orders in spells for _ in range(length)]
+    facts, prices = [], []
+    for day, (price, orders) in enumerate(days):
+        moment = datetime(2025, 1, 1) + timedelta(day)
+        sales = [("cut", price)] * orders + [("other", Decimal(50))] * 4
+        facts += [{"product_id": name, "date_key": moment.date(), "price": paid, "quantity": 1} for name, paid in sales]
+        prices += [(vendor, "cut", moment, price) for vendor in vendors]
+    cuts = price_cut_uplift(frame(spark, schemas.FACT_ORDERS, facts), frame(spark, schemas.SILVER_PRICES, prices))
+    return rows(cuts, "has_evidence", "extra_orders", "extra_revenue")
+
+
+@pytest.mark.parametrize(
+    ("spells", "vendors", "expected"),
+    [
+        pytest.param([(90, 100, 1), (90, 75, 4)], "v", [(True, 270.0, 18_000.0)], id="a long cut counts whole"),
+        pytest.param([(10, 11, 4), (10, 9, 10)], "v", [(True, 60.0, 460.0)], id="a cheap product earns too"),
+        pytest.param([(30, 100, 1), (10, 15, 3)], "v", [(True, 20.0, -550.0)], id="a deep cut is no glitch"),
+        pytest.param([(30, 100, 1), (5, 5, 3)], "v", [(True, 10.0, -425.0)], id="nor is a lasting clearance"),
+        pytest.param([(10, 100, 1), (1, 1, 1), (10, 100, 1)], "v", [], id="a brief slip is"),
+        pytest.param([(10, 100, 1), (10, 80, 3)], "vw", [(True, 10.0, 700.0)] * 2, id="two vendors share an effect"),
+        pytest.param([(10, 100, 0), (10, 80, 0)], "v", [(False, None, None)], id="no orders are no evidence"),
+    ],
+)
+def test_uplift_of_planted_cuts(spark, spells, vendors, expected):
+    assert_same_rows(uplifts(spark, spells, vendors), expected)
+
+
+def test_uplift_finds_the_known_response_of_the_deals_page(spark, sample_dir):
+    # Orders there follow the inverse square of the price.
+    events = spark.read.schema(schemas.BRONZE_ORDERS).parquet(f"{sample_dir}/deal_order_events.parquet")
+    cuts = price_cut_uplift(gold.fact_orders(silver.silver_orders(events)), Views(spark, sample_dir).silver_prices)
+    caused = "orders_after * (1 - pow(new_price / old_price, 2))"
+    found, expected = cuts.selectExpr("sum(extra_orders)", f"sum({caused})").first()
+    assert found == pytest.approx(expected, rel=0.35)
+
+
+def test_a_source_that_stopped_is_missing_on_every_night_since(spark):
+    loads = [loaded({}, datetime(2025, 1, day)) for day in range(1, 11)]
+    nights = load_volume_alerts(frame(spark, schemas.BRONZE_ORDERS, loads), as_of=date(2025, 1, 20))
+    assert rows(nights.where("status = 'missing'"), "load_date") == [(date(2025, 1, day),) for day in range(11, 21)]
+
+
 def test_load_volumes_are_judged_by_their_weekday(spark):
     volumes = [10, 10, 10, 10, 10, 30, 30] * 4 + [0, 5, 20, 11, 10, 30, 10]
     loads = [loaded({}, datetime(2025, 1, 6) + timedelta(day)) for day, size in enumerate(volumes) for _ in range(size)]
-    nights = rows(load_volume_alerts(frame(spark, schemas.BRONZE_ORDERS, loads)), "load_date", "status")
+    alerts = load_volume_alerts(frame(spark, schemas.BRONZE_ORDERS, loads), as_of=date(2025, 2, 9))
+    nights = rows(alerts, "load_date", "status")
     last_week = ["missing", "low", "high", "normal", "normal", "normal", "low"]
     assert [status for _, status in nights] == ["unknown"] * 21 + ["normal"] * 7 + last_week
 

@@ -1,5 +1,7 @@
 """Monitors for data that is absent, which no check of the rows present can notice."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,15 +15,16 @@ COMPARED_WEEKS = 8
 MIN_COMPARED_WEEKS = 3
 
 
-def load_volume_alerts(order_events: DataFrame, factor: int = 2) -> DataFrame:
-    """Every date from a source's first load to its last, with the rows loaded and the median of the same weekday.
+def load_volume_alerts(order_events: DataFrame, as_of: date, factor: int = 2) -> DataFrame:
+    """Every date from a source's first load to ``as_of``, with the rows loaded and the median of the same weekday.
 
     The ``status`` is "missing" without a load, "low" or "high" if the rows are ``factor`` times below or above the
-    median, "unknown" while there are too few weeks to compare with, and otherwise "normal".
+    median, "unknown" while there are too few weeks to compare with, and otherwise "normal". Later loads are left out.
     """
     nights = order_events.groupBy("data_source", F.to_date("ingest_time").alias("load_date")).count()
     next_load = F.lead("load_date").over(Window.partitionBy("data_source").orderBy("load_date"))
-    nights = nights.withColumn("skipped", F.zeroifnull(F.datediff(next_load, "load_date") - 1))
+    skipped = F.datediff(F.coalesce(F.date_sub(next_load, 1), F.lit(as_of)), "load_date")
+    nights = nights.where(F.col("load_date") <= as_of).withColumn("skipped", skipped)
     dates = nights.withColumn("later", F.explode(F.sequence(F.lit(0), "skipped"))).select(
         "data_source",
         F.date_add("load_date", "later").alias("load_date"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers.views import Views
 from tillhouse.quality import bronze, monitors, raw, star, topic
-from tillhouse.sources.inputs import read_input
+from tillhouse.sources.inputs import DEFAULT_RUN_TIME, read_input
 from tillhouse.sources.raw_zone import RawTable
 from tillhouse.storage.lake import Lake
 
@@ -58,7 +58,7 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's bronze order volume against the usual one of its weekday, with missing and unusual nights marked."""
-    return monitors.load_volume_alerts(read_input(spark, data_dir, "order_events"))
+    return monitors.load_volume_alerts(read_input(spark, data_dir, "order_events"), DEFAULT_RUN_TIME.date())
 
 
 def price_tracking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

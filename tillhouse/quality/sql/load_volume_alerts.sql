@@ -2,7 +2,8 @@ WITH nights AS (
     SELECT data_source, ingest_time::DATE AS load_date, count(*) AS loaded FROM order_events GROUP BY ALL
 ), dates AS (
     SELECT data_source, load_date, coalesce(loaded, 0) AS loaded_rows
-    FROM (SELECT data_source, unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
+    FROM (SELECT data_source,
+                 unnest(generate_series(min(load_date), DATE '2026-01-29', INTERVAL 1 DAY))::DATE AS load_date
           FROM nights GROUP BY data_source)
     LEFT JOIN nights USING (data_source, load_date)
 )

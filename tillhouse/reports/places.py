@@ -3,42 +3,49 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.accents import composed, folded
 from tillhouse.functions.aggregates import orders_and_revenue, sums
-from tillhouse.functions.evaluation import once
+from tillhouse.functions.evaluation import once, using
 from tillhouse.layers.silver import UNKNOWN
 from tillhouse.operators.frames import filled
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import materialize
 
-# How the parts of an address begin, in English and Vietnamese.
-WARD = r"(?iu)\A(?:(?:ward|phường|phuong|xã)[ .]++|[wp]\. ?|(?:ward|[wp]) ?(?=\d))0*(.+)\z"
-DISTRICT = r"(?iu)\A(?:(?:district|quận|huyện) |(?:dist|q)\.|(?:quan|q) ?\d)"
-HOUSE_NUMBER = r"(?iu)\A(?:(?:no\.?|số|#) ?)?(\d++[a-z]?(?:[/-]\d++[a-z]?)*+)(?: |\z)"
+NUMBER = r"\d++[a-z]?(?:[/-]\d++[a-z]?)*+"
+STREET_KIND = r"(?:avenue|ave|boulevard|blvd|lane|ln|road|rd|street|st)\.?"
+
+# How each part of an address begins, in English and Vietnamese, once it is in lower case and without accents. The
+# first that fits tells the part's role, and what it matches is left out of the part's name.
+ROLES = {
+    "filler": r"(?:n/?a|none|null|unknown|0|\d{5,6}|[a-z]{2}|[^\p{L}\d]*+|viet ?nam|usa|united states)\z",
+    "number": rf"(?:(?:no\.?|so|#) ?)?(?={NUMBER}\z)",
+    "box": r"p\.? ?o\.? box ?(?=\d)",
+    "flat": r"(?:apartment|apt|flat|room|suite|unit|can ho|phong)\.? ?#?(?=[a-z]?\d\w*+\z)",
+    "street": rf"(?:(?:no\.?|so|#) ?)?(?={NUMBER} )|(?=duong |.+ {STREET_KIND}(?: {NUMBER})?\z)",
+    "ward": r"(?:ward|phuong|[wp])\.? ?0*(?=\d+[a-z]?\z)|(?:ward|phuong|xa|thi tran) ",
+    "district": r"(?:district|dist|quan|q)\.? ?0*(?=\d+\z)|(?:district|dist\.|quan|huyen|thi xa) ",
+    "city": r"(?:tp\. ?|tp |thanh pho )(?=\S)",
+    "unclear": r"(?=[a-z]\.|.*\d|.+ (?:building|house|tower)\z)",
+}
 
 # Abbreviations at the end of a street name, and their full forms.
 STREET_KINDS = {"Ave": "Avenue", "Blvd": "Boulevard", "Ln": "Lane", "Rd": "Road", "St": "Street"}
 
 
 def standardize_user_addresses(dim_users: DataFrame) -> DataFrame:
-    """Every user's address split into house number, street, ward and city; a part that is not found is null.
+    """Every user's address split into unit, house number, street, ward, district and city, each null if not found.
 
-    Commas and line breaks separate the parts. The street comes before the ward and the city after it; districts and
-    whatever follows the city, such as delivery notes, are left out. Spellings of a city that differ only in case,
-    accents or Unicode form all become its most common one.
+    Commas, line breaks and spaced dashes separate the parts, whose roles are told by their wording; quoted notes are
+    left out. A city is marked as one, or is the only unexplained name after the street, ward and district. Where
+    several names could be it, it is null. Spellings of a ward or city that differ only in case, accents or Unicode
+    form all become its most common one. An address is complete with a street or box, a ward and a city.
     """
-    tidy = F.regexp_replace("address", r"[\h\r]++", " ")
-    parts = F.filter(F.split(F.trim(tidy), r" ?[,;\n] ?"), lambda part: (part != "") & ~part.rlike(DISTRICT))
-    split = dim_users.select("user_id", "address", once(parts).alias("parts"))
-    ward_at = F.array_position(F.transform("parts", lambda part: part.rlike(WARD)), True).cast("int")
-    addresses = materialize(split.withColumn("ward_at", ward_at).select("user_id", "address", *_named_parts()))
-
-    spellings = filled(addresses, "city").groupBy(F.col("city").alias("spelling")).count()
-    same_city = Window.partitionBy(F.collate("spelling", "UNICODE_CI_AI")).orderBy(F.desc("count"), "spelling")
-    cities = spellings.select("spelling", F.first("spelling").over(same_city).alias("city"))
-    is_complete = F.col("street").isNotNull() & F.col("ward").isNotNull() & F.col("city").isNotNull()
-    return lookup(addresses.withColumnRenamed("city", "spelling"), cities, "spelling").select(
-        "user_id", "address", "house_number", "street", "ward", "city", is_complete.alias("is_complete")
-    )
+    split = dim_users.select("user_id", "address", once(F.transform(_parts(), _with_role)).alias("parts"))
+    addresses = materialize(split.select("user_id", "address", *_named_parts()))
+    unified = _with_common_spelling(_with_common_spelling(addresses, addresses, "ward"), addresses, "city")
+    is_reachable = F.col("street").isNotNull() | F.coalesce(F.col("unit").startswith("P.O. Box"), F.lit(False))
+    is_complete = is_reachable & F.col("ward").isNotNull() & F.col("city").isNotNull()
+    return unified.select(*addresses.columns, is_complete.alias("is_complete"))
 
 
 def revenue_by_place(fact_orders: DataFrame, dim_users: DataFrame) -> DataFrame:
@@ -48,18 +55,62 @@ def revenue_by_place(fact_orders: DataFrame, dim_users: DataFrame) -> DataFrame:
     return placed.groupBy("city", "ward").agg(*sums("orders", "revenue"), F.count("user_id").alias("buyers"))
 
 
+def _parts() -> Column:
+    separated = F.regexp_replace(F.regexp_replace("address", r"[\h\r]++", " "), r" ?[,;\n] ?| - ", ",")
+    without_notes = F.regexp_replace(F.trim(separated), r'(?<![^,])"[^"]*+(?:"(?![^,])|\z)', "")
+    return F.filter(F.split(composed(without_notes), ","), lambda part: part != "")
+
+
+def _with_role(part: Column, place: Column) -> Column:
+    def described(role: str, name: Column) -> Column:
+        return F.struct(place.alias("place"), F.lit(role).alias("role"), F.initcap(name).alias("name"))
+
+    def by_wording(plain: Column) -> Column:
+        choices = []
+        for role, pattern in ROLES.items():
+            start = rf"\A(?:{pattern})"
+            name = F.substr(part, F.length(F.regexp_extract(plain, start, 0)) + 1)
+            choices.append(F.when(plain.rlike(start), described(role, name)))
+        return F.coalesce(*choices, described("name", part))
+
+    return using(folded(part), by_wording)
+
+
 def _named_parts() -> list[Column]:
-    parts, ward_at = F.col("parts"), F.col("ward_at")
-    number_stands_alone = F.get(parts, 0).rlike(HOUSE_NUMBER + r"\z")
-    street_parts = F.when(ward_at > 0, ward_at - 1).when(number_stands_alone, 2).otherwise(1)
-    line = F.array_join(F.slice(parts, 1, street_parts), " ")
-    street = F.initcap(F.regexp_replace(line, HOUSE_NUMBER, ""))
+    def having(*roles: str) -> Column:
+        return F.filter("parts", lambda part: part["role"].isin(*roles))
+
+    def first(role: str, field: str = "name") -> Column:
+        return F.get(having(role), 0)[field]
+
+    # A bare name is the street if it follows the house number, or opens an address that goes on.
+    street_place = F.coalesce(first("number", "place") + 1, F.when(F.size("parts") > 1, 0))
+    bare_street = F.get(F.filter(having("name"), lambda part: part["place"] == street_place), 0)
+    street = F.coalesce(F.get(having("street"), 0), bare_street)
+    number = rf"(?i)\A({NUMBER}) | ({NUMBER})\z"
+    has_number = street["name"].rlike(rf"(?i)\A{NUMBER} | {STREET_KIND} {NUMBER}\z")
+    only_number = rf"(?i)\A{NUMBER} (.*+)|(.*) {NUMBER}\z"
+    street_name = F.when(has_number, F.regexp_replace(street["name"], only_number, "$1$2")).otherwise(street["name"])
+    street_name = F.regexp_replace(street_name, r"\A(?:Đường|Duong) (?=\D)", "")
     for short, full in STREET_KINDS.items():
-        street = F.regexp_replace(street, rf" {short}\.?\z", f" {full}")
+        street_name = F.regexp_replace(street_name, rf" {short}\.?\z", f" {full}")
+
+    last_known = F.greatest(street["place"], F.array_max(having("box", "ward", "district")["place"]))
+    names = F.filter(having("name"), lambda part: part["place"] > last_known)["name"]
+    in_street = F.when(has_number, F.trim(F.regexp_extract(street["name"], number, 0)))
     named = {
-        "house_number": F.upper(F.regexp_extract(line, HOUSE_NUMBER, 1)),
-        "street": street,
-        "ward": F.concat(F.lit("Ward "), F.initcap(F.regexp_extract(F.get(parts, ward_at - 1), WARD, 1))),
-        "city": F.initcap(F.get(parts, F.greatest(ward_at, street_parts))),
+        "unit": F.coalesce(F.concat(F.lit("P.O. Box "), first("box")), F.concat(F.lit("Apt "), F.upper(first("flat")))),
+        "house_number": F.upper(F.coalesce(in_street, first("number"))),
+        "street": street_name,
+        "ward": F.concat(F.lit("Ward "), first("ward")),
+        "district": F.concat(F.lit("District "), first("district")),
+        "city": F.coalesce(first("city"), F.when(F.size(names) == 1, F.get(names, 0))),
     }
-    return [F.nullif(value, F.lit("")).alias(name) for name, value in named.items()]
+    return [value.alias(name) for name, value in named.items()]
+
+
+def _with_common_spelling(rows: DataFrame, addresses: DataFrame, column: str) -> DataFrame:
+    spellings = filled(addresses, column).groupBy(F.col(column).alias("spelling")).count()
+    same_place = Window.partitionBy(folded(F.col("spelling"))).orderBy(F.desc("count"), F.desc("spelling"))
+    common = spellings.select("spelling", F.first("spelling").over(same_place).alias(column))
+    return lookup(rows.withColumnRenamed(column, "spelling"), common, "spelling").drop("spelling")

@@ -3,30 +3,34 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import orders_and_revenue
-from tillhouse.functions.money import or_zero, ratio
-from tillhouse.layers.gold import VALID_PRICES, VALID_QUANTITIES
+from tillhouse.functions.money import or_zero, ratio, total
 from tillhouse.layers.silver import LISTING
 from tillhouse.operators.frames import filled
+from tillhouse.operators.lookup import lookup
 from tillhouse.reports.prices import observed_days
 from tillhouse.storage.scratch import materialize
 
-# A day's close this many times above or below the listing's median is a misread price, not an offer.
-GLITCH_FACTOR = 5
+# A price this many times above or below another looks like a slip of the decimal point.
+SLIP_FACTOR = 9
 
+# A tracked price that is seen on this many days in a row is real, however unusual.
+CONFIRMING_DAYS = 3
 
-def price_cuts(silver_prices: DataFrame, min_cut: float = 0.05, max_days: int = 28) -> DataFrame:
-    """Every fall of a listing's daily close by ``min_cut`` or more, with the days the old and the new price held.
 
-    Each of the two spells is counted for at most ``max_days`` next to the cut.
+def price_cuts(silver_prices: DataFrame, min_cut: float = 0.05) -> DataFrame:
+    """Every fall of a listing's daily close by ``min_cut`` or more, with all the days the old and the new price held.
+
+    A brief close that is a slip away from the listing's median counts as misread, and the price before it goes on.
     """
     listing = Window.partitionBy(*LISTING)
-    in_order = listing.orderBy("date_key")
-    price, usual = F.col("close_price"), F.col("usual_price")
+    in_order, price = listing.orderBy("date_key"), F.col("close_price")
+    differs = ~price.eqNullSafe(F.lag(price).over(in_order))
     spells = (
         observed_days(silver_prices)
         .withColumns({"usual_price": F.median(price).over(listing), "last_tracked": F.max("date_key").over(listing)})
-        .where((price < usual * GLITCH_FACTOR) & (price * GLITCH_FACTOR > usual))
+        .withColumn("run", F.count_if(differs).over(in_order))
+        .withColumn("days_seen", F.count("*").over(Window.partitionBy(*LISTING, "run")))
+        .where(_is_near(price, F.col("usual_price")) | (F.col("days_seen") >= CONFIRMING_DAYS))
         .withColumn("old_price", F.lag(price).over(in_order))
         .where(~price.eqNullSafe(F.col("old_price")))
     )
@@ -36,8 +40,8 @@ def price_cuts(silver_prices: DataFrame, min_cut: float = 0.05, max_days: int =
         F.col("date_key").alias("cut_date"),
         "old_price",
         price.alias("new_price"),
-        F.least(F.datediff("date_key", F.lag("date_key").over(in_order)), F.lit(max_days)).alias("days_before"),
-        F.least(F.datediff(ends_before, "date_key"), F.lit(max_days)).alias("days_after"),
+        F.datediff("date_key", F.lag("date_key").over(in_order)).alias("days_before"),
+        F.datediff(ends_before, "date_key").alias("days_after"),
     )
     return changes.where(ratio(F.col("old_price") - F.col("new_price"), "old_price") >= min_cut)
 
@@ -47,41 +51,72 @@ def price_cut_uplift(fact_orders: DataFrame, silver_prices: DataFrame) -> DataFr
 
     Without the cut, the product would have sold as it did at the old price, times ``market_factor``: the change in
     all other products' orders between the two spells. That factor carries the season, the weekdays and the sale
-    days. ``extra_orders_error`` is the standard error for Poisson counts; it is large for products that rarely sell.
-    Amounts outside the valid ranges are typing errors and count as no revenue.
-    """
-    plausible = F.col("price").between(*VALID_PRICES) & F.col("quantity").between(*VALID_QUANTITIES)
-    facts = fact_orders.withColumn("total_amount", F.when(plausible, F.col("total_amount")))
-    sales = filled(facts, "product_id", "date_key").groupBy("product_id", "date_key").agg(*orders_and_revenue())
-    sales = materialize(sales.withColumnRenamed("product_id", "vendor_product_id"))
-    shop = sales.groupBy("date_key").agg(F.sum("orders").alias("shop_orders"))
+    days. On days when several vendors' cuts of a product are in force, the effect is measured from before the first of
+    them and shared by their depth, so it is counted once.
 
+    ``extra_orders_error`` is the standard error for Poisson counts; it is large for products that rarely sell. A cut
+    with no order in either spell has ``has_evidence`` false and null estimates.
+    """
     cuts = price_cuts(silver_prices)
+    cut, is_before = [*LISTING, "cut_date"], F.col("day") < 0
+
+    def before(value: Column | str) -> Column:
+        return F.sum(F.when(is_before, F.col(value) if isinstance(value, str) else value))
+
+    def after(value: Column | str) -> Column:
+        return F.sum(F.when(~is_before, F.col(value) if isinstance(value, str) else value))
+
+    # Both windows hold one row per day of a cut, or per vendor.
+    spell = [before(name).over(Window.partitionBy(cut)).alias(name) for name in ("orders", "revenue", "others")]
+    in_force = Window.partitionBy("vendor_product_id", "date_key", is_before)
+    depth = F.log(ratio("old_price", "new_price"))
     days = (
-        cuts.withColumn("day", F.explode(F.sequence(-F.col("days_before"), F.col("days_after") - 1)))
-        .withColumn("date_key", F.date_add("cut_date", "day"))
-        .join(sales, ["vendor_product_id", "date_key"], "left")
-        .join(shop, "date_key", "left")
+        _sales_by_day(cuts, fact_orders)
+        .withColumn("own_base", F.struct("cut_date", "vendor", F.col("days_before").alias("days"), *spell))
+        .withColumns({"base": F.min("own_base").over(in_force), "share": depth / F.sum(depth).over(in_force)})
     )
-    orders, revenue = F.zeroifnull("orders"), or_zero("revenue")
-    others = F.zeroifnull("shop_orders") - orders
+    share, scale = F.col("share"), F.coalesce(ratio("others", "base.others"), 1 / F.col("base.days"))
+    has_evidence = F.sum("orders") > 0
 
-    def before(value: Column) -> Column:
-        return F.sum(F.when(F.col("day") < 0, value))
+    def extra(name: str) -> Column:
+        return F.when(has_evidence, after(share * (F.col(name) - scale * F.col("base")[name])))
 
-    def after(value: Column) -> Column:
-        return F.sum(F.when(F.col("day") >= 0, value))
-
-    market = F.coalesce(ratio(after(others), before(others)), ratio("days_after", "days_before"))
     # A count of zero is uncertain too, so each count has a variance of at least one.
-    variance = F.greatest(after(orders), F.lit(1)) + market * market * F.greatest(before(orders), F.lit(1))
+    base_error = after(share * scale * F.sqrt(F.greatest("base.orders", F.lit(1))))
+    variance = F.greatest(after(share * share * F.col("orders")), F.lit(1)) + base_error * base_error
     return days.groupBy(cuts.columns).agg(
-        market.alias("market_factor"),
-        before(orders).alias("orders_before"),
-        after(orders).alias("orders_after"),
-        (after(orders) - market * before(orders)).alias("extra_orders"),
-        F.sqrt(variance).alias("extra_orders_error"),
-        before(revenue).alias("revenue_before"),
-        after(revenue).alias("revenue_after"),
-        (after(revenue) - market * before(revenue)).alias("extra_revenue"),
+        has_evidence.alias("has_evidence"),
+        F.coalesce(ratio(after("others"), before("others")), ratio("days_after", "days_before")).alias("market_factor"),
+        before("orders").alias("orders_before"),
+        after("orders").alias("orders_after"),
+        extra("orders").alias("extra_orders"),
+        F.when(has_evidence, F.sqrt(variance)).alias("extra_orders_error"),
+        before("revenue").alias("revenue_before"),
+        after("revenue").alias("revenue_after"),
+        extra("revenue").alias("extra_revenue"),
     )
+
+
+def _sales_by_day(cuts: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Each ``day`` of each cut's two spells, with the product's ``orders`` and ``revenue`` and all ``others``' orders.
+
+    Every order that is counted also earns. If its price is missing or a slip away from the listed one, it is valued at
+    the listed one, and a quantity that is missing or not positive is taken as one.
+    """
+    units = F.sum(F.greatest("quantity", F.lit(1))).alias("units")
+    facts = filled(fact_orders, "product_id", "date_key").withColumnRenamed("product_id", "vendor_product_id")
+    sales = materialize(facts.groupBy("vendor_product_id", "date_key", "price").agg(F.count("*").alias("orders"), units))
+    shop = sales.groupBy("date_key").agg(F.sum("orders").alias("shop_orders"))
+
+    days = cuts.withColumn("day", F.explode(F.sequence(-F.col("days_before"), F.col("days_after") - 1)))
+    days = days.withColumn("date_key", F.date_add("cut_date", "day"))
+    listed = F.when(F.col("day") < 0, F.col("old_price")).otherwise(F.col("new_price"))
+    paid = F.when(_is_near(F.col("price"), listed), F.col("price")).otherwise(listed)
+    sold = lookup(days, sales, ["vendor_product_id", "date_key"]).groupBy(days.columns).agg(
+        F.zeroifnull(F.sum("orders")).alias("orders"), or_zero(total(paid * F.col("units"))).alias("revenue")
+    )
+    return lookup(sold, shop, "date_key").withColumn("others", F.zeroifnull("shop_orders") - F.col("orders"))
+
+
+def _is_near(price: Column, other: Column) -> Column:
+    return (price < other * SLIP_FACTOR) & (price * SLIP_FACTOR > other)
