@@ -70,13 +70,25 @@ def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
 
 def run_sql(data_dir: str | Path, statement: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a DuckDB statement over a folder of tables."""
-    with duckdb.connect() as database:
-        for table in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
+    with _database(data_dir) as database:
         result = database.sql(statement)
         return result.columns, result.fetchall()
 
 
+def sql_types(data_dir: str | Path, statement: str) -> list[str]:
+    """The types of such a statement's columns, by Spark's names."""
+    with _database(data_dir) as database:
+        names = [str(kind).lower() for kind in database.sql(statement).types]
+    return [{"varchar": "string", "integer": "int", "hugeint": "bigint"}.get(name, name) for name in names]
+
+
+def _database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect()
+    for table in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
+    return database
+
+
 def local_path(path: str) -> Path:
     return Path(path.removeprefix("file:"))
 

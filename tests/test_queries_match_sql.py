@@ -1,4 +1,4 @@
-"""Every query that has an SQL specification returns its rows: on sample data, on awkward data and on none."""
+"""Every query that has an SQL specification returns its types and rows: on sample data, on awkward data and on none."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -7,7 +7,7 @@ from importlib import import_module
 import pytest
 
 from tests.odd_shop import OddShop
-from tests.support import assert_same_rows, executed_plan, run_sql, write_tables
+from tests.support import assert_same_rows, executed_plan, run_sql, sql_types, write_tables
 from tillhouse.specs import PACKAGE_FOLDER, spec_sql
 
 PACKAGES = ("ingest", "layers", "learning", "maintenance", "plans", "quality", "reports", "streaming")
@@ -38,7 +38,7 @@ def results(request, spark, folders):
         result = QUERIES[name](spark, folders[data])
         records = result.collect()
         assert not re.search("CartesianProduct|NestedLoopJoin|Python", executed_plan(result))
-        return result.columns, records
+        return result.dtypes, records
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
@@ -51,7 +51,7 @@ def results(request, spark, folders):
 def test_query_returns_the_rows_of_its_specification(results, folders, name, data):
     columns, actual = results[name, data].result()
     expected_columns, expected = run_sql(folders[data], spec_sql(name))
-    assert columns == expected_columns
+    assert columns == list(zip(expected_columns, sql_types(folders[data], spec_sql(name))))
     assert expected or data == "empty"
     assert_same_rows(actual, expected)
 
