@@ -43,6 +43,7 @@ def test_a_day_in_the_life_of_the_lake(spark, lake, tmp_path, capsys):
 
     for command in ("copy-shop", "build-history", "sketch-buyers", "replay-orders", "upsert-products"):
         run(command)
+    run("load-keyed-star")
     run("compact", "users")
     for table in (lake.shop_users, lake.dim_users_history, lake.dim_products_history, lake.buyer_sketches):
         assert table.read().count() == 1

@@ -15,6 +15,7 @@ from tillhouse.ingest import collectors, shop
 from tillhouse.ingest.order_replay import publish_orders
 from tillhouse.layers import history, warehouse
 from tillhouse.layers.bronze import BronzeLoader
+from tillhouse.layers.keyed_star import KeyedStar
 from tillhouse.layers.silver import order_versions
 from tillhouse.maintenance import backfill, compaction, order_merge, product_upsert
 from tillhouse.plans import runs
@@ -67,6 +68,11 @@ class Commands:
         lake.dim_users_history.overwrite(history.dim_users_history(lake.user_snapshots.read()))
         lake.dim_products_history.overwrite(history.dim_products_history(lake.product_crawls.read()))
 
+    def load_keyed_star(self) -> None:
+        """Bring the star on stable integer keys up to date with gold."""
+        lake = self.lake
+        KeyedStar(lake).load(lake.dim_users.read(), lake.dim_products.read(), lake.fact_orders.read())
+
     def sketch_buyers(self) -> None:
         """Rebuild the daily sketches from which active buyers are estimated."""
         store_buyer_sketches(self.lake, self.lake.fact_orders.read(), self.lake.dim_date.read())
