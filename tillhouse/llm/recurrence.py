@@ -6,6 +6,7 @@ as it takes to keep each small. A feature that repeats within a block goes to it
 third of the corpus shares adds no more than one entry per block to any bucket.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -22,6 +23,12 @@ from tillhouse.session import shuffle_partitions
 PARCEL_BLOCK_BYTES = 4 << 20
 TEXT_BYTES_PER_BUCKET = 8 << 20
 
+# With more buckets than this, a block's parcels would be nearly empty. They then go to ranges of buckets first, and a
+# second shuffle repacks the parcels of each range by bucket.
+MAX_DIRECT_BUCKETS = 16_384
+
+PARCEL_SCHEMA = "address long, keys array<{}>, owners array<long>, tags array<int>"
+
 # For a block of texts, three arrays with an entry per feature: its row, a small integer tag and its 64-bit hash.
 Features = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -40,26 +47,41 @@ def recurring_features(texts: DataFrame, features: Features) -> DataFrame:
     buckets = max(shuffle_partitions(texts.sparkSession), text_bytes // TEXT_BYTES_PER_BUCKET)
     # Sorted rows give a retried task the same blocks, and so the same parcels, as the attempt that was lost.
     ordered = texts.select("owner", "text").sortWithinPartitions("owner", "text")
-    schema = "bucket long, fingerprints array<int>, owners array<long>, tags array<int>"
-    parcels = map_blocks(ordered, partial(_parcels, features, buckets), schema, PARCEL_BLOCK_BYTES)
-    return parcels.groupBy("bucket").applyInArrow(_recurring_in_bucket, "owner long, tag int")
+    is_relayed = buckets > MAX_DIRECT_BUCKETS
+    first_hop = partial(_first_parcels, features, buckets, math.isqrt(buckets) if is_relayed else 1)
+    parcels = map_blocks(ordered, first_hop, PARCEL_SCHEMA.format("long" if is_relayed else "int"), PARCEL_BLOCK_BYTES)
+    if is_relayed:
+        by_range = parcels.hint("rebalance", "address").sortWithinPartitions("address", "keys", "owners", "tags")
+        parcels = map_blocks(by_range, _relayed_parcels, PARCEL_SCHEMA.format("int"), PARCEL_BLOCK_BYTES, "keys")
+    return parcels.groupBy("address").applyInArrow(_recurring_in_bucket, "owner long, tag int")
 
 
-def _parcels(features: Features, buckets: int, block: pa.RecordBatch) -> list:
+def _first_parcels(features: Features, buckets: int, buckets_per_parcel: int, block: pa.RecordBatch) -> list:
     rows, tags, hashes = features(block)
-    repeated, surplus = repeats(hashes)
+    keys = ((hashes >> 32) * np.uint64(buckets) >> 32 << 32 | hashes & 0xFFFFFFFF).view(np.int64)
+    return _parcels(keys, block["owner"].to_numpy()[rows], tags.astype(np.int32), buckets_per_parcel)
+
+
+def _relayed_parcels(block: pa.RecordBatch) -> list:
+    return _parcels(*(block[name].flatten().to_numpy() for name in ("keys", "owners", "tags")), 1)
+
+
+def _parcels(keys: np.ndarray, owners: np.ndarray, tags: np.ndarray, buckets_per_parcel: int) -> list:
+    """Pack features by the bucket in the high half of their keys. A parcel for one bucket leaves that half out."""
+    repeated, surplus = repeats(keys)
     distinct = np.flatnonzero(~surplus)
-    bucket = ((hashes[distinct] >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
-    names, sizes = np.unique(bucket, return_counts=True)
-    # The block's own repeats need no other parcel to be recognized, so they travel together in a bucket apart.
-    sent = np.append(distinct[np.argsort(bucket, kind="stable")], np.flatnonzero(repeated))
-    owners = block["owner"].to_numpy()
-    names, sizes = np.append(names.astype(np.int64), owners[0] | -1 << 63), np.append(sizes, repeated.sum())
-    columns = hashes[sent].astype(np.int32), owners[rows[sent]], tags[sent].astype(np.int32)
-    return [names, *(lists(column, sizes) for column in columns)]
+    address = (keys[distinct] >> 32) // buckets_per_parcel
+    address = address.astype(np.min_scalar_type(address.max(initial=0)))
+    addresses, sizes = np.unique(address, return_counts=True)
+    # The block's own repeats need no other parcel to be recognized, so they travel together to an address apart.
+    sent = np.append(distinct[np.argsort(address, kind="stable")], np.flatnonzero(repeated))
+    apart = (keys ^ owners).sum() | -1 << 63
+    addresses, sizes = np.append(addresses.astype(np.int64), apart), np.append(sizes, repeated.sum())
+    keys = keys.astype(np.int32) if buckets_per_parcel == 1 else keys
+    return [addresses, *(lists(column[sent], sizes) for column in (keys, owners, tags))]
 
 
 def _recurring_in_bucket(parcels: pa.Table) -> pa.Table:
-    repeated, _ = repeats(pc.list_flatten(parcels["fingerprints"]).to_numpy())
+    repeated, _ = repeats(pc.list_flatten(parcels["keys"]).to_numpy())
     features = pa.table({"owner": pc.list_flatten(parcels["owners"]), "tag": pc.list_flatten(parcels["tags"])})
     return features.filter(repeated).combine_chunks()
