@@ -26,7 +26,7 @@ def signed(sets: list, frequency, percent: int) -> list[dict[int, int]]:
     return [found[index] for index in range(len(sets))]
 
 
-@pytest.mark.parametrize("percent", [30, 75, 100])
+@pytest.mark.parametrize("percent", [5, 30, 50, 75, 100])
 @pytest.mark.parametrize("frequencies", [[0], [100], [5000], [0, 40, 100, 2000, 5000, 9000]])
 def test_similar_sets_share_a_signature_that_reaches_their_overlap(percent, frequencies):
     random, sets = Random(percent), []

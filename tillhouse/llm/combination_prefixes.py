@@ -16,6 +16,9 @@ from tillhouse.llm.words import mix, ranges, salted
 # Tokens in more sets than this are indexed in pairs, and beyond the second limit in triples.
 CLASS_LIMITS = (32, 1024)
 
+# Under a lower threshold a set has room for so few groups that they would grow large, so all tokens sign alone.
+MIN_COMBINING_PERCENT = 50
+
 # Sets are sorted into levels of size that are this many times apart. The level decides the number of groups.
 LEVEL_RATIO = 4
 _LEVEL_SIZES = LEVEL_RATIO ** np.arange(17)
@@ -41,7 +44,8 @@ def signatures(
 
     # A pair group and a triple group together hide three misses, and a level's smallest set must still have enough.
     groups = ((-(-_LEVEL_SIZES[levels] * percent // 100) - 1) // 3)[signers]
-    partners = np.where(groups > 0, np.searchsorted(CLASS_LIMITS, frequencies[chosen]), 0)
+    combines = (groups > 0) & (percent >= MIN_COMBINING_PERCENT)
+    partners = np.where(combines, np.searchsorted(CLASS_LIMITS, frequencies[chosen]), 0)
     group = np.where(partners > 0, 3 * ((tokens >> 1).view(np.int64) % np.maximum(groups, 1)) + partners, 0)
     by_group = np.lexsort((group, signers))
     earlier = np.empty_like(by_group)
