@@ -11,6 +11,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import read_rows
 from tests.support import assert_same_rows, executed_plan, run_sql, sql_types
 from tillhouse.llm import queries
+from tillhouse.llm.__main__ import main
 from tillhouse.specs import spec_sql
 
 DATA = ["sample", "odd", "empty"]
@@ -117,3 +118,8 @@ def test_shards_are_even_and_describe_their_texts(result, corpora, data):
     texts = [(key, (text or "").encode()) for key, text in read_rows(corpora[data], "documents", "doc_id", "text")]
     assert_same_rows([row[:3] for row in placed], [(key, len(text) + 16, zlib.crc32(text)) for key, text in texts])
     assert Counter((row.shard, row.slot) for row in placed) == Counter((n % 40, n // 40) for n in range(len(placed)))
+
+
+def test_the_command_line_writes_a_whole_result(spark, result, corpora, tmp_path):
+    main(["license_scan", "--data-dir", corpora["odd"], "--output", str(tmp_path / "licenses")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "licenses")).collect(), result("license_scan", "odd"))
