@@ -67,3 +67,8 @@ def test_overlapping_secrets_are_redacted_as_one_stretch(spark, ledger):
         (1, "é [REDACTED], [REDACTED][REDACTED]!", 35),
         (2, None, 7),
     ]
+
+
+def test_a_long_text_full_of_secrets_is_redacted_whole(spark, ledger):
+    redacted = redact_secrets(documents(spark, [(1, "é token=made-up-1\n" * 100_000)]), ledger)
+    assert rows(redacted, "text") == [("é [REDACTED]\n" * 100_000,)]

@@ -69,7 +69,7 @@ def map_blocks(
 
     It returns the columns of ``schema`` in order, each as a list or a NumPy or Arrow array, with any number of rows.
     """
-    _prepare_workers(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,6 +110,15 @@ def stored(rows: DataFrame) -> DataFrame:
     return stored_counted(rows)[0]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small, and let Python workers import the library from a checkout that is not installed."""
+    set_default(configure(spark), "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    environment = spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if LIBRARY_FOLDER not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, LIBRARY_FOLDER])
+
+
 def _blocks(batch: pa.RecordBatch, bulk: pa.Array, block_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = pc.multiply(bulk.value_lengths(), 8) if pa.types.is_list(bulk.type) else pc.binary_length(bulk)
     bounds = np.append(0, np.cumsum(sizes.to_numpy()))
@@ -118,12 +127,3 @@ def _blocks(batch: pa.RecordBatch, bulk: pa.Array, block_bytes: int) -> Iterator
         end = max(start + 1, np.searchsorted(bounds, bounds[start] + block_bytes, "right") - 1)
         yield batch.slice(start, end - start)
         start = end
-
-
-def _prepare_workers(spark: SparkSession) -> None:
-    """Keep Arrow batches small, and let Python workers import the library from a checkout that is not installed."""
-    set_default(configure(spark), "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
-    environment = spark.sparkContext.environment
-    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
-    if LIBRARY_FOLDER not in folders:
-        environment["PYTHONPATH"] = os.pathsep.join([*folders, LIBRARY_FOLDER])

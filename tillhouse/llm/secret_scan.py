@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.corpus import content_address, map_blocks, stored, stored_counted, whole_text
+from tillhouse.llm.corpus import content_address, map_blocks, prepare_workers, stored, stored_counted, whole_text
 from tillhouse.operators.lookup import lookup
 from tillhouse.sizing import spread_for_parsing
 from tillhouse.storage.files import Files
@@ -131,7 +131,10 @@ def redact_secrets(docs: DataFrame, ledger: BlobLedger, rules: Sequence[Rule] =
     secrets = stored(found.select("blob", "secrets").distinct())
     rows = docs.select(F.struct("*").alias("document"), content_address(whole_text()).alias("blob"))
     rows = lookup(rows, secrets, "blob")
-    cleaned = F.when(F.col("secrets").isNotNull(), _redacted(F.make_valid_utf8("document.text"), F.col("secrets")))
+    prepare_workers(docs.sparkSession)
+    # Only the texts that have a secret are handed to Python.
+    leaking = F.when(F.col("secrets").isNotNull(), F.make_valid_utf8("document.text"))
+    cleaned = F.udf(_redacted, "string", useArrow=True)(leaking, "secrets.start", "secrets.end")
     document = F.col("document").withField("text", F.coalesce("cleaned", "document.text"))
     if "n_chars" in docs.columns:
         length = F.length("cleaned").cast(docs.schema["n_chars"].dataType)
@@ -159,12 +162,12 @@ def _current_secrets(findings: Column, current: Column) -> Column:
     return F.sort_array(F.filter(F.transform(findings, ranked), lambda finding: finding["rank"] > 0))["secret"]
 
 
-def _redacted(text: Column, secrets: Column) -> Column:
-    def add(done: Column, secret: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, secret["start"] - done["end"])
-        addition = F.when(secret["start"] >= done["end"], F.concat(between, F.lit(REDACTED))).otherwise("")
-        end = F.greatest(done["end"], secret["end"])
-        return F.struct(F.concat(done["text"], addition).alias("text"), end.alias("end"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(secrets, nothing, add, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+def _redacted(text: str | None, starts: Sequence[int], ends: Sequence[int]) -> str | None:
+    if text is None:
+        return None
+    pieces, reached = [], 0
+    for start, end in zip(starts, ends):
+        if start >= reached:
+            pieces += [text[reached:start], REDACTED]
+        reached = max(reached, end)
+    return "".join([*pieces, text[reached:]])
