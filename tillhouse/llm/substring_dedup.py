@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import lists, map_blocks, row_key, stored, texts_of, utf8
+from tillhouse.llm.corpus import content_address, lists, map_blocks, row_key, stored, texts_of, utf8
 from tillhouse.llm.recurrence import owner, recurring_features
 from tillhouse.llm.words import MIX_1, Texts, Words
+from tillhouse.operators.lookup import lookup
 
 # Perfect difference covers, by their period.
 DIFFERENCE_COVERS = {
@@ -56,28 +57,49 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
         raise ValueError("a window needs at least one word")
     cover = _Cover(window_words)
     texts = texts_of(docs, owner())
-    anchors = stored(
-        recurring_features(texts, cover.anchors).groupBy("owner").agg(F.collect_set("tag").alias("anchors"))
-    )
+    anchors = recurring_features(texts, cover.anchors).groupBy("owner").agg(F.collect_set("tag").alias("anchors"))
+    known = stored(anchors.join(_whole_copies(texts), "owner", "left"))
 
     # Both uses of this join read one shuffle of the texts.
-    anchored = texts.join(anchors, "owner", "left").select("*", row_key())
+    text_hash = F.col("row_key.text_hash")
+    anchored = texts.join(known, "owner", "left").select("*", row_key())
+    anchored = anchored.withColumns(
+        {
+            "is_copy": F.coalesce(F.array_contains("copies", text_hash), F.lit(False)),
+            "variant": F.when(F.col("has_variants"), text_hash).otherwise(0),
+        }
+    )
     windows = map_blocks(
-        anchored.where(F.col("anchors").isNotNull()),
+        anchored.where(F.col("anchors").isNotNull() & ~F.col("is_copy")),
         cover.extended_windows,
-        "hash long, more_hash int, lacks_id boolean, owner long, text_hash long, place int",
+        "hash long, more_hash int, lacks_id boolean, owner long, variant long, place int",
     )
     earliest = windows.groupBy("hash", "more_hash").agg(
-        F.min(F.struct("lacks_id", "owner", "text_hash", "place")).alias("copy")
+        F.min(F.struct("lacks_id", "owner", "variant", "place")).alias("copy")
     )
     originals = earliest.groupBy("copy.owner").agg(
-        F.collect_list(F.struct("copy.text_hash", "copy.place")).alias("originals")
+        F.collect_list(F.struct("copy.variant", "copy.place")).alias("originals")
     )
-    own = F.filter("originals", lambda copy: copy["text_hash"] == F.col("row_key.text_hash"))
+    own = F.filter("originals", lambda copy: copy["variant"] == F.col("variant"))
     judged = anchored.join(originals, "owner", "left").withColumn("originals", own["place"])
     return map_blocks(judged, cover.cut_copies, RESULT_SCHEMA)
 
 
+def _whole_copies(texts: DataFrame) -> DataFrame:
+    """Per ``owner``: the hashes of its texts that an earlier document has too, and whether it has different texts.
+
+    Such a copy holds the earliest of no window, so its windows need not be compared at all.
+    """
+    contents = stored(texts.select("owner", row_key(), content_address(F.col("text")).alias("content")))
+    earliest = F.min(F.struct(F.col("row_key.doc_id").isNull(), "row_key"))["row_key"].alias("earliest")
+    compared = lookup(contents, contents.groupBy("content").agg(earliest), "content", "inner")
+    text_hash = F.col("row_key.text_hash")
+    return compared.groupBy("owner").agg(
+        F.collect_set(F.when(F.col("row_key") != F.col("earliest"), text_hash)).alias("copies"),
+        (F.min(text_hash) != F.max(text_hash)).alias("has_variants"),
+    )
+
+
 @dataclass(frozen=True)
 class _Cover:
     """The work on a block of texts, for windows of ``window`` words."""
@@ -104,7 +126,7 @@ class _Cover:
             words.window_hashes(self.window, MIX_1)[chosen].astype(np.int32),
             block["doc_id"].is_null().take(rows),
             block["owner"].take(rows),
-            block["row_key"].field("text_hash").take(rows),
+            block["variant"].take(rows),
             words.places[chosen],
         ]
 
