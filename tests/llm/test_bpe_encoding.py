@@ -4,6 +4,7 @@ import json
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,3 +69,9 @@ def test_a_tokenizer_that_does_not_split_at_words_is_refused():
     model = {"type": "BPE", "vocab": {"s": 0, " ": 1, "s ": 2}, "merges": [["s", " "]]}
     with pytest.raises(ValueError, match="word ends"):
         Codec(json.dumps({"model": model}))
+
+
+@pytest.mark.parametrize("ids", [[], [320, 49407], [320, 1_000_000, 321]])
+def test_decoding_equals_the_librarys_even_for_unknown_ids(codecs, ids):
+    decoded = codecs[TOKENIZERS[0]].decode(pa.array([ids], pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [tokenizer().decode(ids, skip_special_tokens=False)]

@@ -8,8 +8,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tillhouse.llm.corpus import lists
+
 # A space or line feed after a character that is not white space. Tokenization starts afresh there, whatever came before.
 # The four bytes are those that come second to last in the UTF-8 of the white space beyond ASCII.
 WIDE_SPACE_BYTES = b"\xc2\x9a\x80\x81"
@@ -34,6 +37,7 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokens = pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())), pa.string())
         self._remembered: dict[bytes, bytes] = {}
         if self.encode([_PROBE])[0].tolist() != self._encode_directly(_PROBE):
             raise ValueError("this tokenizer does not start afresh at word ends, so its chunks cannot be reused")
@@ -46,14 +50,22 @@ class Codec:
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = pa.array(self._packed_ids(distinct), pa.large_binary()).take(words.indices)
         _, offsets, values = packed.buffers()
         edges = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, bounds)] // 4
         return np.split(np.frombuffer(values, np.int32, edges[-1]), edges[1:])[:-1]
 
-    def decode(self, ids: Sequence[np.ndarray]) -> list[str]:
-        """The text of each sequence of ids, special tokens included."""
-        return self._tokenizer.decode_batch([sequence.tolist() for sequence in ids], skip_special_tokens=False)
+    def decode(self, sequences: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, special tokens included. Ids that are not in the vocabulary are skipped."""
+        ids = sequences.flatten().to_numpy()
+        if self._tokenizer.decoder is None and (ids.view(np.uint32) < len(self._tokens)).all():
+            # Without a decoder, the library only joins the tokens by spaces. Arrow does that several times faster.
+            tokens = self._tokens.take(ids)
+            if not tokens.null_count:
+                return pc.binary_join(lists(tokens, sequences.value_lengths().to_numpy()), " ")
+        as_lists = [sequence.values.to_numpy().tolist() for sequence in sequences]
+        return pa.array(self._tokenizer.decode_batch(as_lists, skip_special_tokens=False), pa.string())
 
     def stitch(self, text: bytes, ends: Sequence[int], parts: Sequence[np.ndarray]) -> np.ndarray:
         """The ids of ``text``, from those of its consecutive parts, which were each encoded alone."""

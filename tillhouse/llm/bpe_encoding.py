@@ -64,7 +64,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False,
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Each row's ``doc_id`` and the ``text`` that its ``ids`` decode to. Null lists and null ids count as none."""
     tokenizer = encoded.sparkSession.sparkContext.broadcast(_definition(tokenizer_file))
-    ids = F.array_compact(F.coalesce("ids", F.array())).alias("ids")
+    ids = F.array_compact(F.coalesce("ids", F.array())).cast("array<int>").alias("ids")
     rows = encoded.select(F.col("doc_id").cast("long"), ids)
     return map_blocks(rows, partial(_decoded, tokenizer), "doc_id long, text string", sized_by="ids")
 
@@ -133,9 +133,9 @@ class _Encoder:
             codec.stitch(text, [end for _, end, _ in parts], [next(gap_ids) if i is None else i for _, _, i in parts])
             for text, parts in zip(texts, layouts)
         ]
-        decoded = codec.decode(sequences) if self.decode else [None] * len(texts)
+        ids = _id_lists(sequences)
         shared_bytes = [sum(end - start for start, end, _ in chunks) for chunks in reused]
-        return [block["doc_id"], _id_lists(sequences), decoded, shared_bytes]
+        return [block["doc_id"], ids, codec.decode(ids) if self.decode else [None] * len(ids), shared_bytes]
 
 
 def _definition(tokenizer_file: str) -> str:
@@ -176,4 +176,4 @@ def _id_lists(sequences: list[np.ndarray]) -> pa.ListArray:
 
 
 def _decoded(tokenizer: Broadcast, block: pa.RecordBatch) -> list:
-    return [block["doc_id"], codec_for(tokenizer.value).decode([ids.values.to_numpy() for ids in block["ids"]])]
+    return [block["doc_id"], codec_for(tokenizer.value).decode(block["ids"])]
