@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.session import configure, set_default
-from tillhouse.sizing import spread_for_parsing
+from tillhouse.sizing import estimated_bytes, spread_for_parsing
 from tillhouse.storage.scratch import materialize_counted
 
 # Python works on about this much text at a time, which bounds its memory. A longer text is a block of its own.
@@ -49,7 +49,8 @@ def content_address(content: Column) -> Column:
 
 def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
     """The ``doc_id`` and ``text`` of each document with some other columns, spread over the cores."""
-    return spread_for_parsing(docs.select(doc_id(), whole_text(), *others))
+    # The texts are nearly all of the table, though Spark's estimate would shrink with every column that is left out.
+    return spread_for_parsing(docs.select(doc_id(), whole_text(), *others), estimated_bytes(docs))
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
