@@ -119,7 +119,8 @@ def test_a_payload_cannot_pass_by_imitating_the_wrapper(spark):
     # Made-up forgeries, each with the mark of the honest text that it starts or ends with.
     honest = '{"id":"a"}'
     mark = json.dumps(dict.fromkeys(["id", "_mark"], hashlib.sha256(honest.encode()).hexdigest()[:32]))
-    forged = [f"{honest},{mark}]}} junk", f'{{}}],"three":[{mark},{honest}', honest + ',{"id":"end_5f0c9b7e41d2"}]} junk']
+    forged = [f"{honest},{mark}]}} junk", f'{{}}],"three":[{mark},{honest}']
+    forged.append(honest + ',{"id":"end_5f0c9b7e41d2"}]} junk')
     assert [fields for _, fields in evaluate(spark, lambda text: object_fields(text, NAMES), forged)] == [None] * 3
     assert [accepted for _, accepted in evaluate(spark, is_object, forged)] == [False] * 3
 

@@ -192,7 +192,8 @@ def test_similarity_join_misses_no_pair(spark, monkeypatch, threshold, tile_rows
 
 @pytest.mark.parametrize(("min_baskets", "masked", "listed"), [(1, 5, 256), (3, 5, 11), (3, 70, 2), (3, 1024, 256)])
 def test_frequent_pairs_count_baskets_of_every_size(spark, monkeypatch, min_baskets, masked, listed):
-    for limit, value in {"SMALL_BASKET": 2, "TILE_ITEMS": 4, "MASKED_BASKETS": masked, "LISTED_BASKETS": listed}.items():
+    limits = {"SMALL_BASKET": 2, "TILE_ITEMS": 4, "MASKED_BASKETS": masked, "LISTED_BASKETS": listed}
+    for limit, value in limits.items():
         monkeypatch.setattr(cooccurrence, limit, value)
     random = Random(9)
     baskets = [random.sample(range(150), random.choice([1, 2, 2, 3, 9, 12, 40])) for _ in range(200)] + [range(150)]

@@ -16,8 +16,8 @@ INSTANT = timedelta(microseconds=1)
 
 def test_equal_buyers_get_equal_scores_by_those_strictly_worse(spark):
     last, earlier = date(2025, 12, 31), date(2025, 12, 1)
-    bought = [("a", last, 5), ("b", last, 5), ("c", last, None), ("d", earlier, -1), ("e", earlier, 4), ("e", earlier, 1)]
-    bought += [("e", date(2026, 1, 1), 99), (None, last, 99)]
+    bought = [("a", last, 5), ("b", last, 5), ("c", last, None), ("d", earlier, -1)]
+    bought += [("e", earlier, 4), ("e", earlier, 1), ("e", date(2026, 1, 1), 99), (None, last, 99)]
     facts = [{"user_id": user, "date_key": day, "total_amount": amount} for user, day, amount in bought]
     scores = customer_rfm(frame(spark, schemas.FACT_ORDERS, facts), gold.dim_date(spark))
     assert [kind for _, kind in scores.dtypes] == ["string", "int", "bigint", "decimal(38,2)", "int", "int", "int"]
@@ -66,7 +66,8 @@ def test_a_discount_is_supported_by_day_30_but_not_by_day_31_or_its_own(spark):
         loaded({"vendor": "v", "vendor_product_id": key, "price": 80.0, "original_price": 100.0}, midnight + INSTANT)
         for key in seen
     ]
-    judged = inflated_discounts(frame(spark, schemas.BRONZE_PRODUCTS, offers), frame(spark, schemas.SILVER_PRICES, prices))
+    crawls = frame(spark, schemas.BRONZE_PRODUCTS, offers)
+    judged = inflated_discounts(crawls, frame(spark, schemas.SILVER_PRICES, prices))
     assert rows(judged, "vendor_product_id", "observations", "verdict") == [
         ("day 30", 1, "supported"),
         ("day 31", 1, "inflated"),

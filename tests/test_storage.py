@@ -64,7 +64,7 @@ def test_a_load_is_appended_once_and_an_empty_one_not_at_all(spark, lake):
 def test_a_rebuild_that_fails_while_writing_leaves_the_table(spark, request, kind):
     table = request.getfixturevalue(kind)
     with pytest.raises(Exception, match="bad row"):
-        table.overwrite(spark.range(9).selectExpr("if(id < 8, id, raise_error('bad row')) AS n", "current_date() AS day"))
+        table.overwrite(spark.range(9).selectExpr("if(id < 8, id, raise_error('bad row')) AS n", "curdate() AS day"))
     assert rows(table.read()) == rows(spark.read.parquet(table.path)) == STORED
 
 
@@ -83,7 +83,7 @@ def test_replacing_dates_empties_those_without_rows_and_spares_the_others(dated)
     dated.replace_dates(moved, ["2025-01-06", tables.NO_DATE])
     assert rows(dated.read()) == [(1, FRIDAY), (2, TUESDAY), (3, FRIDAY)]
     assert data_files(f"{dated.path}/day=2025-01-07") == untouched
-    assert {file.relative_to(local_path(dated.workspace)).parts[0] for file in data_files(dated.workspace)} == {"replaced"}
+    assert data_files(dated.workspace) == data_files(f"{dated.workspace}/replaced")
 
 
 def test_replaced_dates_are_written_once(dated):

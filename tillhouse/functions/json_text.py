@@ -132,7 +132,8 @@ def _quote_nested_values(text: Column) -> Column:
         value = F.when(member.startswith("{") | member.startswith("["), as_string).otherwise(member)
         return F.concat(F.when(index % 2 == 1, ":").when(index > 0, ",").otherwise(""), value)
 
-    return F.when(is_object(text), F.concat(F.lit("{"), F.array_join(F.transform(_members(text), flat), ""), F.lit("}")))
+    inner = F.array_join(F.transform(_members(text), flat), "")
+    return F.when(is_object(text), F.concat(F.lit("{"), inner, F.lit("}")))
 
 
 def _last_of_each_name(fields: Column) -> Column:

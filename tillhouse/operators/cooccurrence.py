@@ -103,7 +103,7 @@ class _Masks:
 
 
 class _MasksAndLists(_Masks):
-    """Adds each item's ``list`` of further large baskets, and a 64-bit ``hint`` that rules out most overlaps at once."""
+    """Adds each item's ``list`` of further large baskets, and a 64-bit ``hint`` that rules out most overlaps."""
 
     def completed(self, items: DataFrame, entries: DataFrame) -> DataFrame:
         further = entries.where(F.isnotnull("size") & F.isnull("place"))

@@ -105,7 +105,8 @@ def _sales_by_day(cuts: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """
     units = F.sum(F.greatest("quantity", F.lit(1))).alias("units")
     facts = filled(fact_orders, "product_id", "date_key").withColumnRenamed("product_id", "vendor_product_id")
-    sales = materialize(facts.groupBy("vendor_product_id", "date_key", "price").agg(F.count("*").alias("orders"), units))
+    sales = facts.groupBy("vendor_product_id", "date_key", "price").agg(F.count("*").alias("orders"), units)
+    sales = materialize(sales)
     shop = sales.groupBy("date_key").agg(F.sum("orders").alias("shop_orders"))
 
     days = cuts.withColumn("day", F.explode(F.sequence(-F.col("days_before"), F.col("days_after") - 1)))

@@ -86,6 +86,7 @@ class ShopDatabase:
         connect = java.sql.DriverManager.getConnection
         if class_name := self.properties.get("driver"):
             # The manager does not see a jar that was given to spark-submit.
-            connect = java.lang.Thread.currentThread().getContextClassLoader().loadClass(class_name).newInstance().connect
+            loader = java.lang.Thread.currentThread().getContextClassLoader()
+            connect = loader.loadClass(class_name).newInstance().connect
         with closing(connect(self.url, properties)) as connection:
             connection.createStatement().execute(statement)

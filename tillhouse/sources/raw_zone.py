@@ -128,7 +128,8 @@ class RawFolder(RawZone):
         """Only the folders whose files differ from the taken ones, told by a checksum of their paths."""
         checksum = F.sum(F.conv(F.substring(F.md5("file_path"), 1, CHECKSUM_DIGITS), 16, 10).cast("decimal(28, 0)"))
         known = dict(taken.groupBy(F.regexp_replace("file_path", r"/[^/]*+\z", "")).agg(checksum).collect())
-        changed = {folder: names for folder, names in self._list(source) if known.get(folder) != _checksum(folder, names)}
+        listed = self._list(source)
+        changed = {folder: names for folder, names in listed if known.get(folder) != _checksum(folder, names)}
         return RawFolder(self._lake, changed)
 
     def files(self, source: RawSource | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ OPTIONS_PREFIX = "spark.tillhouse.kafka.option"
 
 
 def topic_name(spark: SparkSession) -> str:
-    """The topic that the session names, by default that of the orders. It is also the topic's folder in the raw zone."""
+    """The topic that the session names, by default that of the orders. Its folder in the raw zone has this name."""
     name = spark.conf.get(TOPIC_SETTING, ORDER_TOPIC)
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
         raise ValueError(f"{name!r} is not the name of one topic")

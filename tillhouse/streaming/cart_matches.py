@@ -1,8 +1,8 @@
 """Matching the stream of cart additions with the stream of live orders.
 
 A stream-stream join would emit every cart and order pair of a user and product, and could not drop state while
-either side may be arbitrarily behind. Here both streams are logged by day, user and product, and each batch redoes, with
-an as-of join, only the cart lines of its own users and products on the days that it can affect.
+either side may be arbitrarily behind. Here both streams are logged by day, user and product, and each batch redoes,
+with an as-of join, only the cart lines of its own users and products on the days that it can affect.
 """
 
 from datetime import timedelta
