@@ -26,8 +26,8 @@ ODD_TEXTS = [
     "ONE",
     "1 2 3 4",
     "1 2 3 4 5",
-    "nul\0byte \x1c and wide space\u0085 　 here",
-    "İstanbul ΣΟΦΟΣ ſecret=abcdefgh toKen=abcdefgh É é 😀😀 日本語のテキスト",
+    "nul\0byte \x1c and\u00a0wide\u2003space\u0085 \u3000 here",
+    "İstanbul ΣΟΦΟΣ ſecret=abcdefgh toKen=abcdefgh É e\u0301 😀😀 日本語のテキスト",
     "<|endoftext|> it's <|startoftext|>'ll",
     "a a a a a a a a a a a a a a a a a a a a a a a a a a a a a a",
     "same line\nsame line\n\n \nsame line\r\nsame line",
@@ -65,7 +65,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     item, original = prose(1, 40), prose(2, 120)
     texts = [*ODD_TEXTS, text_of(prose(3, 150_000), original), text_of(original), text_of(original).upper()]
     texts += [text_of(edited(original, 4, 1)), text_of(prose(5, 80), item), text_of(prose(6, 70), ["token=made-up-1"])]
-    docs = [(n - 5, text, [None, "aa", "bb"][n % 3], [None, "", "a", "A "][n % 4], None) for n, text in enumerate(texts)]
+    languages, sources = [None, "aa", "bb"], [None, "", "a", "A "]
+    docs = [(n - 5, text, languages[n % 3], sources[n % 4], None) for n, text in enumerate(texts)]
     docs += [docs[-1], docs[-2], docs[0], (2**62, text_of(original)), (None, text_of(original)), (None, None)]
     docs += [(doc_id, text_of(prose(seed, 60))) for seed, doc_id in enumerate([None, None, 99, 99], 10)]
     items = [(2, text_of(item)), (10, text_of(item)), (2, "One!"), (3, None), (4, "?!"), (None, "4 5")]

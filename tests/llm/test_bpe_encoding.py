@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tests.llm.brute_force import tokenizer, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, text_of
@@ -17,7 +18,7 @@ from tillhouse.llm.bpe_encoding import content_defined_chunks, decode_documents,
 from tillhouse.llm.words import Texts
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-PIECES = [*"    \n\t\r  　\x1ćΣİ😀日7.!", "the", "ing", "e", "'ll", "'", "<|endoftext|>", "<|"]
+PIECES = [*"    \n\t\r\u00a0\u2003\u3000\x1c\u0301Σİ😀日7.!", "the", "ing", "e", "'ll", "'", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,9 @@ def codecs():
 
 @pytest.mark.parametrize("name", TOKENIZERS)
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-@given(pieces=st.lists(st.sampled_from(PIECES), min_size=40, max_size=120), cuts=st.sets(st.integers(0, 200), max_size=9))
+@given(
+    pieces=st.lists(st.sampled_from(PIECES), min_size=40, max_size=120), cuts=st.sets(st.integers(0, 200), max_size=9)
+)
 def test_parts_cut_anywhere_are_stitched_to_the_ids_of_the_whole(codecs, name, pieces, cuts):
     text = "".join(pieces)
     edges = sorted({0, len(text), *(cut % len(text) for cut in cuts)})
@@ -75,3 +78,10 @@ def test_a_tokenizer_that_does_not_split_at_words_is_refused():
 def test_decoding_equals_the_librarys_even_for_unknown_ids(codecs, ids):
     decoded = codecs[TOKENIZERS[0]].decode(pa.array([ids], pa.list_(pa.int32())))
     assert decoded.to_pylist() == [tokenizer().decode(ids, skip_special_tokens=False)]
+
+
+def test_a_tokenizer_with_a_token_of_several_words_is_refused():
+    extended = Tokenizer.from_file(tokenizer_file())
+    extended.add_tokens(["two words"])
+    with pytest.raises(ValueError, match="word ends"):
+        Codec(extended.to_str())

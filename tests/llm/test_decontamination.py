@@ -29,7 +29,7 @@ def test_texts_of_few_distinct_words_equal_brute_force_even_if_the_filter_is_ful
 
 def test_exactly_a_twentieth_contaminates_and_twelve_words_do_not_hit(spark):
     item = prose(1, 30)
-    texts = [text_of(prose(2, 247), item[5:18]), text_of(item[:13], prose(3, 248)), text_of(item[:12], ["x"], item[18:])]
+    texts = map(text_of, [prose(2, 247) + item[5:18], item[:13] + prose(3, 248), [*item[:12], "x", *item[18:]]])
     found = find_contamination(documents(spark, list(enumerate(texts))), frame(spark, BENCHMARK, [(7, text_of(item))]))
     assert rows(found, "doc_id", "hit_words", "item_ids", "contaminated") == [
         (0, list(range(247, 260)), ["7"], True),

@@ -19,7 +19,8 @@ from tillhouse.llm.words import mix
 def signed(sets: list, frequency, percent: int) -> list[dict[int, int]]:
     """For each set of small integers, its signatures with their reach."""
     members = [member for each in sets for member in each]
-    arguments = np.array(list(map(len, sets))), mix(np.array(members, np.uint64)), np.array(list(map(frequency, members)))
+    tokens, frequencies = mix(np.array(members, np.uint64)), np.array(list(map(frequency, members)))
+    arguments = np.array(list(map(len, sets))), tokens, frequencies
     found = defaultdict(dict)
     for index, signature, reach in zip(*(array.tolist() for array in signatures(*arguments, percent))):
         found[index][signature] = reach
@@ -69,7 +70,8 @@ def test_all_pairs_equal_brute_force(spark, families):
 @pytest.mark.parametrize(("width", "percent"), [(5, 75), (2, 90)])
 def test_groups_equal_brute_force(spark, families, width, percent):
     groups = near_duplicate_groups(documents(spark, families), width, percent)
-    assert rows(groups, "doc_id", "n_shingles", "component_id") == sorted(brute_force.components(families, width, percent))
+    expected = brute_force.components(families, width, percent)
+    assert rows(groups, "doc_id", "n_shingles", "component_id") == sorted(expected)
 
 
 def test_exactly_three_quarters_link(spark):

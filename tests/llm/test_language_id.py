@@ -16,7 +16,8 @@ EXAMPLES = [(1, "the cat", "en"), (2, "The hat!", "en"), (3, "le thé", "fr"), (
 
 def predictions(spark, examples, texts):
     model = train_language_model(documents(spark, examples))
-    return [row[1:] for row in rows(identify_languages(documents(spark, list(enumerate(texts))), model).drop("row_key"))]
+    found = identify_languages(documents(spark, list(enumerate(texts))), model)
+    return [row[1:] for row in rows(found, "doc_id", "lang_pred", "score")]
 
 
 def test_scores_are_the_posteriors_of_plain_naive_bayes(spark):

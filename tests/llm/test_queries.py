@@ -26,7 +26,8 @@ COLUMNS = {
     "license_scan": "doc_id:bigint n_matches:bigint licenses:string coverage:double spans:string",
     "sharding": "doc_id:bigint size:bigint text_crc32:bigint law:string shard:int slot:bigint grown_shard:int",
     "substring_dedup": "doc_id:bigint n_words:bigint n_removed:bigint kept_sha256:string",
-    "decontamination": "doc_id:bigint n_words:bigint n_hit:bigint n_items:bigint items_sha256:string contaminated:boolean",
+    "decontamination": """doc_id:bigint n_words:bigint n_hit:bigint n_items:bigint items_sha256:string
+        contaminated:boolean""",
     "jaccard_join": "doc_id:bigint n_shingles:bigint component_id:bigint group_size:bigint",
 }
 
@@ -41,7 +42,7 @@ BRUTE_FORCE = {
 
 @pytest.fixture(scope="module")
 def result(spark, corpora):
-    """The rows of a query on one of the corpora. All are run a few at a time, for inputs this small leave cores idle."""
+    """The rows of a query on one of the corpora. They run a few at a time, for such small inputs leave cores idle."""
 
     def run(name, data):
         found = getattr(queries, name)(spark, corpora[data])

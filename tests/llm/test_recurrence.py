@@ -23,7 +23,7 @@ def test_exactly_the_repeated_words_recur(spark, monkeypatch, direct_buckets):
     for name, value in limits.items():
         monkeypatch.setattr(recurrence, name, value)
     random = Random(1)
-    texts = [[random.choice(["hot", *map(str, random.sample(range(30_000), 2))]) for _ in range(n % 90)] for n in range(400)]
+    texts = [[str(random.randrange(30_000)) if at % 3 else "hot" for at in range(n % 90)] for n in range(400)]
     counts = Counter(word for words in texts for word in words)
     docs = texts_of(documents(spark, list(enumerate(map(" ".join, texts)))), recurrence.owner())
     expected = {(n, place) for n, words in enumerate(texts) for place, word in enumerate(words) if counts[word] > 1}

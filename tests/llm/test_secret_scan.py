@@ -38,7 +38,8 @@ def test_only_unseen_blobs_are_scanned_and_findings_reach_all_paths(spark, ledge
 
 def test_a_changed_rule_alone_is_run_again_and_replaces_its_findings(spark, ledger):
     history = [("a", 1, "pin 1234 and pin 123456")]
-    assert scan(spark, ledger, history, [*BASE_RULES, Rule("pin", r"\d+")]) == [("a", 1, ("pin", 4, 8), ("pin", 17, 23))]
+    both = [("a", 1, ("pin", 4, 8), ("pin", 17, 23))]
+    assert scan(spark, ledger, history, [*BASE_RULES, Rule("pin", r"\d+")]) == both
     assert scan(spark, ledger, history, [*BASE_RULES, Rule("pin", r"\d+", 6)]) == [("a", 1, ("pin", 17, 23))]
     assert scanned_pairs(ledger) == len(BASE_RULES) + 2
 
@@ -58,7 +59,8 @@ def test_further_kinds_are_found_beside_the_base_ones(spark, ledger):
         "url_login": "://user:made-up@",
     }
     found = scan_secrets(documents(spark, [(n, f"a {text} b") for n, text in enumerate(samples.values())]), ledger)
-    assert [secrets for _, secrets in rows(found.drop("blob"))] == [[(k, 2, 2 + len(text))] for k, text in samples.items()]
+    expected = [[(kind, 2, 2 + len(text))] for kind, text in samples.items()]
+    assert rows(found, "doc_id", "secrets") == list(enumerate(expected))
 
 
 def test_overlapping_secrets_are_redacted_as_one_stretch(spark, ledger):

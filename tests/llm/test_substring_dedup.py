@@ -26,7 +26,8 @@ def test_twenty_shared_words_go_at_every_alignment_and_nineteen_stay(spark):
     for case in range(13 * 13 * 2):
         shared = [f"s{case}w{n}" for n in range(19 + case % 2)]
         for offset in divmod(case // 2, 13):
-            docs.append((len(docs), text_of([f"before{len(docs)}"] * offset, shared, [f"after{len(docs)}"] * (case % 3))))
+            before, after = [f"before{len(docs)}"] * offset, [f"after{len(docs)}"] * (case % 3)
+            docs.append((len(docs), text_of(before, shared, after)))
     removed = rows(remove_repeated_passages(documents(spark, docs)), "doc_id", "n_removed")
     assert [count for _, count in removed] == [0, 0, 0, 20] * 13 * 13
 

@@ -75,7 +75,8 @@ def test_trees_trained_on_noisy_labels_judge_held_out_urls(spark):
     held_out = list(map(page, range(3000, 3600)))
     judged = filter_urls(frame(spark, PAGES, held_out), [], train_url_model(frame(spark, PAGES, labelled)))
     verdicts = rows(judged, "page_id", "verdict")
-    assert sum((verdict == "block") == page[2] for (_, verdict), page in zip(verdicts, held_out)) >= 0.98 * len(held_out)
+    right = sum((verdict == "block") == blocked for (_, verdict), (_, _, blocked) in zip(verdicts, held_out))
+    assert right >= 0.98 * len(held_out)
 
 
 def test_a_first_tree_takes_a_newton_step_on_either_side_of_the_best_split(spark):

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.corpus import lists
 
-# A space or line feed after a character that is not white space. Tokenization starts afresh there, whatever came before.
+# A space or line feed after a character that is not white space. Tokenization starts afresh there.
 # The four bytes are those that come second to last in the UTF-8 of the white space beyond ASCII.
 WIDE_SPACE_BYTES = b"\xc2\x9a\x80\x81"
 WORD_END = re.compile(rb"(?<=[^\x00-\x20])(?<![%s].)[ \n]" % WIDE_SPACE_BYTES, re.DOTALL)
@@ -25,7 +25,7 @@ REMEMBERED_WORD_BYTES = 32
 # A join is first re-encoded from at least this many bytes before it to as many after it.
 FIRST_REACH = 12
 
-_PROBE = "It's 12 o'clock,  Zoë!\n\n A\tb  c \n".encode()
+_PROBE = "It's 12 o'clock,  Zoë!\n\n A\tb  c \n"
 
 
 class Codec:
@@ -39,7 +39,9 @@ class Codec:
         self._tokenizer.no_padding()
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())), pa.string())
         self._remembered: dict[bytes, bytes] = {}
-        if self.encode([_PROBE])[0].tolist() != self._encode_directly(_PROBE):
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " and ".join([_PROBE, *added, _PROBE]).encode()
+        if self.encode([probe])[0].tolist() != self._encode_directly(probe):
             raise ValueError("this tokenizer does not start afresh at word ends, so its chunks cannot be reused")
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:

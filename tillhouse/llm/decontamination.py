@@ -129,7 +129,7 @@ def _item_windows(window_words: int, block: pa.RecordBatch) -> list:
 
 
 def _passing_shingles(words: Words, tokens: BloomFilter, widths: list[int]) -> np.ndarray:
-    """Three rows, in the order of the text: the first word, the width and the hash of the shingles that may be tokens."""
+    """The first words, the widths and the hashes of the shingles that may be tokens, in the order of the texts."""
     found = [np.empty((3, 0), np.int64)]
     for width in widths:
         hashes = words.window_hashes(width)
@@ -150,8 +150,8 @@ def _probes(tokens: BloomFilter, widths: list[int], window_words: int, block: pa
     firsts, width, hashes = _passing_shingles(words, tokens, widths)
     margin = np.where(width < SHINGLE_WORDS, 0, window_words - width)
     before, onward = np.minimum(margin, words.places[firsts]), np.minimum(width + margin, words.remaining[firsts])
+    places, contexts = words.places[firsts], _passages(words, firsts - before, before + onward)
     probes = pa.StructArray.from_arrays(
-        [hashes, words.places[firsts], words.places[firsts] - before, _passages(words, firsts - before, before + onward)],
-        ["token", "place", "context_start", "context"],
+        [hashes, places, places - before, contexts], ["token", "place", "context_start", "context"]
     )
     return [block["row_key"], words.counts, lists(probes, words.count(firsts))]

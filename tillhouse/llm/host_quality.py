@@ -64,7 +64,8 @@ def judge_quality(docs: DataFrame, host: str = "source", rules: QualityRules = Q
     measured = measured.withColumns(rules.failures()).withColumn("failed", F.greatest(*rules.failures()))
     hosts = host_verdicts(measured, rules).select("host", "host_rate", "host_blocked")
     judged = lookup(measured, hosts, "host").fillna({"host_blocked": False})
-    return judged.select("row_key.doc_id", "*", (~F.col("failed") & ~F.col("host_blocked")).alias("kept")).drop("failed")
+    kept = ~F.col("failed") & ~F.col("host_blocked")
+    return judged.select("row_key.doc_id", "*", kept.alias("kept")).drop("failed")
 
 
 def drop_low_quality(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:

@@ -109,7 +109,9 @@ class _SetJoin:
         """The connected components of the sets under all links."""
         components = connected_components(self.verified(self._candidates_with_centres()).select("one", "other"))
         labelled = _labelled(self.postings, components)
-        shares = labelled.groupBy("signature", "component").agg(F.count("*").alias("count"), F.min("size").alias("size"))
+        shares = labelled.groupBy("signature", "component").agg(
+            F.count("*").alias("count"), F.min("size").alias("size")
+        )
         leads = shares.groupBy("signature").agg(
             F.max(F.struct("count", "component"))["component"].alias("lead"),
             F.count("*").alias("components"),

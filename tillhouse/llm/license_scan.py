@@ -77,7 +77,7 @@ def text_matches(text: str, templates: Sequence[Template], min_coverage: float)
 
 
 def _alignments(words: list[str], template: Template) -> Iterator[list[Pair]]:
-    """The alignments that have all required words. Each is sought up to the key word's next places, where it is unique."""
+    """The alignments that have all required words, each sought in a stretch in which the key word is unique."""
     key, reach = template.required[0], INSERTIONS_PER_WORD * len(template.words)
     places = [place for place, word in enumerate(words) if word == key]
     for previous, place, following in zip([-1, *places], places, [*places[1:], len(words)]):

@@ -33,7 +33,7 @@ REDACTED = "[REDACTED]"
 
 @dataclass(frozen=True)
 class Rule:
-    """Finds the leftmost non-overlapping matches of ``pattern`` whose ``group`` has at least ``min_length`` characters."""
+    """Finds the leftmost non-overlapping matches of ``pattern`` whose ``group`` is at least ``min_length`` long."""
 
     kind: str
     pattern: str
@@ -52,7 +52,12 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=8,
+        group=2,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
