@@ -12,17 +12,18 @@ from tillhouse.storage.scratch import materialize_counted
 TILE_ROWS = 1000
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int | None = None) -> DataFrame:
     """An inner join that cuts the matches of a crowded key into tiles and spreads those over the tasks.
 
     Adaptive execution goes by the size of a join's input, so it misses a key whose few rows multiply into many.
-    Both sides are read twice and should have distinct rows.
+    A tile has about ``tile_rows`` rows of each side. Both sides are read twice and should have distinct rows.
     """
+    tile_rows = tile_rows or TILE_ROWS
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
     is_left = F.col("_is_left")
     grids = sides.groupBy(*keys).agg(
-        F.ceil(F.count_if(is_left) / TILE_ROWS).alias("_rows"),
-        F.ceil(F.count_if(~is_left) / TILE_ROWS).alias("_columns"),
+        F.ceil(F.count_if(is_left) / tile_rows).alias("_rows"),
+        F.ceil(F.count_if(~is_left) / tile_rows).alias("_columns"),
     )
     grids, crowded_keys = materialize_counted(grids.where(F.col("_rows") * F.col("_columns") > 1))
     if not crowded_keys:
