@@ -53,12 +53,6 @@ def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
     return spread_for_parsing(docs.select(doc_id(), whole_text(), *others), estimated_bytes(docs))
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose key is no ``row_key`` of ``rejected``."""
-    keys = rejected.select("row_key").alias("rejected")
-    return docs.join(keys, row_key() == F.col("rejected.row_key"), "left_anti")
-
-
 def map_blocks(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Sequence],

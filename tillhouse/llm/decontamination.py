@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bloom import BloomFilter
-from tillhouse.llm.corpus import lists, map_blocks, row_key, stored, texts_of, utf8, whole_text, without
+from tillhouse.llm.corpus import lists, map_blocks, row_key, stored, texts_of, utf8, whole_text
+from tillhouse.llm.sparse_joins import without
 from tillhouse.llm.words import LOWER_ALPHANUMERIC, Texts, Words, ranges
 from tillhouse.operators.lookup import lookup
 
@@ -72,7 +73,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, percent: int = 5) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``find_contamination`` does not call contaminated."""
-    return without(docs, stored(find_contamination(docs, benchmark, window_words, percent).where("contaminated")))
+    found = find_contamination(docs, benchmark, window_words, percent)
+    return without(docs, row_key(), found.where("contaminated").select("row_key"))
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import map_blocks, row_key, stored, texts_of, utf8
+from tillhouse.llm.sparse_joins import without
 from tillhouse.llm.words import Texts, Words, repeats, salted
 from tillhouse.operators.lookup import lookup
 
@@ -70,9 +71,8 @@ def judge_quality(docs: DataFrame, host: str = "source", rules: QualityRules = Q
 
 def drop_low_quality(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``judge_quality`` keeps."""
-    rejected = judge_quality(docs, host, rules).where(~F.col("kept")).select(F.struct("row_key", "host").alias("key"))
-    keyed = docs.select(F.struct(row_key(), _host_name(host)).alias("key"), F.struct("*").alias("document"))
-    return keyed.join(stored(rejected), "key", "left_anti").select("document.*")
+    rejected = judge_quality(docs, host, rules).where(~F.col("kept")).select(F.struct("row_key", "host"))
+    return without(docs, F.struct(row_key(), _host_name(host)), rejected)
 
 
 def host_verdicts(checked: DataFrame, rules: QualityRules) -> DataFrame:
