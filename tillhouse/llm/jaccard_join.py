@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.combination_prefixes import CLASS_LIMITS, signatures
 from tillhouse.llm.corpus import lists, map_blocks, row_key, stored, stored_counted, texts_of, utf8
 from tillhouse.llm.recurrence import owner, recurring_features
+from tillhouse.llm.sparse_joins import sparse_lookup, split_by_keys
 from tillhouse.llm.words import Texts, Words, repeats, salted
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup
@@ -61,9 +62,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """The first document of each of ``near_duplicate_groups``, with all its columns. Of repeated rows one stays."""
-    firsts = stored(near_duplicate_groups(docs, shingle_words, percent).where("is_first").select("row_key"))
-    kept = docs.select(row_key(), F.struct("*").alias("document")).join(firsts, "row_key", "left_semi")
-    return kept.dropDuplicates(["row_key"]).select("document.*")
+    keys = near_duplicate_groups(docs, shingle_words, percent).groupBy("row_key", "is_first").count()
+    surplus = stored(keys.where(~F.col("is_first") | (F.col("count") > 1)))
+    possible, others = split_by_keys(docs.select(row_key(), F.struct("*").alias("document")), surplus, "row_key")
+    firsts = possible.join(surplus.where(~F.col("is_first")), "row_key", "left_anti").dropDuplicates(["row_key"])
+    return firsts.union(others).select("document.*")
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
@@ -88,9 +91,11 @@ class _SetJoin:
         self.percent = percent
         texts = texts_of(docs, owner())
         recurring = recurring_features(texts, partial(_shingle_features, shingle_words))
-        counted = texts.join(stored(recurring.groupBy("owner").count()), "owner", "left")
-        counted = counted.select(row_key(), "text", F.zeroifnull("count").alias("n_recurring"))
-        profiles = map_blocks(counted, partial(_profiles, shingle_words, percent), PROFILE_SCHEMA)
+        counts = recurring.groupBy("owner").agg(F.count("*").alias("recurring"), F.min("tag").alias("size"))
+        hopeful = counts.where(100 * F.col("recurring") >= percent * F.col("size").cast("long"))
+        marked = sparse_lookup(texts, hopeful.select("owner", "size"), "owner")
+        marked = marked.select(row_key(), "text", F.col("size").isNotNull().alias("may_link"))
+        profiles = map_blocks(marked, partial(_profiles, shingle_words), PROFILE_SCHEMA)
         self.profiles = stored(profiles.withColumn("row_id", F.monotonically_increasing_id()))
         linkable = self.profiles.where(F.col("set_key").isNotNull())
         self.sets = stored(
@@ -206,15 +211,16 @@ def _shingles(width: int, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray
 
 
 def _shingle_features(width: int, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles, each tagged with the size of its set."""
     rows, hashes = _shingles(width, block)
-    return rows, np.zeros(len(rows), np.int32), hashes
+    return rows, np.bincount(rows)[rows], hashes
 
 
-def _profiles(width: int, percent: int, block: pa.RecordBatch) -> list:
-    """Each row's number of shingles, and its sorted set with a digest of it if enough of them recur for a link."""
+def _profiles(width: int, block: pa.RecordBatch) -> list:
+    """Each row's number of shingles, and its sorted set with a digest of it if the row may link."""
     rows, hashes = _shingles(width, block)
     sizes = np.bincount(rows, minlength=block.num_rows)
-    linkable = (sizes > 0) & (100 * block["n_recurring"].to_numpy() >= percent * sizes)
+    linkable = (sizes > 0) & block["may_link"].to_numpy(zero_copy_only=False)
     tokens = hashes[linkable[rows]].view(np.int64)
     keys = []
     for shingles in np.split(tokens, np.cumsum(sizes * linkable)[:-1]):
