@@ -83,7 +83,7 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 75) ->
 
 
 class _SetJoin:
-    """The stored tables of one join: a profile per row, the distinct sets that may link, and their postings."""
+    """The stored tables of one join: a profile per row, the distinct sets that may link, and their shared postings."""
 
     def __init__(self, docs: DataFrame, shingle_words: int, percent: int):
         if shingle_words < 1 or not 0 < percent <= 100:
@@ -103,7 +103,7 @@ class _SetJoin:
                 F.min("row_id").alias("set_id"), F.min("row_key.doc_id").alias("doc_id")
             )
         )
-        self.postings = stored(self._postings())
+        self.postings = stored(_with_centres(stored(self._postings())))
 
     def members(self) -> DataFrame:
         """Each row with the id of its set, or with an id of its own if it cannot link."""
@@ -113,18 +113,17 @@ class _SetJoin:
     def components(self) -> DataFrame:
         """The connected components of the sets under all links."""
         components = connected_components(self.verified(self._candidates_with_centres()).select("one", "other"))
-        labelled = _labelled(self.postings, components)
+        # A signature of two sets has had its only pair verified.
+        labelled = _labelled(self.postings.where(F.col("sets") > 2).drop("centre", "sets"), components)
         shares = labelled.groupBy("signature", "component").agg(
             F.count("*").alias("count"), F.min("size").alias("size")
         )
         leads = shares.groupBy("signature").agg(
             F.max(F.struct("count", "component"))["component"].alias("lead"),
             F.count("*").alias("components"),
-            F.sum("count").alias("sets"),
             F.min("size").alias("least_size"),
         )
-        # A signature of two sets has had its only pair verified.
-        unsettled = leads.where((F.col("components") > 1) & (F.col("sets") > 2)).drop("components", "sets")
+        unsettled = leads.where(F.col("components") > 1).drop("components")
         hopeful = self._suffices(F.col("reach"), F.col("size"), F.col("least_size"))
         postings, count = stored_counted(_with_trail(lookup(labelled, unsettled, "signature", "inner").where(hopeful)))
         if not count:
@@ -165,14 +164,8 @@ class _SetJoin:
         return map_blocks(sets, partial(_signatures, self.percent), SIGNATURE_SCHEMA, sized_by="shingles")
 
     def _candidates_with_centres(self) -> DataFrame:
-        """Pair each posting with its signature's centre: the set with the smallest share of rarer tokens."""
-        posting = F.struct("set_id", "size", "reach")
-        centrality = F.struct(F.col("reach") / F.col("size"), -F.col("set_id"))
-        centres = self.postings.groupBy("signature").agg(
-            F.max_by(posting, centrality).alias("other"), F.count("*").alias("sets")
-        )
-        postings = self.postings.select("signature", posting.alias("one"))
-        met = lookup(postings, centres.where(F.col("sets") > 1), "signature", "inner")
+        """Pair each posting with its signature's centre."""
+        met = self.postings.select(F.struct("set_id", "size", "reach").alias("one"), F.col("centre").alias("other"))
         return self._within_bounds(met.where(F.col("one.set_id") != F.col("other.set_id")))
 
     def _within_bounds(self, met: DataFrame) -> DataFrame:
@@ -186,6 +179,15 @@ class _SetJoin:
         return 100 * overlap >= self.percent * (size - overlap + other_size)
 
 
+def _with_centres(postings: DataFrame) -> DataFrame:
+    """The postings whose signature several ``sets`` have. Their ``centre`` has the smallest share of rarer tokens."""
+    centrality = F.struct(F.col("reach") / F.col("size"), -F.col("set_id"))
+    centres = postings.groupBy("signature").agg(
+        F.max_by(F.struct("set_id", "size", "reach"), centrality).alias("centre"), F.count("*").alias("sets")
+    )
+    return lookup(postings, centres.where(F.col("sets") > 1), "signature", "inner")
+
+
 def _with_trail(postings: DataFrame) -> DataFrame:
     """Add each posting's ``trail``, the few signatures that its set has just before it.
 
