@@ -27,7 +27,7 @@ TEXT_BYTES_PER_BUCKET = 8 << 20
 # second shuffle repacks the parcels of each range by bucket.
 MAX_DIRECT_BUCKETS = 16_384
 
-PARCEL_SCHEMA = "address long, keys array<{}>, owners array<long>, tags array<int>"
+PARCEL_SCHEMA = "address int, keys array<{}>, owners array<long>, tags array<int>"
 
 # For a block of texts, three arrays with an entry per feature: its row, a small integer tag and its 64-bit hash.
 Features = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -44,7 +44,8 @@ def recurring_features(texts: DataFrame, features: Features) -> DataFrame:
     None is missed. A few rows are repeated or belong to unique features, so the result is fit for choosing candidates.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_partitions(texts.sparkSession), text_bytes // TEXT_BYTES_PER_BUCKET)
+    tasks = shuffle_partitions(texts.sparkSession)
+    buckets = tasks * max(1, round(text_bytes / TEXT_BYTES_PER_BUCKET / tasks))
     # Sorted rows give a retried task the same blocks, and so the same parcels, as the attempt that was lost.
     ordered = texts.select("owner", "text").sortWithinPartitions("owner", "text")
     is_relayed = buckets > MAX_DIRECT_BUCKETS
@@ -53,7 +54,9 @@ def recurring_features(texts: DataFrame, features: Features) -> DataFrame:
     if is_relayed:
         by_range = parcels.hint("rebalance", "address").sortWithinPartitions("address", "keys", "owners", "tags")
         parcels = map_blocks(by_range, _relayed_parcels, PARCEL_SCHEMA.format("int"), PARCEL_BLOCK_BYTES, "keys")
-    return parcels.groupBy("address").applyInArrow(_recurring_in_bucket, "owner long, tag int")
+    # The tasks take the buckets in turn. Hashing so few addresses would give one task several times its share.
+    dealt = parcels.repartitionById(tasks, "address")
+    return dealt.groupBy("address").applyInArrow(_recurring_in_bucket, "owner long, tag int")
 
 
 def _first_parcels(features: Features, buckets: int, buckets_per_parcel: int, block: pa.RecordBatch) -> list:
@@ -75,7 +78,7 @@ def _parcels(keys: np.ndarray, owners: np.ndarray, tags: np.ndarray, buckets_per
     addresses, sizes = np.unique(address, return_counts=True)
     # The block's own repeats need no other parcel to be recognized, so they travel together to an address apart.
     sent = np.append(distinct[np.argsort(address, kind="stable")], np.flatnonzero(repeated))
-    apart = (keys ^ owners).sum() | -1 << 63
+    apart = (keys ^ owners).sum() | -1 << 31
     addresses, sizes = np.append(addresses.astype(np.int64), apart), np.append(sizes, repeated.sum())
     keys = keys.astype(np.int32) if buckets_per_parcel == 1 else keys
     return [addresses, *(lists(column[sent], sizes) for column in (keys, owners, tags))]
