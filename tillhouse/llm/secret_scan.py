@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.corpus import content_address, map_blocks, prepare_workers, stored, stored_counted, whole_text
+from tillhouse.llm.corpus import content_address, map_blocks, prepare_workers, stored, whole_text
+from tillhouse.llm.sparse_joins import sparse_lookup, split_by_keys
 from tillhouse.operators.lookup import lookup
-from tillhouse.sizing import spread_for_parsing
+from tillhouse.sizing import estimated_bytes, spread_for_parsing
 from tillhouse.storage.files import Files
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.tables import Table
@@ -106,20 +107,21 @@ def scan_secrets(
     A null text is the empty blob, which holds no secret. Texts of any length are scanned whole. Paths may be null or
     repeated, and rows with equal texts get equal results. Other columns are ignored; no rows give no rows.
     """
-    texts = spread_for_parsing(versions.select(F.struct(*path).alias("path"), whole_text()))
+    texts = versions.select(F.struct(*path).alias("path"), whole_text())
     texts = texts.withColumn("blob", content_address(F.col("text")))
     references = stored(texts.drop("text"))
     current = F.array(*[F.lit(rule.version) for rule in rules]).cast("array<string>")
 
-    # One of the paths of each blob supplies its text, so the copies of a common blob never meet in a task.
-    holder = F.xxhash64("path").alias("holder")
-    blobs = references.groupBy("blob").agg(F.min(holder).alias("holder"))
-    unseen = F.array_except(current, F.coalesce("rule_versions", F.array()))
-    pending = blobs.join(ledger.per_blob("rule_versions"), "blob", "left").withColumn("rule_versions", unseen)
-    pending, count = stored_counted(pending.where(F.size("rule_versions") > 0))
-    if count:
-        work = texts.select("blob", holder, "text").join(pending, ["blob", "holder"])
-        ledger.record(map_blocks(work, partial(_scan, {rule.version: rule for rule in rules}), LEDGER_SCHEMA))
+    due = stored(_rules_due(references, ledger, current))
+    commonest = due.groupBy("rule_versions").count().orderBy(F.desc("count"), "rule_versions").take(2)
+    if any(row.rule_versions for row in commonest):
+        # Most texts are due the same rules: all of them, none, or a changed one. Only the exceptions need a join.
+        usual = F.lit(commonest[0].rule_versions).cast("array<string>")
+        work = spread_for_parsing(texts.select(_holding(), "text"), estimated_bytes(versions))
+        work = sparse_lookup(work, due.where(F.col("rule_versions") != usual), "holding")
+        work = work.select("holding.blob", "text", F.coalesce("rule_versions", usual).alias("rule_versions"))
+        scan = partial(_scan, {rule.version: rule for rule in rules})
+        ledger.record(map_blocks(work.where(F.size("rule_versions") > 0), scan, LEDGER_SCHEMA))
 
     findings = F.coalesce("findings", F.array())
     found = lookup(references, ledger.per_blob("findings"), "blob")
@@ -135,7 +137,7 @@ def redact_secrets(docs: DataFrame, ledger: BlobLedger, rules: Sequence[Rule] =
     found = scan_secrets(docs, ledger, rules=rules).where(F.size("secrets") > 0)
     secrets = stored(found.select("blob", "secrets").distinct())
     rows = docs.select(F.struct("*").alias("document"), content_address(whole_text()).alias("blob"))
-    rows = lookup(rows, secrets, "blob")
+    possible, clean = split_by_keys(rows, secrets, "blob")
     prepare_workers(docs.sparkSession)
     # Only the texts that have a secret are handed to Python.
     leaking = F.when(F.col("secrets").isNotNull(), F.make_valid_utf8("document.text"))
@@ -144,7 +146,22 @@ def redact_secrets(docs: DataFrame, ledger: BlobLedger, rules: Sequence[Rule] =
     if "n_chars" in docs.columns:
         length = F.length("cleaned").cast(docs.schema["n_chars"].dataType)
         document = document.withField("n_chars", F.coalesce(length, "document.n_chars"))
-    return rows.withColumn("cleaned", cleaned).select(document.alias("document")).select("document.*")
+    redacted = lookup(possible, secrets, "blob").withColumn("cleaned", cleaned).select(document.alias("document"))
+    return clean.select("document").union(redacted).select("document.*")
+
+
+def _holding() -> Column:
+    """A blob under one of its paths."""
+    return F.struct("blob", F.xxhash64("path").alias("holder")).alias("holding")
+
+
+def _rules_due(references: DataFrame, ledger: BlobLedger, current: Column) -> DataFrame:
+    """Each ``holding`` with the ``rule_versions`` to scan it with: those that its blob lacks, under one path only."""
+    holdings = references.select(_holding()).distinct().withColumn("blob", F.col("holding.blob"))
+    blobs = references.groupBy("blob").agg(F.min(_holding()["holder"]).alias("first"))
+    holdings = lookup(holdings, blobs.join(ledger.per_blob("rule_versions"), "blob", "left"), "blob", "inner")
+    seen = F.when(F.col("holding.holder") == F.col("first"), F.coalesce("rule_versions", F.array())).otherwise(current)
+    return holdings.select("holding", F.array_except(current, seen).alias("rule_versions"))
 
 
 def _scan(rules: dict[str, Rule], block: pa.RecordBatch) -> list:
