@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.brute_force import tokenizer, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, text_of
 from tests.support import rows
+from tillhouse.llm import word_memory
 from tillhouse.llm.bpe_codec import Codec
 from tillhouse.llm.bpe_encoding import content_defined_chunks, decode_documents, encode_documents
 from tillhouse.llm.words import Texts
@@ -39,6 +40,17 @@ def test_parts_cut_anywhere_are_stitched_to_the_ids_of_the_whole(codecs, name, p
     assert ids.tolist() == tokenizer(name).encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("slots", [1, 7, 4096])
+def test_words_that_share_a_slot_or_their_first_bytes_keep_their_own_ids(monkeypatch, slots):
+    monkeypatch.setattr(word_memory, "SLOTS", slots)
+    codec = Codec(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    texts = [stem[:length] + end for stem in ("the" * 9, "7" * 27) for length in range(27) for end in ("", "\0", "s")]
+    expected = [tokenizer().encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in codec.encode([text.encode() for text in texts])] == expected
+    assert [codec.encode([text.encode()])[0].tolist() for text in texts] == expected
+    assert codec.encode([]) == []
+
+
 def test_a_passage_falls_into_the_same_chunks_wherever_it_stands():
     def chunks(*texts):
         block = Texts([text.encode() for text in texts])

@@ -2,9 +2,9 @@
 
 import os
 import re
-from array import array
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +12,16 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillhouse.llm.corpus import lists
+from tillhouse.llm.word_memory import WordMemory
+from tillhouse.llm.words import ranges
 
 # A space or line feed after a character that is not white space. Tokenization starts afresh there.
 # The four bytes are those that come second to last in the UTF-8 of the white space beyond ASCII.
 WIDE_SPACE_BYTES = b"\xc2\x9a\x80\x81"
 WORD_END = re.compile(rb"(?<=[^\x00-\x20])(?<![%s].)[ \n]" % WIDE_SPACE_BYTES, re.DOTALL)
 
-# Each Python worker remembers the ids of this many short words.
-REMEMBERED_WORDS = 800_000
-REMEMBERED_WORD_BYTES = 32
+# The tokenizer's results are many times larger than their ids, so it is given only this many words at once.
+WORDS_PER_CALL = 2048
 
 # A join is first re-encoded from at least this many bytes before it to as many after it.
 FIRST_REACH = 12
@@ -38,7 +39,7 @@ class Codec:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())), pa.string())
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = WordMemory(self._encode_words, max(self._tokenizer.get_vocab().values(), default=0))
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " and ".join([_PROBE, *added, _PROBE]).encode()
         if self.encode([probe])[0].tolist() != self._encode_directly(probe):
@@ -52,11 +53,10 @@ class Codec:
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._packed_ids(distinct), pa.large_binary()).take(words.indices)
-        _, offsets, values = packed.buffers()
-        edges = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, bounds)] // 4
-        return np.split(np.frombuffer(values, np.int32, edges[-1]), edges[1:])[:-1]
+        ids, starts, counts = self._memory.ids_of(words.dictionary)
+        in_order = words.indices.to_numpy()
+        edges = np.append(0, np.cumsum(counts[in_order]))[np.searchsorted(cuts, bounds)]
+        return np.split(ids[ranges(starts[in_order], counts[in_order])], edges[1:])[:-1]
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included. Ids that are not in the vocabulary are skipped."""
@@ -100,17 +100,12 @@ class Codec:
     def _encode_directly(self, text: bytes) -> list[int]:
         return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        if len(self._remembered) > REMEMBERED_WORDS:
-            self._remembered.clear()
-        packed = list(map(self._remembered.get, words))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        encodings = self._tokenizer.encode_batch_fast([words[i].decode() for i in new], add_special_tokens=False)
-        for index, encoding in zip(new, encodings):
-            packed[index] = array("i", encoding.ids).tobytes()
-            if len(words[index]) <= REMEMBERED_WORD_BYTES:
-                self._remembered[words[index]] = packed[index]
-        return packed
+    def _encode_words(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        ids = []
+        for start in range(0, len(words), WORDS_PER_CALL):
+            some = words.slice(start, WORDS_PER_CALL).cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
 
 
 @lru_cache(maxsize=1)

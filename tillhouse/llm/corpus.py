@@ -23,6 +23,9 @@ from tillhouse.storage.scratch import materialize_counted
 # Python works on about this much text at a time, which bounds its memory. A longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
 
+# Arrow's buffers double as they grow, so a batch should end a little below a power of two.
+ARROW_BATCH_SIZE = "3800k"
+
 LIBRARY_FOLDER = str(Path(__file__).resolve().parents[2])
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -106,9 +109,11 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Keep Arrow batches small, and let Python workers import the library from a checkout that is not installed."""
-    set_default(configure(spark), "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    """Keep Python workers small, and let them import the library from a checkout that is not installed."""
+    set_default(configure(spark), "spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_SIZE)
     environment = spark.sparkContext.environment
+    # With one allocator, NumPy and Arrow each reuse the memory that the other has freed.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if LIBRARY_FOLDER not in folders:
         environment["PYTHONPATH"] = os.pathsep.join([*folders, LIBRARY_FOLDER])
