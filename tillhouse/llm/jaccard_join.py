@@ -33,6 +33,9 @@ SIGNATURE_SCHEMA = "signature long, set_id long, size long, reach long"
 
 TRAIL_LENGTH = 8
 
+# A task compares the postings of a crowded signature this many by this many.
+TILE_POSTINGS = 250
+
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """Group the documents that are connected by links of at least ``percent`` Jaccard similarity.
@@ -137,7 +140,7 @@ class _SetJoin:
         """The pairs of postings that share a signature, lie in different components and may be similar."""
         posting = F.struct("set_id", "size", "reach", "component", "trail")
         sides = some.select("signature", posting.alias("one")), others.select("signature", posting.alias("other"))
-        met = tiled_join(*sides, ["signature"]).where(F.col("one.component") != F.col("other.component"))
+        met = tiled_join(*sides, ["signature"], TILE_POSTINGS).where(F.col("one.component") != F.col("other.component"))
         return self._within_bounds(met.where(~F.arrays_overlap("one.trail", "other.trail")))
 
     def verified(self, candidates: DataFrame) -> DataFrame:
