@@ -63,6 +63,20 @@ def test_further_kinds_are_found_beside_the_base_ones(spark, ledger):
     assert rows(found, "doc_id", "secrets") == list(enumerate(expected))
 
 
+def test_the_body_of_a_private_key_is_redacted_in_any_layout(spark, ledger):
+    lines = ["-----BEGIN TEST PRIVATE KEY-----", "bWFkZSB1cA", "bWFkZSB1cA==", "-----END TEST PRIVATE KEY-----"]
+    keys = [separator.join(lines) for separator in ("\r\n", "\\n", "\n    ", " ", '\\n" +\n"', "\n# ")]
+    keys += [separator.join(lines[:-1]) for separator in ("\n", "\\n", "\n    ")]
+    keys += ["\n".join([lines[0], "Proc-Type: 4,ENCRYPTED", "", *lines[1:]]), keys[0].replace("KEY", "KEY BLOCK")]
+    docs = documents(spark, [(n, f'key: "{key}", more') for n, key in enumerate(keys)])
+    assert rows(redact_secrets(docs, ledger), "text") == [('key: "[REDACTED]", more',)] * len(keys)
+
+
+def test_many_keys_that_never_close_are_each_redacted_alone(spark, ledger):
+    docs = documents(spark, [(1, "-----BEGIN TEST PRIVATE KEY-----\nbWFkZSB1cA, and-so on " * 50_000)])
+    assert rows(redact_secrets(docs, ledger), "text") == [("[REDACTED], and-so on " * 50_000,)]
+
+
 def test_overlapping_secrets_are_redacted_as_one_stretch(spark, ledger):
     docs = [(1, f"é secret={'a' * 32}, AKIA{'X' * 12}{'b' * 32}!", None, None, 0), (2, None, None, None, 7)]
     assert rows(redact_secrets(documents(spark, docs), ledger), "doc_id", "text", "n_chars") == [

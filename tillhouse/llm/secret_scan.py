@@ -63,10 +63,16 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
+# A key runs to its closing line, however it is indented, quoted or escaped. One that is cut off runs to the end of
+# its Base64. The search for the closing line ends at the next five dashes, so many opening lines cost linear time.
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_CLOSED_KEY = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_CUT_OFF_KEY = r"(?:[A-Za-z0-9+/=\\]++|[\r\n][ \t]*+)*+"
+
 # The published formats of other common credentials.
 DEFAULT_RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*(-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_CLOSED_KEY}|{_CUT_OFF_KEY})"),
     Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
