@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import documents, prose, text_of
 from tests.support import rows
 from tillhouse.llm.license_scan import scan_licenses, text_matches
-from tillhouse.llm.license_templates import DEFAULT_TEMPLATES
+from tillhouse.llm.license_templates import DEFAULT_TEMPLATES, Template
 from tillhouse.llm.patience import align, longest_increasing
 
 BEFORE, AFTER = f"İ😀 the {text_of(prose(1, 50))}\n", f"\n{text_of(prose(2, 50))} of the"
@@ -77,6 +77,19 @@ def test_several_licences_are_told_apart_and_stray_words_are_none(text, expected
     assert found_in(text) == expected
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+def test_a_template_that_repeats_its_key_word_is_found_whole(copies):
+    template = Template("Acme", ("acme",), " Acme ".join(text_of(prose(seed, 25)) for seed in range(10, 14)))
+    matches = text_matches(BEFORE + " ".join([template.text] * copies) + AFTER, [template], 0.75)
+    assert [match.coverage for match in matches] == [1] * copies
+
+
+@pytest.mark.parametrize("required", [(), ("Acme",), ("acme", "absent")])
+def test_a_template_that_could_never_match_is_refused(required):
+    with pytest.raises(ValueError, match="its own words"):
+        Template("Acme", required, "Licensed by Acme")
+
+
 def test_a_licence_at_the_end_of_a_very_long_text_reaches_all_its_copies(spark):
     text = text_of(prose(3, 100_000), ["mit"] * 5000, ["Released under the MIT Licence."])
     assert rows(scan_licenses(documents(spark, [(1, text), (2, text), (3, None)])), "licenses") == [

@@ -7,6 +7,7 @@ joined back to all documents.
 
 from collections.abc import Iterator, Sequence
 from functools import cache, partial
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -77,10 +78,14 @@ def text_matches(text: str, templates: Sequence[Template], min_coverage: float)
 
 
 def _alignments(words: list[str], template: Template) -> Iterator[list[Pair]]:
-    """The alignments that have all required words, each sought in a stretch in which the key word is unique."""
+    """The alignments that have all required words.
+
+    Each is sought in a stretch that holds the key word as often as the template does, which keeps copies apart.
+    """
     key, reach = template.required[0], INSERTIONS_PER_WORD * len(template.words)
     places = [place for place, word in enumerate(words) if word == key]
-    for previous, place, following in zip([-1, *places], places, [*places[1:], len(words)]):
+    limits = chain(places[template.words.count(key) :], repeat(len(words)))
+    for previous, place, following in zip([-1, *places], places, limits):
         start, end = max(previous + 1, place - reach), min(following, place + reach)
         run = _densest([(start + one, other) for one, other in align(words[start:end], template.words)])
         if set(template.required) <= {words[one] for one, _ in run}:

@@ -26,6 +26,10 @@ class Template:
     required: tuple[str, ...]
     text: str
 
+    def __post_init__(self) -> None:
+        if not self.required or not set(self.required) <= set(self.words):
+            raise ValueError(f"a template of {self.license} must require some of its own words, in their normal form")
+
     @cached_property
     def words(self) -> list[str]:
         return [normal_form(word) for word in WORD.findall(self.text)]
