@@ -17,8 +17,8 @@ from tests.support import assert_same_rows
 from tillhouse.llm import queries
 
 PIECES = [
-    *"a B c Σ ΑΣ é é ́ İ ß 😀 日本 's ' 1 42 # . <|endoftext|> <| token = : AKIA 0123456789abcdef".split(),
-    *"\0\x1f\x7f\x85 가​ ﻿",
+    *"a B c Σ ΑΣ é e\u0301 \u0301 İ ß 😀 日本 's ' 1 42 # . <|endoftext|> <| token = : AKIA 0123456789abcdef".split(),
+    *"\0\x1f\x7f\x85\u00a0\u1100\u1161\u200b\u2028\ufeff",
 ]
 SEPARATORS = [*"      \n\t\v\f", "\r\n", "  ", ""]
 
