@@ -10,10 +10,11 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose, text_of
 from tests.support import assert_same_rows, rows
-from tillhouse.llm import jaccard_join
+from tillhouse.llm import crowds, jaccard_join
 from tillhouse.llm.combination_prefixes import signatures
 from tillhouse.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from tillhouse.llm.words import mix
+from tillhouse.operators.tiles import tiled_join
 
 
 def signed(sets: list, frequency, percent: int) -> list[dict[int, int]]:
@@ -88,3 +89,32 @@ def test_a_crowd_of_near_copies_costs_a_few_comparisons_each(spark):
         groups = near_duplicate_groups(documents(spark, docs))
     assert set(rows(groups, "component_id", "group_size")) == {(0, 2000)}
     assert sum(call.args[1].count() for call in verified.call_args_list) < 25 * len(docs)
+
+
+def test_copies_that_fall_just_short_of_a_crowd_are_not_paired_with_it_row_by_row(spark, monkeypatch):
+    # Made-up copies of one text. Their edits recur, so no rare shingle tells the distant copies from the close ones.
+    random, original = Random(5), prose(1, 150)
+    edits = [random.sample(range(150), 2 if n % 2 else 6) for n in range(600)]
+    docs = [
+        (n, text_of(["x" if at in own else word for at, word in enumerate(original)])) for n, own in enumerate(edits)
+    ]
+    meetings = []
+
+    def recorded_join(*arguments):
+        meetings.append(tiled_join(*arguments))
+        return meetings[-1]
+
+    monkeypatch.setattr(jaccard_join, "tiled_join", recorded_join)
+    monkeypatch.setattr(crowds, "TILE_SETS", 100)
+    groups = near_duplicate_groups(documents(spark, docs))
+    assert rows(groups, "doc_id", "n_shingles", "component_id") == sorted(brute_force.components(docs, 5, 75))
+    assert sum(met.count() for met in meetings) < 25 * len(docs)
+
+
+@pytest.mark.parametrize("probes", [0, 1, 25, 60])
+def test_a_tile_counts_common_and_rare_tokens_exactly(probes):
+    random = Random(probes)
+    sets = [{int(500 * random.random() ** 4) for _ in range(1 + n)} for n in range(60)]
+    tokens, sizes = np.array([token for each in sets for token in each]), np.array(list(map(len, sets)))
+    counted = [overlaps.tolist() for overlaps in crowds._overlaps(tokens, sizes, probes)]
+    assert counted == [[len(probe & other) for other in sets[probes:]] for probe in sets[:probes]]

@@ -6,7 +6,8 @@ from random import Random
 import pytest
 
 from tests.llm.corpora import documents
-from tests.support import rows
+from tests.support import rows, session_settings
+from tillhouse import sizing
 from tillhouse.llm import recurrence
 from tillhouse.llm.corpus import texts_of, utf8
 from tillhouse.llm.words import Texts, Words
@@ -28,3 +29,12 @@ def test_exactly_the_repeated_words_recur(spark, monkeypatch, direct_buckets):
     docs = texts_of(documents(spark, list(enumerate(map(" ".join, texts)))), recurrence.owner())
     expected = {(n, place) for n, words in enumerate(texts) for place, word in enumerate(words) if counts[word] > 1}
     assert set(rows(recurrence.recurring_features(docs, each_word))) == expected
+
+
+def test_more_text_is_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "SHUFFLE_TASK_BYTES", 100)
+    docs = texts_of(documents(spark, [(n, f"{n // 2:010}") for n in range(200)]), recurrence.owner())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8", sizing.INITIAL_PARTITIONS: "8"}):
+        recurring = recurrence.recurring_features(docs, each_word)
+        assert recurring.rdd.getNumPartitions() == int(spark.conf.get(sizing.INITIAL_PARTITIONS)) == 20
+        assert set(rows(recurring)) == {(n, 0) for n in range(200)}

@@ -7,7 +7,7 @@
 
 Groups need only enough links to connect them. So each set is first verified against one central set per signature,
 which connects a crowd of near copies in linear work. Every remaining candidate pair whose sets are still apart is
-then verified, so no link between groups is lost.
+then verified, so no link between groups is lost. Where those pairs are many, ``crowds`` verifies them in bulk.
 """
 
 import hashlib
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.combination_prefixes import CLASS_LIMITS, signatures
 from tillhouse.llm.corpus import lists, map_blocks, row_key, stored, stored_counted, texts_of, utf8
+from tillhouse.llm.crowds import crowd_links, find_crowds
 from tillhouse.llm.recurrence import owner, recurring_features
 from tillhouse.llm.sparse_joins import sparse_lookup, split_by_keys
 from tillhouse.llm.words import Texts, Words, repeats, salted
@@ -131,9 +132,7 @@ class _SetJoin:
         postings, count = stored_counted(_with_trail(lookup(labelled, unsettled, "signature", "inner").where(hopeful)))
         if not count:
             return components
-        # Each open pair has a set outside the signature's largest component, which is thus never joined to itself.
-        candidates = self.candidates_apart(postings.where(F.col("component") != F.col("lead")), postings)
-        links, count = stored_counted(self.verified(candidates).select("one", "other"))
+        links, count = stored_counted(self._links_apart(postings))
         return connected_components(links.union(components)) if count else components
 
     def candidates_apart(self, some: DataFrame, others: DataFrame) -> DataFrame:
@@ -171,6 +170,15 @@ class _SetJoin:
         met = self.postings.select(F.struct("set_id", "size", "reach").alias("one"), F.col("centre").alias("other"))
         return self._within_bounds(met.where(F.col("one.set_id") != F.col("other.set_id")))
 
+    def _links_apart(self, postings: DataFrame) -> DataFrame:
+        """The links that connect the components under each signature, as far as their sets are similar."""
+        crowds, count = stored_counted(find_crowds(postings))
+        paired = postings.join(crowds, "lead", "left_anti") if count else postings
+        # Each open pair has a set outside the signature's largest component, which is thus never joined to itself.
+        candidates = self.candidates_apart(paired.where(F.col("component") != F.col("lead")), paired)
+        links = self.verified(candidates).select("one", "other")
+        return links.union(crowd_links(postings, crowds, self.sets, self.percent)) if count else links
+
     def _within_bounds(self, met: DataFrame) -> DataFrame:
         """The distinct pairs of sets whose sizes and places of meeting still allow the overlap that a link needs."""
         one, other = F.col("one"), F.col("other")

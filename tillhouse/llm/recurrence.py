@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import lists, map_blocks, whole_text
 from tillhouse.llm.words import repeats
-from tillhouse.session import shuffle_partitions
+from tillhouse.sizing import widen_shuffles
 
 PARCEL_BLOCK_BYTES = 4 << 20
 TEXT_BYTES_PER_BUCKET = 8 << 20
@@ -42,9 +42,10 @@ def recurring_features(texts: DataFrame, features: Features) -> DataFrame:
     """The ``owner`` and ``tag`` of every feature whose hash occurs more than once in ``texts``.
 
     None is missed. A few rows are repeated or belong to unique features, so the result is fit for choosing candidates.
+    The session's shuffles are widened to the measured size of the texts, for the work on those candidates as well.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = shuffle_partitions(texts.sparkSession)
+    tasks = widen_shuffles(texts.sparkSession, text_bytes)
     buckets = tasks * max(1, round(text_bytes / TEXT_BYTES_PER_BUCKET / tasks))
     # Sorted rows give a retried task the same blocks, and so the same parcels, as the attempt that was lost.
     ordered = texts.select("owner", "text").sortWithinPartitions("owner", "text")

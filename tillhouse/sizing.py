@@ -1,6 +1,8 @@
 """Choices that depend on how large a DataFrame is expected to be."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import shuffle_partitions
 
@@ -13,12 +15,34 @@ PARSING_TASK_BYTES = 96 * 1024
 # Up to this size a write needs no splitting, even if all its rows go to one folder.
 ONE_TASK_BYTES = 16 * 1024 * 1024
 
+# A shuffle gets a partition for this much input, up to a number that the driver can still keep track of.
+SHUFFLE_TASK_BYTES = 32 * 1024 * 1024
+MAX_SHUFFLE_TASKS = 20_000
+
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which starts from the sizes of the files read. It runs no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def shuffle_tasks(spark: SparkSession, size: int, task_bytes: int) -> int:
+    """The session's number of shuffle partitions, or more if each would get over ``task_bytes`` of ``size``."""
+    return max(shuffle_partitions(spark), min(math.ceil(size / task_bytes), MAX_SHUFFLE_TASKS))
+
+
+def widen_shuffles(spark: SparkSession, size: int) -> int:
+    """Let the session's shuffles start with enough partitions for an input of ``size`` bytes, and return that number.
+
+    Adaptive execution merges partitions that turn out small, but never splits those of a sort or an aggregate.
+    """
+    tasks = shuffle_tasks(spark, size, SHUFFLE_TASK_BYTES)
+    if tasks > max(shuffle_partitions(spark), int(spark.conf.get(INITIAL_PARTITIONS, None) or 0)):
+        spark.conf.set(INITIAL_PARTITIONS, tasks)
+    return tasks
+
+
 def gather_for_writing(rows: DataFrame, *folder_columns: str) -> DataFrame:
     """Bring the rows of each output folder together, so that it gets few files."""
     if estimated_bytes(rows) > ONE_TASK_BYTES:
