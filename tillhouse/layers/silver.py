@@ -12,6 +12,7 @@ from tillhouse.functions.evaluation import once
 from tillhouse.functions.parsing import parse_money, parse_timestamp
 from tillhouse.operators.frames import filled
 from tillhouse.operators.survivors import keep_greatest
+from tillhouse.sizing import known_bytes, shuffle_tasks
 from tillhouse.storage.lake import Lake
 
 UNKNOWN = "Unknown"
@@ -19,6 +20,9 @@ UNKNOWN = "Unknown"
 # A listing is a product as one vendor offers it.
 LISTING = ["vendor", "vendor_product_id"]
 
+# A stored price takes as little as three bytes, so this much of the history is up to some 350,000 rows.
+PRICE_TASK_BYTES = 1024 * 1024
+
 # The greatest row by these columns survives: the latest version of an order, the latest export or crawl otherwise.
 ORDER_RANKING = ["order_time", "price", "quantity", "user_id", "product_id"]
 LATEST_LOAD = ["ingest_time", "source_file"]
@@ -114,7 +118,9 @@ def one_price_per_instant(observations: DataFrame) -> DataFrame:
 
 def silver_prices(price_history: DataFrame) -> DataFrame:
     """The valid price observations, one per listing and instant."""
-    return one_price_per_instant(price_observations(price_history))
+    # Adaptive execution goes by compressed bytes, and would merge millions of prices into one task's hash table.
+    tasks = shuffle_tasks(price_history.sparkSession, known_bytes(price_history), PRICE_TASK_BYTES)
+    return one_price_per_instant(price_observations(price_history).repartition(tasks, *LISTING, "observed_at"))
 
 
 def rebuild_orders(lake: Lake, order_events: DataFrame) -> int:

@@ -19,6 +19,9 @@ ONE_TASK_BYTES = 16 * 1024 * 1024
 SHUFFLE_TASK_BYTES = 32 * 1024 * 1024
 MAX_SHUFFLE_TASKS = 20_000
 
+# Where Spark has no statistics, it assumes a size beyond this.
+UNKNOWN_BYTES = 1 << 50
+
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
@@ -27,6 +30,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def known_bytes(rows: DataFrame) -> int:
+    """Like ``estimated_bytes``, but zero for a stream and for rows of whose size Spark knows nothing."""
+    size = 0 if rows.isStreaming else estimated_bytes(rows)
+    return size if size < UNKNOWN_BYTES else 0
+
+
 def shuffle_tasks(spark: SparkSession, size: int, task_bytes: int) -> int:
     """The session's number of shuffle partitions, or more if each would get over ``task_bytes`` of ``size``."""
     return max(shuffle_partitions(spark), min(math.ceil(size / task_bytes), MAX_SHUFFLE_TASKS))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.session import configure
-from tillhouse.sizing import estimated_bytes, spread_for_parsing
+from tillhouse.sizing import estimated_bytes, spread_for_parsing, widen_shuffles
 
 INPUT_TABLES = {
     "order_events": schemas.BRONZE_ORDERS,
@@ -29,8 +29,10 @@ BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name``, with its declared schema."""
-    return configure(spark).read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table ``name``, with its declared schema. The session's shuffles are widened to its size."""
+    table = configure(spark).read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    widen_shuffles(spark, estimated_bytes(table))
+    return table
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
